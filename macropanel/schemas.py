@@ -29,11 +29,20 @@ VALUE_LIMIT = 1e18
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its unique key and its columns with their Spark SQL types."""
+    """A table's name, its unique key, its columns with their Spark SQL types, and those never null besides the key."""
 
     name: str
     key: Sequence[str]
     columns: Mapping[str, str]
+    not_null: Sequence[str] = ()
+
+    @property
+    def payload(self) -> list[str]:
+        return [name for name in self.columns if name not in self.key]
+
+    @property
+    def required(self) -> list[str]:
+        return [*self.key, *self.not_null]
 
     @property
     def ddl(self) -> str:
@@ -107,7 +116,7 @@ STORED_PANEL = Table(
 
 # The four tables that a load maintains.
 
-MAIN = Table("economic_indicators", KEY, STORED_PANEL.columns)
+MAIN = Table("economic_indicators", KEY, STORED_PANEL.columns, not_null=["country_name", "indicator_name"])
 LATEST = Table(
     "latest_indicators",
     SERIES,

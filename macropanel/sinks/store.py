@@ -31,6 +31,11 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]).limit(0)
 
 
+def conform(rows: DataFrame, table: Table) -> DataFrame:
+    """Exactly the table's columns, in its order and types."""
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()])
+
+
 class Snapshot:
     """The tables as one commit describes them."""
 
@@ -56,6 +61,9 @@ class Snapshot:
         ]
         return self.spark.read.schema(table.ddl).parquet(*folders) if folders else empty_table(self.spark, table)
 
+    def has(self, table: Table) -> bool:
+        return table.name in self._state["tables"]
+
     def is_empty(self, table: Table) -> bool:
         return not self._folders(table)
 
@@ -68,7 +76,7 @@ class Snapshot:
         return self._state["notes"].get(name, default)
 
     def _folders(self, table: Table) -> dict[str, str]:
-        if table.name not in self._state["tables"]:
+        if not self.has(table):
             raise LookupError(f"{self.root} has no table {table.name}")
         return self._state["tables"][table.name]["folders"]
 
@@ -102,7 +110,7 @@ class Draft(Snapshot):
 
     def _write_table(self, table: Table, rows: DataFrame, shards: Shards) -> None:
         kept = {shard: old for shard, old in self._folders(table).items() if not _covers(table, shards, shard)}
-        rows = rows.select(*[F.col(name).cast(kind) for name, kind in table.columns.items()])
+        rows = conform(rows, table)
         if _is_sharded(table):
             # Rebalancing splits the shard of a heavy indicator over many tasks, and the sort
             # lets a filter on the indicator skip row groups.
