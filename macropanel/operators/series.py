@@ -84,3 +84,16 @@ def year_after(column: str, by: Sequence[str] = SERIES) -> Column:
     """The column's value in the next calendar year; null if the series has no row for it."""
     window = by_year(by)
     return F.when(F.lead("year").over(window) == F.col("year") + 1, F.lead(column).over(window))
+
+
+def between_neighbours(column: str) -> Column:
+    """What the nearest other years with a value suggest for the row's year, leaving its own value out.
+
+    That is the straight line between the years before and after, or at an end of the series the one neighbour.
+    """
+    point = F.when(F.col(column).isNotNull(), F.struct("year", F.col(column).alias("value")))
+    earlier = (Window.unboundedPreceding, -1)
+    before = F.last(point, ignorenulls=True).over(by_year().rowsBetween(*earlier))
+    after = F.last(point, ignorenulls=True).over(Window.partitionBy(*SERIES).orderBy(F.desc("year")).rowsBetween(*earlier))
+    progress = (F.col("year") - before["year"]) / (after["year"] - before["year"])
+    return F.coalesce(before["value"] + progress * (after["value"] - before["value"]), before["value"], after["value"])

@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ["sources", "operators", "plans", "audits", "analytics"]
+PACKAGES = ["sources", "operators", "plans", "sinks", "streaming", "audits", "analytics", "models", "steps"]
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
