@@ -7,14 +7,7 @@ from macropanel.schemas import KEY
 from macropanel.scratch import output_folder
 from macropanel.sinks.store import Store
 from macropanel.sources.responses import outcomes
-from macropanel.sources.tables import (
-    read_countries,
-    read_indicators,
-    read_observations,
-    read_panel,
-    read_responses,
-    spread,
-)
+from macropanel.sources.tables import read_countries, read_indicators, read_observations, read_panel, read_responses
 
 
 def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +95,4 @@ def sample_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcomes(spread(read_responses(spark, data_dir)))
+    return outcomes(read_responses(spark, data_dir))

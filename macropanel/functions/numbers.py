@@ -1,14 +1,15 @@
 """Rounding, percent changes and conversions to the storage types."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macropanel.schemas import STORED_VALUE
+from macropanel.schemas import PERCENT_LIMIT, STORED_PERCENT, STORED_VALUE
 
-# From here on, doubles are further apart than whole numbers.
-_SPARSE_DOUBLES = float(2**53)
+# Below this size a double tells every cent apart.
+_CENTS_ARE_EXACT = 1e13
 
 
 def is_number(value: Column) -> Column:
@@ -29,15 +30,17 @@ def round_cents(value: Column) -> Column:
 
 
 def stored_decimal(value: Column) -> Column:
-    """The shortest decimal form of a double, rounded half away from zero to cents; null if it can't fit.
+    """A double that is already rounded to cents, in its shortest decimal form; null if it can't be stored.
 
-    For very large doubles Java prints more digits than identify them, so there the roundest
-    whole number that converts back to the same double is taken.
+    Ordinary values convert through their whole number of cents, which is exact and fast. For very
+    large ones Java prints more digits than identify them, so there the roundest whole number
+    that converts back to the same double is preferred.
     """
     plain = value.try_cast(STORED_VALUE)
     rounder = [F.round(plain, -zeros) for zeros in (3, 2, 1)]
     shortest = F.coalesce(*[F.when(number.cast("double") == value, number) for number in rounder], plain)
-    return F.when(F.abs(value) < _SPARSE_DOUBLES, plain).otherwise(shortest.cast(STORED_VALUE))
+    from_cents = F.rint(value * 100).try_cast("bigint") * F.lit(Decimal("0.01"))
+    return F.when(F.abs(value) < _CENTS_ARE_EXACT, from_cents).otherwise(shortest).cast(STORED_VALUE)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -50,12 +53,12 @@ def percent_change(value: Column, base: Column) -> Column:
     return (ratio(value, base) - 1) * 100
 
 
-def overflows(value: Column, kind: str) -> Column:
-    """True if the value is present and the SQL type ``kind`` cannot hold it."""
-    return value.isNotNull() & value.try_cast(kind).isNull()
+def overflows_percent(value: Column) -> Column:
+    """True if a percentage is too large to store."""
+    return F.abs(value) >= PERCENT_LIMIT
 
 
-def checked_cast(value: Column, kind: str, name: str) -> Column:
-    """Cast to a column called ``name`` and fail the job on overflow, whatever the ANSI setting."""
-    complaint = F.concat(F.lit(f"{name} does not fit {kind}: "), value.cast("string"))
-    return F.when(overflows(value, kind), F.raise_error(complaint)).otherwise(value.try_cast(kind)).alias(name)
+def stored_percent(value: Column) -> Column:
+    """A percentage rounded half away from zero for storage. Overflow fails the job, whatever the ANSI setting."""
+    complaint = F.concat(value.cast("string"), F.lit(f" percent does not fit {STORED_PERCENT}"))
+    return F.when(overflows_percent(value), F.raise_error(complaint)).otherwise(value.try_cast(STORED_PERCENT))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from macropanel.functions.calendar import decade_of, period_of
 from macropanel.functions.numbers import is_number, round_cents
 from macropanel.functions.rules import fits_storage
+from macropanel.operators.groups import has_only_small_groups
 from macropanel.operators.lookup import lookup
 from macropanel.operators.picking import keep_first
-from macropanel.schemas import KEY
+from macropanel.schemas import KEY, SERIES
 
 
 def skip_null_values(rows: DataFrame) -> DataFrame:
@@ -16,13 +17,19 @@ def skip_null_values(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("value").isNotNull())
 
 
-def first_arrivals(observations: DataFrame) -> DataFrame:
+def first_arrivals(observations: DataFrame, gather_series: bool = False) -> DataFrame:
     """Per run and key, the row with a value that arrived first, by ``seq``.
 
     The added flag ``fits`` says whether that row keeps the storage limits. It is set before
     the shuffle, so that a check of the limits need not carry the names through it.
+
+    With ``gather_series``, rows are shuffled by series, which then also serves all later work per
+    series or key. That is skipped if some series has very many rows: there, repeated keys must be
+    combined before any shuffle.
     """
     flagged = skip_null_values(observations).withColumn("fits", fits_storage())
+    if gather_series and has_only_small_groups(observations, SERIES):
+        flagged = flagged.repartition(*SERIES)
     return keep_first(flagged, ["run_at", *KEY], "seq")
 
 
@@ -41,7 +48,7 @@ def clean(observations: DataFrame) -> DataFrame:
     Nulls go before duplicates and NaN after them: a leading null loses to a later value,
     but a leading NaN removes its key from the run.
     """
-    return round_values(drop_missing(first_arrivals(observations)))
+    return round_values(drop_missing(first_arrivals(observations, gather_series=True)))
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:

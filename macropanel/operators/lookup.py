@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from macropanel.scratch import checkpointed
 
 BROADCAST_SETTING = "spark.macropanel.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 64
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, measure it, and mark it for broadcast only if it is small.
 
-    Its size as JSON text serves as the measure: that covers any column type and errs on the large side.
+    A row is measured as JSON text, which covers any column type and errs on the large side.
+    Measuring stops once the number of rows alone exceeds the limit.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     table = checkpointed(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    measured = table.coalesce(1).limit(limit // ROW_OVERHEAD_BYTES + 1)
+    size = measured.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES})").first()[0] or 0
     return F.broadcast(table) if size <= limit else table
 
 

@@ -5,12 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macropanel.operators.groups import has_only_small_groups
 from macropanel.operators.lookup import lookup
 from macropanel.scratch import checkpointed
 
-WINDOW_SETTING = "spark.macropanel.maxWindowRows"
-DEFAULT_WINDOW_ROWS = 100_000
-
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 in the given order, as the column ``name``; also return their count."""
@@ -38,9 +36,7 @@ def with_running_totals(
     The groups are counted first. While all are small, a window per group does the work;
     otherwise they are cut into ordered blocks that are summed side by side.
     """
-    limit = int(rows.sparkSession.conf.get(WINDOW_SETTING, str(DEFAULT_WINDOW_ROWS)))
-    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= limit:
+    if has_only_small_groups(rows, group):
         return rows.withColumns(_window_totals(group, order, weights))
     return lookup(rows, _block_totals(rows, group, order, weights), [*group, *order], "inner")
 

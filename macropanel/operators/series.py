@@ -20,7 +20,7 @@ from macropanel.schemas import SERIES
 RUN_SERIES = ["run_at", *SERIES]
 
 
-def by_year(by: Sequence[Column | str] = SERIES) -> WindowSpec:
+def by_year(by: Sequence[str] = SERIES) -> WindowSpec:
     """The window over one series, oldest year first."""
     return Window.partitionBy(*by).orderBy("year")
 
@@ -40,7 +40,7 @@ def latest_values(rows: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     return rows.groupBy(*by).agg(*latest)
 
 
-def with_changes(rows: DataFrame, by: Sequence[Column | str] = SERIES) -> DataFrame:
+def with_changes(rows: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     """Add ``base_year`` and ``base`` from the nearest earlier row, even across gaps, and ``yoy_change``.
 
     The change is in percent, and null for first rows and zero bases.

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.catalog import GDP, GROWTH, POPULATION
-from macropanel.functions.numbers import checked_cast
+from macropanel.functions.numbers import stored_percent
 from macropanel.operators.reshape import value_if
 from macropanel.operators.series import latest_rows
-from macropanel.schemas import SERIES, SERIES_HEADS, STORED_PERCENT
+from macropanel.schemas import SERIES, SERIES_HEADS
 
 HEADLINES = {"gdp": GDP, "population": POPULATION, "growth": GROWTH}
 MEASURES = ["total_indicators", "latest_gdp", "latest_population", "avg_gdp_growth"]
@@ -88,5 +88,5 @@ def _summary_columns() -> list[Column | str]:
         F.col("indicators").cast("int").alias("total_indicators"),
         F.col("gdp").alias("latest_gdp"),
         whole_population(),
-        checked_cast(F.col("growth"), STORED_PERCENT, "avg_gdp_growth"),
+        stored_percent(F.col("growth")).alias("avg_gdp_growth"),
     ]

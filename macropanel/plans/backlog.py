@@ -6,21 +6,26 @@ A backlog of any length costs the same few Spark jobs as a single run, because e
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import overflows, stored_decimal
+from macropanel.functions.numbers import overflows_percent, stored_decimal, stored_percent
 from macropanel.operators.cleaning import drop_missing, first_arrivals, round_values
 from macropanel.operators.lookup import lookup
 from macropanel.operators.quality import broken_rule, check_runs, extracted_counts
 from macropanel.operators.series import RUN_SERIES, by_year, with_changes
-from macropanel.schemas import KEY, SERIES, SERIES_HEADS, STORED_PERCENT
+from macropanel.schemas import KEY, SERIES, SERIES_HEADS
 from macropanel.scratch import checkpointed, staged
 
 LOADED = "loaded"
 FACTS_ONLY = "facts_only"
 
 
+def is_written() -> Column:
+    """True for the runs whose rows the main table takes."""
+    return F.col("status").isin(LOADED, FACTS_ONLY)
+
+
 @dataclass(frozen=True)
 class Backlog:
     """``runs`` has the status and counts of every run; ``facts`` has the rows bound for the main table.
@@ -47,7 +52,7 @@ class Backlog:
     def changes(self) -> DataFrame:
         """The yearly changes within each loaded run."""
         return self.facts.where((F.col("status") == LOADED) & F.col("yoy_change").isNotNull()).select(
-            "run_at", *KEY, "value", F.col("yoy_change").try_cast(STORED_PERCENT).alias("yoy_change")
+            "run_at", *KEY, "value", stored_percent(F.col("yoy_change")).alias("yoy_change")
         )
 
     def heads(self, summarise_after: tuple[str, ...] = (LOADED,)) -> DataFrame:
@@ -68,19 +73,15 @@ def prepare_backlog(observations: DataFrame, extract_runs: DataFrame | None = No
     For parsed responses, ``extract_runs`` is the extraction's report. It supplies the runs that
     gave no observations because they were empty or garbled.
     """
-    # NaN rows stay for the count of duplicates, but apart, so that they are nobody's base.
-    series = [*RUN_SERIES, F.isnan("value")]
-    arrivals = with_changes(round_values(first_arrivals(observations)), series)
-    arrivals = staged(arrivals.withColumn("is_head", F.lead("year").over(by_year(series)).isNull()).drop("seq"))
-
+    arrivals = staged(_placed_in_series(round_values(first_arrivals(observations, gather_series=True))))
     if extract_runs is None:
         extract_runs = extracted_counts(observations).withColumn("garbled", F.lit(0))
     checks = check_runs(
         extract_runs.select("run_at", "extracted", "garbled"),
         arrivals,
         misfits=~F.col("fits"),
-        overflows=overflows(F.col("yoy_change"), STORED_PERCENT),
-        zero_bases=F.col("base") == 0,
+        overflows=overflows_percent(F.col("yoy_change")),
+        zero_bases=F.col("from_zero"),
     )
     status = (
         F.when(F.col("extracted") == 0, "empty")
@@ -101,6 +102,19 @@ def prepare_backlog(observations: DataFrame, extract_runs: DataFrame | None = No
             "zero_bases",
         )
     )
-    accepted = runs.where(F.col("status").isin(LOADED, FACTS_ONLY)).select("run_at", "status")
+    accepted = runs.where(is_written()).select("run_at", "status")
     facts = lookup(drop_missing(arrivals), accepted, ["run_at"], "inner")
     return Backlog(runs, facts.withColumn("value", stored_decimal(F.col("value"))))
+
+
+def _placed_in_series(arrivals: DataFrame) -> DataFrame:
+    """Add each row's ``yoy_change``, whether that is lost to a zero base, and whether the row is its series' head."""
+    # NaN rows stay for the count of duplicates, but apart, so that they are nobody's base.
+    series = [*RUN_SERIES, "is_nan"]
+    return (
+        arrivals.withColumn("is_nan", F.isnan("value"))
+        .withColumn("next_year", F.lead("year").over(by_year(series)))
+        .transform(with_changes, series)
+        .withColumns({"from_zero": F.col("base") == 0, "is_head": F.col("next_year").isNull()})
+        .drop("seq", "is_nan", "next_year", "base", "base_year")
+    )

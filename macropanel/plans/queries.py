@@ -41,7 +41,7 @@ def transform_load_report(spark: SparkSession, data_dir: str, output_dir: str |
     """Load the flat extracts into all four tables and return each run's outcome and row counts."""
     store = Store(spark, output_folder(spark, output_dir))
     loader = Loader(store, read_continents(spark, data_dir), start_from=read_panel(spark, data_dir))
-    return loader.load_extracts(read_observations(spark, data_dir)).drop("broken_rule", "zero_bases")
+    return loader.load_extracts(read_observations(spark, data_dir)).drop("zero_bases", "broken_rule", "last_arrival")
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ PAGE_REQUEST = ["run_at", *SERIES, "page"]
 STORED_VALUE = "decimal(20,2)"
 STORED_PERCENT = "decimal(10,2)"
 
-# Storage limits: the most characters in each text column, and the bound on a value's size.
+# Storage limits: the most characters in each text column, and the least sizes that no longer fit the two types.
 TEXT_LIMITS = {
     "country_code": 3,
     "country_name": 100,
@@ -25,6 +25,7 @@ TEXT_LIMITS = {
     "continent": 50,
 }
 VALUE_LIMIT = 1e18
+PERCENT_LIMIT = 99_999_999.995
 
 
 @dataclass(frozen=True, eq=False)

@@ -27,7 +27,9 @@ def read_continents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, RESPONSES)
+    """Bodies compress well and parse slowly, so a table with fewer splits than there are cores is dealt out."""
+    responses, cores = read_table(spark, data_dir, RESPONSES), spark.sparkContext.defaultParallelism
+    return responses.repartition(cores, "response_id") if responses.rdd.getNumPartitions() < cores else responses
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +38,3 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORED_PANEL)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -21,7 +21,6 @@ from macropanel.sources.tables import (
     read_observations,
     read_panel,
     read_responses,
-    spread,
 )
 
 
@@ -35,7 +34,7 @@ def scan_rest_series(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def scan_fault_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response with its kind of failure, if any, and its number of records."""
-    judged = responses.outcomes(spread(read_responses(spark, data_dir)))
+    judged = responses.outcomes(read_responses(spark, data_dir))
     return judged.select("response_id", *PAGE_REQUEST, "failure", "records").distinct()
 
 

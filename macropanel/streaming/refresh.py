@@ -31,27 +31,29 @@ def refresh(responses: DataFrame, store: Store, continents: DataFrame, start_fro
     A run is never complete in a stream, so records are judged singly and bad ones quarantined.
     A key's value comes from the first record of its newest run, and a new key's labels from the
     first record of its oldest run, as if the runs had been loaded in order. ``start_from`` is an
-    existing panel with which an empty store is filled first.
+    existing panel that stands in for the main table while the store's is empty.
     """
 
+    def needs_first_fill() -> bool:
+        return start_from is not None and store.is_empty(MAIN)
+
     def merge(draft: Draft, batch: DataFrame) -> None:
         records = batch.where(~is_quarantined())
-        shards = draft.shards_of(records)
         set_aside = batch.where(is_quarantined()).select(*QUARANTINE.columns)
-        contents = {
-            TRACED_MAIN: _merge_records(draft.read(TRACED_MAIN, shards), enrich(records, continents)),
-            QUARANTINE: draft.read(QUARANTINE).union(set_aside).distinct(),
-        }
-        draft.write(contents, shards)
-        newest_run = F.timestamp_micros(F.lit(records.agg(F.unix_micros(F.max("run_at"))).first()[0]).cast("bigint"))
-        write_derived(draft, draft.read(MAIN, shards), shards=shards, changed_at=newest_run)
+        shards = None if needs_first_fill() else draft.shards_of(records)
+        main = draft.read(TRACED_MAIN, shards)
+        if needs_first_fill():
+            main = main.unionByName(start_from, allowMissingColumns=True)
+        quarantine = draft.read(QUARANTINE).union(set_aside).distinct()
+        draft.write({TRACED_MAIN: _merge_records(main, records), QUARANTINE: quarantine}, shards)
+        write_derived(draft, draft.read(MAIN, shards), shards=shards, changed_at=batch.agg(F.max("run_at")).scalar())
 
     store.create(MAIN, QUARANTINE, *DERIVED_TABLES)
-    if start_from is not None and store.is_empty(MAIN):
+    merge_batches(enrich(_screened(responses), continents), store, "refresh", merge)
+    if needs_first_fill():
         with store.commit() as draft:
             draft.write({MAIN: start_from})
             write_derived(draft, start_from)
-    merge_batches(_screened(responses), store, "refresh", merge)
 
 
 def _screened(responses: DataFrame) -> DataFrame:
