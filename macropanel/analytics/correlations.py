@@ -40,7 +40,7 @@ def indicator_correlations(panel: DataFrame, indicators: DataFrame, min_points:
     varies = {side: F.min(f"low_{side}") < F.max(f"high_{side}") for side in "ab"}
     correlation = ratio(F.sum(F.col("products") + points * shift["a"] * shift["b"]), spread["a"] * spread["b"])
     return (
-        lookup(parts, means, PAIR, "inner")
+        lookup(parts, checkpointed(means), PAIR, "inner")
         .groupBy(*PAIR)
         .agg(F.sum(points).alias("points"), F.when(varies["a"] & varies["b"], correlation).alias("correlation"))
         .where(points >= min_points)

@@ -14,6 +14,7 @@ from macropanel.operators.lookup import lookup
 from macropanel.operators.reshape import newest_year, slice_panel, value_if, values_of, widen
 from macropanel.operators.series import by_year, year_after
 from macropanel.schemas import COUNTRY_YEAR
+from macropanel.scratch import checkpointed
 
 MAIN_INDICATORS = {
     "gdp": GDP,
@@ -29,7 +30,8 @@ MAIN_INDICATORS = {
 
 def compare_countries(panel: DataFrame, indicator: str, countries: Mapping[str, str]) -> DataFrame:
     """One indicator by year, newest first, with a column for each entry of ``{column name: country code}``."""
-    columns = [F.max(F.when(F.col("country_code") == code, F.col("value"))).alias(name) for name, code in countries.items()]
+    country, value = F.col("country_code"), F.col("value")
+    columns = [F.max(F.when(country == code, value)).alias(name) for name, code in countries.items()]
     rows = slice_panel(panel, countries=countries.values(), indicators=[indicator])
     return rows.groupBy("year").agg(*columns).orderBy(F.desc("year"))
 
@@ -148,7 +150,7 @@ def per_thousand_residents(panel: DataFrame) -> DataFrame:
     """
     is_population = F.col("indicator_code") == POPULATION
     census = F.when(F.col("population").isNotNull(), F.struct(F.col("year").alias("population_year"), "population"))
-    known = (
+    known = checkpointed(
         panel.groupBy(*COUNTRY_YEAR)
         .agg(F.max(F.when(is_population & (F.col("value") > 0), F.col("value"))).alias("population"))
         .select(*COUNTRY_YEAR, F.last(census, ignorenulls=True).over(by_year(["country_code"])).alias("census"))

@@ -29,5 +29,5 @@ def mirrored_indicator_groups(panel: DataFrame, min_distinct_values: int = 5) ->
         .agg(F.min("indicator_code").alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    links = lookup(series, originals, ["fingerprint"], "inner").select("indicator_code", "original")
+    links = lookup(series, checkpointed(originals), ["fingerprint"], "inner").select("indicator_code", "original")
     return connected_components(links).toDF("indicator_code", "group_code", "group_size")

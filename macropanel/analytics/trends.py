@@ -19,7 +19,8 @@ def fill_gaps(panel: DataFrame) -> DataFrame:
         F.lead("value").over(by_year()).alias("next_value"),
     )
     year, known_year, next_year = F.col("year"), F.col("known_year"), F.col("next_year")
-    between = ratio(F.col("value") * (next_year - year) + F.col("next_value") * (year - known_year), next_year - known_year)
+    weighted = F.col("value") * (next_year - year) + F.col("next_value") * (year - known_year)
+    between = ratio(weighted, next_year - known_year)
     return known.withColumn("year", F.explode(F.sequence(known_year, F.coalesce(next_year - 1, known_year)))).select(
         *KEY,
         (year == known_year).alias("observed"),

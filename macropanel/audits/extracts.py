@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from macropanel.operators.cleaning import skip_null_values
 from macropanel.operators.lookup import lookup
 from macropanel.operators.picking import keep_first
-from macropanel.schemas import KEY
+from macropanel.schemas import RUN_KEY
+from macropanel.scratch import checkpointed
 
 
 def duplicate_conflicts(observations: DataFrame) -> DataFrame:
-    """The keys that came more than once in a run: which value won, and how many different ones there were."""
-    deliveries = skip_null_values(observations).select("seq", "run_at", *KEY, "value").distinct()
-    per_value = deliveries.groupBy("run_at", *KEY, "value").agg(F.count("*").alias("copies"), F.min("seq").alias("seq"))
-    per_key = per_value.groupBy("run_at", *KEY).agg(
+    """The keys that came more than once in a run: which value won, and how many different ones there were.
+
+    Most keys come once. A count of their hashes rules those out before the exact steps.
+    """
+    rows = skip_null_values(observations).select("seq", *RUN_KEY, "value", F.xxhash64(*RUN_KEY).alias("key_hash"))
+    repeated = checkpointed(rows.groupBy("key_hash").count().where(F.col("count") > 1).drop("count"))
+    deliveries = lookup(rows, repeated, ["key_hash"], "left_semi").distinct()
+    per_value = deliveries.groupBy(*RUN_KEY, "value").agg(F.count("*").alias("copies"), F.min("seq").alias("seq"))
+    per_key = per_value.groupBy(*RUN_KEY).agg(
         F.min("seq").alias("kept_seq"),
         F.sum("copies").alias("copies"),
         F.min_by("value", "seq").alias("kept_value"),
@@ -21,7 +27,7 @@ def duplicate_conflicts(observations: DataFrame) -> DataFrame:
     )
     lost_to_nan = F.isnan("kept_value") & (F.col("distinct_values") > 1)
     return per_key.where(F.col("copies") > 1).select(
-        "kept_seq", "run_at", *KEY, "copies", "kept_value", "distinct_values", lost_to_nan.alias("lost_to_nan")
+        "kept_seq", *RUN_KEY, "copies", "kept_value", "distinct_values", lost_to_nan.alias("lost_to_nan")
     )
 
 
@@ -33,7 +39,7 @@ def unknown_codes(observations: DataFrame, countries: DataFrame) -> DataFrame:
     owners = keep_first(countries.withColumnRenamed("country_code", "owner"), ["country_name"], "catalog_pos")
     merit = F.when(F.col("owner").isNotNull(), F.struct("rows", F.bitwise_not("catalog_pos")))
     return (
-        lookup(per_name, owners, ["country_name"])
+        lookup(per_name, checkpointed(owners), ["country_name"])
         .groupBy("country_code")
         .agg(
             F.sum("rows").alias("row_count"),

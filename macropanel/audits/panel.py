@@ -49,7 +49,7 @@ def stale_series(panel: DataFrame, min_years_behind: int = 2) -> DataFrame:
     )
     newest = ends.groupBy("indicator_code").agg(F.max("latest_year").alias("indicator_year"))
     return (
-        lookup(ends, newest, ["indicator_code"], "inner")
+        lookup(ends, checkpointed(newest), ["indicator_code"], "inner")
         .withColumn("years_behind", F.col("indicator_year") - F.col("latest_year"))
         .where(F.col("years_behind") >= min_years_behind)
         .select(*SERIES, "latest_year", "indicator_year", "years_behind", "last_extracted_at")
@@ -68,7 +68,7 @@ def label_variants(panel: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
     )
     renamed = names.groupBy("kind", "code").count().where(F.col("count") > 1)
-    return lookup(names, renamed, ["kind", "code"], "left_semi")
+    return lookup(names, checkpointed(renamed), ["kind", "code"], "left_semi")
 
 
 def per_capita_check(panel: DataFrame, tolerance: Decimal = Decimal("0.05")) -> DataFrame:

@@ -67,7 +67,7 @@ def sample_series(panel: DataFrame, share: Decimal = Decimal("0.1"), seed: int =
     series = checkpointed(panel.select(*SERIES).distinct().withColumn("draw", draw))
     ranked = with_running_totals(series, ["indicator_code"], ["draw", "country_code"], {"series": F.lit(1)})
     chosen = ranked.where(F.col("series_before") < F.col("series_total") * F.lit(share)).select(*SERIES)
-    return lookup(panel, chosen, SERIES, "left_semi")
+    return lookup(panel, checkpointed(chosen), SERIES, "left_semi")
 
 
 def _keyed_numbers(observations: DataFrame) -> DataFrame:

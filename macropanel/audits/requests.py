@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.lookup import lookup
 from macropanel.operators.ordering import with_running_totals
-from macropanel.schemas import PAGE_REQUEST, SERIES
+from macropanel.schemas import PAGE_REQUEST, RUN_SERIES
 from macropanel.scratch import checkpointed
 from macropanel.sources.responses import failures_of, has_failed
 
@@ -23,7 +23,7 @@ def failed_requests(outcomes: DataFrame) -> DataFrame:
         .where("recovered")
     )
     failures = failures_of(attempts)
-    flagged = lookup(failures, recovered, PAGE_REQUEST)
+    flagged = lookup(failures, checkpointed(recovered), PAGE_REQUEST)
     return flagged.select(*failures.columns, F.col("recovered").isNotNull().alias("recovered")).distinct()
 
 
@@ -38,7 +38,7 @@ def retry_plan(outcomes: DataFrame) -> DataFrame:
         )
     )
     return (
-        pages.groupBy("run_at", *SERIES)
+        pages.groupBy(*RUN_SERIES)
         .agg(F.greatest(F.max("pages"), F.lit(1)).alias("expected_pages"))
         .withColumn("page", F.explode(F.sequence(F.lit(1), "expected_pages")))
         .join(pages, PAGE_REQUEST, "left")

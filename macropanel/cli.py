@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,8 @@ from macropanel.sinks.store import Store
 from macropanel.sources.fetch import fetch_run, page_outcomes
 from macropanel.sources.service import RemoteService
 from macropanel.sources.tables import read_table
-from macropanel.streaming.landing import read_landing
-from macropanel.streaming.refresh import refresh
+from macropanel.streaming.landing import FILES_PER_BATCH, read_landing
+from macropanel.streaming.refresh import TRACED_MAIN, refresh
 
 PASSWORD_VARIABLE = "MACROPANEL_DB_PASSWORD"
 PUBLISHED_TABLES = (MAIN, LATEST, YOY_CHANGES, YEARLY_CHANGES, DECADE_AVERAGES, SUMMARY)
@@ -52,6 +53,8 @@ SHOWN_ROWS = 50
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit code."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("macropanel").setLevel(logging.INFO)
     return options.command(spark or build_session(), options) or 0
 
 
@@ -103,7 +106,13 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the main table's names, continents, decades and periods up to date."""
     store = Store(spark, options.store)
     catalogs = [_catalog(spark, options, table) for table in (COUNTRIES, INDICATORS, CONTINENTS)]
-    store.replace({MAIN: repair_labels(store.read(MAIN), *catalogs)})
+    store.replace({TRACED_MAIN: repair_labels(store.read(TRACED_MAIN), *catalogs)})
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the store's outdated folders, which may be deleted while no job is using the store."""
+    for folder in Store(spark, options.store).unused_folders():
+        print(folder)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -163,27 +172,29 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, catalogs, landing, fetching, filling, deriving, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
-    store.add_argument("--store", required=True, help="folder of the stored tables")
-    catalogs.add_argument("--catalogs", help="folder with countries, indicators and continent_map; default: built in")
-    landing.add_argument("--landing", required=True, help="Parquet folder in which deliveries land")
-    fetching.add_argument("--service", required=True, help="base URL of the statistics service")
+    store = _option("--store", required=True, help="folder of the stored tables")
+    landing = _option("--landing", required=True, help="Parquet folder in which deliveries land")
+    catalogs = _option("--catalogs", help="folder with countries, indicators and continent_map; default: built in")
+    deriving = _option("--derive-from", choices=["run", "table"], default="run", help="basis of the derived tables")
+
+    fetching = _option("--service", required=True, help="base URL of the statistics service")
     fetching.add_argument("--years", nargs=2, type=int, default=catalog.TRACKED_YEARS, metavar=("FIRST", "LAST"))
     fetching.add_argument("--run-at", type=_instant, default=datetime.now(UTC), help="an earlier run to complete")
     fetching.add_argument("--retry-failed", action="store_true", help="ask again for the pages that failed in that run")
-    fetching.add_argument("--connections", type=int, default=RemoteService.connections)
+    fetching.add_argument("--connections", type=int, default=RemoteService.connections, help="requests at a time")
     fetching.add_argument("--timeout", type=float, default=RemoteService.timeout_seconds, help="seconds per request")
     fetching.add_argument("--pause", type=float, default=RemoteService.pause_seconds, help="seconds between requests")
-    filling.add_argument("--start-from", help="Parquet panel that an empty store starts from")
+
+    filling = _option("--start-from", help="Parquet panel that an empty store starts from")
     filling.add_argument("--shards", type=int, help="shards of a new store; default: the cluster's cores")
-    deriving.add_argument("--derive-from", choices=["run", "table"], default="run", help="basis of the derived tables")
-    output.add_argument("--output", help="new folder for the whole result; default: print its first rows")
+
+    output = _option("--output", help="new folder for the whole result; default: print its first rows")
     output.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
     parser = argparse.ArgumentParser(prog="macropanel", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, function, *parents: argparse.ArgumentParser, **more) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable, *parents: argparse.ArgumentParser, **more) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=function.__doc__, description=function.__doc__, parents=parents, **more)
         added.set_defaults(command=function)
         return added
@@ -192,9 +203,11 @@ def _parser() -> argparse.ArgumentParser:
     command("fetch", _fetch, fetching, landing, catalogs)
     command("load", _load, landing, store, catalogs, filling, deriving)
     command("load-extracts", _load_extracts, landing, store, catalogs, filling, deriving)
-    command("refresh", _refresh, landing, store, catalogs, filling).add_argument("--files-per-batch", type=int, default=1_000)
+    streamed = command("refresh", _refresh, landing, store, catalogs, filling)
+    streamed.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     command("rebuild", _rebuild, store)
     command("repair", _repair, store, catalogs)
+    command("unused", _unused, store)
     publish = command("publish", _publish, store, epilog=f"The password is read from {PASSWORD_VARIABLE}.")
     publish.add_argument("--url", required=True, help="JDBC address")
     publish.add_argument("--user")
@@ -204,3 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those listed below")
     query.add_argument("--data", required=True, help="folder of the input tables")
     return parser
+
+
+def _option(flag: str, **settings) -> argparse.ArgumentParser:
+    """A group of options that several commands share, starting with this one."""
+    group = argparse.ArgumentParser(add_help=False)
+    group.add_argument(flag, **settings)
+    return group

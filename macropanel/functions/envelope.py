@@ -51,9 +51,8 @@ def record_count(envelope: Column) -> Column:
     return F.coalesce(F.array_size(F.try_variant_get(envelope, "$[0][1]", "array<struct<>>")), F.lit(0))
 
 
-def number_of(value: Column) -> Column:
-    """A record's value as a double: a JSON number, quoted or not, or 'NaN'. Null for anything else."""
-    text = value.try_cast("string")
+def number_of(value: Column, text: Column) -> Column:
+    """A record's value, also given as text, as a double: a JSON number, quoted or not, or 'NaN'. Else null."""
     # An unquoted number beyond the range of doubles reads as 'Infinity'; only its type tells it from that word.
     readable = text.rlike(_JSON_NUMBER) | (text == "NaN") | (F.schema_of_variant(value) == "DOUBLE")
     return F.when(readable, text.try_cast("double"))

@@ -18,7 +18,7 @@ from macropanel.operators.lookup import lookup
 from macropanel.operators.reshape import values_of
 from macropanel.operators.series import between_neighbours, by_year
 from macropanel.schemas import COUNTRY_YEAR, KEY, SERIES, Table
-from macropanel.scratch import staged
+from macropanel.scratch import checkpointed, staged
 from macropanel.sinks.store import Store
 
 ANOMALY_MODEL = Table(
@@ -46,7 +46,7 @@ def anomaly_scores(observations: DataFrame, panel: DataFrame, store: Store, revi
     the sizes that its 'indicator' has elsewhere. Without any of these, or without a number, all three are null.
     """
     deliveries = observations.select("seq", "run_at", *KEY, "value").distinct()
-    trusted = lookup(skip_null_values(panel), series_outliers(panel).select(*KEY), KEY, "left_anti")
+    trusted = lookup(skip_null_values(panel), checkpointed(series_outliers(panel).select(*KEY)), KEY, "left_anti")
     trusted = trusted.select(*KEY, F.col("value").cast("double"))
     baselines = _baselines(trusted, drop_missing(observations).select(*KEY).dropna())
     rows = deliveries.unionByName(trusted, allowMissingColumns=True).join(staged(baselines), KEY, "left")
@@ -55,9 +55,8 @@ def anomaly_scores(observations: DataFrame, panel: DataFrame, store: Store, revi
     store.replace({ANOMALY_MODEL: _fit(rows.where(F.col("seq").isNull()))})
     incoming = lookup(rows.where(F.col("seq").isNotNull()), store.read(ANOMALY_MODEL), ["indicator_code"])
     verdicts = incoming.select("seq", "run_at", *KEY, "value", _verdict().alias("verdict"))
-    return verdicts.select("*", "verdict.*").drop("verdict").withColumn(
-        "needs_review", F.coalesce(F.col("score") > review_above, F.lit(False))
-    )
+    needs_review = F.coalesce(F.col("score") > review_above, F.lit(False))
+    return verdicts.select("*", "verdict.*").drop("verdict").withColumn("needs_review", needs_review)
 
 
 def _baselines(trusted: DataFrame, incoming_keys: DataFrame) -> DataFrame:
@@ -65,21 +64,25 @@ def _baselines(trusted: DataFrame, incoming_keys: DataFrame) -> DataFrame:
     stored, series = F.col("stored"), Window.partitionBy(*SERIES)
     stored_year = F.when(stored.isNotNull(), F.col("year"))
     previous = F.last(stored, ignorenulls=True).over(by_year().rowsBetween(Window.unboundedPreceding, -1))
-    step = F.greatest(F.avg("move").over(series), MIN_RELATIVE_STEP * F.avg(F.abs(stored)).over(series), F.lit(MIN_STEP))
+    size = F.avg(F.abs(stored)).over(series)
+    step = F.greatest(F.avg("move").over(series), MIN_RELATIVE_STEP * size, F.lit(MIN_STEP))
     # Beyond the stored years, a series may have drifted a step further with every year.
-    years_out = F.greatest(F.min(stored_year).over(series) - F.col("year"), F.col("year") - F.max(stored_year).over(series), F.lit(1))
+    first_year, last_year = F.min(stored_year).over(series), F.max(stored_year).over(series)
+    years_out = F.greatest(first_year - F.col("year"), F.col("year") - last_year, F.lit(1))
+    has_history = F.count(stored).over(series) >= MIN_HISTORY
     return (
         trusted.unionByName(incoming_keys, allowMissingColumns=True)
         .groupBy(*KEY)
         .agg(F.max("value").alias("stored"))
         .withColumns({"move": F.abs(stored - previous), "baseline": between_neighbours("stored")})
-        .select(*KEY, stored, "baseline", F.when(F.count(stored).over(series) >= MIN_HISTORY, step * years_out).alias("step"))
+        .select(*KEY, stored, "baseline", F.when(has_history, step * years_out).alias("step"))
     )
 
 
 def _income_bands(panel: DataFrame) -> DataFrame:
     """Countries are similar if their typical GDP per head lies in the same half of a power of ten."""
-    return values_of(panel, GDP_PER_HEAD).groupBy("country_code").agg(F.floor(2 * F.avg(F.log10("value"))).alias("band"))
+    band = F.floor(2 * F.avg(F.log10("value")))
+    return checkpointed(values_of(panel, GDP_PER_HEAD).groupBy("country_code").agg(band.alias("band")))
 
 
 def _with_context(rows: DataFrame) -> DataFrame:
@@ -90,13 +93,14 @@ def _with_context(rows: DataFrame) -> DataFrame:
         "peer": F.xxhash64("run_at", "indicator_code", "year", "band"),
         "related": F.xxhash64("run_at", *COUNTRY_YEAR, F.substring_index("indicator_code", ".", 1)),
     }
-    rows = staged(rows.withColumns({"surprise": capped, **{f"{name}_group": group for name, group in contexts.items()}}))
+    groups = {f"{name}_group": group for name, group in contexts.items()}
+    rows = staged(rows.withColumns({"surprise": capped, **groups}))
     surprised = rows.where(F.col("surprise").isNotNull())
     for name in contexts:
         totals = surprised.groupBy(f"{name}_group").agg(F.sum("surprise").alias("total"), F.count("*").alias("members"))
         # The row's own surprise is replaced by a zero, which also damps the mean of a small group.
         others = (F.col("total") - F.col("surprise")) / F.col("members")
-        rows = lookup(rows, totals.where(F.col("members") > 1), [f"{name}_group"])
+        rows = lookup(rows, checkpointed(totals.where(F.col("members") > 1)), [f"{name}_group"])
         rows = rows.withColumn(name, F.coalesce(others, F.lit(0.0))).drop("total", "members")
     return rows
 
@@ -121,7 +125,8 @@ def _verdict() -> Column:
     value, step = F.col("value"), F.col("step")
 
     def judged(basis: str, expected: Column, score: Column) -> Column:
-        return F.when(is_number(score), F.struct(score.alias("score"), expected.alias("expected"), F.lit(basis).alias("basis")))
+        verdict = F.struct(score.alias("score"), expected.alias("expected"), F.lit(basis).alias("basis"))
+        return F.when(is_number(score), verdict)
 
     def against(basis: str, expected: Column) -> Column:
         return judged(basis, expected, ratio(F.abs(value - expected), step * F.col("noise")))

@@ -38,7 +38,11 @@ def _year_shocks(rows: DataFrame) -> Column:
     equations = (
         rows.withColumns({"years": F.collect_list("year").over(series), "mean": F.avg("value").over(series)})
         .groupBy("indicator_code", "year")
-        .agg(F.count("*").alias("values"), F.sum(F.col("value") - F.col("mean")).alias("excess"), F.array(*pulls).alias("pulls"))
+        .agg(
+            F.count("*").alias("values"),
+            F.sum(F.col("value") - F.col("mean")).alias("excess"),
+            F.array(*pulls).alias("pulls"),
+        )
         .collect()
     )
     shock = F.lit(0.0)

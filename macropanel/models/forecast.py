@@ -31,7 +31,7 @@ def growth_cases(panel: DataFrame) -> DataFrame:
     country's mean lead over the world in all years before.
     """
     growth = values_of(panel, GROWTH).select(*COUNTRY_YEAR, F.col("value").alias("actual"))
-    world = growth.groupBy("year").agg(F.avg("actual").alias("world"))
+    world = checkpointed(growth.groupBy("year").agg(F.avg("actual").alias("world")))
     country = ["country_code"]
     past = by_year(country).rowsBetween(Window.unboundedPreceding, -1)
     previous = year_before("actual", country).cast("double")
@@ -54,7 +54,8 @@ def growth_forecast(panel: DataFrame, model_path: str, last_training_year: int =
     if training.isEmpty():
         scored = later.withColumn("prediction", F.col("previous"))
     else:
-        scored = _fit_and_reload(LinearRegression(labelCol="actual", regParam=RIDGE), training, model_path).transform(later)
+        model = _fit_and_reload(LinearRegression(labelCol="actual", regParam=RIDGE), training, model_path)
+        scored = model.transform(later)
     return scored.select(*COUNTRY_YEAR, "actual", F.round("prediction", DIGITS).alias("predicted"))
 
 

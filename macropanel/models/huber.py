@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macropanel.catalog import GROWTH, UNEMPLOYMENT
 from macropanel.functions.numbers import ratio
 from macropanel.operators.cleaning import with_continent
-from macropanel.operators.lookup import broadcast_if_small
+from macropanel.operators.lookup import lookup
 from macropanel.operators.picking import keep_first
 from macropanel.operators.reshape import widen
 from macropanel.operators.series import year_before
@@ -37,14 +37,12 @@ def huber_lines(points: DataFrame, by: str, threshold: float = 0.5, min_points:
     # Inside a struct, a null group joins like any other.
     points = checkpointed(points.select(F.struct(by).alias("group"), "x", "y"))
     # Lines are fitted as a + b*u, with u the standardised x, starting from least squares.
+    spread = F.stddev_pop("x")
+    shape = F.struct(F.count("*").alias("points"), F.avg("x").alias("centre"), spread.alias("spread"))
     candidates = (
         points.groupBy("group")
-        .agg(
-            F.struct(F.count("*").alias("points"), F.avg("x").alias("centre"), F.stddev_pop("x").alias("spread")).alias("of"),
-            F.avg("y").alias("a"),
-            ratio(F.covar_pop("x", "y"), F.stddev_pop("x")).alias("b"),
-        )
-        .where((F.col("of.points") >= min_points) & (F.col("of.spread") > 0))
+        .agg(shape.alias("shape"), F.avg("y").alias("a"), ratio(F.covar_pop("x", "y"), spread).alias("b"))
+        .where((F.col("shape.points") >= min_points) & (F.col("shape.spread") > 0))
     )
     finished = None
     for _ in range(MAX_PASSES):
@@ -52,9 +50,9 @@ def huber_lines(points: DataFrame, by: str, threshold: float = 0.5, min_points:
         settled, unsettled = best.where("converged"), best.where(~F.col("converged"))
         finished = settled if finished is None else finished.union(settled)
         if unsettled.isEmpty():
-            slope = F.col("b") / F.col("of.spread")
-            intercept = F.col("a") - slope * F.col("of.centre")
-            return finished.select(F.col("group")[by].alias(by), "of.points", intercept.alias("intercept"), slope.alias("slope"))
+            slope = F.col("b") / F.col("shape.spread")
+            intercept = F.col("a") - slope * F.col("shape.centre")
+            return finished.select("group.*", "shape.points", intercept.alias("intercept"), slope.alias("slope"))
         candidates = _next_candidates(unsettled)
     raise RuntimeError(f"the Huber fit did not converge in {MAX_PASSES} passes")
 
@@ -64,8 +62,8 @@ def _best_candidates(points: DataFrame, candidates: DataFrame, threshold: float)
     u, residual, pull = F.col("u"), F.col("residual"), F.col("pull")
     is_inlier = F.abs(residual) <= threshold
     rated = (
-        points.join(broadcast_if_small(candidates), "group")
-        .withColumn("u", (F.col("x") - F.col("of.centre")) / F.col("of.spread"))
+        lookup(points, checkpointed(candidates), ["group"], "inner")
+        .withColumn("u", (F.col("x") - F.col("shape.centre")) / F.col("shape.spread"))
         .withColumn("residual", F.col("y") - F.col("a") - F.col("b") * u)
         .withColumn("pull", F.when(is_inlier, residual).otherwise(F.signum(residual) * threshold))
         .groupBy(*candidates.columns)
@@ -90,7 +88,7 @@ def _next_candidates(lines: DataFrame) -> DataFrame:
         .where((determinant > 1e-14 * aa * bb) | (F.col("damping") == 1))
         .select(
             "group",
-            "of",
+            "shape",
             (F.col("a") + (bb * pull_a - ab * pull_b) / determinant).alias("a"),
             (F.col("b") + (aa * pull_b - ab * pull_a) / determinant).alias("b"),
         )

@@ -29,7 +29,7 @@ def impute(known: DataFrame, years: tuple[int, int] = TRACKED_YEARS) -> DataFram
     """
     value, series = F.col("value"), Window.partitionBy(*SERIES)
     known = known.select(*KEY, value.cast("double"))
-    shocks = (
+    shocks = checkpointed(
         known.withColumn("offset", value - F.avg(value).over(series))
         .groupBy("indicator_code", "year")
         .agg((F.sum("offset") / (F.count("*") + PRIOR_COUNTRIES)).alias("shock"))
@@ -47,7 +47,7 @@ def impute(known: DataFrame, years: tuple[int, int] = TRACKED_YEARS) -> DataFram
         .withColumn("swing", between_neighbours("own") - F.col("level"))
     )
     swing = F.col("swing")
-    shares = (
+    shares = checkpointed(
         cells.where(own.isNotNull())
         .groupBy("indicator_code")
         .agg(F.coalesce(ratio(F.sum(swing * (own - F.col("level"))), F.sum(swing * swing)), F.lit(1)).alias("share"))

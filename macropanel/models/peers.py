@@ -58,7 +58,8 @@ def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.98, tile
     def search(tile: pd.DataFrame) -> pd.DataFrame:
         seekers, candidates = tile[tile.seeks], tile[~tile.seeks]
         seeker, candidate, distance = _nearest(seekers, candidates, count)
-        return pd.DataFrame({"id": seekers.id.values[seeker], "neighbour": candidates.id.values[candidate], "distance": distance})
+        pairs = {"id": seekers.id.values[seeker], "neighbour": candidates.id.values[candidate]}
+        return pd.DataFrame({**pairs, "distance": distance})
 
     tiles = _tiles(visits.select("id", "vector", F.explode("cells").alias("cell")), homes, tile_side)
     found = tiles.groupBy("cell", "row", "column").applyInPandas(search, "id string, neighbour string, distance double")
@@ -80,7 +81,8 @@ def _reach_for_recall(homes: DataFrame, pivots: np.ndarray, trial: pd.DataFrame,
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seeker, member, distance = _nearest(trial, batch, count)
-            yield pd.DataFrame({"seeker": seeker, "distance": distance, "reach": cell_ranks[seeker, batch.cell.values[member]]})
+            reach = cell_ranks[seeker, batch.cell.values[member]]
+            yield pd.DataFrame({"seeker": seeker, "distance": distance, "reach": reach})
 
     nearby = homes.mapInPandas(compare, "seeker int, distance double, reach int")
     true_neighbours = top_per_group(nearby, ["seeker"], ["distance", "reach"], count)
@@ -96,9 +98,14 @@ def _tiles(seekers: DataFrame, members: DataFrame, side: int) -> DataFrame:
     )
 
     def places(is_dealt: Column, size: str) -> Column:
-        return F.explode(F.when(is_dealt, F.array(F.pmod(F.xxhash64("id"), size))).otherwise(F.sequence(F.lit(0), F.col(size) - 1)))
+        one, every = F.array(F.pmod(F.xxhash64("id"), size)), F.sequence(F.lit(0), F.col(size) - 1)
+        return F.explode(F.when(is_dealt, one).otherwise(every))
 
-    return lookup(both, grids, ["cell"], "inner").withColumn("row", places(seeks, "rows")).withColumn("column", places(~seeks, "columns"))
+    return (
+        lookup(both, checkpointed(grids), ["cell"], "inner")
+        .withColumn("row", places(seeks, "rows"))
+        .withColumn("column", places(~seeks, "columns"))
+    )
 
 
 def _nearest(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +115,8 @@ def _nearest(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> tuple[
     members_by_id = members.id.values.argsort()
     here, there = np.stack(seekers.vector), np.stack(members.vector)
     # One more than needed, since a seeker may find itself. Ties go to the lower id.
-    nearest = members_by_id[_squared_distances(here, there[members_by_id]).argsort(axis=1, kind="stable")[:, : count + 1]]
+    by_distance = _squared_distances(here, there[members_by_id]).argsort(axis=1, kind="stable")
+    nearest = members_by_id[by_distance[:, : count + 1]]
     seeker, slot = np.nonzero(seekers.id.values[:, None] != members.id.values[nearest])
     member = nearest[seeker, slot]
     return seeker, member, np.linalg.norm(here[seeker] - there[member], axis=1)

@@ -29,7 +29,9 @@ CLUSTER_CENTRES = Table(
     "cluster_centres", ["cluster"], {"cluster": "int", "countries": "bigint", **dict.fromkeys(TRAITS, "double")}
 )
 COMPONENT_LOADINGS = Table(
-    "component_loadings", ["component"], {"component": "int", "variance_share": "double", **dict.fromkeys(RATES, "double")}
+    "component_loadings",
+    ["component"],
+    {"component": "int", "variance_share": "double", **dict.fromkeys(RATES, "double")},
 )
 MAX_STARTS = 10
 

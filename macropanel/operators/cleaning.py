@@ -1,15 +1,14 @@
 """From extracted observations to one rounded value per run and key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.calendar import decade_of, period_of
 from macropanel.functions.numbers import is_number, round_cents
-from macropanel.functions.rules import fits_storage
-from macropanel.operators.groups import has_only_small_groups
+from macropanel.operators.groups import split_by_group_size
 from macropanel.operators.lookup import lookup
 from macropanel.operators.picking import keep_first
-from macropanel.schemas import KEY, SERIES
+from macropanel.schemas import RUN_KEY, SERIES
 
 
 def skip_null_values(rows: DataFrame) -> DataFrame:
@@ -17,22 +16,6 @@ def skip_null_values(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("value").isNotNull())
 
 
-def first_arrivals(observations: DataFrame, gather_series: bool = False) -> DataFrame:
-    """Per run and key, the row with a value that arrived first, by ``seq``.
-
-    The added flag ``fits`` says whether that row keeps the storage limits. It is set before
-    the shuffle, so that a check of the limits need not carry the names through it.
-
-    With ``gather_series``, rows are shuffled by series, which then also serves all later work per
-    series or key. That is skipped if some series has very many rows: there, repeated keys must be
-    combined before any shuffle.
-    """
-    flagged = skip_null_values(observations).withColumn("fits", fits_storage())
-    if gather_series and has_only_small_groups(observations, SERIES):
-        flagged = flagged.repartition(*SERIES)
-    return keep_first(flagged, ["run_at", *KEY], "seq")
-
-
 def drop_missing(rows: DataFrame) -> DataFrame:
     """The rows whose value is neither null nor NaN."""
     return rows.where(is_number(F.col("value")))
@@ -42,13 +25,43 @@ def round_values(rows: DataFrame) -> DataFrame:
     return rows.withColumn("value", round_cents(F.col("value")))
 
 
-def clean(observations: DataFrame) -> DataFrame:
-    """Deduplicate and round each run on its own.
+def first_arrivals(observations: DataFrame) -> DataFrame:
+    """Per run and key, the row with a value that arrived first, by ``seq``."""
+    return keep_first(skip_null_values(observations), RUN_KEY, "seq")
+
+
+def mark_arrivals(observations: DataFrame) -> DataFrame:
+    """The rows with a value, without copies, marked for cleaning and for counting what it removes.
+
+    ``is_first`` is true for the first arrival of a run and key, and ``deliveries`` sums to the
+    number of distinct rows. They are shuffled by series, and that one shuffle and sort also serve
+    all later work per series. A crowded series is reduced to its first arrivals beforehand.
+    """
+    rows, crowded = split_by_group_size(skip_null_values(observations), SERIES)
+    rows = rows.withColumn("deliveries", F.lit(1))
+    if crowded is not None:
+        rows = rows.unionByName(keep_first(crowded, RUN_KEY, "seq", deliveries=F.count_distinct("seq")))
+    return (
+        rows.repartition(*SERIES)
+        .withColumn("previous", F.lag("seq").over(Window.partitionBy(*RUN_KEY).orderBy("seq")))
+        .withColumn("is_first", F.col("previous").isNull())
+        .where(F.col("is_first") | (F.col("previous") != F.col("seq")))
+        .drop("previous")
+    )
+
+
+def is_kept() -> Column:
+    """True for the marked arrivals that cleaning keeps.
 
     Nulls go before duplicates and NaN after them: a leading null loses to a later value,
     but a leading NaN removes its key from the run.
     """
-    return round_values(drop_missing(first_arrivals(observations, gather_series=True)))
+    return F.col("is_first") & ~F.isnan("value")
+
+
+def clean(arrivals: DataFrame) -> DataFrame:
+    """The kept ones of marked arrivals, rounded to cents."""
+    return round_values(arrivals.where(is_kept()).drop("is_first", "deliveries"))
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:

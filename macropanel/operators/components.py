@@ -20,9 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     for step in count():
         ends = edges.union(edges.select("other", "node"))
-        lowest = F.min(F.least(*[F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("id")) for end in ends.columns]))
-        merged = broadcast_if_small(ends.groupBy("node").agg(lowest["id"].alias("into")))
-        merges.append(merged)
+        drawn = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("id")) for end in ends.columns]
+        merges.append(checkpointed(ends.groupBy("node").agg(F.min(F.least(*drawn))["id"].alias("into"))))
+        merged = broadcast_if_small(merges[-1])
         moved = edges.join(merged, "node").select(F.col("other").alias("node"), F.col("into").alias("other"))
         edges = _proper_edges(moved.join(merged, "node").select(F.col("into").alias("node"), "other"))
         if edges.isEmpty():
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = followed.select("node", F.coalesce("next", "into").alias("into"))
     labels = checkpointed(labels)
     components = labels.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, components, ["into"], "inner").drop("into")
+    return lookup(labels, checkpointed(components), ["into"], "inner").drop("into")
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:

@@ -1,15 +1,27 @@
-"""A check of group sizes, for choosing between a plain plan and one that can split a group."""
+"""Setting apart the few groups that are too large for one task, so that only they need the costlier plan."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.operators.lookup import broadcast_if_small
+from macropanel.scratch import checkpointed
+
 GROUP_SETTING = "spark.macropanel.maxGroupRows"
 DEFAULT_GROUP_ROWS = 20_000
 
 
-def has_only_small_groups(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether every group may go to one task as a whole. Reads just the grouping columns."""
+def split_by_group_size(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of small groups, and the rows of crowded ones or ``None`` if there are none.
+
+    Counting reads only the grouping columns and shuffles one hash per group and task. Two groups
+    with the same hash are counted as one, which at worst sets a small group apart needlessly.
+    """
     limit = int(rows.sparkSession.conf.get(GROUP_SETTING, str(DEFAULT_GROUP_ROWS)))
-    return (rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0) <= limit
+    group = F.xxhash64(*by)
+    crowded = checkpointed(rows.groupBy(group.alias("_group")).count().where(F.col("count") > limit).drop("count"))
+    if crowded.isEmpty():
+        return rows, None
+    crowded, belongs = broadcast_if_small(crowded), group == F.col("_group")
+    return rows.join(crowded, belongs, "left_anti"), rows.join(crowded, belongs, "left_semi")

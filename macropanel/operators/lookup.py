@@ -5,31 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.scratch import checkpointed
-
 BROADCAST_SETTING = "spark.macropanel.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once, measure it, and mark it for broadcast only if it is small.
+    """Measure a stored or checkpointed table, and mark it for broadcast only if it is small.
 
     A row is measured as JSON text, which covers any column type and errs on the large side.
     Measuring stops once the number of rows alone exceeds the limit.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    table = checkpointed(table)
     measured = table.coalesce(1).limit(limit // ROW_OVERHEAD_BYTES + 1)
     size = measured.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES})").first()[0] or 0
     return F.broadcast(table) if size <= limit else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, with ``table``, in which keys are unique.
+    """Join ``rows``, in which one key may be very frequent, with a stored or checkpointed table of unique keys.
 
     A small table is broadcast and ``rows`` stay where they are. A large one is joined by a
-    shuffle. As the table is a plain scan by then, adaptive execution can split the partitions
-    of frequent keys, which it cannot do when an aggregate feeds the join directly.
+    shuffle, in which adaptive execution splits the partitions of frequent keys. It cannot do that
+    when an aggregate feeds the join directly, which is why aggregates are checkpointed first.
     """
     return rows.join(broadcast_if_small(table), list(on), how)

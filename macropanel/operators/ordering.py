@@ -5,13 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.operators.groups import has_only_small_groups
+from macropanel.operators.groups import split_by_group_size
 from macropanel.operators.lookup import lookup
 from macropanel.scratch import checkpointed
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """Number all rows from 0 in the given order, as the column ``name``; also return their count."""
+    """Number all rows from 0 in the given order, as the column ``name``; also return their count.
+
+    Each sorted partition numbers its own rows, and only the partitions' sizes are collected.
+    """
     placed = checkpointed(
         rows.orderBy(*order).withColumns({"_block": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
@@ -33,12 +36,14 @@ def with_running_totals(
     share it; ``_total`` sums it over the whole group. Weights must be integers or decimals, and
     the group and order columns must not be null. ``rows`` is read more than once.
 
-    The groups are counted first. While all are small, a window per group does the work;
-    otherwise they are cut into ordered blocks that are summed side by side.
+    A small group is summed in a window. A crowded one is cut into ordered blocks that are summed side by side.
     """
-    if has_only_small_groups(rows, group):
-        return rows.withColumns(_window_totals(group, order, weights))
-    return lookup(rows, _block_totals(rows, group, order, weights), [*group, *order], "inner")
+    small, crowded = split_by_group_size(rows, group)
+    summed = small.withColumns(_window_totals(group, order, weights))
+    if crowded is None:
+        return summed
+    totals = checkpointed(_block_totals(crowded, group, order, weights))
+    return summed.unionByName(lookup(crowded, totals, [*group, *order], "inner"))
 
 
 def _window_totals(group: Sequence[str], order: Sequence[str], weights: Mapping[str, Column]) -> dict[str, Column]:

@@ -10,17 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of lowest ``order`` per key. Null keys are equal; rows that tie must be copies."""
-    return _pick(rows, keys, order, F.min_by)
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str, **totals: Column) -> DataFrame:
+    """The row of lowest ``order`` per key, with any ``totals`` of its group.
 
+    Null keys are equal; rows that tie must be copies.
+    """
+    return _pick(rows, keys, order, F.min_by, totals)
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of highest ``order`` per key. Null keys are equal; rows that tie must be copies."""
-    return _pick(rows, keys, order, F.max_by)
 
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str, **totals: Column) -> DataFrame:
+    """Like :func:`keep_first`, for the row of highest ``order``."""
+    return _pick(rows, keys, order, F.max_by, totals)
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Column | str, choose: Callable[..., Column]) -> DataFrame:
+
+def _pick(
+    rows: DataFrame, keys: Sequence[str], order: Column | str, choose: Callable[..., Column], totals: dict[str, Column]
+) -> DataFrame:
     # One aggregate per column lets Spark drop the columns that nothing reads later.
-    chosen = [choose(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*chosen).select(*rows.columns)
+    aggregates = {name: choose(name, order) for name in rows.columns if name not in keys} | totals
+    picked = rows.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return picked.select(*rows.columns, *totals)

@@ -3,71 +3,52 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import is_number, round_cents, stored_decimal
+from macropanel.functions.numbers import round_cents, stored_decimal
 from macropanel.functions.rules import fits_storage, is_invalid, quality_violations, storage_problems
-from macropanel.operators.cleaning import clean, first_arrivals
+from macropanel.operators.cleaning import clean, drop_missing, first_arrivals, is_kept, mark_arrivals
 from macropanel.operators.lookup import lookup
+from macropanel.scratch import checkpointed
 
 
-def without_runs(rows: DataFrame, offends: Column) -> DataFrame:
-    """Leave out every run in which some row meets the condition."""
-    rejected = rows.where(offends).select("run_at").distinct()
-    return lookup(rows, rejected, ["run_at"], "left_anti").select(*rows.columns)
+def without_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Leave out the runs that a stored or checkpointed table lists."""
+    return lookup(rows, runs.select("run_at"), ["run_at"], "left_anti").select(*rows.columns)
 
 
 def valid_rows(observations: DataFrame) -> DataFrame:
-    """The cleaned rows of the runs that keep the quality rules."""
-    return without_runs(clean(observations), is_invalid()).drop("fits")
+    """The cleaned rows of the runs that keep the quality rules.
 
-
-def loadable_rows(observations: DataFrame) -> DataFrame:
-    """The cleaned rows of the runs that also keep the storage limits, with values as they are stored."""
-    rows = without_runs(clean(observations), is_invalid() | ~F.col("fits")).drop("fits")
-    return rows.withColumn("value", stored_decimal(F.col("value")))
-
-
-def extracted_counts(observations: DataFrame) -> DataFrame:
-    """Every run with the number of distinct deliveries that have a value, as ``extracted``."""
-    delivery = F.when(F.col("value").isNotNull(), F.col("seq"))
-    return observations.groupBy("run_at").agg(F.count_distinct(delivery).alias("extracted"))
+    The rules look only at a row's key, so the offending rows can be deduplicated on their own.
+    """
+    offenders = drop_missing(first_arrivals(observations.where(is_invalid())))
+    return without_runs(clean(mark_arrivals(observations)), checkpointed(offenders.select("run_at").distinct()))
 
 
 def check_runs(runs: DataFrame, arrivals: DataFrame, **more_rules: Column) -> DataFrame:
-    """Add to ``runs`` what their first arrivals amount to.
+    """What the marked ``arrivals`` amount to, for each ``run_at`` that occurs in ``runs``.
 
-    ``keys`` counts the first arrivals and ``kept`` those that are not NaN. A column for each
-    quality rule, and for each of ``more_rules``, counts the kept rows that break it.
+    ``extracted`` counts the rows with a value, ``duplicates`` those that repeat a key, and ``kept``
+    what cleaning leaves. A column for each quality rule, and for each of ``more_rules``, counts the
+    kept rows that break it. ``broken_rule`` names the first quality rule that is broken, if any.
     """
-    kept = is_number(F.col("value"))
-    counts = {"keys": F.count("*"), "kept": F.count_if(kept)}
-    for rule, broken in {**quality_violations(), **more_rules}.items():
-        counts[rule] = F.count_if(kept & broken)
-    checks = arrivals.groupBy("run_at").agg(*[count.alias(name) for name, count in counts.items()])
-    return runs.join(checks, "run_at", "left").fillna(0, list(counts))
-
-
-def broken_rule() -> Column:
-    """The first quality rule that a row of :func:`check_runs` reports as broken; null if none."""
-    return F.coalesce(*[F.when(F.col(rule) > 0, rule) for rule in quality_violations()])
-
-
-def cleaning_report(observations: DataFrame) -> DataFrame:
-    """Per run: rows extracted, duplicates removed, rows kept, and the rule that rejects it, if any."""
-    return check_runs(extracted_counts(observations), first_arrivals(observations)).select(
-        "run_at",
-        "extracted",
-        (F.col("extracted") - F.col("keys")).alias("duplicates"),
-        "kept",
-        broken_rule().alias("broken_rule"),
+    rules, kept = quality_violations(), is_kept()
+    extracted = F.coalesce(F.sum("deliveries"), F.lit(0))
+    counts = {"extracted": extracted, "duplicates": extracted - F.count_if("is_first"), "kept": F.count_if(kept)}
+    counts |= {rule: F.count_if(kept & broken) for rule, broken in (rules | more_rules).items()}
+    return (
+        arrivals.unionByName(runs.select("run_at"), allowMissingColumns=True)
+        .groupBy("run_at")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .withColumn("broken_rule", F.coalesce(*[F.when(F.col(rule) > 0, rule) for rule in rules]))
     )
 
 
 def quality_report(observations: DataFrame) -> DataFrame:
     """One row per run and rule with its violations. A run without any value breaks 'empty_run'."""
-    checks = check_runs(observations.select("run_at").distinct(), first_arrivals(observations))
-    empty = F.col("keys") == 0
+    empty = F.col("extracted") == 0
     return (
-        checks.withColumns({"empty_run": empty.cast("bigint"), "run_passed": ~empty & broken_rule().isNull()})
+        check_runs(observations, mark_arrivals(observations))
+        .withColumns({"empty_run": empty.cast("bigint"), "run_passed": ~empty & F.col("broken_rule").isNull()})
         .unpivot(["run_at", "kept", "run_passed"], [*quality_violations(), "empty_run"], "rule", "violations")
         .select("run_at", "rule", F.col("kept").alias("checked_rows"), "violations", "run_passed")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.numbers import is_number
 from macropanel.functions.rules import fits_storage
 from macropanel.operators import cleaning, quality, series
-from macropanel.schemas import KEY, OBSERVATIONS, STORED_VALUE, ZERO_BASES, Table
+from macropanel.schemas import OBSERVATIONS, RUN_KEY, RUN_SERIES, STORED_VALUE, ZERO_BASES, Table
 from macropanel.scratch import output_folder, staged
 from macropanel.sinks.store import Store
 from macropanel.sources.tables import read_continents, read_observations
@@ -26,8 +26,11 @@ MISFIT_ROWS = Table("misfit_rows", ["seq"], OBSERVATIONS.columns)
 def clean_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deduplicate, round and label the valid runs. A report on every run is stored."""
     observations = read_observations(spark, data_dir)
-    Store(spark, output_folder(spark, output_dir)).replace({CLEANING_RUNS: quality.cleaning_report(observations)})
-    return cleaning.enrich(quality.valid_rows(observations), read_continents(spark, data_dir))
+    arrivals = cleaning.mark_arrivals(observations)
+    store = Store(spark, output_folder(spark, output_dir))
+    store.replace({CLEANING_RUNS: quality.check_runs(observations, arrivals)})
+    rejected = store.read(CLEANING_RUNS).where(F.col("broken_rule").isNotNull())
+    return cleaning.enrich(quality.without_runs(cleaning.clean(arrivals), rejected), read_continents(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,22 +54,22 @@ def storage_violations(spark: SparkSession, data_dir: str, output_dir: str | Non
 def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent value and names of every series in each valid run."""
     rows = _series_rows(spark, data_dir).select(
-        *series.RUN_SERIES, "country_name", "indicator_name", "year", "value", "extracted_at"
+        *RUN_SERIES, "country_name", "indicator_name", "year", "value", "extracted_at"
     )
-    return cleaning.enrich(series.latest_values(rows, series.RUN_SERIES), read_continents(spark, data_dir))
+    return cleaning.enrich(series.latest_values(rows, RUN_SERIES), read_continents(spark, data_dir))
 
 
 def yoy_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Percent changes from the previous available year in each valid run. Dropped zero bases are counted."""
-    rows = _series_rows(spark, data_dir).select("run_at", *KEY, "value")
-    changes = staged(series.with_changes(rows, series.RUN_SERIES))
+    rows = _series_rows(spark, data_dir).select(*RUN_KEY, "value")
+    changes = staged(series.with_changes(rows, RUN_SERIES))
     Store(spark, output_folder(spark, output_dir)).replace({ZERO_BASES: series.count_zero_bases(changes)})
     return changes.where(is_number(F.col("yoy_change"))).drop("base")
 
 
 def decade_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of every series per decade in each valid run."""
-    return series.decade_averages(_series_rows(spark, data_dir), series.RUN_SERIES)
+    return series.decade_averages(_series_rows(spark, data_dir), RUN_SERIES)
 
 
 def _series_rows(spark: SparkSession, data_dir: str) -> DataFrame:

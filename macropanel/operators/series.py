@@ -17,8 +17,6 @@ from macropanel.functions.numbers import is_number, percent_change
 from macropanel.operators.picking import keep_last
 from macropanel.schemas import SERIES
 
-RUN_SERIES = ["run_at", *SERIES]
-
 
 def by_year(by: Sequence[str] = SERIES) -> WindowSpec:
     """The window over one series, oldest year first."""
@@ -92,8 +90,8 @@ def between_neighbours(column: str) -> Column:
     That is the straight line between the years before and after, or at an end of the series the one neighbour.
     """
     point = F.when(F.col(column).isNotNull(), F.struct("year", F.col(column).alias("value")))
-    earlier = (Window.unboundedPreceding, -1)
-    before = F.last(point, ignorenulls=True).over(by_year().rowsBetween(*earlier))
-    after = F.last(point, ignorenulls=True).over(Window.partitionBy(*SERIES).orderBy(F.desc("year")).rowsBetween(*earlier))
+    passed = Window.partitionBy(*SERIES).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last(point, ignorenulls=True).over(passed.orderBy("year"))
+    after = F.last(point, ignorenulls=True).over(passed.orderBy(F.desc("year")))
     progress = (F.col("year") - before["year"]) / (after["year"] - before["year"])
     return F.coalesce(before["value"] + progress * (after["value"] - before["value"]), before["value"], after["value"])

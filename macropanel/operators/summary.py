@@ -19,7 +19,15 @@ MEASURES = ["total_indicators", "latest_gdp", "latest_population", "avg_gdp_grow
 
 def series_heads(panel: DataFrame) -> DataFrame:
     """The year, value and country name of each series' newest row, even if its value is null."""
-    return latest_rows(panel.select(*SERIES_HEADS.columns))
+    return latest_rows(heads_per_name(panel))
+
+
+def heads_per_name(panel: DataFrame) -> DataFrame:
+    """The newest row of each series under each of its country names.
+
+    With the name in the key only numbers are aggregated, so Spark hashes the panel instead of sorting it.
+    """
+    return latest_rows(panel.select(*SERIES_HEADS.columns), [*SERIES, "country_name"])
 
 
 def headline_figures(heads: DataFrame, *more: Column) -> DataFrame:

@@ -4,21 +4,24 @@ A backlog of any length costs the same few Spark jobs as a single run, because e
 ``run_at`` instead of looping over it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import overflows_percent, stored_decimal, stored_percent
-from macropanel.operators.cleaning import drop_missing, first_arrivals, round_values
+from macropanel.functions.rules import fits_storage
+from macropanel.operators.cleaning import is_kept, mark_arrivals, round_values
 from macropanel.operators.lookup import lookup
-from macropanel.operators.quality import broken_rule, check_runs, extracted_counts
-from macropanel.operators.series import RUN_SERIES, by_year, with_changes
-from macropanel.schemas import KEY, SERIES, SERIES_HEADS
+from macropanel.operators.quality import check_runs
+from macropanel.operators.series import by_year, with_changes
+from macropanel.schemas import RUN_KEY, RUN_SERIES, SERIES_HEADS
 from macropanel.scratch import checkpointed, staged
 
 LOADED = "loaded"
 FACTS_ONLY = "facts_only"
+DETAILS = ("country_name", "indicator_name", "extracted_at")
 
 
 def is_written() -> Column:
@@ -46,75 +49,74 @@ class Backlog:
     def latest(self) -> DataFrame:
         """The greatest year of each series in each loaded run, and its value."""
         return self.facts.where((F.col("status") == LOADED) & F.col("is_head")).select(
-            "run_at", *SERIES, F.col("year").alias("latest_year"), F.col("value").alias("latest_value")
+            *RUN_SERIES, F.col("year").alias("latest_year"), F.col("value").alias("latest_value")
         )
 
     def changes(self) -> DataFrame:
         """The yearly changes within each loaded run."""
         return self.facts.where((F.col("status") == LOADED) & F.col("yoy_change").isNotNull()).select(
-            "run_at", *KEY, "value", stored_percent(F.col("yoy_change")).alias("yoy_change")
+            *RUN_KEY, "value", stored_percent(F.col("yoy_change")).alias("yoy_change")
         )
 
-    def heads(self, summarise_after: tuple[str, ...] = (LOADED,)) -> DataFrame:
+    def heads(self, summarise_after: Sequence[str] = (LOADED,)) -> DataFrame:
         """The series heads of each run, with ``summarised_at``: the first summary that sees them.
 
         A summary is taken after each run of the given statuses. Heads that none follows are left out.
         """
         moment = F.when(F.col("status").isin(*summarise_after), F.col("run_at"))
         # This window has one row per run.
-        moments = self.runs.select("run_at", F.min(moment).over(Window.orderBy(F.desc("run_at"))).alias("summarised_at"))
-        heads = self.facts.where("is_head").select("run_at", *SERIES_HEADS.columns)
-        return lookup(heads, moments.dropna(), ["run_at"], "inner")
+        next_moment = F.min(moment).over(Window.orderBy(F.desc("run_at")))
+        moments = checkpointed(self.runs.select("run_at", next_moment.alias("summarised_at")).dropna())
+        return lookup(self.facts.where("is_head").select("run_at", *SERIES_HEADS.columns), moments, ["run_at"], "inner")
 
 
-def prepare_backlog(observations: DataFrame, extract_runs: DataFrame | None = None) -> Backlog:
+def prepare_backlog(
+    observations: DataFrame, details: Sequence[str] = DETAILS, extract_runs: DataFrame | None = None
+) -> Backlog:
     """Clean and judge the runs of ``observations``; nothing is written to any table yet.
 
+    All columns are checked, but besides run, key and value only the ``details`` are carried along.
     For parsed responses, ``extract_runs`` is the extraction's report. It supplies the runs that
     gave no observations because they were empty or garbled.
     """
-    arrivals = staged(_placed_in_series(round_values(first_arrivals(observations, gather_series=True))))
-    if extract_runs is None:
-        extract_runs = extracted_counts(observations).withColumn("garbled", F.lit(0))
+    rows = observations.select("seq", *RUN_KEY, "value", *details, fits_storage().alias("fits"))
+    arrivals = staged(_placed_in_series(round_values(mark_arrivals(rows))))
     checks = check_runs(
-        extract_runs.select("run_at", "extracted", "garbled"),
+        observations if extract_runs is None else extract_runs,
         arrivals,
         misfits=~F.col("fits"),
         overflows=overflows_percent(F.col("yoy_change")),
         zero_bases=F.col("from_zero"),
     )
-    status = (
-        F.when(F.col("extracted") == 0, "empty")
-        .when(F.col("garbled") > 0, "garbled")
-        .when(broken_rule().isNotNull(), "invalid")
-        .when(F.col("misfits") > 0, "unstorable")
-        .when(F.col("overflows") > 0, FACTS_ONLY)
-        .otherwise(LOADED)
-    )
-    runs = checkpointed(
-        checks.select(
-            "run_at",
-            status.alias("status"),
-            broken_rule().alias("broken_rule"),
-            "extracted",
-            F.when(F.col("garbled") == 0, F.col("extracted") - F.col("keys")).otherwise(0).alias("duplicates"),
-            "kept",
-            "zero_bases",
-        )
-    )
-    accepted = runs.where(is_written()).select("run_at", "status")
-    facts = lookup(drop_missing(arrivals), accepted, ["run_at"], "inner")
+    if extract_runs is None:
+        checks = checks.withColumn("garbled", F.lit(0))
+    else:
+        checks = checks.drop("extracted").join(extract_runs.select("run_at", "extracted", "garbled"), "run_at")
+    counts = ["extracted", "duplicates", "kept", "zero_bases"]
+    runs = checkpointed(checks.select("run_at", _status().alias("status"), "broken_rule", *counts))
+    facts = lookup(arrivals.where(is_kept()), runs.where(is_written()).select("run_at", "status"), ["run_at"], "inner")
     return Backlog(runs, facts.withColumn("value", stored_decimal(F.col("value"))))
 
 
 def _placed_in_series(arrivals: DataFrame) -> DataFrame:
     """Add each row's ``yoy_change``, whether that is lost to a zero base, and whether the row is its series' head."""
-    # NaN rows stay for the count of duplicates, but apart, so that they are nobody's base.
-    series = [*RUN_SERIES, "is_nan"]
+    # Rows that cleaning removes stay to be counted, but apart, so that they are no kept row's base.
+    series = [*RUN_SERIES, "is_kept"]
     return (
-        arrivals.withColumn("is_nan", F.isnan("value"))
+        arrivals.withColumn("is_kept", is_kept())
         .withColumn("next_year", F.lead("year").over(by_year(series)))
         .transform(with_changes, series)
         .withColumns({"from_zero": F.col("base") == 0, "is_head": F.col("next_year").isNull()})
-        .drop("seq", "is_nan", "next_year", "base", "base_year")
+        .drop("seq", "is_kept", "next_year", "base", "base_year")
+    )
+
+
+def _status() -> Column:
+    return (
+        F.when(F.col("extracted") == 0, "empty")
+        .when(F.col("garbled") > 0, "garbled")
+        .when(F.col("broken_rule").isNotNull(), "invalid")
+        .when(F.col("misfits") > 0, "unstorable")
+        .when(F.col("overflows") > 0, FACTS_ONLY)
+        .otherwise(LOADED)
     )

@@ -9,7 +9,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.operators.quality import loadable_rows
 from macropanel.plans import merges, revisions
 from macropanel.plans.backlog import FACTS_ONLY, LOADED, prepare_backlog
 from macropanel.plans.derive import write_derived
@@ -41,7 +40,7 @@ def transform_load_report(spark: SparkSession, data_dir: str, output_dir: str |
     """Load the flat extracts into all four tables and return each run's outcome and row counts."""
     store = Store(spark, output_folder(spark, output_dir))
     loader = Loader(store, read_continents(spark, data_dir), start_from=read_panel(spark, data_dir))
-    return loader.load_extracts(read_observations(spark, data_dir)).drop("zero_bases", "broken_rule", "last_arrival")
+    return loader.load_extracts(read_observations(spark, data_dir)).drop("zero_bases", "broken_rule", "landed_rows")
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,8 +59,8 @@ def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | No
     store = Store(spark, output_folder(spark, output_dir))
     store.create(MAIN)
     main = read_panel(spark, data_dir) if store.is_empty(MAIN) else store.read(MAIN)
-    facts = loadable_rows(read_observations(spark, data_dir))
-    store.replace({MAIN: merges.merge_main(main, facts, read_continents(spark, data_dir))})
+    facts = prepare_backlog(read_observations(spark, data_dir)).facts
+    store.replace({MAIN: merges.merge_main(store, main, facts, read_continents(spark, data_dir))})
     return store.read(MAIN)
 
 
@@ -69,7 +68,7 @@ def upsert_latest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Upsert each run's latest values; ``updated_at`` moves only on a real change."""
     store = Store(spark, output_folder(spark, output_dir))
     store.create(LATEST)
-    backlog = prepare_backlog(read_observations(spark, data_dir))
+    backlog = prepare_backlog(read_observations(spark, data_dir), details=[])
     store.replace({LATEST: merges.merge_latest(store.read(LATEST), backlog.latest())})
     return store.read(LATEST)
 
@@ -78,8 +77,8 @@ def upsert_yoy(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Upsert each run's yearly changes, and store how many were lost to zero bases."""
     store = Store(spark, output_folder(spark, output_dir))
     store.create(YOY_CHANGES)
-    backlog = prepare_backlog(read_observations(spark, data_dir))
-    merged = merges.merge_changes(store.read(YOY_CHANGES), backlog.changes())
+    backlog = prepare_backlog(read_observations(spark, data_dir), details=[])
+    merged = merges.merge_changes(store, store.read(YOY_CHANGES), backlog.changes())
     store.replace({YOY_CHANGES: merged, ZERO_BASES: backlog.runs})
     return store.read(YOY_CHANGES)
 
@@ -88,7 +87,8 @@ def upsert_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Refresh the country summary after each run that the main table takes, keeping stored names."""
     store = Store(spark, output_folder(spark, output_dir))
     store.create(SUMMARY)
-    heads = prepare_backlog(read_observations(spark, data_dir)).heads(summarise_after=(LOADED, FACTS_ONLY))
+    backlog = prepare_backlog(read_observations(spark, data_dir), details=["country_name"])
+    heads = backlog.heads(summarise_after=(LOADED, FACTS_ONLY))
     store.replace({SUMMARY: merges.merge_summary(store.read(SUMMARY), read_panel(spark, data_dir), heads)})
     return store.read(SUMMARY)
 
@@ -115,21 +115,20 @@ def repair_stored_labels(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: what loading the extracts would insert, fill or revise in the stored panel."""
-    return revisions.pending_changes(read_panel(spark, data_dir), loadable_rows(read_observations(spark, data_dir)))
+    facts = prepare_backlog(read_observations(spark, data_dir), details=[]).facts
+    return revisions.pending_changes(read_panel(spark, data_dir), facts)
 
 
-def panel_as_of(
-    spark: SparkSession, data_dir: str, instant: datetime = datetime(2026, 5, 15, tzinfo=UTC)
-) -> DataFrame:
+def panel_as_of(spark: SparkSession, data_dir: str, instant: datetime = datetime(2026, 5, 15, tzinfo=UTC)) -> DataFrame:
     """The panel as it stood once the runs up to an instant were loaded, to reproduce an earlier analysis."""
     observations = read_observations(spark, data_dir).where(F.col("run_at") <= F.lit(instant))
-    return revisions.overlay(read_panel(spark, data_dir), loadable_rows(observations))
+    return revisions.overlay(read_panel(spark, data_dir), prepare_backlog(observations, details=[]).facts)
 
 
 def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return every version of every value, with the time during which it held."""
     store = Store(spark, output_folder(spark, output_dir))
-    facts = loadable_rows(read_observations(spark, data_dir))
+    facts = prepare_backlog(read_observations(spark, data_dir), details=[]).facts
     store.replace({revisions.REVISION_HISTORY: revisions.revision_history(read_panel(spark, data_dir), facts)})
     return store.read(revisions.REVISION_HISTORY)
 

@@ -1,14 +1,13 @@
 """How stored values change from run to run.
 
-``facts`` are the cleaned rows of loadable runs, as :func:`macropanel.operators.quality.loadable_rows` gives them.
+``facts`` are the cleaned rows of loadable runs, as a :class:`macropanel.plans.backlog.Backlog` holds them.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import is_finite, ratio
-from macropanel.operators.picking import keep_last
-from macropanel.schemas import KEY, KEY_COLUMNS, STORED_VALUE, Table
+from macropanel.schemas import KEY, KEY_COLUMNS, RUN_KEY, STORED_VALUE, Table
 
 REVISION_HISTORY = Table(
     "revision_history",
@@ -19,26 +18,18 @@ REVISION_HISTORY = Table(
 
 def pending_changes(panel: DataFrame, facts: DataFrame) -> DataFrame:
     """The keys that loading ``facts`` would 'insert', 'fill' (stored without a value) or 'revise'."""
-    stored = panel.select(*KEY, F.col("value").alias("old_value"), F.lit(True).alias("is_stored"))
-    action = (
-        F.when(F.col("is_stored").isNull(), "insert")
-        .when(F.col("old_value").isNull(), "fill")
-        .when(F.col("old_value") != F.col("new_value"), "revise")
-    )
+    action = F.when(~F.col("is_stored"), "insert").when(F.col("old_value").isNull(), "fill").otherwise("revise")
     return (
-        _newest_values(facts)
-        .join(stored, KEY, "left")
+        _before_and_after(panel, facts)
+        .where(F.col("run_at").isNotNull() & ~F.col("new_value").eqNullSafe(F.col("old_value")))
         .select(*KEY, action.alias("action"), "old_value", "new_value", "run_at")
-        .where(F.col("action").isNotNull())
     )
 
 
 def overlay(panel: DataFrame, facts: DataFrame) -> DataFrame:
     """Every key's value once ``facts`` are loaded, with the run that it comes from (null if stored)."""
-    return (
-        panel.select(*KEY, "value")
-        .join(_newest_values(facts), KEY, "full")
-        .select(*KEY, F.coalesce("new_value", "value").alias("value"), F.col("run_at").alias("source_run"))
+    return _before_and_after(panel, facts).select(
+        *KEY, F.coalesce("new_value", "old_value").alias("value"), F.col("run_at").alias("source_run")
     )
 
 
@@ -47,9 +38,7 @@ def revision_history(panel: DataFrame, facts: DataFrame) -> DataFrame:
 
     A key has at most one row per run, which bounds the window.
     """
-    timeline = facts.select(*KEY, "value", F.col("run_at").alias("valid_from")).unionByName(
-        panel.select(*KEY, "value"), allowMissingColumns=True
-    )
+    timeline = _timeline(panel, facts).withColumnRenamed("run_at", "valid_from")
     window = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("valid_from"))
     opens = (F.row_number().over(window) == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(window))
     return (
@@ -85,5 +74,21 @@ def revision_stats(observations: DataFrame) -> DataFrame:
     )
 
 
-def _newest_values(facts: DataFrame) -> DataFrame:
-    return keep_last(facts.select(*KEY, F.col("value").alias("new_value"), "run_at"), KEY, "run_at")
+def _timeline(panel: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every value of every key; the stored one has a null ``run_at``."""
+    return facts.select(*RUN_KEY, "value").unionByName(panel.select(*KEY, "value"), allowMissingColumns=True)
+
+
+def _before_and_after(panel: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per key: whether it is stored, its ``old_value``, and the ``new_value`` of its newest run, ``run_at``."""
+    is_stored = F.col("run_at").isNull()
+    return (
+        _timeline(panel, facts)
+        .groupBy(*KEY)
+        .agg(
+            F.bool_or(is_stored).alias("is_stored"),
+            F.max(F.when(is_stored, F.col("value"))).alias("old_value"),
+            F.max_by("value", "run_at").alias("new_value"),
+            F.max("run_at").alias("run_at"),
+        )
+    )

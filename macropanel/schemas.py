@@ -10,7 +10,9 @@ from dataclasses import dataclass
 SERIES = ["country_code", "indicator_code"]
 KEY = [*SERIES, "year"]
 COUNTRY_YEAR = ["country_code", "year"]
-PAGE_REQUEST = ["run_at", *SERIES, "page"]
+RUN_SERIES = ["run_at", *SERIES]
+RUN_KEY = ["run_at", *KEY]
+PAGE_REQUEST = [*RUN_SERIES, "page"]
 
 STORED_VALUE = "decimal(20,2)"
 STORED_PERCENT = "decimal(10,2)"

@@ -1,6 +1,7 @@
 """Publishing the stored panel of a data folder."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from macropanel.operators.cleaning import skip_null_values
 from macropanel.operators.reshape import slice_panel
 from macropanel.operators.series import latest_rows
 from macropanel.schemas import LATEST, MAIN, SERIES
-from macropanel.scratch import output_folder
+from macropanel.scratch import checkpointed, output_folder
 from macropanel.sinks.catalog_table import save_as_table
 from macropanel.sinks.database import Database, published_totals
 from macropanel.sources.tables import read_panel
@@ -22,7 +23,6 @@ def publish_database(spark: SparkSession, data_dir: str, url: str | None = None)
 
     Without a ``url`` the database is an embedded one, which works only in local mode.
     """
-    database = Database(spark, url) if url else Database.embedded(spark)
     panel = read_panel(spark, data_dir)
     latest = latest_rows(skip_null_values(panel)).select(
         *SERIES,
@@ -30,11 +30,12 @@ def publish_database(spark: SparkSession, data_dir: str, url: str | None = None)
         F.col("value").alias("latest_value"),
         F.coalesce("extracted_at", "loaded_at").alias("updated_at"),
     )
-    for table, rows in {MAIN: panel, LATEST: latest}.items():
-        database.publish(table, rows)
-        if differing := database.publish(table, rows):
-            raise RuntimeError(f"{differing} rows of {table.name} did not arrive unchanged")
-    return published_totals(database)
+    with nullcontext(Database(spark, url)) if url else Database.embedded(spark) as database:
+        for table, rows in {MAIN: panel, LATEST: latest}.items():
+            database.publish(table, rows)
+            if differing := database.publish(table, rows):
+                raise RuntimeError(f"{differing} rows of {table.name} did not arrive unchanged")
+        return checkpointed(published_totals(database))
 
 
 def stored_table_slice(

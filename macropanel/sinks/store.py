@@ -10,6 +10,7 @@ lies in one shard, so a job rewrites only the shards of the indicators that it d
 
 import copy
 import json
+import logging
 from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,18 +23,25 @@ from pyspark.sql import functions as F
 from macropanel import files
 from macropanel.schemas import Table
 
+log = logging.getLogger(__name__)
+
 Shards = Collection[int] | None
 """Some shards of a table, or ``None`` for all of it."""
 
+# A series and a key in the order in which they are stored; see Snapshot.arrange.
+ARRANGED_SERIES = ["shard", "indicator_code", "country_code"]
+ARRANGED_KEY = [*ARRANGED_SERIES, "year"]
+
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's columns. The optimizer knows that it is empty and skips joins with it."""
-    return spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]).limit(0)
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Exactly the table's columns, in its order and types."""
-    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()])
+def conform(rows: DataFrame, table: Table, *more: str) -> DataFrame:
+    """The table's columns, in its order and types, followed by ``more``."""
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()], *more)
 
 
 class Snapshot:
@@ -54,12 +62,9 @@ class Snapshot:
 
     def read(self, table: Table, shards: Shards = None) -> DataFrame:
         """The rows of a table, or of some of its shards. Later commits don't affect the result."""
-        folders = [
-            f"{self.root}/{folder}"
-            for shard, folder in self._folders(table).items()
-            if _covers(table, shards, shard)
-        ]
-        return self.spark.read.schema(table.ddl).parquet(*folders) if folders else empty_table(self.spark, table)
+        folders = self._folders(table)
+        paths = [f"{self.root}/{folders[shard]}" for shard in folders if _covers(table, shards, shard)]
+        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else empty_table(self.spark, table)
 
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"]
@@ -71,6 +76,25 @@ class Snapshot:
         """The shards that hold the indicators of ``rows``."""
         return set(rows.agg(F.collect_set(self._indicator_shard())).first()[0])
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add ``shard`` and deal the rows to tasks in even ranges of the stored order, each series whole.
+
+        Work per ``ARRANGED_SERIES`` or ``ARRANGED_KEY`` then needs no further shuffle, and neither does
+        writing a result that still has the column. A heavy indicator or country spans many tasks.
+        """
+        return rows.withColumn("shard", self._indicator_shard()).repartitionByRange(*ARRANGED_SERIES)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that this commit does not use: replaced ones, and those of jobs that failed."""
+        unused = []
+        for table in self.tables:
+            used = set(self._folders(table).values())
+            for version in files.list_names(self.spark, f"{self.root}/{table.name}"):
+                folder = f"{table.name}/{version}"
+                shards = {f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.root}/{folder}")}
+                unused += sorted(shards - used) if shards & used else [folder]
+        return [f"{self.root}/{folder}" for folder in unused]
+
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that a job committed along with its tables, to record its progress."""
         return self._state["notes"].get(name, default)
@@ -110,22 +134,26 @@ class Draft(Snapshot):
 
     def _write_table(self, table: Table, rows: DataFrame, shards: Shards) -> None:
         kept = {shard: old for shard, old in self._folders(table).items() if not _covers(table, shards, shard)}
-        rows = conform(rows, table)
-        if _is_sharded(table):
-            # Rebalancing splits the shard of a heavy indicator over many tasks, and the sort
-            # lets a filter on the indicator skip row groups.
-            rows = rows.withColumn("shard", self._indicator_shard()).hint("rebalance", "shard")
-            rows = rows.sortWithinPartitions(*dict.fromkeys(["shard", "indicator_code", *table.key]))
-        else:
-            rows = rows.withColumn("shard", F.lit(0))
         folder = files.unused_path(table.name, "version")
-        rows.write.partitionBy("shard").parquet(f"{self.root}/{folder}")
+        self._laid_out(table, rows).write.partitionBy("shard").parquet(f"{self.root}/{folder}")
 
         names = files.list_names(self.spark, f"{self.root}/{folder}")
         written = {name.removeprefix("shard="): f"{folder}/{name}" for name in names}
         if not all(_covers(table, shards, shard) for shard in written):
             raise ValueError(f"rows for {table.name} lie outside the shards being replaced")
         self._state["tables"][table.name]["folders"] = {**kept, **written}
+        log.info("wrote %d shards of %s", len(written), table.name)
+
+    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not _is_sharded(table):
+            return conform(rows, table).withColumn("shard", F.lit(0))
+        if "shard" in rows.columns:
+            rows = conform(rows, table, "shard")
+        else:
+            # Rebalancing splits the shard of a heavy indicator over many tasks.
+            rows = conform(rows, table).withColumn("shard", self._indicator_shard()).hint("rebalance", "shard")
+        # The sort lets a filter on the indicator skip row groups.
+        return rows.sortWithinPartitions(*dict.fromkeys(["shard", "indicator_code", *table.key]))
 
 
 class Store(Snapshot):
@@ -154,6 +182,7 @@ class Store(Snapshot):
             state["commit"] += 1
             files.publish_text(self.spark, self._log, f"{state['commit']:012d}.json", json.dumps(state))
             self._state = state
+            log.info("published commit %d of %s", state["commit"], self.root)
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that are absent."""

@@ -13,6 +13,24 @@ from macropanel.schemas import SERIES
 
 FIRST_ERROR_STATUS = 400
 
+# The fields of an entry's record. Catalogs use three-letter codes, so the two-letter id is only a last resort.
+_RECORD = """struct(
+    coalesce(nullif(raw.countryiso3code, ''), raw.country.id) AS country_code,
+    raw.country.id AS country_id,
+    raw.countryiso3code AS iso3,
+    raw.country.value AS country_name,
+    raw.indicator.id AS indicator_code,
+    raw.indicator.value AS indicator_name,
+    raw.date AS date_text,
+    typed.year AS year,
+    typed.value AS value,
+    typed.has_value AS has_value,
+    CASE WHEN NOT typed.has_value THEN NULL
+         WHEN raw.country IS NULL THEN 'no_country'
+         WHEN raw.indicator IS NULL THEN 'no_indicator'
+         WHEN typed.year IS NULL THEN 'bad_date'
+         WHEN typed.value IS NULL THEN 'bad_value' END AS fault)"""
+
 
 def transport_failure() -> Column:
     """'network' or 'http' if the request itself failed; null if its body is worth reading."""
@@ -51,10 +69,17 @@ def entries(responses: DataFrame) -> DataFrame:
     opened, body = _opened(responses), F.col("envelope")
     described = opened.withColumns({name: envelope.metadata_integer(body, name) for name in ("pages", "total")})
     listed = described.select("*", F.posexplode_outer(envelope.record_list(body)).alias("pos", "raw"))
-    typed = listed.withColumns(
-        {"_year": envelope.year_of(F.col("raw.date")), "_value": envelope.number_of(F.col("raw.value"))}
+    typed = F.struct(
+        envelope.year_of(F.col("raw.date")).alias("year"),
+        envelope.number_of(F.col("raw.value"), F.col("value_text")).alias("value"),
+        F.col("value_text").isNotNull().alias("has_value"),
+    )
+    return (
+        listed.withColumn("value_text", F.col("raw.value").try_cast("string"))
+        .withColumn("typed", _once(typed))
+        .withColumn("record", F.expr(_RECORD))
+        .drop("envelope", "raw", "value_text", "typed")
     )
-    return typed.withColumn("record", _record()).drop("envelope", "raw", "_year", "_value")
 
 
 def is_first_entry() -> Column:
@@ -70,13 +95,8 @@ def is_observation() -> Column:
 def observation_columns() -> list[Column | str]:
     """An entry as a flat observation. Its codes are the record's, not the request's."""
     fields = ["country_code", "country_name", "indicator_code", "indicator_name", "year", "value"]
-    return [
-        "response_id",
-        "pos",
-        "run_at",
-        *[F.col("record")[name].alias(name) for name in fields],
-        F.col("fetched_at").alias("extracted_at"),
-    ]
+    extracted_at = F.col("fetched_at").alias("extracted_at")
+    return ["response_id", "pos", "run_at", *[f"record.{name}" for name in fields], extracted_at]
 
 
 def observations_of(parsed: DataFrame) -> DataFrame:
@@ -132,34 +152,11 @@ def extract_report(parsed: DataFrame) -> DataFrame:
 def _opened(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``failure`` and the parsed ``envelope``, which is null for a failed response."""
     parsed = envelope.parse_envelope(F.when(transport_failure().isNull(), F.col("body")))
-    # Spark copies a plain column's expression into every filter on it. Out of a generator, it is parsed once.
-    opened = responses.withColumn("envelope", F.explode(F.array(parsed))).drop("body")
+    opened = responses.withColumn("envelope", _once(parsed)).drop("body")
     failure = F.coalesce(transport_failure(), F.when(~envelope.is_well_formed(F.col("envelope")), "body"))
     return opened.withColumn("failure", failure).withColumn("envelope", F.when(~has_failed(), F.col("envelope")))
 
 
-def _record() -> Column:
-    raw = F.col("raw")
-    has_value = raw["value"].isNotNull() & ~F.is_variant_null(raw["value"])
-    fault = (
-        F.when(raw["country"].isNull(), "no_country")
-        .when(raw["indicator"].isNull(), "no_indicator")
-        .when(F.col("_year").isNull(), "bad_date")
-        .when(F.col("_value").isNull(), "bad_value")
-    )
-    iso3 = raw["countryiso3code"]
-    fields = {
-        # Catalogs use three-letter codes; the two-letter id is only a last resort.
-        "country_code": F.when(iso3 != "", iso3).otherwise(raw["country"]["id"]),
-        "country_id": raw["country"]["id"],
-        "iso3": iso3,
-        "country_name": raw["country"]["value"],
-        "indicator_code": raw["indicator"]["id"],
-        "indicator_name": raw["indicator"]["value"],
-        "date_text": raw["date"],
-        "year": F.col("_year"),
-        "value": F.col("_value"),
-        "has_value": has_value,
-        "fault": F.when(has_value, fault),
-    }
-    return F.struct(*[field.alias(name) for name, field in fields.items()])
+def _once(costly: Column) -> Column:
+    """Spark copies a plain column's expression into every filter on it. Out of a generator, it is computed once."""
+    return F.explode(F.array(costly))

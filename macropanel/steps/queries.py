@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from macropanel.analytics import economies
 from macropanel.catalog import GROWTH, TRACKED_YEARS
-from macropanel.operators import cleaning, quality, reshape, series, summary
+from macropanel.functions.rules import is_invalid
+from macropanel.operators import cleaning, quality, reshape, series
 from macropanel.schemas import KEY, PAGE_REQUEST, SERIES
 from macropanel.scratch import output_folder
 from macropanel.sources import responses
@@ -85,22 +86,24 @@ def enrich_continent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the kept rows without a country code and those without a year."""
-    return _run_checks(spark, data_dir).select("run_at", "null_country", "null_year")
+    return _violations(spark, data_dir).select("run_at", "null_country", "null_year")
 
 
 def quality_min_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the kept rows from before the earliest accepted year."""
-    return _run_checks(spark, data_dir).select("run_at", "early_year")
+    return _violations(spark, data_dir).select("run_at", "early_year")
 
 
 def empty_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, whether it extracted no value at all and so must not be loaded."""
-    return _run_checks(spark, data_dir).select("run_at", (F.col("keys") == 0).alias("is_empty"))
+    return read_observations(spark, data_dir).groupBy("run_at").agg((F.count("value") == 0).alias("is_empty"))
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: rows extracted, duplicates removed, rows kept and the rule that it breaks, if any."""
-    return quality.cleaning_report(read_observations(spark, data_dir))
+    observations = read_observations(spark, data_dir)
+    checks = quality.check_runs(observations, cleaning.mark_arrivals(observations))
+    return checks.select("run_at", "extracted", "duplicates", "kept", "broken_rule")
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +131,8 @@ def align_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of indicators stored for each country."""
-    heads = summary.series_heads(read_panel(spark, data_dir))
-    return summary.headline_figures(heads).select("country_code", "indicators")
+    indicators = F.count_distinct("indicator_code").alias("indicators")
+    return read_panel(spark, data_dir).groupBy("country_code").agg(indicators)
 
 
 def conditional_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +156,6 @@ def _deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_observations(spark, data_dir).select("seq", *columns).distinct()
 
 
-def _run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _violations(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = read_observations(spark, data_dir)
-    return quality.check_runs(observations.select("run_at").distinct(), cleaning.first_arrivals(observations))
+    return quality.check_runs(observations, cleaning.mark_arrivals(observations.where(is_invalid())))

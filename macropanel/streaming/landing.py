@@ -10,8 +10,10 @@ from macropanel.files import list_names
 from macropanel.schemas import Table
 from macropanel.sources.tables import read_table
 
+FILES_PER_BATCH = 1_000
 
-def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1_000) -> DataFrame:
+
+def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
     return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

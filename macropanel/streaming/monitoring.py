@@ -62,7 +62,9 @@ def retry_matches(responses: DataFrame, within: timedelta = timedelta(hours=1))
         F.col("response_id").alias("failed_id"),
         F.col("micros").alias("failed_micros"),
     )
-    retries = attempts.where(~has_failed()).select(*PAGE_REQUEST, "slot", F.col("response_id").alias("retry_id"), "micros")
+    retries = attempts.where(~has_failed()).select(
+        *PAGE_REQUEST, "slot", F.col("response_id").alias("retry_id"), "micros"
+    )
     wait = F.col("micros") - F.col("failed_micros")
     return (
         failures.join(retries, [*PAGE_REQUEST, "slot"])

@@ -5,7 +5,7 @@ Tables and checkpoints go under ``output_dir``, by default a new folder in the s
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.schemas import KEY, MAIN, OBSERVATIONS, RESPONSES, YEARLY_CHANGES
+from macropanel.schemas import KEY, MAIN, OBSERVATIONS, RESPONSES
 from macropanel.scratch import output_folder
 from macropanel.sinks.store import Store
 from macropanel.sources.tables import read_continents, read_panel
@@ -41,7 +41,7 @@ def stream_yoy_changes(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep the yearly changes right as revisions and late years arrive."""
     store = Store(spark, output_folder(spark, output_dir))
     replay(spark, data_dir, OBSERVATIONS, store.root, lambda stream: series.maintain_changes(stream, store))
-    return store.read(YEARLY_CHANGES)
+    return series.read_changes(store)
 
 
 def stream_country_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,16 @@
 """The load as a stream: the main table and its derived tables follow the responses as they land."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import is_number, round_cents, stored_decimal
 from macropanel.functions.rules import fits_storage, quality_violations
 from macropanel.operators.cleaning import enrich
-from macropanel.plans.derive import DERIVED_TABLES, write_derived
+from macropanel.plans.derive import DERIVED_TABLES, catch_up, mark_stale
 from macropanel.schemas import KEY, KEY_COLUMNS, MAIN, Table
-from macropanel.sinks.store import Draft, Store
+from macropanel.sinks.store import ARRANGED_KEY, Draft, Store
 from macropanel.streaming.extract import is_quarantined, sift
 from macropanel.streaming.sinks import merge_batches
 
@@ -19,14 +21,21 @@ TRACED_MAIN = Table(MAIN.name, KEY, {**MAIN.columns, "value_origin": _ORIGIN, "l
 QUARANTINE = Table(
     "quarantine",
     ["response_id", "pos"],
-    {"response_id": "bigint", "pos": "int", "run_at": "timestamp", **KEY_COLUMNS, "value": "double", "reason": "string"},
+    {
+        "response_id": "bigint",
+        "pos": "int",
+        "run_at": "timestamp",
+        **KEY_COLUMNS,
+        "value": "double",
+        "reason": "string",
+    },
 )
 _VALUE_COLUMNS = ["value_origin", "value", "extracted_at"]
 _LABEL_COLUMNS = ["label_origin", "country_name", "indicator_name", "decade", "period", "continent", "loaded_at"]
 
 
 def refresh(responses: DataFrame, store: Store, continents: DataFrame, start_from: DataFrame | None = None) -> None:
-    """Fold a stream of responses into the store; each micro-batch changes all its tables in one commit.
+    """Fold a stream of responses into the main table, batch by batch, and then bring the derived tables up to date.
 
     A run is never complete in a stream, so records are judged singly and bad ones quarantined.
     A key's value comes from the first record of its newest run, and a new key's labels from the
@@ -39,21 +48,24 @@ def refresh(responses: DataFrame, store: Store, continents: DataFrame, start_fro
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         records = batch.where(~is_quarantined())
-        set_aside = batch.where(is_quarantined()).select(*QUARANTINE.columns)
-        shards = None if needs_first_fill() else draft.shards_of(records)
-        main = draft.read(TRACED_MAIN, shards)
         if needs_first_fill():
-            main = main.unionByName(start_from, allowMissingColumns=True)
+            shards, main = draft.all_shards, start_from
+        else:
+            shards = draft.shards_of(records)
+            main = draft.read(TRACED_MAIN, shards)
+        claims = _settle(_as_main_rows(records), KEY).unionByName(main, allowMissingColumns=True)
+        set_aside = batch.where(is_quarantined()).select(*QUARANTINE.columns)
         quarantine = draft.read(QUARANTINE).union(set_aside).distinct()
-        draft.write({TRACED_MAIN: _merge_records(main, records), QUARANTINE: quarantine}, shards)
-        write_derived(draft, draft.read(MAIN, shards), shards=shards, changed_at=batch.agg(F.max("run_at")).scalar())
+        draft.write({TRACED_MAIN: _settle(draft.arrange(claims), ARRANGED_KEY), QUARANTINE: quarantine}, shards)
+        mark_stale(draft, shards)
 
     store.create(MAIN, QUARANTINE, *DERIVED_TABLES)
     merge_batches(enrich(_screened(responses), continents), store, "refresh", merge)
     if needs_first_fill():
         with store.commit() as draft:
             draft.write({MAIN: start_from})
-            write_derived(draft, start_from)
+            mark_stale(draft, draft.all_shards)
+    catch_up(store)
 
 
 def _screened(responses: DataFrame) -> DataFrame:
@@ -67,29 +79,20 @@ def _screened(responses: DataFrame) -> DataFrame:
     )
 
 
-def _merge_records(main: DataFrame, records: DataFrame) -> DataFrame:
+def _as_main_rows(records: DataFrame) -> DataFrame:
     origin = F.struct("run_at", "response_id", "pos")
-    rows = records.withColumns(
+    return records.withColumns(
         {"value": F.col("stored_value"), "loaded_at": F.col("run_at"), "value_origin": origin, "label_origin": origin}
     )
-    claims = rows.groupBy(*KEY).agg(
-        F.max_by(F.struct(*_VALUE_COLUMNS), _precedence(F.col("value_origin"))).alias("newest"),
-        F.min_by(F.struct(*_LABEL_COLUMNS), "label_origin").alias("oldest"),
-    )
-    # A stored row always has a name, and keeps its labels for good if it has no label origin.
-    is_older = F.col("country_name").isNull() | (F.col("oldest.label_origin") < F.col("label_origin"))
-    is_newer = _precedence(F.col("newest.value_origin")) > _precedence(F.col("value_origin"))
-    return main.join(claims, KEY, "full").select(
-        *KEY,
-        *[F.when(is_newer, F.col("newest")[name]).otherwise(F.col(name)).alias(name) for name in _VALUE_COLUMNS],
-        *[F.when(is_older, F.col("oldest")[name]).otherwise(F.col(name)).alias(name) for name in _LABEL_COLUMNS],
-    )
 
 
-def _precedence(origin: Column) -> Column:
-    """Greater for a newer run and, within a run, for an earlier record. Least for a null origin."""
-    return F.struct(
-        origin["run_at"].alias("run_at"),
-        F.bitwise_not(origin["response_id"]).alias("response"),
-        F.bitwise_not(origin["pos"]).alias("pos"),
+def _settle(claims: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key. A null origin sorts first, so a row older than the stream keeps only its labels."""
+    newest_run_then_earliest = F.struct(
+        "value_origin.run_at", F.bitwise_not("value_origin.response_id"), F.bitwise_not("value_origin.pos")
+    )
+    settled = claims.groupBy(*key).agg(
+        F.max_by(F.struct(*_VALUE_COLUMNS), newest_run_then_earliest).alias("newest"),
+        F.min_by(F.struct(*_LABEL_COLUMNS), F.struct("label_origin")).alias("oldest"),
     )
+    return settled.select(*key, "newest.*", "oldest.*")

@@ -5,20 +5,20 @@ arrival. That order is written into each row as its ``precedence``, so every mer
 which is the same in whatever order and however often rows come.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import round_cents, stored_decimal
 from macropanel.functions.rules import is_usable
 from macropanel.operators.picking import keep_last
-from macropanel.operators.series import yearly_changes
+from macropanel.operators.series import latest_rows, with_changes
 from macropanel.operators.summary import headline_figures, whole_population
 from macropanel.schemas import KEY, KEY_COLUMNS, SERIES, STORED_VALUE, YEARLY_CHANGES, Table
-from macropanel.sinks.store import Draft, Store
+from macropanel.sinks.store import ARRANGED_KEY, ARRANGED_SERIES, Draft, Store
 from macropanel.streaming.sinks import merge_batches
 
 _RANKED_VALUE = {**KEY_COLUMNS, "value": STORED_VALUE, "precedence": "struct<run_at: timestamp, earliness: bigint>"}
-WINNERS = Table("winning_values", KEY, _RANKED_VALUE)
+LIVE_CHANGES = Table("live_changes", KEY, {**_RANKED_VALUE, "base_year": "int", "yoy_change": "double"})
 WINNING_HEADS = Table("winning_heads", SERIES, _RANKED_VALUE)
 LIVE_SUMMARY = Table(
     "live_country_summary",
@@ -49,21 +49,33 @@ def latest_values(leaders: DataFrame) -> DataFrame:
 
 
 def maintain_changes(observations: DataFrame, store: Store) -> None:
-    """Keep the yearly changes right. A revision or late year also corrects the change that follows it."""
+    """Keep the yearly changes right. A revision or late year also corrects the change that follows it.
+
+    The table holds the winner of every key, since one that has no change now may get one later.
+    """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        shards = _merge_maximum(draft, WINNERS, batch, F.col("precedence"))
-        draft.write({YEARLY_CHANGES: yearly_changes(draft.read(WINNERS, shards))}, shards)
+        shards = draft.shards_of(batch)
+        rivals = keep_last(batch, KEY, "precedence").union(draft.read(LIVE_CHANGES, shards).select(*batch.columns))
+        winners = keep_last(draft.arrange(rivals), ARRANGED_KEY, "precedence")
+        draft.write({LIVE_CHANGES: with_changes(winners, ARRANGED_SERIES)}, shards)
 
-    store.create(WINNERS, YEARLY_CHANGES)
+    store.create(LIVE_CHANGES)
     merge_batches(_ranked_values(observations), store, "changes", merge)
 
 
+def read_changes(store: Store) -> DataFrame:
+    """The changes that :func:`maintain_changes` has written."""
+    return store.read(LIVE_CHANGES).where(F.col("yoy_change").isNotNull()).select(*YEARLY_CHANGES.columns)
+
+
 def maintain_summary(observations: DataFrame, panel: DataFrame, store: Store) -> None:
     """Keep the summary of ``panel`` overlaid with the stream, holding only one row per series to do so."""
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        _merge_maximum(draft, WINNING_HEADS, batch, F.struct("year", "precedence"))
+        shards = draft.shards_of(batch)
+        rivals = draft.read(WINNING_HEADS, shards).unionByName(batch, allowMissingColumns=True)
+        draft.write({WINNING_HEADS: keep_last(rivals, SERIES, F.struct("year", "precedence"))}, shards)
         summary = headline_figures(draft.read(WINNING_HEADS)).select(
             "country_code",
             F.col("indicators").alias("total_indicators"),
@@ -77,7 +89,7 @@ def maintain_summary(observations: DataFrame, panel: DataFrame, store: Store) ->
     if store.is_empty(WINNING_HEADS):
         with store.commit() as draft:
             # Stored rows have no precedence, which ranks them below every streamed row of their year.
-            merge(draft, panel.select(*KEY, "value"))
+            merge(draft, latest_rows(panel.select(*KEY, "value")))
     merge_batches(_ranked_values(observations), store, "summary", merge)
 
 
@@ -87,11 +99,3 @@ def _ranked_values(observations: DataFrame) -> DataFrame:
         stored_decimal(round_cents(F.col("value"))).alias("value"),
         F.struct("run_at", F.bitwise_not("seq").alias("earliness")).alias("precedence"),
     )
-
-
-def _merge_maximum(draft: Draft, table: Table, batch: DataFrame, order: Column) -> set[int]:
-    """Keep the highest row per key of the table and the batch; return the shards that were rewritten."""
-    shards = draft.shards_of(batch)
-    rows = draft.read(table, shards).unionByName(batch, allowMissingColumns=True)
-    draft.write({table: keep_last(rows, table.key, order)}, shards)
-    return shards

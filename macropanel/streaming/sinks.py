@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from macropanel.files import list_names
 from macropanel.schemas import Table
 from macropanel.sinks.store import Draft, Store
 
-POLL_SECONDS = 5
+POLL_SECONDS = 1
 
 
 def append_rows(stream: DataFrame, folder: str, table: Table, *partition_by: str) -> None:
     """Append each row of the stream to a Parquet table exactly once."""
-    writer = stream.select(*table.columns).writeStream.option("path", f"{folder}/{table.name}")
-    with _running(stream.sparkSession, writer.format("parquet").partitionBy(*partition_by), folder, table.name) as query:
+    writer = stream.select(*table.columns).writeStream.format("parquet").partitionBy(*partition_by)
+    with _running(stream.sparkSession, writer.option("path", f"{folder}/{table.name}"), folder, table.name) as query:
         query.awaitTermination()
 
 
@@ -32,7 +33,8 @@ def read_appended(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def update_state(aggregate: DataFrame, folder: str, name: str) -> None:
     """Bring a streaming aggregate up to date. Its state is the result, so nothing else is written."""
-    with _running(aggregate.sparkSession, aggregate.writeStream.outputMode("update").format("noop"), folder, name) as query:
+    writer = aggregate.writeStream.outputMode("update").format("noop")
+    with _running(aggregate.sparkSession, writer, folder, name) as query:
         query.awaitTermination()
 
 
@@ -40,7 +42,8 @@ def read_state(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The grouping columns and then the aggregates that :func:`update_state` keeps, for the caller to name."""
     state = spark.read.format("statestore").load(_progress(folder, name))
     # The state names an aggregate after its function, so two counts would be mistaken for each other.
-    fields = [StructField(f"aggregate_{pos}", field.dataType) for pos, field in enumerate(state.schema["value"].dataType)]
+    aggregates = state.schema["value"].dataType
+    fields = [StructField(f"aggregate_{pos}", field.dataType) for pos, field in enumerate(aggregates)]
     return state.withColumn("value", F.col("value").cast(StructType(fields))).select("key.*", "value.*")
 
 
@@ -55,17 +58,22 @@ def merge_batches(stream: DataFrame, store: Store, name: str, merge: Callable[[D
     # In a stream the current time is that of the batch, and stays the same if the batch is redone.
     stamped = stream.withColumn("batch", F.unix_millis(F.current_timestamp()))
     writer = stamped.writeStream.format("parquet").option("path", journal).partitionBy("batch")
-    with _running(spark, writer, store.root, name) as query:
-        drained = False
-        while not drained:
-            drained = query.awaitTermination(POLL_SECONDS)
-            written = spark.read.schema(stamped.schema).parquet(journal)
-            waiting = written.where(~F.col("batch").isin(store.note(name, []))).select("batch").distinct()
-            for (batch,) in sorted(waiting.collect()):
+
+    def merge_completed() -> None:
+        begun = {int(folder.removeprefix("batch=")) for folder in list_names(spark, journal)}
+        for batch in sorted(begun.difference(store.note(name, []))):
+            rows = spark.read.schema(stamped.schema).parquet(journal).where(F.col("batch") == batch).drop("batch")
+            # Readers of a stream's output see nothing of a batch until they see all of it.
+            if not rows.isEmpty():
                 with store.commit() as draft:
-                    merge(draft, written.where(F.col("batch") == batch).drop("batch"))
+                    merge(draft, rows)
                     draft.set_note(name, [*store.note(name, []), batch])
 
+    with _running(spark, writer, store.root, name) as query:
+        while not query.awaitTermination(POLL_SECONDS):
+            merge_completed()
+    merge_completed()
+
 
 def _progress(folder: str, name: str) -> str:
     return f"{folder}/progress/{name}"
