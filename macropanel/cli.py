@@ -35,7 +35,7 @@ from macropanel.sinks.catalog_table import register_views
 from macropanel.sinks.database import Database
 from macropanel.sinks.store import Store
 from macropanel.sources.fetch import fetch_run, page_outcomes
-from macropanel.sources.service import RemoteService
+from macropanel.sources.service import CONNECTIONS, PAUSE_SECONDS, TIMEOUT_SECONDS, RemoteService
 from macropanel.sources.tables import read_table
 from macropanel.streaming.landing import FILES_PER_BATCH, read_landing
 from macropanel.streaming.refresh import TRACED_MAIN, refresh
@@ -181,9 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--years", nargs=2, type=int, default=catalog.TRACKED_YEARS, metavar=("FIRST", "LAST"))
     fetching.add_argument("--run-at", type=_instant, default=datetime.now(UTC), help="an earlier run to complete")
     fetching.add_argument("--retry-failed", action="store_true", help="ask again for the pages that failed in that run")
-    fetching.add_argument("--connections", type=int, default=RemoteService.connections, help="requests at a time")
-    fetching.add_argument("--timeout", type=float, default=RemoteService.timeout_seconds, help="seconds per request")
-    fetching.add_argument("--pause", type=float, default=RemoteService.pause_seconds, help="seconds between requests")
+    fetching.add_argument("--connections", type=int, default=CONNECTIONS, help="requests at a time")
+    fetching.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="seconds per request")
+    fetching.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds between requests")
 
     filling = _option("--start-from", help="Parquet panel that an empty store starts from")
     filling.add_argument("--shards", type=int, help="shards of a new store; default: the cluster's cores")

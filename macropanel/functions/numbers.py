@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macropanel.schemas import PERCENT_LIMIT, STORED_PERCENT, STORED_VALUE
+from macropanel.schemas import PERCENT_LIMIT, STORED_PERCENT, STORED_VALUE, VALUE_LIMIT
 
 # Below this size a double tells every cent apart.
 _CENTS_ARE_EXACT = 1e13
@@ -36,11 +36,11 @@ def stored_decimal(value: Column) -> Column:
     large ones Java prints more digits than identify them, so there the roundest whole number
     that converts back to the same double is preferred.
     """
-    plain = value.try_cast(STORED_VALUE)
-    rounder = [F.round(plain, -zeros) for zeros in (3, 2, 1)]
-    shortest = F.coalesce(*[F.when(number.cast("double") == value, number) for number in rounder], plain)
     from_cents = F.rint(value * 100).try_cast("bigint") * F.lit(Decimal("0.01"))
-    return F.when(F.abs(value) < _CENTS_ARE_EXACT, from_cents).otherwise(shortest).cast(STORED_VALUE)
+    rounder = [F.bround(value.try_cast("bigint"), -zeros) for zeros in (3, 2, 1)]
+    shortest = F.coalesce(*[F.when(number == value, number) for number in rounder], value.try_cast(STORED_VALUE))
+    size = F.abs(value)
+    return F.when(size < _CENTS_ARE_EXACT, from_cents).when(size < VALUE_LIMIT, shortest).cast(STORED_VALUE)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
