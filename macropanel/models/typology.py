@@ -34,6 +34,7 @@ COMPONENT_LOADINGS = Table(
     {"component": "int", "variance_share": "double", **dict.fromkeys(RATES, "double")},
 )
 MAX_STARTS = 10
+POINTS_PER_TASK = 5_000
 
 
 def country_clusters(panel: DataFrame, store: Store, clusters: int = 5, first_year: int = 2010) -> DataFrame:
@@ -42,10 +43,10 @@ def country_clusters(panel: DataFrame, store: Store, clusters: int = 5, first_ye
     traits = slice_panel(panel, indicators=TRAITS.values(), first_year=first_year).groupBy("country_code").agg(*means)
     countries = standardised(checkpointed(traits.dropna()), list(TRAITS))
 
-    # Distinct points in a fixed layout give distinct starting centres, and the same ones every time.
-    cores = panel.sparkSession.sparkContext.defaultParallelism
+    # Distinct points in a layout that the data alone decides give distinct starting centres, and always the same.
+    partitions = countries.count() // POINTS_PER_TASK + 1
     features = array_to_vector(F.array(*TRAITS)).alias("features")
-    distinct = countries.groupBy(*TRAITS).count().repartition(cores, *TRAITS).sortWithinPartitions(*TRAITS)
+    distinct = countries.groupBy(*TRAITS).count().repartition(partitions, *TRAITS).sortWithinPartitions(*TRAITS)
     points = checkpointed(distinct.select(features, "count"))
     wanted = min(clusters, points.count())
     if wanted > 1:

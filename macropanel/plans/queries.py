@@ -129,7 +129,7 @@ def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write and return every version of every value, with the time during which it held."""
     store = Store(spark, output_folder(spark, output_dir))
     facts = prepare_backlog(read_observations(spark, data_dir), details=[]).facts
-    store.replace({revisions.REVISION_HISTORY: revisions.revision_history(read_panel(spark, data_dir), facts)})
+    revisions.write_history(store, read_panel(spark, data_dir), facts)
     return store.read(revisions.REVISION_HISTORY)
 
 

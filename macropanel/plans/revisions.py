@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import is_finite, ratio
 from macropanel.schemas import KEY, KEY_COLUMNS, RUN_KEY, STORED_VALUE, Table
+from macropanel.sinks.store import ARRANGED_KEY, Store
 
 REVISION_HISTORY = Table(
     "revision_history",
@@ -33,20 +34,20 @@ def overlay(panel: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(panel: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row per value that a key has held, with the span in which it held; a null end is open.
+def write_history(store: Store, panel: DataFrame, facts: DataFrame) -> None:
+    """Store one row per value that a key has held, with the span in which it held; a null end is open.
 
     A key has at most one row per run, which bounds the window.
     """
-    timeline = _timeline(panel, facts).withColumnRenamed("run_at", "valid_from")
-    window = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("valid_from"))
+    timeline = store.arrange(_timeline(panel, facts)).withColumnRenamed("run_at", "valid_from")
+    window = Window.partitionBy(*ARRANGED_KEY).orderBy(F.asc_nulls_first("valid_from"))
     opens = (F.row_number().over(window) == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(window))
-    return (
+    versions = (
         timeline.withColumn("opens", opens)
         .where("opens")
         .withColumns({"version": F.row_number().over(window), "valid_to": F.lead("valid_from").over(window)})
-        .select(*REVISION_HISTORY.columns)
     )
+    store.replace({REVISION_HISTORY: versions})
 
 
 def revision_stats(observations: DataFrame) -> DataFrame:

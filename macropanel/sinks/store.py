@@ -4,7 +4,7 @@ Nothing is ever overwritten. A job writes new Parquet folders and then publishes
 numbered commit file that says which folders make up each table. Readers follow the newest commit,
 so a job that dies before its commit leaves no trace in the tables. One job writes at a time.
 
-Tables keyed by indicator are partitioned into shards by a hash of the indicator code. A series
+Tables keyed by series are partitioned into shards by a hash of the indicator code. A series
 lies in one shard, so a job rewrites only the shards of the indicators that it delivers.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel import files
-from macropanel.schemas import Table
+from macropanel.schemas import SERIES, Table
 
 log = logging.getLogger(__name__)
 
@@ -147,13 +147,9 @@ class Draft(Snapshot):
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
         if not _is_sharded(table):
             return conform(rows, table).withColumn("shard", F.lit(0))
-        if "shard" in rows.columns:
-            rows = conform(rows, table, "shard")
-        else:
-            # Rebalancing splits the shard of a heavy indicator over many tasks.
-            rows = conform(rows, table).withColumn("shard", self._indicator_shard()).hint("rebalance", "shard")
+        rows = conform(rows, table, "shard") if "shard" in rows.columns else self.arrange(conform(rows, table))
         # The sort lets a filter on the indicator skip row groups.
-        return rows.sortWithinPartitions(*dict.fromkeys(["shard", "indicator_code", *table.key]))
+        return rows.sortWithinPartitions(*dict.fromkeys([*ARRANGED_SERIES, *table.key]))
 
 
 class Store(Snapshot):
@@ -199,7 +195,7 @@ class Store(Snapshot):
 
 
 def _is_sharded(table: Table) -> bool:
-    return "indicator_code" in table.key
+    return set(SERIES) <= set(table.key)
 
 
 def _covers(table: Table, shards: Shards, shard: str) -> bool:

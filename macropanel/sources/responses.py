@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions import envelope
-from macropanel.schemas import SERIES
+from macropanel.operators.copies import drop_copies
+from macropanel.schemas import RUN_SERIES
 
 FIRST_ERROR_STATUS = 400
 
@@ -44,7 +45,7 @@ def has_failed() -> Column:
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a response."""
-    return responses.dropDuplicates(["response_id"])
+    return drop_copies(responses, "response_id")
 
 
 def outcomes(responses: DataFrame) -> DataFrame:
@@ -107,14 +108,14 @@ def observations_of(parsed: DataFrame) -> DataFrame:
 def failures_of(parsed: DataFrame) -> DataFrame:
     """The failed requests among outcomes or entries, each with its ``reason``."""
     return parsed.where(has_failed()).select(
-        "response_id", "run_at", *SERIES, "page", "status", F.col("failure").alias("reason")
+        "response_id", *RUN_SERIES, "page", "status", F.col("failure").alias("reason")
     )
 
 
 def garbled_of(parsed: DataFrame) -> DataFrame:
     """The garbled records among entries, each with its ``reason`` and the codes of its request."""
     return parsed.where(F.col("record.fault").isNotNull()).select(
-        "response_id", "pos", "run_at", *SERIES, "record.date_text", F.col("record.fault").alias("reason")
+        "response_id", "pos", *RUN_SERIES, "record.date_text", F.col("record.fault").alias("reason")
     )
 
 
@@ -128,7 +129,7 @@ def extract_report(parsed: DataFrame) -> DataFrame:
         "garbled": F.count("record.fault"),
         "total_ms": F.sum(F.when(is_first_entry(), F.col("elapsed_ms"))),
     }
-    per_series = parsed.groupBy("run_at", *SERIES).agg(*[count.alias(name) for name, count in counts.items()])
+    per_series = parsed.groupBy(*RUN_SERIES).agg(*[count.alias(name) for name, count in counts.items()])
     per_run = per_series.groupBy("run_at").agg(
         F.count("*").alias("series"),
         F.count_if(F.col("failed") == F.col("responses")).alias("lost_series"),

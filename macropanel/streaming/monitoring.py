@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import round_cents, stored_decimal
+from macropanel.operators.copies import drop_copies
 from macropanel.schemas import KEY, KEY_COLUMNS, PAGE_REQUEST, SERIES_COLUMNS, STORED_VALUE, VALUE_LIMIT, Table
 from macropanel.sources.responses import distinct_responses, has_failed, outcomes
 
@@ -86,7 +87,7 @@ def revision_alerts(observations: DataFrame, panel: DataFrame, tolerance: Decima
         arriving.join(panel.select(*KEY, F.col("value").alias("stored_value")), KEY)
         .where(F.abs(F.col("new_value") - F.col("stored_value")) > F.abs("stored_value") * F.lit(tolerance))
         .select(*REVISION_ALERTS.columns)
-        .dropDuplicates(["seq"])
+        .transform(drop_copies, "seq")
     )
 
 
