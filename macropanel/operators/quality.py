@@ -36,7 +36,7 @@ def check_runs(runs: DataFrame, arrivals: DataFrame, **more_rules: Column) -> Da
     counts = {"extracted": extracted, "duplicates": extracted - F.count_if("is_first"), "kept": F.count_if(kept)}
     counts |= {rule: F.count_if(kept & broken) for rule, broken in (rules | more_rules).items()}
     return (
-        arrivals.unionByName(runs.select("run_at"), allowMissingColumns=True)
+        arrivals.unionByName(runs.select("run_at").distinct(), allowMissingColumns=True)
         .groupBy("run_at")
         .agg(*[count.alias(name) for name, count in counts.items()])
         .withColumn("broken_rule", F.coalesce(*[F.when(F.col(rule) > 0, rule) for rule in rules]))

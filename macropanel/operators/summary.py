@@ -11,23 +11,19 @@ from macropanel.catalog import GDP, GROWTH, POPULATION
 from macropanel.functions.numbers import stored_percent
 from macropanel.operators.reshape import value_if
 from macropanel.operators.series import latest_rows
-from macropanel.schemas import SERIES, SERIES_HEADS
+from macropanel.schemas import KEY, SERIES
 
+HEAD_COLUMNS = [*KEY, "country_name", "value"]
 HEADLINES = {"gdp": GDP, "population": POPULATION, "growth": GROWTH}
 MEASURES = ["total_indicators", "latest_gdp", "latest_population", "avg_gdp_growth"]
 
 
-def series_heads(panel: DataFrame) -> DataFrame:
-    """The year, value and country name of each series' newest row, even if its value is null."""
-    return latest_rows(heads_per_name(panel))
-
-
 def heads_per_name(panel: DataFrame) -> DataFrame:
-    """The newest row of each series under each of its country names.
+    """The newest row of each series under each of its country names, even if its value is null.
 
     With the name in the key only numbers are aggregated, so Spark hashes the panel instead of sorting it.
     """
-    return latest_rows(panel.select(*SERIES_HEADS.columns), [*SERIES, "country_name"])
+    return latest_rows(panel.select(*HEAD_COLUMNS), [*SERIES, "country_name"])
 
 
 def headline_figures(heads: DataFrame, *more: Column) -> DataFrame:
@@ -40,14 +36,12 @@ def whole_population() -> Column:
     return F.round("population").cast("bigint").alias("latest_population")
 
 
-def summarise_heads(heads: DataFrame) -> DataFrame:
-    """One row per country code, under the name of its greatest year, so that a rename can't split it."""
-    return headline_figures(heads, _newest_name()).select(*_summary_columns())
-
-
 def country_summary(panel: DataFrame) -> DataFrame:
-    """Summarise a panel. ``avg_gdp_growth`` is the latest growth, as the stored table defines it."""
-    return summarise_heads(series_heads(panel))
+    """One row per country code, under the name of its greatest year, so that a rename can't split it.
+
+    ``avg_gdp_growth`` is the latest growth, as the stored table defines it.
+    """
+    return headline_figures(latest_rows(heads_per_name(panel)), _newest_name()).select(*_summary_columns())
 
 
 def summary_timeline(heads: DataFrame) -> DataFrame:

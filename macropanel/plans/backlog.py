@@ -16,7 +16,8 @@ from macropanel.operators.cleaning import is_kept, mark_arrivals, round_values
 from macropanel.operators.lookup import lookup
 from macropanel.operators.quality import check_runs
 from macropanel.operators.series import by_year, with_changes
-from macropanel.schemas import RUN_KEY, RUN_SERIES, SERIES_HEADS
+from macropanel.operators.summary import HEAD_COLUMNS
+from macropanel.schemas import RUN_KEY, RUN_SERIES
 from macropanel.scratch import checkpointed, staged
 
 LOADED = "loaded"
@@ -67,7 +68,7 @@ class Backlog:
         # This window has one row per run.
         next_moment = F.min(moment).over(Window.orderBy(F.desc("run_at")))
         moments = checkpointed(self.runs.select("run_at", next_moment.alias("summarised_at")).dropna())
-        return lookup(self.facts.where("is_head").select("run_at", *SERIES_HEADS.columns), moments, ["run_at"], "inner")
+        return lookup(self.facts.where("is_head").select("run_at", *HEAD_COLUMNS), moments, ["run_at"], "inner")
 
 
 def prepare_backlog(

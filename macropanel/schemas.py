@@ -150,7 +150,6 @@ DECADE_AVERAGES = Table(
     [*SERIES, "decade"],
     {**SERIES_COLUMNS, "decade": "int", "years": "int", "value": "double"},
 )
-SERIES_HEADS = Table("series_heads", SERIES, {**KEY_COLUMNS, "country_name": "string", "value": STORED_VALUE})
 
 # Per run, the rows that have no yearly change because their base is zero.
 ZERO_BASES = Table("zero_bases", ["run_at"], {"run_at": "timestamp", "zero_bases": "bigint"})

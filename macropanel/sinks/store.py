@@ -4,8 +4,9 @@ Nothing is ever overwritten. A job writes new Parquet folders and then publishes
 numbered commit file that says which folders make up each table. Readers follow the newest commit,
 so a job that dies before its commit leaves no trace in the tables. One job writes at a time.
 
-Tables keyed by series are partitioned into shards by a hash of the indicator code. A series
-lies in one shard, so a job rewrites only the shards of the indicators that it delivers.
+Tables keyed by country are partitioned into shards by a hash of the country code. All that is
+derived from a country's rows lies in the same shard, so a job reads and rewrites only the shards
+of the countries that it delivers.
 """
 
 import copy
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel import files
-from macropanel.schemas import SERIES, Table
+from macropanel.schemas import Table
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +74,8 @@ class Snapshot:
         return not self._folders(table)
 
     def shards_of(self, rows: DataFrame) -> set[int]:
-        """The shards that hold the indicators of ``rows``."""
-        return set(rows.agg(F.collect_set(self._indicator_shard())).first()[0])
+        """The shards that hold the countries of ``rows``."""
+        return set(rows.agg(F.collect_set(self._shard())).first()[0])
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add ``shard`` and deal the rows to tasks in even ranges of the stored order, each series whole.
@@ -82,7 +83,8 @@ class Snapshot:
         Work per ``ARRANGED_SERIES`` or ``ARRANGED_KEY`` then needs no further shuffle, and neither does
         writing a result that still has the column. A heavy indicator or country spans many tasks.
         """
-        return rows.withColumn("shard", self._indicator_shard()).repartitionByRange(*ARRANGED_SERIES)
+        rows = rows.withColumn("shard", self._shard())
+        return rows.repartitionByRange(*_stored_order(rows))
 
     def unused_folders(self) -> list[str]:
         """The data folders that this commit does not use: replaced ones, and those of jobs that failed."""
@@ -104,8 +106,8 @@ class Snapshot:
             raise LookupError(f"{self.root} has no table {table.name}")
         return self._state["tables"][table.name]["folders"]
 
-    def _indicator_shard(self) -> Column:
-        return F.pmod(F.xxhash64("indicator_code"), F.lit(self._state["shards"]))
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64("country_code"), F.lit(self._state["shards"]))
 
 
 class Draft(Snapshot):
@@ -124,13 +126,13 @@ class Draft(Snapshot):
     def set_note(self, name: str, value: Any) -> None:
         self._state["notes"][name] = value
 
-    def declare(self, table: Table) -> None:
-        """Add an empty table unless it exists. Raises if it exists with other column types."""
-        entry = {"key": list(table.key), "columns": dict(table.columns), "folders": {}}
-        stored = self._state["tables"].setdefault(table.name, entry)["columns"]
-        clashes = [name for name, kind in table.columns.items() if stored.get(name, kind) != kind]
-        if clashes:
-            raise ValueError(f"{self.root} holds {table.name} with other types for {clashes}")
+    def declare(self, *tables: Table) -> None:
+        """Add those of the tables that are absent, empty. Raises if one exists with other column types."""
+        for table in tables:
+            entry = {"key": list(table.key), "columns": dict(table.columns), "folders": {}}
+            stored = self._state["tables"].setdefault(table.name, entry)["columns"]
+            if clashes := [name for name, kind in table.columns.items() if stored.get(name, kind) != kind]:
+                raise ValueError(f"{self.root} holds {table.name} with other types for {clashes}")
 
     def _write_table(self, table: Table, rows: DataFrame, shards: Shards) -> None:
         kept = {shard: old for shard, old in self._folders(table).items() if not _covers(table, shards, shard)}
@@ -149,7 +151,7 @@ class Draft(Snapshot):
             return conform(rows, table).withColumn("shard", F.lit(0))
         rows = conform(rows, table, "shard") if "shard" in rows.columns else self.arrange(conform(rows, table))
         # The sort lets a filter on the indicator skip row groups.
-        return rows.sortWithinPartitions(*dict.fromkeys([*ARRANGED_SERIES, *table.key]))
+        return rows.sortWithinPartitions(*dict.fromkeys([*_stored_order(rows), *table.key]))
 
 
 class Store(Snapshot):
@@ -183,19 +185,21 @@ class Store(Snapshot):
     def create(self, *tables: Table) -> None:
         """Create those of the tables that are absent."""
         with self.commit() as draft:
-            for table in tables:
-                draft.declare(table)
+            draft.declare(*tables)
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace whole tables in one commit, creating them if absent."""
         with self.commit() as draft:
-            for table in contents:
-                draft.declare(table)
+            draft.declare(*contents)
             draft.write(contents)
 
 
+def _stored_order(rows: DataFrame) -> list[str]:
+    return [name for name in ARRANGED_SERIES if name in rows.columns]
+
+
 def _is_sharded(table: Table) -> bool:
-    return set(SERIES) <= set(table.key)
+    return "country_code" in table.key
 
 
 def _covers(table: Table, shards: Shards, shard: str) -> bool:

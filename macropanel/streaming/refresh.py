@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.numbers import is_number, round_cents, stored_decimal
 from macropanel.functions.rules import fits_storage, quality_violations
 from macropanel.operators.cleaning import enrich
-from macropanel.plans.derive import DERIVED_TABLES, catch_up, mark_stale
+from macropanel.plans.derive import DERIVED_TABLES, write_derived
 from macropanel.schemas import KEY, KEY_COLUMNS, MAIN, Table
 from macropanel.sinks.store import ARRANGED_KEY, Draft, Store
 from macropanel.streaming.extract import is_quarantined, sift
@@ -35,7 +35,7 @@ _LABEL_COLUMNS = ["label_origin", "country_name", "indicator_name", "decade", "p
 
 
 def refresh(responses: DataFrame, store: Store, continents: DataFrame, start_from: DataFrame | None = None) -> None:
-    """Fold a stream of responses into the main table, batch by batch, and then bring the derived tables up to date.
+    """Parse the newly landed responses batch by batch, and fold them into all of the store's tables in one commit.
 
     A run is never complete in a stream, so records are judged singly and bad ones quarantined.
     A key's value comes from the first record of its newest run, and a new key's labels from the
@@ -57,15 +57,14 @@ def refresh(responses: DataFrame, store: Store, continents: DataFrame, start_fro
         set_aside = batch.where(is_quarantined()).select(*QUARANTINE.columns)
         quarantine = draft.read(QUARANTINE).union(set_aside).distinct()
         draft.write({TRACED_MAIN: _settle(draft.arrange(claims), ARRANGED_KEY), QUARANTINE: quarantine}, shards)
-        mark_stale(draft, shards)
+        write_derived(draft, draft.read(MAIN, shards), shards=shards)
 
     store.create(MAIN, QUARANTINE, *DERIVED_TABLES)
-    merge_batches(enrich(_screened(responses), continents), store, "refresh", merge)
+    merge_batches(enrich(_screened(responses), continents), store, "refresh", merge, together=True)
     if needs_first_fill():
         with store.commit() as draft:
             draft.write({MAIN: start_from})
-            mark_stale(draft, draft.all_shards)
-    catch_up(store)
+            write_derived(draft, start_from)
 
 
 def _screened(responses: DataFrame) -> DataFrame:

@@ -76,14 +76,14 @@ def maintain_summary(observations: DataFrame, panel: DataFrame, store: Store) ->
         shards = draft.shards_of(batch)
         rivals = draft.read(WINNING_HEADS, shards).unionByName(batch, allowMissingColumns=True)
         draft.write({WINNING_HEADS: keep_last(rivals, SERIES, F.struct("year", "precedence"))}, shards)
-        summary = headline_figures(draft.read(WINNING_HEADS)).select(
+        summary = headline_figures(draft.read(WINNING_HEADS, shards)).select(
             "country_code",
             F.col("indicators").alias("total_indicators"),
             F.col("gdp").alias("latest_gdp"),
             whole_population(),
             F.col("growth").alias("latest_growth"),
         )
-        draft.write({LIVE_SUMMARY: summary})
+        draft.write({LIVE_SUMMARY: summary}, shards)
 
     store.create(WINNING_HEADS, LIVE_SUMMARY)
     if store.is_empty(WINNING_HEADS):

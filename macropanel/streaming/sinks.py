@@ -47,32 +47,37 @@ def read_state(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return state.withColumn("value", F.col("value").cast(StructType(fields))).select("key.*", "value.*")
 
 
-def merge_batches(stream: DataFrame, store: Store, name: str, merge: Callable[[Draft, DataFrame], None]) -> None:
+def merge_batches(
+    stream: DataFrame, store: Store, name: str, merge: Callable[[Draft, DataFrame], None], together: bool = False
+) -> None:
     """Merge the stream into a store's tables, with one commit per micro-batch.
 
     The stream writes each batch to a journal, so it is computed once however often the merge
     reads it, and goes on to the next batch while this one is merged. The commit that holds a batch's
-    tables also notes the batch as done.
+    tables also notes the batch as done. With ``together``, all waiting batches share one merge at
+    the end, so that a large table is rewritten only once.
     """
     spark, journal = store.spark, f"{store.root}/journals/{name}"
     # In a stream the current time is that of the batch, and stays the same if the batch is redone.
     stamped = stream.withColumn("batch", F.unix_millis(F.current_timestamp()))
     writer = stamped.writeStream.format("parquet").option("path", journal).partitionBy("batch")
 
-    def merge_completed() -> None:
+    def merge_waiting() -> None:
         begun = {int(folder.removeprefix("batch=")) for folder in list_names(spark, journal)}
-        for batch in sorted(begun.difference(store.note(name, []))):
-            rows = spark.read.schema(stamped.schema).parquet(journal).where(F.col("batch") == batch).drop("batch")
+        waiting = sorted(begun.difference(store.note(name, [])))
+        for batches in [waiting] if together else [[batch] for batch in waiting]:
+            rows = spark.read.schema(stamped.schema).parquet(journal).where(F.col("batch").isin(batches))
             # Readers of a stream's output see nothing of a batch until they see all of it.
             if not rows.isEmpty():
                 with store.commit() as draft:
-                    merge(draft, rows)
-                    draft.set_note(name, [*store.note(name, []), batch])
+                    merge(draft, rows.drop("batch"))
+                    draft.set_note(name, [*store.note(name, []), *batches])
 
     with _running(spark, writer, store.root, name) as query:
         while not query.awaitTermination(POLL_SECONDS):
-            merge_completed()
-    merge_completed()
+            if not together:
+                merge_waiting()
+    merge_waiting()
 
 
 def _progress(folder: str, name: str) -> str:

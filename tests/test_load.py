@@ -112,6 +112,22 @@ def test_late_rows_of_a_finished_run_are_loaded_and_newer_values_still_win(spark
     assert read(store, MAIN, "year", "value") == [(2020, cents(1)), (2021, cents(22)), (2022, cents(3))]
 
 
+def test_a_load_leaves_other_shards_alone_once_the_summary_has_caught_up(spark, store):
+    def load_until(run):
+        job = loader(store)
+        job.load_extracts(rows.where(F.col("run_at") <= day(run)))
+        return {file for table in (MAIN, SUMMARY) for file in job.store.read(table).inputFiles()}
+
+    overflowing = [observation(2020, 0.01, country=f"C{number}") for number in range(20)]
+    overflowing.append(observation(2021, 1e9, country="C0"))
+    rows = observations(spark, *overflowing, observation(2020, 1.0, run=2), observation(2020, 2.0, run=3))
+    load_until(1)
+    assert read(store, SUMMARY) == []
+    before = load_until(2)
+    assert len(read(store, SUMMARY)) == 21
+    assert (len(before), len(before - load_until(3))) == (8, 2)
+
+
 def test_a_failed_derived_write_raises_and_leaves_the_run_waiting(spark, store):
     with pytest.raises(Exception, match="does not fit"):
         loader(store).load_extracts(observations(spark, observation(2020, 1e9, indicator=GROWTH)))

@@ -15,8 +15,8 @@ from tests.builders import cents, panel, rows_of, stored
 COPY = replace(MAIN, name="copy")
 
 
-def many_indicators(spark, value):
-    return panel(spark, *[stored(2020, value, indicator=f"I.{number}") for number in range(20)])
+def many_countries(spark, value):
+    return panel(spark, *[stored(2020, value, f"C{number}") for number in range(20)])
 
 
 def reopened(store):
@@ -67,9 +67,9 @@ def test_the_second_of_two_writers_fails(store):
 
 
 def test_only_the_named_shards_are_rewritten_and_their_old_folders_are_listed(spark, store):
-    store.replace({MAIN: many_indicators(spark, 1)})
+    store.replace({MAIN: many_countries(spark, 1)})
     before = set(store.read(MAIN).inputFiles())
-    shards = store.shards_of(panel(spark, stored(2020, 2, indicator="I.3")))
+    shards = store.shards_of(panel(spark, stored(2020, 2, "C3")))
     with store.commit() as draft:
         draft.write({MAIN: draft.read(MAIN, shards).withColumn("value", F.lit(2))}, shards)
     (replaced,) = before - set(store.read(MAIN).inputFiles())
@@ -80,11 +80,11 @@ def test_only_the_named_shards_are_rewritten_and_their_old_folders_are_listed(sp
 def test_rows_outside_the_named_shards_are_refused(spark, store):
     store.create(MAIN)
     with pytest.raises(ValueError, match="outside"), store.commit() as draft:
-        draft.write({MAIN: many_indicators(spark, 1)}, {0})
+        draft.write({MAIN: many_countries(spark, 1)}, {0})
 
 
 def test_sql_can_use_the_tables_by_name(spark, store):
-    store.replace({COPY: many_indicators(spark, 2)})
+    store.replace({COPY: many_countries(spark, 2)})
     register_views(reopened(store))
     assert rows_of(spark.sql("SELECT sum(value) FROM copy")) == [(cents(40),)]
 
@@ -92,8 +92,8 @@ def test_sql_can_use_the_tables_by_name(spark, store):
 def test_saving_a_catalog_table_again_adds_no_rows(spark, tmp_path):
     table = replace(MAIN, name="saved_twice")
     for value in (1, 2):
-        save_as_table(many_indicators(spark, value), table, str(tmp_path), ["indicator_code"])
-        assert rows_of(spark.sql("SELECT * FROM saved_twice")) == rows_of(many_indicators(spark, value))
+        save_as_table(many_countries(spark, value), table, str(tmp_path), ["country_code"])
+        assert rows_of(spark.sql("SELECT * FROM saved_twice")) == rows_of(many_countries(spark, value))
     assert spark.table("saved_twice").dtypes == list(MAIN.columns.items())
 
 
