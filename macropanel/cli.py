@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import os
+import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -40,6 +41,8 @@ from macropanel.sources.tables import read_table
 from macropanel.streaming.landing import FILES_PER_BATCH, read_landing
 from macropanel.streaming.refresh import TRACED_MAIN, refresh
 
+log = logging.getLogger("macropanel")
+
 PASSWORD_VARIABLE = "MACROPANEL_DB_PASSWORD"
 PUBLISHED_TABLES = (MAIN, LATEST, YOY_CHANGES, YEARLY_CHANGES, DECADE_AVERAGES, SUMMARY)
 DEFAULT_CATALOGS = {
@@ -54,8 +57,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return the exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("macropanel").setLevel(logging.INFO)
-    return options.command(spark or build_session(), options) or 0
+    log.setLevel(logging.INFO)
+    started = time.monotonic()
+    code = options.command(spark or build_session(), options) or 0
+    log.info("ended with code %d after %.1f seconds", code, time.monotonic() - started)
+    return code
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -98,26 +104,26 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute the derived tables from the whole main table."""
-    with Store(spark, options.store).commit() as draft:
+    with _existing_store(spark, options).commit() as draft:
         write_derived(draft, draft.read(MAIN), (*DERIVED_TABLES, DECADE_AVERAGES))
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the main table's names, continents, decades and periods up to date."""
-    store = Store(spark, options.store)
+    store = _existing_store(spark, options)
     catalogs = [_catalog(spark, options, table) for table in (COUNTRIES, INDICATORS, CONTINENTS)]
     store.replace({TRACED_MAIN: repair_labels(store.read(TRACED_MAIN), *catalogs)})
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the store's outdated folders, which may be deleted while no job is using the store."""
-    for folder in Store(spark, options.store).unused_folders():
+    for folder in _existing_store(spark, options).unused_folders():
         print(folder)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert the store's tables into a relational database."""
-    store = Store(spark, options.store)
+    store = _existing_store(spark, options)
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = Database(spark, options.url, {name: value for name, value in login.items() if value})
     for table in filter(store.has, PUBLISHED_TABLES):
@@ -126,13 +132,22 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL on the store's tables."""
-    register_views(Store(spark, options.store))
+    register_views(_existing_store(spark, options))
     _deliver(spark.sql(options.statement), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    _deliver(named_queries()[options.name](spark, options.data), options)
+    query = named_queries()[options.name]
+    writes = {"output_dir": options.work_dir} if "output_dir" in inspect.signature(query).parameters else {}
+    _deliver(query(spark, options.data, **writes), options)
+
+
+def _existing_store(spark: SparkSession, options: argparse.Namespace) -> Store:
+    store = Store(spark, options.store)
+    if not store.tables:
+        raise SystemExit(f"there is no store at {options.store}")
+    return store
 
 
 def _parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -216,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, output, epilog=menu, formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those listed below")
     query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--work-dir", help="folder for the tables, models and stream progress that the query writes")
     return parser
 
 

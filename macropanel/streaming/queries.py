@@ -1,4 +1,4 @@
-"""The streaming jobs, fed by a replay of a data folder's tables with one stop and restart.
+"""The streaming jobs, fed by a replay of a data folder's tables.
 
 Tables and checkpoints go under ``output_dir``, by default a new folder in the shared folder.
 """

@@ -6,7 +6,7 @@ from macropanel.catalog import POPULATION, default_continents
 from macropanel.schemas import LATEST, MAIN, OBSERVATIONS, RESPONSES, SUMMARY, YEARLY_CHANGES
 from macropanel.sinks.store import Store
 from macropanel.streaming import extract, monitoring, series
-from macropanel.streaming.landing import read_landing
+from macropanel.streaming.landing import read_landing, replay
 from macropanel.streaming.refresh import QUARANTINE, refresh
 from macropanel.streaming.sinks import append_rows, merge_batches, read_appended, read_state, update_state
 from tests.builders import (
@@ -43,6 +43,22 @@ def deliver(spark, tmp_path):
     return deliver
 
 
+@pytest.mark.parametrize(("files", "starts"), [(1, 2), (6, 1)])
+def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, folder, files, starts):
+    rows = in_arrival_order(OBSERVATIONS, [observation(2020, 1.0)] * 12)
+    for file in range(files):
+        land(tmp_path / f"{OBSERVATIONS.name}.parquet", OBSERVATIONS, rows[file::files])
+    streams, batches = [], []
+
+    def job(stream):
+        streams.append(stream)
+        merge_batches(stream, Store(spark, folder), "replay", lambda _, batch: batches.append(rows_of(batch, "seq")))
+
+    replay(spark, str(tmp_path), OBSERVATIONS, folder, job)
+    assert (len(streams), len(batches)) == (starts, 3)
+    assert sorted(seq for batch in batches for (seq,) in batch) == list(range(1, 13))
+
+
 def test_a_batch_whose_merge_fails_is_merged_exactly_once_after_a_restart(spark, folder, deliver):
     stream = deliver(OBSERVATIONS, *[[row] for row in in_arrival_order(OBSERVATIONS, [observation(2020, 1.0)] * 3)])
     Store(spark, folder).create(OBSERVATIONS)
