@@ -112,10 +112,11 @@ def _nearest(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> tuple[
     """The positions of each seeker and of its nearest other members, and their distances."""
     if seekers.empty or members.empty:
         return np.empty(0, int), np.empty(0, int), np.empty(0)
+    # In a fixed order, so that ties fall the same way every time.
     members_by_id = members.id.values.argsort()
     here, there = np.stack(seekers.vector), np.stack(members.vector)
-    # One more than needed, since a seeker may find itself. Ties go to the lower id.
-    by_distance = _squared_distances(here, there[members_by_id]).argsort(axis=1, kind="stable")
+    # One more than needed, since a seeker may find itself.
+    by_distance = _squared_distances(here, there[members_by_id]).argpartition(min(count, len(members) - 1), axis=1)
     nearest = members_by_id[by_distance[:, : count + 1]]
     seeker, slot = np.nonzero(seekers.id.values[:, None] != members.id.values[nearest])
     member = nearest[seeker, slot]
@@ -123,4 +124,7 @@ def _nearest(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> tuple[
 
 
 def _squared_distances(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    # Measured from a typical point, so that the three terms do not dwarf their sum.
+    origin = np.median(there, axis=0)
+    here, there = here - origin, there - origin
     return (here**2).sum(axis=1)[:, None] - 2 * here @ there.T + (there**2).sum(axis=1)

@@ -16,7 +16,7 @@ from macropanel.operators.cleaning import is_kept, mark_arrivals, round_values
 from macropanel.operators.lookup import lookup
 from macropanel.operators.quality import check_runs
 from macropanel.operators.series import by_year, with_changes
-from macropanel.operators.summary import HEAD_COLUMNS
+from macropanel.operators.summary import HEAD_COLUMNS, heads_per_name
 from macropanel.schemas import RUN_KEY, RUN_SERIES
 from macropanel.scratch import checkpointed, staged
 
@@ -59,16 +59,19 @@ class Backlog:
             *RUN_KEY, "value", stored_percent(F.col("yoy_change")).alias("yoy_change")
         )
 
-    def heads(self, summarise_after: Sequence[str] = (LOADED,)) -> DataFrame:
-        """The series heads of each run, with ``summarised_at``: the first summary that sees them.
+    def heads(self, main: DataFrame, summarise_after: Sequence[str] = (LOADED,)) -> DataFrame:
+        """The series heads of the main table before the load and of each run, with ``summarised_at``.
 
-        A summary is taken after each run of the given statuses. Heads that none follows are left out.
+        A summary is taken after each run of the given statuses, and ``summarised_at`` is the first
+        that sees the head. Heads that none follows are left out.
         """
         moment = F.when(F.col("status").isin(*summarise_after), F.col("run_at"))
         # This window has one row per run.
         next_moment = F.min(moment).over(Window.orderBy(F.desc("run_at")))
         moments = checkpointed(self.runs.select("run_at", next_moment.alias("summarised_at")).dropna())
-        return lookup(self.facts.where("is_head").select("run_at", *HEAD_COLUMNS), moments, ["run_at"], "inner")
+        delivered = lookup(self.facts.where("is_head").select("run_at", *HEAD_COLUMNS), moments, ["run_at"], "inner")
+        stored = heads_per_name(main).withColumn("summarised_at", moments.agg(F.min("summarised_at")).scalar())
+        return delivered.unionByName(stored.dropna(subset="summarised_at"), allowMissingColumns=True)
 
 
 def prepare_backlog(

@@ -88,8 +88,8 @@ def upsert_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = Store(spark, output_folder(spark, output_dir))
     store.create(SUMMARY)
     backlog = prepare_backlog(read_observations(spark, data_dir), details=["country_name"])
-    heads = backlog.heads(summarise_after=(LOADED, FACTS_ONLY))
-    store.replace({SUMMARY: merges.merge_summary(store.read(SUMMARY), read_panel(spark, data_dir), heads)})
+    heads = backlog.heads(read_panel(spark, data_dir), summarise_after=(LOADED, FACTS_ONLY))
+    store.replace({SUMMARY: merges.merge_summary(store.read(SUMMARY), heads)})
     return store.read(SUMMARY)
 
 

@@ -4,10 +4,13 @@ writes AS (
     UNION ALL
     SELECT '-infinity'::TIMESTAMPTZ, country_code, indicator_code, year, country_name, value FROM stored_panel
 ),
+loaded_runs AS (
+    SELECT run_at FROM arrivals EXCEPT (SELECT run_at FROM cleaned EXCEPT SELECT run_at FROM loadable)
+),
 tables AS (
     SELECT run_at, country_code, indicator_code, year,
            arg_min(country_name, written_at) AS country_name, arg_max_null(value, written_at) AS value
-    FROM (SELECT DISTINCT run_at FROM loadable) JOIN writes ON written_at <= run_at
+    FROM loaded_runs JOIN writes ON written_at <= run_at
     GROUP BY run_at, country_code, indicator_code, year
 ),
 summaries AS (

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +130,12 @@ def test_a_load_leaves_other_shards_alone_once_the_summary_has_caught_up(spark,
     assert (len(before), len(before - load_until(3))) == (8, 2)
 
 
+def test_a_run_of_only_nan_is_loaded_and_starts_the_summary(spark, store):
+    rows = observations(spark, observation(2020, None, run=1), observation(2020, math.nan, run=2))
+    loader(store, start_from=panel(spark, stored(2020, 5))).load_extracts(rows)
+    assert read(store, SUMMARY, "latest_gdp", "updated_at") == [(cents(5), day(2))]
+
+
 def test_a_failed_derived_write_raises_and_leaves_the_run_waiting(spark, store):
     with pytest.raises(Exception, match="does not fit"):
         loader(store).load_extracts(observations(spark, observation(2020, 1e9, indicator=GROWTH)))

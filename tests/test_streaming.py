@@ -3,7 +3,8 @@
 import pytest
 
 from macropanel.catalog import POPULATION, default_continents
-from macropanel.schemas import LATEST, MAIN, OBSERVATIONS, RESPONSES, SUMMARY, YEARLY_CHANGES
+from macropanel.plans.load import Loader
+from macropanel.schemas import LATEST, MAIN, OBSERVATIONS, RESPONSES, STORED_PANEL, SUMMARY, YEARLY_CHANGES
 from macropanel.sinks.store import Store
 from macropanel.streaming import extract, monitoring, series
 from macropanel.streaming.landing import read_landing, replay
@@ -19,6 +20,7 @@ from tests.builders import (
     panel,
     record,
     response,
+    responses,
     rows_of,
     stored,
 )
@@ -110,6 +112,18 @@ def test_the_newest_run_gives_the_value_and_the_oldest_the_name_whichever_comes_
     assert rows_of(store.read(SUMMARY), "country_code", "latest_gdp") == newest
 
 
+def test_sound_runs_streamed_in_any_order_give_the_tables_of_a_batch_load(spark, folder, deliver, store, awkward):
+    # The stream skips a NaN, whereas in a whole run it hides the later records of its key.
+    rows = [row for row in awkward[RESPONSES] if row["run_at"] <= day(3) and "NaN" not in (row["body"] or "")]
+    start, continents = panel(spark, *awkward[STORED_PANEL]), default_continents(spark)
+    for half in (rows[::2], rows[1::2]):
+        refresh(deliver(RESPONSES, half), Store(spark, folder), continents, start)
+    Loader(store, continents, start, derive_from="table").load_responses(responses(spark, *rows))
+    for table in (MAIN, LATEST, YEARLY_CHANGES, SUMMARY):
+        streamed, loaded = (rows_of(own.read(table).drop("updated_at")) for own in (Store(spark, folder), store))
+        assert streamed == loaded
+
+
 def test_a_response_delivered_again_after_a_restart_is_extracted_once(spark, folder, deliver):
     rows = in_arrival_order(RESPONSES, [response(body(record(2020, 1), record(2021, "n/a"))), response("<html>")])
     extract.extract_stream(deliver(RESPONSES, rows[:1] * 2), folder)
