@@ -16,7 +16,7 @@ from macropanel.functions.numbers import is_number, ratio
 from macropanel.operators.cleaning import drop_missing, skip_null_values
 from macropanel.operators.lookup import lookup
 from macropanel.operators.reshape import values_of
-from macropanel.operators.series import between_neighbours, by_year
+from macropanel.operators.series import between_neighbours, by_year, year_with
 from macropanel.schemas import COUNTRY_YEAR, KEY, SERIES, Table
 from macropanel.scratch import checkpointed, staged
 from macropanel.sinks.store import Store
@@ -62,7 +62,7 @@ def anomaly_scores(observations: DataFrame, panel: DataFrame, store: Store, revi
 def _baselines(trusted: DataFrame, incoming_keys: DataFrame) -> DataFrame:
     """Per stored or incoming key: its ``stored`` value, the ``baseline`` from other years, and the usual ``step``."""
     stored, series = F.col("stored"), Window.partitionBy(*SERIES)
-    stored_year = F.when(stored.isNotNull(), F.col("year"))
+    stored_year = year_with("stored")
     previous = F.last(stored, ignorenulls=True).over(by_year().rowsBetween(Window.unboundedPreceding, -1))
     size = F.avg(F.abs(stored)).over(series)
     step = F.greatest(F.avg("move").over(series), MIN_RELATIVE_STEP * size, F.lit(MIN_STEP))

@@ -56,7 +56,7 @@ def is_kept() -> Column:
     Nulls go before duplicates and NaN after them: a leading null loses to a later value,
     but a leading NaN removes its key from the run.
     """
-    return F.col("is_first") & ~F.isnan("value")
+    return F.col("is_first") & is_number(F.col("value"))
 
 
 def clean(arrivals: DataFrame) -> DataFrame:

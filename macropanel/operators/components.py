@@ -28,10 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
 
-    labels = merges[0]
-    for merged in merges[1:]:
-        followed = labels.join(merged.toDF("into", "next"), "into", "left")
-        labels = followed.select("node", F.coalesce("next", "into").alias("into"))
+    # Followed from the last step back, so that the largest table is joined only once.
+    labels = merges.pop()
+    for merged in reversed(merges):
+        followed = merged.join(labels.toDF("into", "final"), "into", "left")
+        labels = followed.select("node", F.coalesce("final", "into").alias("into"))
     labels = checkpointed(labels)
     components = labels.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, checkpointed(components), ["into"], "inner").drop("into")

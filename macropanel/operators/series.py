@@ -23,6 +23,11 @@ def by_year(by: Sequence[str] = SERIES) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("year")
 
 
+def year_with(column: str) -> Column:
+    """The row's year if the column is not null there, else null."""
+    return F.when(F.col(column).isNotNull(), F.col("year"))
+
+
 def latest_rows(rows: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     """The whole row of each series' greatest year, nulls included."""
     return keep_last(rows, by, "year")
@@ -30,21 +35,18 @@ def latest_rows(rows: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
 
 def latest_values(rows: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     """Per series, each column's value from the greatest year in which it is not null."""
-    latest = [
-        F.max_by(name, F.when(F.col(name).isNotNull(), F.col("year"))).alias(name)
-        for name in rows.columns
-        if name not in by
-    ]
+    latest = [F.max_by(name, year_with(name)).alias(name) for name in rows.columns if name not in by]
     return rows.groupBy(*by).agg(*latest)
 
 
 def with_changes(rows: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
-    """Add ``base_year`` and ``base`` from the nearest earlier row, even across gaps, and ``yoy_change``.
+    """Add ``base_year`` and ``base`` from the nearest earlier value, even across gaps, and ``yoy_change``.
 
-    The change is in percent, and null for first rows and zero bases.
+    The change is in percent, and null for first values and zero bases.
     """
-    window = by_year(by)
-    based = rows.withColumns({"base_year": F.lag("year").over(window), "base": F.lag("value").over(window)})
+    earlier = by_year(by).rowsBetween(Window.unboundedPreceding, -1)
+    bases = {"base_year": year_with("value"), "base": F.col("value")}
+    based = rows.withColumns({name: F.last(base, ignorenulls=True).over(earlier) for name, base in bases.items()})
     return based.withColumn("yoy_change", percent_change(F.col("value"), F.col("base")))
 
 

@@ -15,7 +15,7 @@ from macropanel.functions.rules import fits_storage
 from macropanel.operators.cleaning import is_kept, mark_arrivals, round_values
 from macropanel.operators.lookup import lookup
 from macropanel.operators.quality import check_runs
-from macropanel.operators.series import by_year, with_changes
+from macropanel.operators.series import by_year, with_changes, year_with
 from macropanel.operators.summary import HEAD_COLUMNS, heads_per_name
 from macropanel.schemas import RUN_KEY, RUN_SERIES
 from macropanel.scratch import checkpointed, staged
@@ -104,14 +104,14 @@ def prepare_backlog(
 
 def _placed_in_series(arrivals: DataFrame) -> DataFrame:
     """Add each row's ``yoy_change``, whether that is lost to a zero base, and whether the row is its series' head."""
-    # Rows that cleaning removes stay to be counted, but apart, so that they are no kept row's base.
-    series = [*RUN_SERIES, "is_kept"]
+    whole_series = by_year(RUN_SERIES).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Rows that cleaning removes stay to be counted, but without their value, so that they are nobody's base.
     return (
-        arrivals.withColumn("is_kept", is_kept())
-        .withColumn("next_year", F.lead("year").over(by_year(series)))
-        .transform(with_changes, series)
-        .withColumns({"from_zero": F.col("base") == 0, "is_head": F.col("next_year").isNull()})
-        .drop("seq", "is_kept", "next_year", "base", "base_year")
+        arrivals.withColumn("value", F.when(is_kept(), F.col("value")))
+        .withColumn("last_year", F.max(year_with("value")).over(whole_series))
+        .transform(with_changes, RUN_SERIES)
+        .withColumns({"from_zero": F.col("base") == 0, "is_head": F.col("year") == F.col("last_year")})
+        .drop("seq", "last_year", "base", "base_year")
     )
 
 

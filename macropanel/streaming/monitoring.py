@@ -1,5 +1,6 @@
-"""Live monitoring of requests and revisions. The functions return streams, which fit any sink."""
+"""Live monitoring of requests and revisions."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
@@ -10,6 +11,8 @@ from macropanel.functions.numbers import round_cents, stored_decimal
 from macropanel.operators.copies import drop_copies
 from macropanel.schemas import KEY, KEY_COLUMNS, PAGE_REQUEST, SERIES_COLUMNS, STORED_VALUE, VALUE_LIMIT, Table
 from macropanel.sources.responses import distinct_responses, has_failed, outcomes
+from macropanel.streaming.landing import read_landing
+from macropanel.streaming.sinks import append_rows
 
 RETRY_MATCHES = Table(
     "retry_matches",
@@ -21,6 +24,7 @@ REVISION_ALERTS = Table(
     ["seq"],
     {"seq": "bigint", "run_at": "timestamp", **KEY_COLUMNS, "stored_value": STORED_VALUE, "new_value": STORED_VALUE},
 )
+LARGE_REVISIONS = replace(REVISION_ALERTS, name="large_revisions")
 
 
 def request_totals(responses: DataFrame, length: str = "10 minutes") -> DataFrame:
@@ -75,11 +79,8 @@ def retry_matches(responses: DataFrame, within: timedelta = timedelta(hours=1))
     )
 
 
-def revision_alerts(observations: DataFrame, panel: DataFrame, tolerance: Decimal = Decimal("0.05")) -> DataFrame:
-    """One alert per delivery whose value is off the stored one by more than the tolerance.
-
-    Repeats are dropped last, so the state holds only the ids of alerts.
-    """
+def large_revisions(observations: DataFrame, panel: DataFrame, tolerance: Decimal = Decimal("0.05")) -> DataFrame:
+    """The arriving rows whose value is off the stored one by more than the tolerance, copies included."""
     arriving = observations.where(F.abs("value") < VALUE_LIMIT).select(
         "seq", "run_at", *KEY, stored_decimal(round_cents(F.col("value"))).alias("new_value")
     )
@@ -87,10 +88,20 @@ def revision_alerts(observations: DataFrame, panel: DataFrame, tolerance: Decima
         arriving.join(panel.select(*KEY, F.col("value").alias("stored_value")), KEY)
         .where(F.abs(F.col("new_value") - F.col("stored_value")) > F.abs("stored_value") * F.lit(tolerance))
         .select(*REVISION_ALERTS.columns)
-        .transform(drop_copies, "seq")
     )
 
 
+def raise_alerts(observations: DataFrame, panel: DataFrame, folder: str) -> None:
+    """Append one alert for each delivery that is a large revision.
+
+    Comparing and dropping copies are two streams in a row, because Spark splits a hot join key only
+    in a stream without state. The second one remembers just the ids of alerts.
+    """
+    append_rows(large_revisions(observations, panel), folder, LARGE_REVISIONS)
+    revisions = read_landing(panel.sparkSession, f"{folder}/{LARGE_REVISIONS.name}", LARGE_REVISIONS)
+    append_rows(drop_copies(revisions, "seq"), folder, REVISION_ALERTS)
+
+
 def _attempts(responses: DataFrame, *columns: str) -> DataFrame:
     """Each response once, judged before the shuffle so that its body stays behind."""
     return distinct_responses(outcomes(responses).select("response_id", "failure", *columns))

@@ -67,10 +67,6 @@ def stream_retry_matches(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An alert for every arriving value that is more than 5% off the stored one."""
-    folder, table = output_folder(spark, output_dir), monitoring.REVISION_ALERTS
-
-    def alert(stream: DataFrame) -> None:
-        append_rows(monitoring.revision_alerts(stream, read_panel(spark, data_dir)), folder, table)
-
-    replay(spark, data_dir, OBSERVATIONS, folder, alert)
-    return read_appended(spark, folder, table)
+    folder, panel = output_folder(spark, output_dir), read_panel(spark, data_dir)
+    replay(spark, data_dir, OBSERVATIONS, folder, lambda stream: monitoring.raise_alerts(stream, panel, folder))
+    return read_appended(spark, folder, monitoring.REVISION_ALERTS)

@@ -212,5 +212,5 @@ def test_an_alert_takes_more_than_five_percent_and_is_raised_once(spark, folder,
     rows = in_arrival_order(OBSERVATIONS, [observation(year, value) for year, value in values])
     table = monitoring.REVISION_ALERTS
     for _ in range(2):
-        append_rows(monitoring.revision_alerts(deliver(OBSERVATIONS, rows), known), folder, table)
+        monitoring.raise_alerts(deliver(OBSERVATIONS, rows), known, folder)
     assert rows_of(read_appended(spark, folder, table), "seq", "new_value") == [(2, cents(105.01)), (4, cents(-0.01))]
