@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.analytics.economies import trade_balance
 from macropanel.catalog import GROWTH, TRACKED_COUNTRIES, TRACKED_INDICATORS, default_continents
-from macropanel.plans import load
+from macropanel.plans import load, queries
 from macropanel.plans.derive import write_derived
 from macropanel.plans.labels import repair_labels
 from macropanel.plans.load import LOAD_RUNS, Loader
@@ -92,6 +92,14 @@ def test_a_run_with_ten_timeouts_loads_the_other_series_and_a_rerun_writes_nothi
     assert set(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize(
+    "job", [queries.upsert_observations, queries.upsert_latest, queries.upsert_yoy, queries.upsert_summary]
+)
+def test_upserting_the_same_runs_again_changes_nothing(spark, awkward_dir, tmp_path, job):
+    first, second = (rows_of(job(spark, awkward_dir, str(tmp_path))) for _ in range(2))
+    assert first == second != []
+
+
 def test_empty_and_garbled_runs_are_reported_and_load_nothing(spark, store):
     answers = responses(spark, response(None, status=500), response(body(record(2020, 1), record("2020Q1", 1)), run=2))
     report = loader(store).load_responses(answers)

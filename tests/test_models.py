@@ -210,6 +210,19 @@ def test_every_country_is_in_the_cluster_of_the_nearest_centre(any_panel, store)
     assert again.cluster.equals(result.cluster)
 
 
+@pytest.mark.parametrize("kinds", [1, 3, 5])
+def test_many_equal_countries_still_fill_as_many_clusters_as_there_are_kinds(spark, store, kinds):
+    growth = [0] * 60 + list(range(kinds))
+    rows = [
+        stored(2020, own if indicator == GROWTH else 0.1, f"C{number}", indicator)
+        for number, own in enumerate(growth)
+        for indicator in typology.TRAITS.values()
+    ]
+    result = local(typology.country_clusters(panel(spark, *rows), store))
+    assert sorted(set(result.cluster)) == list(range(kinds))
+    assert_allclose(result.distance, 0, atol=1e-9)
+
+
 def test_components_equal_those_of_a_singular_value_decomposition(any_panel, store):
     rates = standardised(wide(any_panel, *typology.RATES.values()).dropna())
     _, sizes, axes = np.linalg.svd(rates, full_matrices=False)

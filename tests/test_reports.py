@@ -8,6 +8,7 @@ from pytest import approx
 
 from macropanel.analytics import economies, rankings, trends
 from macropanel.analytics.correlations import indicator_correlations
+from macropanel.analytics.mirrors import mirrored_indicator_groups
 from macropanel.audits import panel as panel_audits
 from macropanel.audits.requests import outage_episodes
 from macropanel.catalog import EXPORTS, GDP, GDP_PER_HEAD, GROWTH, IMPORTS, POPULATION, default_indicators
@@ -123,6 +124,21 @@ def test_correlations_pooled_from_many_small_batches_are_exact(spark, configure)
     ]
 
 
+def test_mirrors_are_chained_through_countries_but_need_five_different_values(spark):
+    def copies(country, values, *indicators):
+        return [row for code in indicators for row in stored_series(2000, values, country=country, indicator=code)]
+
+    rows = panel(
+        spark,
+        *copies("IND", [1, 2, 3, 4, 5], "b", "c"),
+        *copies("USA", [1, 2, 3, 4, 6], "c"),
+        *copies("USA", [1, 2, 3, 4, 6, None], "Z"),
+        *copies("CHN", [1, 2, 3, 4, 5], "elsewhere"),
+        *copies("CHN", [1, 2, 3, 4, 4], "b", "too plain"),
+    )
+    assert rows_of(mirrored_indicator_groups(rows)) == [("Z", "Z", 3), ("b", "Z", 3), ("c", "Z", 3)]
+
+
 def test_exactly_five_percent_off_is_still_plausible(spark):
     rows = panel(
         spark,
