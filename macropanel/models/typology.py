@@ -33,7 +33,7 @@ COMPONENT_LOADINGS = Table(
     ["component"],
     {"component": "int", "variance_share": "double", **dict.fromkeys(RATES, "double")},
 )
-MAX_STARTS = 10
+STARTS, MAX_STARTS = 3, 10
 POINTS_PER_TASK = 5_000
 
 
@@ -84,10 +84,9 @@ def standardised(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Scale columns to mean 0 and population standard deviation 1; a constant one becomes 0."""
     values = {name: F.col(name).cast("double") for name in columns}
     moments = rows.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in values.values()]).first()
-    # Cut to twelve digits, the moments no longer depend on the order of summation.
     return rows.withColumns(
         {
-            name: (values[name] - float(f"{mean:.12g}")) / float(f"{deviation:.12g}") if deviation else F.lit(0.0)
+            name: (values[name] - _steady(mean)) / _steady(deviation) if deviation else F.lit(0.0)
             for name, (mean, deviation) in zip(columns, moments)
         }
     )
@@ -100,20 +99,28 @@ def _trait(name: str) -> Column:
 
 
 def _fit_clusters(points: DataFrame, clusters: int) -> KMeansModel:
-    """Run k-means to convergence, from another start if a cluster ends up empty."""
+    """The tightest of several runs of k-means. A run that leaves a cluster empty is replaced by another."""
+    complete = []
     for start in range(MAX_STARTS):
         model = KMeans(
             k=clusters,
             seed=start,
-            initMode="random" if start else "k-means||",
+            initMode="k-means||" if start < STARTS else "random",
             maxIter=300,
             tol=1e-6,
             weightCol="count",
             predictionCol="cluster",
         ).fit(points)
         if np.count_nonzero(model.summary.clusterSizes) == clusters:
+            complete.append(model)
+        if len(complete) == STARTS:
             break
-    return model
+    return min(complete or [model], key=lambda fitted: _steady(fitted.summary.trainingCost))
+
+
+def _steady(total: float) -> float:
+    """Cut to twelve digits, so that it no longer depends on the order of summation."""
+    return float(f"{total:.12g}")
 
 
 def _literal_row(values: Mapping[str, float]) -> Column:
