@@ -28,7 +28,7 @@ _CUT_SHARES = np.linspace(0.0, 0.8, 81)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Logistic regression on :func:`text_features`. ``prior`` is the estimated share of good documents."""
+    """A linear model of :func:`text_features`. ``prior`` is the estimated share of good documents."""
 
     weights: tuple[float, ...]
     bias: float
@@ -37,8 +37,11 @@ class QualityModel:
     def score(self) -> Column:
         """From 0 to 1, how likely the row's ``text`` is good. It reads no other column; null is scored as empty."""
         weights, bias = np.array(self.weights), self.bias
-        scorer = slab_function(lambda texts: pa.array(_sigmoid((text_features(texts) * weights).sum(1) + bias)), "double")
-        return scorer(whole_text())
+
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array(_sigmoid((text_features(texts) * weights).sum(axis=1) + bias))
+
+        return slab_function(scores, "double")(whole_text())
 
 
 def fit_quality_model(documents: DataFrame, trusted: DataFrame, max_examples: int = 20_000) -> QualityModel:
@@ -95,7 +98,10 @@ def _estimate_prior(corpus: DataFrame, weights: tuple[float, ...], unseen_positi
 
 
 def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
-    """Minimise the non-negative positive-unlabelled risk under the logistic loss, by Adam on standardised features."""
+    """Minimise the non-negative positive-unlabelled risk, by Adam on standardised features.
+
+    The loss is the sigmoid. As it is bounded, a slightly wrong prior can misplace only a few documents.
+    """
     centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_SPREAD)
     good, mixed = (np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in (positives, unlabelled))
     decay = np.append(np.full(len(centre), PENALTY / len(good)), 0.0)
@@ -111,12 +117,11 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
 
 
 def _risk_gradient(weights: np.ndarray, good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
-    """The gradient of ``prior * loss(good as good) + max(0, loss(mixed as bad) - prior * loss(good as bad))``."""
-    good_margins, mixed_margins = good @ weights, mixed @ weights
-    gradient = -prior * _sigmoid(-good_margins) @ good / len(good)
-    if np.logaddexp(0, mixed_margins).mean() > prior * np.logaddexp(0, good_margins).mean():
-        gradient += _sigmoid(mixed_margins) @ mixed / len(mixed) - prior * _sigmoid(good_margins) @ good / len(good)
-    return gradient
+    """The gradient of ``prior * (1 - good score) + max(0, mixed score - prior * good score)``, in mean scores."""
+    scores = [_sigmoid(rows @ weights) for rows in (good, mixed)]
+    good_slope, mixed_slope = (own * (1 - own) @ rows / len(rows) for own, rows in zip(scores, (good, mixed)))
+    bad_risk = scores[1].mean() - prior * scores[0].mean()
+    return -prior * good_slope + (bad_risk > 0) * (mixed_slope - prior * good_slope)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

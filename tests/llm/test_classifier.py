@@ -53,7 +53,7 @@ def test_the_risk_on_bad_documents_does_not_go_negative_when_the_model_could_mem
     draw = np.random.default_rng(0)
     positives, unlabelled = draw.normal(size=(30, 100)), draw.normal(size=(60, 100))
     model = minimise_risk(positives, unlabelled, prior=0.6)
-    as_bad = [np.logaddexp(0, rows @ model.weights + model.bias).mean() for rows in (unlabelled, positives)]
+    as_bad = [np.mean(1 / (1 + np.exp(-rows @ model.weights - model.bias))) for rows in (unlabelled, positives)]
     assert as_bad[0] - 0.6 * as_bad[1] > -0.05
 
 
