@@ -49,8 +49,9 @@ def find_personal_data(
     """One row per span: ``doc_id``, the row's key, ``kind``, ``start``, ``end``, ``learned`` and ``confidence``.
 
     Offsets count code points from 0 and ``end`` is exclusive. Spans of a checkable form are found
-    leftmost and without overlap for each kind, and have confidence 1. Learned spans never overlap them.
-    ``seeds`` may list further known identifiers as ``kind`` and ``value``, also of new kinds.
+    leftmost and without overlap for each kind, and have confidence 1. All others are ``learned`` and never overlap
+    them. ``seeds`` may list further known identifiers as ``kind`` and ``value``, also of new kinds; their spans
+    have confidence 1 too.
 
     Null and empty texts have no spans, and a repeated row gives its spans once. An identifier that is
     repeated any number of times supports a pattern only once.
@@ -65,7 +66,7 @@ def find_personal_data(
     place = ["doc_id", *ROW_KEY, "kind", "start", "end"]
     learned = mentions.where(F.col("kind") == _UNKNOWN).drop("kind").join(known, "value")
     return checked.select(*place, F.lit(False).alias("learned"), F.lit(1.0).alias("confidence")).union(
-        learned.select(*place, F.col("confidence") < 1, "confidence")
+        learned.select(*place, F.lit(True), "confidence")
     )
 
 

@@ -64,7 +64,7 @@ def test_patterns_find_unseen_identifiers_and_these_teach_new_patterns(spark):
         spans = find_personal_data(frame(spark, list(enumerate(texts))), badges, Bootstrapping(rounds=rounds))
         return {(row.kind, texts[row.doc_id][row.start : row.end]) for row in spans.where("learned").collect()}
 
-    direct = {("phone", f"555-01{number:02}") for number in range(12)} | {("badge", "EMP-900009")}
+    direct = {("phone", f"555-01{number:02}") for number in range(12)} | {("badge", f"EMP-90000{n}") for n in range(10)}
     assert learned(rounds=1) == direct
     assert learned(rounds=3) == direct | {("phone", "555-0199")}
 
