@@ -1,28 +1,41 @@
-"""Countries with a similar growth history, by a nearest-neighbour search that measures its own recall.
+"""Countries with a similar growth history, by neighbour descent (Dong, Charikar and Li, 2011).
 
-Space is divided into cells around pivots drawn from the points, and each point searches only the
-cells nearest to it. How many is found by trial: for a sample, one pass over all points gives the true
-neighbours and shows how far out their cells lie.
+A neighbour of a neighbour is likely to be a neighbour. Points first meet in random groups; after that,
+each point introduces the nearest points that it knows to each other. Groups have a bounded size, so
+a round costs every point the same however many there are. Rounds go on until a sample of
+points, whose true neighbours one pass has found, shows that the wanted recall is reached.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import count as count_from
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.catalog import GROWTH, TRACKED_YEARS
 from macropanel.operators.lookup import lookup
 from macropanel.operators.ordering import top_per_group
 from macropanel.operators.reshape import values_of
-from macropanel.scratch import checkpointed
+from macropanel.scratch import staged
 
-MAX_PIVOTS = 2_000
 TRIAL_POINTS = 500
-# A task compares about this many seekers with this many members at most, however crowded a cell is.
-TILE_SIDE = 2_000
+RANDOM_GROUP_SIZE = 200
+# A round that closes less than this share of the gap to the wanted recall makes the search widen.
+LEAST_PROGRESS = 0.2
+_GROUPS_AT_ONCE = 200
+_PAIRS = "id string, neighbour string, distance double"
+
+
+@dataclass(frozen=True)
+class Search:
+    """``neighbours`` has ``id``, ``neighbour``, ``place`` and ``distance``; ``comparisons`` is the pairs that met."""
+
+    neighbours: DataFrame
+    comparisons: int
 
 
 def peer_countries(panel: DataFrame, count: int = 5, years: tuple[int, int] = TRACKED_YEARS) -> DataFrame:
@@ -35,96 +48,95 @@ def peer_countries(panel: DataFrame, count: int = 5, years: tuple[int, int] = TR
         .agg(history.alias("vector"))
         .where(F.size("vector") == years[1] - years[0] + 1)
     )
-    return nearest_neighbours(points, count).toDF("country_code", "peer_code", "place", "distance")
+    return nearest_neighbours(points, count).neighbours.toDF("country_code", "peer_code", "place", "distance")
 
 
-def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.98, tile_side: int = TILE_SIDE) -> DataFrame:
+def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95) -> Search:
     """For each ``id`` and ``vector``: ``count`` other points, of which about ``recall`` are truly the nearest."""
-    points = checkpointed(points)
-    # Among equal vectors, any count + 1 serve every seeker as well as all of them would.
-    members = checkpointed(top_per_group(points, ["vector"], ["id"], count + 1).drop("place"))
-    pivot_count = min(math.isqrt(members.count()), MAX_PIVOTS)
-    drawn = members.orderBy(F.xxhash64("id"), "id").limit(max(pivot_count, TRIAL_POINTS)).collect()
-    if not drawn:
-        return points.selectExpr("id", "id AS neighbour", "0 AS place", "0D AS distance")
-    pivots = np.unique([row.vector for row in drawn[:pivot_count]], axis=0)
-
-    homes = checkpointed(members.withColumn("cell", _nearest_cells(pivots, 1)[0]))
-    trial = pd.DataFrame(drawn[-TRIAL_POINTS:], columns=members.columns)
-    # Every cell holds its pivot, so count + 1 cells always hold enough others.
-    reach = max(_reach_for_recall(homes, pivots, trial, count, recall), count + 1)
-    visits = checkpointed(points.withColumn("cells", _nearest_cells(pivots, reach)))
-
-    def search(tile: pd.DataFrame) -> pd.DataFrame:
-        seekers, candidates = tile[tile.seeks], tile[~tile.seeks]
-        seeker, candidate, distance = _nearest(seekers, candidates, count)
-        pairs = {"id": seekers.id.values[seeker], "neighbour": candidates.id.values[candidate]}
-        return pd.DataFrame({**pairs, "distance": distance})
-
-    tiles = _tiles(visits.select("id", "vector", F.explode("cells").alias("cell")), homes, tile_side)
-    found = tiles.groupBy("cell", "row", "column").applyInPandas(search, "id string, neighbour string, distance double")
-    return top_per_group(found, ["id"], ["distance", "neighbour"], count).select("id", "neighbour", "place", "distance")
-
-
-def _nearest_cells(pivots: np.ndarray, count: int) -> Column:
-    @F.pandas_udf("array<int>")
-    def cells(vectors: pd.Series) -> pd.Series:
-        return pd.Series(_squared_distances(np.stack(vectors), pivots).argsort(axis=1)[:, :count].tolist())
+    points = staged(points)
+    # Among equal vectors, any count + 1 serve every point as well as all of them would.
+    members = staged(top_per_group(points, ["vector"], ["id"], count + 1))
+    known, comparisons = _descend(members.drop("place"), count, recall)
+    twins = members.where(F.col("place") <= count).select("vector", F.col("id").alias("neighbour"), "place")
+    others = points.join(members, "id", "left_anti").join(twins, "vector")
+    nearest = known.where(F.col("place") <= count).select("id", "neighbour", "place", "distance")
+    return Search(nearest.union(others.select("id", "neighbour", "place", F.lit(0.0))), comparisons)
+
+
+def _descend(members: DataFrame, count: int, recall: float) -> tuple[DataFrame, int]:
+    size, width = members.count(), 3 * count
+    trial = _true_reach(members, count)
+    wanted = recall * min(size, TRIAL_POINTS) * min(count, size - 1)
+    known = members.selectExpr("id", "id AS neighbour", "0D AS distance", "0 AS place").limit(0)
+    groups, comparisons, found_before = _random_groups(members, size, -1).union(_random_groups(members, size, 0)), 0, 0
+    for number in count_from(1):
+        # A point has no use for one that is farther than all that it remembers.
+        reaches = known.where(F.col("place") == width).select("id", F.col("distance").alias("reach"))
+        guests = groups.join(members.join(reaches, "id", "left").fillna(math.inf, ["reach"]), "id")
+        candidates = _meet(guests, width).union(known.drop("place"))
+        pairs = candidates.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
+        known = staged(top_per_group(pairs, ["id"], ["distance", "neighbour"], width))
+
+        comparisons += groups.groupBy("group").count().agg(F.expr("sum(count * (count - 1) div 2)")).first()[0] or 0
+        found = lookup(known, trial, ["id"], "inner").where(f"place <= {count} AND distance <= reach").count()
+        if found >= wanted:
+            return known, comparisons
+        groups = _neighbourhoods(known, width)
+        if found - found_before < LEAST_PROGRESS * (wanted - found_before) and found < 2 * found_before:
+            groups, width = groups.union(_random_groups(members, size, number)), width + width // 2
+        found_before = found
+
+
+def _random_groups(members: DataFrame, size: int, seed: int) -> DataFrame:
+    number = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(size // RANDOM_GROUP_SIZE + 1))
+    return members.select(F.xxhash64(F.lit(seed), number).alias("group"), "id")
+
+
+def _neighbourhoods(known: DataFrame, width: int) -> DataFrame:
+    """Each point with those that it knows, and with the ``width`` nearest of those that know it."""
+    known_by = top_per_group(known.drop("place"), ["neighbour"], ["distance", "id"], width)
+    hosted = known.select("id", "neighbour").union(known_by.select("neighbour", "id"))
+    return hosted.select(F.xxhash64("id").alias("group"), F.explode(F.array("id", "neighbour")).alias("id")).distinct()
+
+
+def _meet(guests: DataFrame, width: int) -> DataFrame:
+    """For each point of each group, the ``width`` nearest others in it that are within its reach."""
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), _GROUPS_AT_ONCE):
+                found = []
+                for ids, flat, reach in batch[start : start + _GROUPS_AT_ONCE].itertuples(index=False):
+                    vectors = flat.reshape(len(ids), -1)
+                    one, other, distance = _nearest(vectors, vectors, width + 1)
+                    useful = (one != other) & (distance < reach[one])
+                    found.append((ids[one[useful]], ids[other[useful]], distance[useful]))
+                yield pd.DataFrame(dict(zip(("id", "neighbour", "distance"), map(np.concatenate, zip(*found)))))
 
-    return cells("vector")
+    listed = F.sort_array(F.collect_list(F.struct("id", "vector", "reach"))).alias("guests")
+    groups = guests.groupBy("group").agg(listed).select("guests.id", F.flatten("guests.vector"), "guests.reach")
+    return groups.toDF("ids", "vectors", "reaches").mapInPandas(meet, _PAIRS)
 
 
-def _reach_for_recall(homes: DataFrame, pivots: np.ndarray, trial: pd.DataFrame, count: int, recall: float) -> int:
-    """How many of their nearest cells the trial points must search to find that share of their true neighbours."""
-    cell_ranks = _squared_distances(np.stack(trial.vector), pivots).argsort(axis=1).argsort(axis=1) + 1
+def _true_reach(members: DataFrame, count: int) -> DataFrame:
+    """For a sample of points, the distance to the farthest of their ``count`` true neighbours."""
+    trial = members.orderBy(F.xxhash64("id"), "id").limit(TRIAL_POINTS).collect()
+    ids, vectors = np.array([row.id for row in trial], object), np.array([row.vector for row in trial])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seeker, member, distance = _nearest(trial, batch, count)
-            reach = cell_ranks[seeker, batch.cell.values[member]]
-            yield pd.DataFrame({"seeker": seeker, "distance": distance, "reach": reach})
-
-    nearby = homes.mapInPandas(compare, "seeker int, distance double, reach int")
-    true_neighbours = top_per_group(nearby, ["seeker"], ["distance", "reach"], count)
-    return math.ceil(true_neighbours.agg(F.percentile("reach", recall)).first()[0] or 1)
+            one, other, distance = _nearest(vectors, np.stack(batch.vector), count + 1)
+            yield pd.DataFrame({"id": ids[one], "neighbour": batch.id.values[other], "distance": distance})
 
-
-def _tiles(seekers: DataFrame, members: DataFrame, side: int) -> DataFrame:
-    """Cut each cell into a grid, with its seekers dealt to the rows and its members to the columns."""
-    seeks = F.col("seeks")
-    both = seekers.withColumn("seeks", F.lit(True)).unionByName(members.withColumn("seeks", F.lit(False)))
-    grids = both.groupBy("cell").agg(
-        (F.floor(F.count_if(seeks) / side) + 1).alias("rows"), (F.floor(F.count_if(~seeks) / side) + 1).alias("columns")
-    )
-
-    def places(is_dealt: Column, size: str) -> Column:
-        one, every = F.array(F.pmod(F.xxhash64("id"), size)), F.sequence(F.lit(0), F.col(size) - 1)
-        return F.explode(F.when(is_dealt, one).otherwise(every))
-
-    return (
-        lookup(both, checkpointed(grids), ["cell"], "inner")
-        .withColumn("row", places(seeks, "rows"))
-        .withColumn("column", places(~seeks, "columns"))
-    )
+    nearby = members.mapInPandas(compare, _PAIRS).where(F.col("id") != F.col("neighbour"))
+    true_neighbours = top_per_group(nearby, ["id"], ["distance"], count)
+    return staged(true_neighbours.groupBy("id").agg(F.max("distance").alias("reach")))
 
 
-def _nearest(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions of each seeker and of its nearest other members, and their distances."""
-    if seekers.empty or members.empty:
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
-    # In a fixed order, so that ties fall the same way every time.
-    members_by_id = members.id.values.argsort()
-    here, there = np.stack(seekers.vector), np.stack(members.vector)
-    # One more than needed, since a seeker may find itself.
-    by_distance = _squared_distances(here, there[members_by_id]).argpartition(min(count, len(members) - 1), axis=1)
-    nearest = members_by_id[by_distance[:, : count + 1]]
-    seeker, slot = np.nonzero(seekers.id.values[:, None] != members.id.values[nearest])
-    member = nearest[seeker, slot]
-    return seeker, member, np.linalg.norm(here[seeker] - there[member], axis=1)
-
-
-def _squared_distances(here: np.ndarray, there: np.ndarray) -> np.ndarray:
-    # Measured from a typical point, so that the three terms do not dwarf their sum.
-    origin = np.median(there, axis=0)
-    here, there = here - origin, there - origin
-    return (here**2).sum(axis=1)[:, None] - 2 * here @ there.T + (there**2).sum(axis=1)
+def _nearest(here: np.ndarray, there: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of each vector ``here`` and of its ``count`` nearest ``there``, and their distances."""
+    # Differences are summed axis by axis, so a pair gets exactly the same distance wherever it meets.
+    squared = sum((ours[:, None] - theirs) ** 2 for ours, theirs in zip(here.T, there.T))
+    nearest = squared.argsort(axis=1, kind="stable")[:, :count]
+    one = np.repeat(np.arange(len(here)), nearest.shape[1])
+    return one, nearest.ravel(), np.sqrt(squared[one, nearest.ravel()])

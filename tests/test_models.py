@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
@@ -252,12 +253,25 @@ def test_peers_are_nearly_all_the_true_nearest(spark, data_root, size):
     assert_near_neighbours(listed(peers.peer_countries(rows)), histories, 5)
 
 
-def test_neighbours_among_equal_points_and_far_outliers_in_small_tiles(spark):
+def test_neighbours_among_equal_points_and_far_outliers(spark):
     random = np.random.default_rng(4)
     vectors = np.r_[random.normal(size=(600, 14)), np.ones((300, 14)), 1e9 + random.normal(size=(100, 14))]
     points = pd.DataFrame(vectors, index=[f"P{number}" for number in range(len(vectors))])
     table = spark.createDataFrame(list(zip(points.index, vectors.tolist())), "id string, vector array<double>")
-    assert_near_neighbours(listed(peers.nearest_neighbours(table, 5, tile_side=40)), points, 5)
+    assert_near_neighbours(listed(peers.nearest_neighbours(table, 5).neighbours), points, 5)
+
+
+def test_comparisons_per_point_grow_far_slower_than_the_points(spark):
+    def comparisons_per_point(size):
+        vectors = np.random.default_rng(size).normal(size=(size, 14))
+        table = spark.createDataFrame(pa.table({"id": list(map(str, range(size))), "vector": vectors.tolist()}))
+        search = peers.nearest_neighbours(table, 5)
+        found = local(search.neighbours.where("int(id) < 500").withColumn("id", F.col("id").cast("int")), "id", "place")
+        limits = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[:500]]
+        assert np.mean(found.distance.values <= np.repeat(limits, 5) + 1e-9) >= 0.9
+        return search.comparisons / size
+
+    assert comparisons_per_point(10_000) < 2.5 * comparisons_per_point(1_000)
 
 
 def test_wrong_units_are_flagged_and_sound_values_are_not(spark, large_panel, store):
