@@ -1,12 +1,12 @@
 """Checks of extracted observations before they are cleaned."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.operators.cleaning import skip_null_values
 from macropanel.operators.lookup import lookup
 from macropanel.operators.picking import keep_first
-from macropanel.schemas import RUN_KEY
+from macropanel.schemas import KEY, RUN_KEY
 from macropanel.scratch import checkpointed
 
 
@@ -47,3 +47,22 @@ def unknown_codes(observations: DataFrame, countries: DataFrame) -> DataFrame:
             F.coalesce(F.max_by("rows", merit), F.lit(0)).alias("matching_rows"),
         )
     )
+
+
+def withdrawn_values(entries: DataFrame, panel: DataFrame) -> DataFrame:
+    """The stored values whose newest answer is blank, with the number of blank runs since and the first of them.
+
+    A run's answer is blank if all its records of the key have a null value. Unreadable values are
+    not blank, and a failed request or an absent record is no answer at all.
+    """
+    records = entries.select("run_at", *[f"record.{name}" for name in (*KEY, "has_value")]).dropna(subset=KEY)
+    answers = records.groupBy(*RUN_KEY).agg(F.bool_or("has_value").alias("has_value"))
+    # A key has at most one answer per run, which bounds the window.
+    valued_since = F.bool_or("has_value").over(Window.partitionBy(*KEY).orderBy(F.desc("run_at")))
+    blanks = (
+        answers.withColumn("valued_since", valued_since)
+        .where(~F.col("valued_since"))
+        .groupBy(*KEY)
+        .agg(F.count("*").cast("int").alias("blank_runs"), F.min("run_at").alias("blank_since"))
+    )
+    return skip_null_values(panel).select(*KEY, F.col("value").alias("stored_value")).join(blanks, KEY)

@@ -6,7 +6,7 @@ from macropanel.audits import extracts, panel, profiles, requests
 from macropanel.schemas import KEY
 from macropanel.scratch import output_folder
 from macropanel.sinks.store import Store
-from macropanel.sources.responses import outcomes
+from macropanel.sources.responses import entries, outcomes
 from macropanel.sources.tables import read_countries, read_indicators, read_observations, read_panel, read_responses
 
 
@@ -35,6 +35,11 @@ def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.unknown_codes(read_observations(spark, data_dir), read_countries(spark, data_dir))
 
 
+def withdrawn_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored values that the service now reports as missing, which loads never remove."""
+    return extracts.withdrawn_values(entries(read_responses(spark, data_dir)), read_panel(spark, data_dir))
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and missing years of every tracked country and indicator."""
     return panel.catalog_coverage(

@@ -11,7 +11,7 @@ from macropanel.operators.lookup import lookup
 from macropanel.operators.ordering import with_running_totals
 from macropanel.schemas import PAGE_REQUEST, RUN_SERIES
 from macropanel.scratch import checkpointed
-from macropanel.sources.responses import failures_of, has_failed
+from macropanel.sources.responses import failures_of, has_failed, with_pages
 
 
 def failed_requests(outcomes: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def retry_plan(outcomes: DataFrame) -> DataFrame:
     return (
         pages.groupBy(*RUN_SERIES)
         .agg(F.greatest(F.max("pages"), F.lit(1)).alias("expected_pages"))
-        .withColumn("page", F.explode(F.sequence(F.lit(1), "expected_pages")))
+        .transform(with_pages, 1, F.col("expected_pages"))
         .join(pages, PAGE_REQUEST, "left")
         .where(~F.col("answered").eqNullSafe(True))
         .fillna(0, ["attempts"])

@@ -12,39 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel import catalog
-from macropanel.plans.backlog import LOADED
+from macropanel.functions.calendar import STANDARD_CALENDAR, Calendar
+from macropanel.plans.backlog import EMPTY, LOADED
+from macropanel.plans.daily import publish_store, run_daily
 from macropanel.plans.derive import DERIVED_TABLES, write_derived
 from macropanel.plans.labels import repair_labels
 from macropanel.plans.load import Loader
 from macropanel.registry import named_queries
-from macropanel.schemas import (
-    CONTINENTS,
-    COUNTRIES,
-    DECADE_AVERAGES,
-    INDICATORS,
-    LATEST,
-    MAIN,
-    OBSERVATIONS,
-    RESPONSES,
-    SUMMARY,
-    YEARLY_CHANGES,
-    YOY_CHANGES,
-    Table,
-)
+from macropanel.schemas import CONTINENTS, COUNTRIES, DECADE_AVERAGES, INDICATORS, MAIN, OBSERVATIONS, RESPONSES, Table
 from macropanel.session import build_session
 from macropanel.sinks.catalog_table import register_views
 from macropanel.sinks.database import Database
+from macropanel.sinks.spreadsheet import export_series
 from macropanel.sinks.store import Store
 from macropanel.sources.fetch import fetch_run, page_outcomes
 from macropanel.sources.service import CONNECTIONS, PAUSE_SECONDS, TIMEOUT_SECONDS, RemoteService
 from macropanel.sources.tables import read_table
 from macropanel.streaming.landing import FILES_PER_BATCH, read_landing
 from macropanel.streaming.refresh import TRACED_MAIN, refresh
+from macropanel.streaming.sinks import merged_journal_folders
 
 log = logging.getLogger("macropanel")
 
 PASSWORD_VARIABLE = "MACROPANEL_DB_PASSWORD"
-PUBLISHED_TABLES = (MAIN, LATEST, YOY_CHANGES, YEARLY_CHANGES, DECADE_AVERAGES, SUMMARY)
 DEFAULT_CATALOGS = {
     COUNTRIES: catalog.default_countries,
     INDICATORS: catalog.default_indicators,
@@ -65,9 +55,19 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Fetch a new run and load it: the daily job."""
-    _fetch(spark, options)
-    return _load(spark, options)
+    """The daily job: fetch a new run, load it, and with --url publish what changed."""
+    report = run_daily(
+        _catalog(spark, options, COUNTRIES),
+        _catalog(spark, options, INDICATORS),
+        _service(options),
+        options.landing,
+        _loader(spark, options),
+        options.run_at,
+        tuple(options.years),
+        _database(spark, options) if options.url else None,
+        options.retry_failed,
+    )
+    return _report(report)
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,7 +75,7 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     landed = fetch_run(
         _catalog(spark, options, COUNTRIES),
         _catalog(spark, options, INDICATORS),
-        RemoteService(options.service, options.connections, options.timeout, options.pause),
+        _service(options),
         options.landing,
         options.run_at,
         tuple(options.years),
@@ -98,8 +98,8 @@ def _load_extracts(spark: SparkSession, options: argparse.Namespace) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream the newly landed responses into the store, late ones included."""
     responses = read_landing(spark, options.landing, RESPONSES, options.files_per_batch)
-    store = Store(spark, options.store, options.shards)
-    refresh(responses, store, _catalog(spark, options, CONTINENTS), _start_from(spark, options))
+    continents = _catalog(spark, options, CONTINENTS)
+    refresh(responses, Store(spark, options.store), continents, _start_from(spark, options), _calendar(options))
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -112,22 +112,30 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the main table's names, continents, decades and periods up to date."""
     store = _existing_store(spark, options)
     catalogs = [_catalog(spark, options, table) for table in (COUNTRIES, INDICATORS, CONTINENTS)]
-    store.replace({TRACED_MAIN: repair_labels(store.read(TRACED_MAIN), *catalogs)})
+    store.replace({TRACED_MAIN: repair_labels(store.read(TRACED_MAIN), *catalogs, _calendar(options))})
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold all updates into their tables, which makes reading them faster."""
+    _existing_store(spark, options).compact()
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the store's outdated folders, which may be deleted while no job is using the store."""
-    for folder in _existing_store(spark, options).unused_folders():
+    store = _existing_store(spark, options)
+    for folder in store.unused_folders() + merged_journal_folders(store):
         print(folder)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert the store's tables into a relational database."""
-    store = _existing_store(spark, options)
-    login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(spark, options.url, {name: value for name, value in login.items() if value})
-    for table in filter(store.has, PUBLISHED_TABLES):
-        print(f"{table.name}: {database.publish(table, store.read(table))} rows changed")
+    for name, changed in publish_store(_existing_store(spark, options), _database(spark, options)).items():
+        print(f"{name}: {changed} rows changed")
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export the main table as CSV with a column per year, and print the folder of its files."""
+    print(export_series(_existing_store(spark, options).read(MAIN), options.output, tuple(options.years)))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -163,12 +171,26 @@ def _start_from(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
 
 
 def _loader(spark: SparkSession, options: argparse.Namespace) -> Loader:
-    store = Store(spark, options.store, options.shards)
-    return Loader(store, _catalog(spark, options, CONTINENTS), _start_from(spark, options), options.derive_from)
+    store, continents = Store(spark, options.store), _catalog(spark, options, CONTINENTS)
+    return Loader(store, continents, _start_from(spark, options), options.derive_from, _calendar(options))
+
+
+def _calendar(options: argparse.Namespace) -> Calendar:
+    return Calendar(options.earliest_year, options.period_edges, options.period_labels)
+
+
+def _service(options: argparse.Namespace) -> RemoteService:
+    return RemoteService(options.service, options.connections, options.timeout, options.pause)
+
+
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(spark, options.url, {name: value for name, value in login.items() if value})
 
 
 def _report(runs: DataFrame) -> int:
-    newest_first = runs.orderBy(F.desc("run_at"))
+    # Late deliveries without any value say nothing about their run.
+    newest_first = runs.orderBy(F.desc("run_at"), F.col("status") == EMPTY, F.desc("load"))
     newest_first.show(SHOWN_ROWS)
     newest = newest_first.first()
     return 0 if newest and newest.status == LOADED else 1
@@ -191,17 +213,21 @@ def _parser() -> argparse.ArgumentParser:
     landing = _option("--landing", required=True, help="Parquet folder in which deliveries land")
     catalogs = _option("--catalogs", help="folder with countries, indicators and continent_map; default: built in")
     deriving = _option("--derive-from", choices=["run", "table"], default="run", help="basis of the derived tables")
+    years = _option("--years", nargs=2, type=int, default=catalog.TRACKED_YEARS, metavar=("FIRST", "LAST"))
+    login = _option("--user", help=f"database user; the password is read from {PASSWORD_VARIABLE}")
 
     fetching = _option("--service", required=True, help="base URL of the statistics service")
-    fetching.add_argument("--years", nargs=2, type=int, default=catalog.TRACKED_YEARS, metavar=("FIRST", "LAST"))
     fetching.add_argument("--run-at", type=_instant, default=datetime.now(UTC), help="an earlier run to complete")
     fetching.add_argument("--retry-failed", action="store_true", help="ask again for the pages that failed in that run")
-    fetching.add_argument("--connections", type=int, default=CONNECTIONS, help="requests at a time")
+    fetching.add_argument("--connections", type=int, default=CONNECTIONS, help="requests at a time; each one pauses")
     fetching.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="seconds per request")
     fetching.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds between requests")
 
     filling = _option("--start-from", help="Parquet panel that an empty store starts from")
-    filling.add_argument("--shards", type=int, help="shards of a new store; default: the cluster's cores")
+
+    calendar = _option("--earliest-year", type=int, default=STANDARD_CALENDAR.earliest_year)
+    calendar.add_argument("--period-edges", nargs="+", type=int, default=STANDARD_CALENDAR.edges, metavar="YEAR")
+    calendar.add_argument("--period-labels", nargs="+", default=STANDARD_CALENDAR.labels, metavar="LABEL")
 
     output = _option("--output", help="new folder for the whole result; default: print its first rows")
     output.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
@@ -214,18 +240,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    command("run", _run, fetching, landing, store, catalogs, filling, deriving)
-    command("fetch", _fetch, fetching, landing, catalogs)
-    command("load", _load, landing, store, catalogs, filling, deriving)
-    command("load-extracts", _load_extracts, landing, store, catalogs, filling, deriving)
-    streamed = command("refresh", _refresh, landing, store, catalogs, filling)
+    daily = command("run", _run, fetching, years, landing, store, catalogs, filling, deriving, calendar, login)
+    daily.add_argument("--url", help="JDBC address of a database to keep up to date")
+    command("fetch", _fetch, fetching, years, landing, catalogs)
+    command("load", _load, landing, store, catalogs, filling, deriving, calendar)
+    command("load-extracts", _load_extracts, landing, store, catalogs, filling, deriving, calendar)
+    streamed = command("refresh", _refresh, landing, store, catalogs, filling, calendar)
     streamed.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     command("rebuild", _rebuild, store)
-    command("repair", _repair, store, catalogs)
+    command("repair", _repair, store, catalogs, calendar)
+    command("compact", _compact, store)
     command("unused", _unused, store)
-    publish = command("publish", _publish, store, epilog=f"The password is read from {PASSWORD_VARIABLE}.")
-    publish.add_argument("--url", required=True, help="JDBC address")
-    publish.add_argument("--user")
+    command("publish", _publish, store, login).add_argument("--url", required=True, help="JDBC address")
+    command("export", _export, store, years).add_argument("--output", required=True, help="folder of the exports")
     command("sql", _sql, store, output).add_argument("statement")
     menu = "\n".join(f"{name:28}{inspect.getdoc(query).splitlines()[0]}" for name, query in named_queries().items())
     query = command("query", _query, output, epilog=menu, formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -1,17 +1,32 @@
-"""Decades and reporting periods."""
+"""Decades, reporting periods and the years that a store accepts."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reporting periods: label, first year and last year. A boundary year belongs to the earlier period.
-PERIODS = [
-    ("2000s", 2000, 2010),
-    ("2010-2015", 2011, 2015),
-    ("2015-2020", 2016, 2020),
-    ("2020s", 2021, 2025),
-]
+
+@dataclass(frozen=True)
+class Calendar:
+    """The earliest accepted year, and the reporting periods between ``edges``.
+
+    A period includes its upper edge, and the first also its lower one.
+    """
+
+    earliest_year: int = 2000
+    edges: Sequence[int] = (2000, 2010, 2015, 2020, 2025)
+    labels: Sequence[str] = ("2000s", "2010-2015", "2015-2020", "2020s")
+
+    def __post_init__(self):
+        if any(lower >= upper for lower, upper in pairwise(self.edges)):
+            raise ValueError(f"period edges must ascend: {list(self.edges)}")
+        if not self.labels or len(self.edges) != len(self.labels) + 1:
+            raise ValueError("there must be at least one period, and one edge more than labels")
+
+
+STANDARD_CALENDAR = Calendar()
 
 
 def decade_of(year: Column) -> Column:
@@ -19,6 +34,7 @@ def decade_of(year: Column) -> Column:
     return year - F.pmod(year, F.lit(10))
 
 
-def period_of(year: Column, periods: Sequence[tuple[str, int, int]] = PERIODS) -> Column:
+def period_of(year: Column, calendar: Calendar = STANDARD_CALENDAR) -> Column:
     """The label of the period that holds the year; null outside all of them."""
-    return F.coalesce(*[F.when(year.between(first, last), label) for label, first, last in periods])
+    lowest, *uppers = calendar.edges
+    return F.coalesce(*[F.when(year.between(lowest, upper), label) for upper, label in zip(uppers, calendar.labels)])

@@ -43,6 +43,11 @@ def stored_decimal(value: Column) -> Column:
     return F.when(size < _CENTS_ARE_EXACT, from_cents).when(size < VALUE_LIMIT, shortest).cast(STORED_VALUE)
 
 
+def rounded_decimal(value: Column) -> Column:
+    """Any double as it is stored: its shortest decimal form, rounded half away from zero, so 1.005 gives 1.01."""
+    return F.when(F.abs(value) < _CENTS_ARE_EXACT, value.try_cast(STORED_VALUE)).otherwise(stored_decimal(value))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient in doubles; null where the denominator is zero."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

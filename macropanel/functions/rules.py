@@ -6,19 +6,18 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from macropanel.functions.calendar import STANDARD_CALENDAR, Calendar
 from macropanel.functions.numbers import is_number
 from macropanel.schemas import NAMED_KEY_COLUMNS, TEXT_LIMITS, VALUE_LIMIT
 
-EARLIEST_YEAR = 2000
 
-
-def quality_violations() -> dict[str, Column]:
+def quality_violations(calendar: Calendar = STANDARD_CALENDAR) -> dict[str, Column]:
     """For each quality rule, whether the row breaks it. Never null."""
     year = F.col("year")
     return {
         "null_country": F.col("country_code").isNull(),
         "null_year": year.isNull(),
-        "early_year": year.isNotNull() & (year < EARLIEST_YEAR),
+        "early_year": year.isNotNull() & (year < calendar.earliest_year),
     }
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.calendar import decade_of, period_of
+from macropanel.functions.calendar import STANDARD_CALENDAR, Calendar, decade_of, period_of
 from macropanel.functions.numbers import is_number, round_cents
 from macropanel.operators.groups import split_by_group_size
 from macropanel.operators.lookup import lookup
@@ -64,9 +64,9 @@ def clean(arrivals: DataFrame) -> DataFrame:
     return round_values(arrivals.where(is_kept()).drop("is_first", "deliveries"))
 
 
-def with_calendar(rows: DataFrame) -> DataFrame:
+def with_calendar(rows: DataFrame, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
     """Add the ``decade`` and ``period`` of each row's year."""
-    return rows.withColumns({"decade": decade_of(F.col("year")), "period": period_of(F.col("year"))})
+    return rows.withColumns({"decade": decade_of(F.col("year")), "period": period_of(F.col("year"), calendar)})
 
 
 def with_continent(rows: DataFrame, continents: DataFrame) -> DataFrame:
@@ -75,6 +75,6 @@ def with_continent(rows: DataFrame, continents: DataFrame) -> DataFrame:
     return mapped.select(*rows.columns, "continent")
 
 
-def enrich(rows: DataFrame, continents: DataFrame) -> DataFrame:
+def enrich(rows: DataFrame, continents: DataFrame, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
     """Add ``decade``, ``period`` and ``continent``."""
-    return with_continent(with_calendar(rows), continents)
+    return with_continent(with_calendar(rows, calendar), continents)

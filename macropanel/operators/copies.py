@@ -1,22 +1,35 @@
-"""Dropping rows that were delivered more than once."""
+"""Dropping rows that were delivered more than once. Rows with equal ids are equal."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from macropanel.operators.lookup import broadcast_if_small
+from macropanel.scratch import checkpointed
 
 
 def drop_copies(rows: DataFrame, delivery_id: str) -> DataFrame:
-    """One row per id, from a table or a stream in which rows with equal ids are equal.
+    """One row per id. Repeated ids are found from that column alone, and only their rows are shuffled."""
+    repeated = checkpointed(rows.groupBy(delivery_id).count().where(F.col("count") > 1).drop("count"))
+    if repeated.isEmpty():
+        return rows
+    repeated = broadcast_if_small(repeated)
+    single, copies = (rows.join(repeated, delivery_id, how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.dropDuplicates([delivery_id])).select(*rows.columns)
+
+
+def drop_streamed_copies(rows: DataFrame, delivery_id: str) -> DataFrame:
+    """One row per id of a stream of narrow rows.
 
-    In a table, Spark combines each task's copies before the shuffle. In a stream it does not, so that
-    is done here, lest a row delivered a billion times go to one task a billion times.
+    Spark does not combine a stream's copies before the shuffle, so that is done here, lest a row
+    delivered a billion times go to one task a billion times.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[delivery_id], return_index=True)[1])
 
-    thinned = rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows
-    return thinned.dropDuplicates([delivery_id])
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([delivery_id])

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import round_cents, stored_decimal
+from macropanel.functions.calendar import STANDARD_CALENDAR, Calendar
+from macropanel.functions.numbers import rounded_decimal
 from macropanel.functions.rules import fits_storage, is_invalid, quality_violations, storage_problems
 from macropanel.operators.cleaning import clean, drop_missing, first_arrivals, is_kept, mark_arrivals
 from macropanel.operators.lookup import lookup
@@ -24,14 +25,16 @@ def valid_rows(observations: DataFrame) -> DataFrame:
     return without_runs(clean(mark_arrivals(observations)), checkpointed(offenders.select("run_at").distinct()))
 
 
-def check_runs(runs: DataFrame, arrivals: DataFrame, **more_rules: Column) -> DataFrame:
+def check_runs(
+    runs: DataFrame, arrivals: DataFrame, calendar: Calendar = STANDARD_CALENDAR, **more_rules: Column
+) -> DataFrame:
     """What the marked ``arrivals`` amount to, for each ``run_at`` that occurs in ``runs``.
 
     ``extracted`` counts the rows with a value, ``duplicates`` those that repeat a key, and ``kept``
     what cleaning leaves. A column for each quality rule, and for each of ``more_rules``, counts the
     kept rows that break it. ``broken_rule`` names the first quality rule that is broken, if any.
     """
-    rules, kept = quality_violations(), is_kept()
+    rules, kept = quality_violations(calendar), is_kept()
     extracted = F.coalesce(F.sum("deliveries"), F.lit(0))
     counts = {"extracted": extracted, "duplicates": extracted - F.count_if("is_first"), "kept": F.count_if(kept)}
     counts |= {rule: F.count_if(kept & broken) for rule, broken in (rules | more_rules).items()}
@@ -56,7 +59,7 @@ def quality_report(observations: DataFrame) -> DataFrame:
 
 def conforming_rows(rows: DataFrame) -> DataFrame:
     """The rows that keep the storage limits, with their values rounded and typed for storage."""
-    return rows.where(fits_storage()).withColumn("value", stored_decimal(round_cents(F.col("value"))))
+    return rows.where(fits_storage()).withColumn("value", rounded_decimal(F.col("value")))
 
 
 def misfit_fields(rows: DataFrame) -> DataFrame:

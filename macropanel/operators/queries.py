@@ -26,7 +26,7 @@ MISFIT_ROWS = Table("misfit_rows", ["seq"], OBSERVATIONS.columns)
 def clean_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deduplicate, round and label the valid runs. A report on every run is stored."""
     observations = read_observations(spark, data_dir)
-    arrivals = cleaning.mark_arrivals(observations)
+    arrivals = staged(cleaning.mark_arrivals(observations))
     store = Store(spark, output_folder(spark, output_dir))
     store.replace({CLEANING_RUNS: quality.check_runs(observations, arrivals)})
     rejected = store.read(CLEANING_RUNS).where(F.col("broken_rule").isNotNull())

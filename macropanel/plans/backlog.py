@@ -1,4 +1,4 @@
-"""The runs that wait to be loaded: cleaned once, judged one by one, and shaped for each table.
+"""The deliveries that wait to be loaded: cleaned once, judged run by run, and shaped for each table.
 
 A backlog of any length costs the same few Spark jobs as a single run, because every step groups by
 ``run_at`` instead of looping over it.
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macropanel.functions.calendar import STANDARD_CALENDAR, Calendar
 from macropanel.functions.numbers import overflows_percent, stored_decimal, stored_percent
 from macropanel.functions.rules import fits_storage
 from macropanel.operators.cleaning import is_kept, mark_arrivals, round_values
@@ -17,11 +18,12 @@ from macropanel.operators.lookup import lookup
 from macropanel.operators.quality import check_runs
 from macropanel.operators.series import by_year, with_changes, year_with
 from macropanel.operators.summary import HEAD_COLUMNS, heads_per_name
-from macropanel.schemas import RUN_KEY, RUN_SERIES
+from macropanel.schemas import KEY, RUN_KEY, RUN_SERIES, SERIES
 from macropanel.scratch import checkpointed, staged
 
 LOADED = "loaded"
 FACTS_ONLY = "facts_only"
+EMPTY = "empty"
 DETAILS = ("country_name", "indicator_name", "extracted_at")
 
 
@@ -30,52 +32,84 @@ def is_written() -> Column:
     return F.col("status").isin(LOADED, FACTS_ONLY)
 
 
+@dataclass(frozen=True)
+class Past:
+    """What earlier loads have settled, as far as late rows must respect it.
+
+    ``keys`` has each run and key that has arrived before, with its ``value`` if that was written, and the
+    ``status`` of its load. ``runs`` has the ``verdict`` on each run that was rejected or held to the main table.
+    """
+
+    keys: DataFrame
+    runs: DataFrame
+
+
 @dataclass(frozen=True)
 class Backlog:
-    """``runs`` has the status and counts of every run; ``facts`` has the rows bound for the main table.
+    """``runs`` has the status and counts of every run. ``keys`` has their first arrivals, and any that are ``prior``.
 
-    The status is the first of these that applies:
+    The status covers a run's waiting rows, and is the first of these that applies:
 
-    * ``empty``: the run has no value at all;
-    * ``garbled``: one of its records could not be typed;
+    * ``empty``: they have no value at all;
+    * ``garbled``: one of their records could not be typed;
     * ``invalid``: a kept row breaks the quality rule named in ``broken_rule``;
     * ``unstorable``: a kept row breaks the storage limits;
-    * ``facts_only``: a yearly change is too large to store, so only the main table takes the run;
+    * the status of the run's earlier load, if that rejected it or was ``facts_only``;
+    * ``facts_only``: a yearly change is too large to store, so only the main table takes the rows;
     * ``loaded``.
     """
 
     runs: DataFrame
-    facts: DataFrame
+    keys: DataFrame
+    has_past: bool
+
+    @property
+    def facts(self) -> DataFrame:
+        """The rows bound for the main table."""
+        return self._current(is_written(), KEY).where(~F.col("prior"))
+
+    def new_keys(self) -> DataFrame:
+        """The waiting first arrivals in the form of :attr:`Past.keys`."""
+        value = F.when(is_written(), F.col("value")).alias("value")
+        return self.keys.where(~F.col("prior")).select(*RUN_KEY, value, "status")
 
     def latest(self) -> DataFrame:
         """The greatest year of each series in each loaded run, and its value."""
-        return self.facts.where((F.col("status") == LOADED) & F.col("is_head")).select(
-            *RUN_SERIES, F.col("year").alias("latest_year"), F.col("value").alias("latest_value")
-        )
+        heads = self._current(F.col("status") == LOADED, SERIES).where(F.col("is_head") & ~F.col("prior"))
+        return heads.select(*RUN_SERIES, F.col("year").alias("latest_year"), F.col("value").alias("latest_value"))
 
     def changes(self) -> DataFrame:
-        """The yearly changes within each loaded run."""
-        return self.facts.where((F.col("status") == LOADED) & F.col("yoy_change").isNotNull()).select(
-            *RUN_KEY, "value", stored_percent(F.col("yoy_change")).alias("yoy_change")
-        )
+        """The yearly changes within each loaded run. A late year also corrects the change that follows it."""
+        is_news = ~F.col("prior") | (F.col("base_is_new") & (F.col("run_status") == LOADED))
+        defined = F.when(is_news, F.col("yoy_change")).otherwise(F.col("prior_change")).isNotNull()
+        changes = self._current((F.col("status") == LOADED) & defined, KEY).where(is_news)
+        return changes.select(*RUN_KEY, "value", stored_percent(F.col("yoy_change")).alias("yoy_change"))
 
-    def heads(self, main: DataFrame, summarise_after: Sequence[str] = (LOADED,)) -> DataFrame:
+    def heads(self, main: DataFrame) -> DataFrame:
         """The series heads of the main table before the load and of each run, with ``summarised_at``.
 
-        A summary is taken after each run of the given statuses, and ``summarised_at`` is the first
-        that sees the head. Heads that none follows are left out.
+        A summary is taken after each loaded run, and ``summarised_at`` is the first that sees the head.
+        Heads that none follows are left out.
         """
-        moment = F.when(F.col("status").isin(*summarise_after), F.col("run_at"))
-        # This window has one row per run.
-        next_moment = F.min(moment).over(Window.orderBy(F.desc("run_at")))
-        moments = checkpointed(self.runs.select("run_at", next_moment.alias("summarised_at")).dropna())
-        delivered = lookup(self.facts.where("is_head").select("run_at", *HEAD_COLUMNS), moments, ["run_at"], "inner")
-        stored = heads_per_name(main).withColumn("summarised_at", moments.agg(F.min("summarised_at")).scalar())
-        return delivered.unionByName(stored.dropna(subset="summarised_at"), allowMissingColumns=True)
+        delivered = self.facts.where("is_head").select("run_at", "summarised_at", *HEAD_COLUMNS)
+        stored = heads_per_name(main).withColumn("summarised_at", self.runs.agg(F.min("summarised_at")).scalar())
+        return delivered.unionByName(stored, allowMissingColumns=True).dropna(subset="summarised_at")
+
+    def _current(self, wanted: Column, key: Sequence[str]) -> DataFrame:
+        """The wanted rows with their stored values, unless an earlier load had such a row from a newer run."""
+        rows = self.keys.where(wanted & F.col("value").isNotNull())
+        if self.has_past:
+            newest = F.max(F.when(F.col("prior"), F.col("run_at"))).over(Window.partitionBy(*key))
+            rows = rows.withColumn("newest", newest).where(F.col("run_at") >= F.coalesce("newest", "run_at"))
+        return rows.withColumn("value", stored_decimal(F.col("value")))
 
 
 def prepare_backlog(
-    observations: DataFrame, details: Sequence[str] = DETAILS, extract_runs: DataFrame | None = None
+    observations: DataFrame,
+    details: Sequence[str] = DETAILS,
+    extract_runs: DataFrame | None = None,
+    calendar: Calendar = STANDARD_CALENDAR,
+    past: Past | None = None,
 ) -> Backlog:
     """Clean and judge the runs of ``observations``; nothing is written to any table yet.
 
@@ -84,43 +118,81 @@ def prepare_backlog(
     gave no observations because they were empty or garbled.
     """
     rows = observations.select("seq", *RUN_KEY, "value", *details, fits_storage().alias("fits"))
-    arrivals = staged(_placed_in_series(round_values(mark_arrivals(rows))))
+    marked = round_values(mark_arrivals(rows)).withColumn("prior", F.lit(False))
+    if past is None:
+        placed = _placed_in_series(marked).withColumns({"base_is_new": F.lit(True), "prior_change": F.lit(0.0)})
+    else:
+        placed = _placed_after(past, marked)
+    arrivals = staged(placed)
+
     checks = check_runs(
         observations if extract_runs is None else extract_runs,
-        arrivals,
+        arrivals.where(~F.col("prior")),
+        calendar,
         misfits=~F.col("fits"),
-        overflows=overflows_percent(F.col("yoy_change")),
+        overflows=F.col("overflows"),
         zero_bases=F.col("from_zero"),
     )
     if extract_runs is None:
         checks = checks.withColumn("garbled", F.lit(0))
     else:
         checks = checks.drop("extracted").join(extract_runs.select("run_at", "extracted", "garbled"), "run_at")
-    counts = ["extracted", "duplicates", "kept", "zero_bases"]
-    runs = checkpointed(checks.select("run_at", _status().alias("status"), "broken_rule", *counts))
-    facts = lookup(arrivals.where(is_kept()), runs.where(is_written()).select("run_at", "status"), ["run_at"], "inner")
-    return Backlog(runs, facts.withColumn("value", stored_decimal(F.col("value"))))
+    checks = checks.withColumn("verdict", F.lit(None)) if past is None else checks.join(past.runs, "run_at", "left")
+    judged = checks.select("run_at", _status(), "broken_rule", "extracted", "duplicates", "kept", "zero_bases")
+    # This window has one row per run.
+    next_loaded = F.min(F.when(F.col("status") == LOADED, F.col("run_at"))).over(Window.orderBy(F.desc("run_at")))
+    runs = checkpointed(judged.withColumn("summarised_at", next_loaded))
+
+    outcomes = runs.select("run_at", F.col("status").alias("run_status"), "summarised_at")
+    keys = lookup(arrivals.where("is_first"), outcomes, ["run_at"])
+    status = F.col("run_status") if past is None else F.coalesce("status", "run_status")
+    return Backlog(runs, keys.withColumn("status", status), has_past=past is not None)
 
 
 def _placed_in_series(arrivals: DataFrame) -> DataFrame:
-    """Add each row's ``yoy_change``, whether that is lost to a zero base, and whether the row is its series' head."""
+    """Add each row's ``yoy_change``, whether that is lost to a zero base or overflows, and whether it is a head."""
     whole_series = by_year(RUN_SERIES).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Rows that cleaning removes stay to be counted, but without their value, so that they are nobody's base.
     return (
         arrivals.withColumn("value", F.when(is_kept(), F.col("value")))
         .withColumn("last_year", F.max(year_with("value")).over(whole_series))
         .transform(with_changes, RUN_SERIES)
-        .withColumns({"from_zero": F.col("base") == 0, "is_head": F.col("year") == F.col("last_year")})
+        .withColumns(
+            {
+                "from_zero": F.col("base") == 0,
+                "is_head": F.col("year") == F.col("last_year"),
+                "overflows": overflows_percent(F.col("yoy_change")),
+            }
+        )
         .drop("seq", "last_year", "base", "base_year")
     )
 
 
+def _placed_after(past: Past, arrivals: DataFrame) -> DataFrame:
+    """Like :func:`_placed_in_series`, among the keys of earlier loads. These arrived first, so they win within a run."""
+    prior, has_value = F.col("prior"), F.col("value").isNotNull()
+    settled = with_changes(past.keys, RUN_SERIES).select(
+        *past.keys.columns, F.col("yoy_change").alias("prior_change"), F.lit(True).alias("prior")
+    )
+    is_first = prior | (F.col("is_first") & ~F.bool_or(prior).over(Window.partitionBy(*RUN_KEY)))
+    placed = _placed_in_series(
+        arrivals.unionByName(settled, allowMissingColumns=True).repartition(*SERIES).withColumn("is_first", is_first)
+    )
+    series = by_year(RUN_SERIES)
+    base_is_new = F.last(F.when(has_value, ~prior), True).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    # A late year can also make the change that follows it overflow.
+    overflows = F.bool_or("overflows").over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return placed.withColumns({"base_is_new": base_is_new, "overflows": overflows})
+
+
 def _status() -> Column:
     return (
-        F.when(F.col("extracted") == 0, "empty")
+        F.when(F.col("extracted") == 0, EMPTY)
         .when(F.col("garbled") > 0, "garbled")
         .when(F.col("broken_rule").isNotNull(), "invalid")
         .when(F.col("misfits") > 0, "unstorable")
+        .when(F.col("verdict").isNotNull(), F.col("verdict"))
         .when(F.col("overflows") > 0, FACTS_ONLY)
         .otherwise(LOADED)
+        .alias("status")
     )

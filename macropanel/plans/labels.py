@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.calendar import decade_of, period_of
+from macropanel.functions.calendar import STANDARD_CALENDAR, Calendar, decade_of, period_of
 from macropanel.operators.lookup import lookup
 
 LABELS = ["country_name", "indicator_name", "continent", "decade", "period"]
 
 
-def repair_labels(panel: DataFrame, countries: DataFrame, indicators: DataFrame, continents: DataFrame) -> DataFrame:
+def repair_labels(
+    panel: DataFrame,
+    countries: DataFrame,
+    indicators: DataFrame,
+    continents: DataFrame,
+    calendar: Calendar = STANDARD_CALENDAR,
+) -> DataFrame:
     """The whole panel with current labels, and ``changed_fields``, the number of them that differed.
 
     A code that a catalog doesn't list keeps its stored label. Values and audit times are untouched.
@@ -19,7 +25,7 @@ def repair_labels(panel: DataFrame, countries: DataFrame, indicators: DataFrame,
         "indicator_name": (indicators, "indicator_code"),
         "continent": (continents, "country_code"),
     }
-    rows, right = panel, {"decade": decade_of(F.col("year")), "period": period_of(F.col("year"))}
+    rows, right = panel, {"decade": decade_of(F.col("year")), "period": period_of(F.col("year"), calendar)}
     for label, (catalog, code) in sources.items():
         rows = lookup(rows, catalog.select(code, F.col(label).alias(f"listed_{label}")), [code])
         right[label] = F.coalesce(f"listed_{label}", label)

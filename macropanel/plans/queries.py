@@ -9,13 +9,25 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.functions.calendar import Calendar
 from macropanel.plans import merges, revisions
-from macropanel.plans.backlog import FACTS_ONLY, LOADED, prepare_backlog
+from macropanel.plans.backlog import prepare_backlog
+from macropanel.plans.deliveries import split_late
 from macropanel.plans.derive import write_derived
 from macropanel.plans.labels import LABELS, repair_labels
 from macropanel.plans.load import Loader
-from macropanel.plans.reconcile import country_totals, series_totals
-from macropanel.schemas import DECADE_AVERAGES, KEY, LATEST, MAIN, SUMMARY, YEARLY_CHANGES, YOY_CHANGES, ZERO_BASES
+from macropanel.plans.reconcile import country_totals, main_totals, series_totals
+from macropanel.schemas import (
+    DECADE_AVERAGES,
+    KEY,
+    LATEST,
+    MAIN,
+    SERIES,
+    SUMMARY,
+    YEARLY_CHANGES,
+    YOY_CHANGES,
+    ZERO_BASES,
+)
 from macropanel.scratch import output_folder
 from macropanel.sinks.store import Store
 from macropanel.sources.tables import (
@@ -24,9 +36,12 @@ from macropanel.sources.tables import (
     read_indicators,
     read_observations,
     read_panel,
+    read_reloads,
     read_responses,
 )
 
+SINCE_1990 = Calendar(1990, (1990, 1998, 2007, 2019, 2025), ("1990-1998", "1999-2007", "2008-2019", "2020-2025"))
+
 
 def etl_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole job: load the raw responses on top of the stored panel and return the main table."""
@@ -40,7 +55,36 @@ def transform_load_report(spark: SparkSession, data_dir: str, output_dir: str |
     """Load the flat extracts into all four tables and return each run's outcome and row counts."""
     store = Store(spark, output_folder(spark, output_dir))
     loader = Loader(store, read_continents(spark, data_dir), start_from=read_panel(spark, data_dir))
-    return loader.load_extracts(read_observations(spark, data_dir)).drop("zero_bases", "broken_rule", "landed_rows")
+    report = loader.load_extracts(read_observations(spark, data_dir))
+    return report.select("run_at", "status", "extracted", "duplicates", "kept", "inserted", "matched")
+
+
+def load_late_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the extracts that came on time, then in a second job those that came late; return the main table."""
+    folder, continents = output_folder(spark, output_dir), read_continents(spark, data_dir)
+    for delivery in split_late(read_observations(spark, data_dir)):
+        Loader(Store(spark, folder), continents, start_from=read_panel(spark, data_dir)).load_extracts(delivery)
+    return Store(spark, folder).read(MAIN)
+
+
+def load_one_country(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load small runs one by one into a filled store, writing only their series; total the tables per series."""
+    store, reloads = Store(spark, output_folder(spark, output_dir)), read_reloads(spark, data_dir)
+    loader = Loader(store, read_continents(spark, data_dir))
+    loader.fill(read_panel(spark, data_dir))
+    for (run,) in sorted(reloads.select(F.unix_micros("run_at")).distinct().collect()):
+        loader.load_extracts(reloads.where(F.col("run_at") == F.timestamp_micros(F.lit(run))))
+    totals = main_totals(store.read(MAIN), F.max("extracted_at").alias("last_extracted_at"))
+    return totals.join(store.read(LATEST), SERIES, "left")
+
+
+def load_custom_periods(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = SINCE_1990
+) -> DataFrame:
+    """Load the extracts into an empty store with an earliest year and periods of its own; return the main table."""
+    store = Store(spark, output_folder(spark, output_dir))
+    Loader(store, read_continents(spark, data_dir), calendar=calendar).load_extracts(read_observations(spark, data_dir))
+    return store.read(MAIN)
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +104,7 @@ def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | No
     store.create(MAIN)
     main = read_panel(spark, data_dir) if store.is_empty(MAIN) else store.read(MAIN)
     facts = prepare_backlog(read_observations(spark, data_dir)).facts
-    store.replace({MAIN: merges.merge_main(store, main, facts, read_continents(spark, data_dir))})
+    store.replace({MAIN: merges.merge_main(main, facts, read_continents(spark, data_dir))})
     return store.read(MAIN)
 
 
@@ -78,17 +122,17 @@ def upsert_yoy(spark: SparkSession, data_dir: str, output_dir: str | None = None
     store = Store(spark, output_folder(spark, output_dir))
     store.create(YOY_CHANGES)
     backlog = prepare_backlog(read_observations(spark, data_dir), details=[])
-    merged = merges.merge_changes(store, store.read(YOY_CHANGES), backlog.changes())
+    merged = merges.merge_changes(store.read(YOY_CHANGES), backlog.changes())
     store.replace({YOY_CHANGES: merged, ZERO_BASES: backlog.runs})
     return store.read(YOY_CHANGES)
 
 
 def upsert_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the country summary after each run that the main table takes, keeping stored names."""
+    """Refresh the country summary after each run that is loaded in full, keeping stored names."""
     store = Store(spark, output_folder(spark, output_dir))
     store.create(SUMMARY)
     backlog = prepare_backlog(read_observations(spark, data_dir), details=["country_name"])
-    heads = backlog.heads(read_panel(spark, data_dir), summarise_after=(LOADED, FACTS_ONLY))
+    heads = backlog.heads(read_panel(spark, data_dir))
     store.replace({SUMMARY: merges.merge_summary(store.read(SUMMARY), heads)})
     return store.read(SUMMARY)
 

@@ -1,11 +1,12 @@
 WITH {{cleaned}},
+{{run_changes}},
 writes AS (
     SELECT run_at AS written_at, country_code, indicator_code, year, country_name, stored AS value FROM loadable
     UNION ALL
     SELECT '-infinity'::TIMESTAMPTZ, country_code, indicator_code, year, country_name, value FROM stored_panel
 ),
 loaded_runs AS (
-    SELECT run_at FROM arrivals EXCEPT (SELECT run_at FROM cleaned EXCEPT SELECT run_at FROM loadable)
+    SELECT run_at FROM arrivals EXCEPT (SELECT run_at FROM cleaned EXCEPT SELECT run_at FROM derivable)
 ),
 tables AS (
     SELECT run_at, country_code, indicator_code, year,

@@ -32,7 +32,10 @@ PERCENT_LIMIT = 99_999_999.995
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its unique key, its columns with their Spark SQL types, and those never null besides the key."""
+    """A table's name, its unique key, its columns with their Spark SQL types, and those never null besides the key.
+
+    A table to which rows are only ever added needs no key.
+    """
 
     name: str
     key: Sequence[str]
@@ -103,6 +106,7 @@ OBSERVATIONS = Table(
         "extracted_at": "timestamp",
     },
 )
+COUNTRY_RELOADS = Table("country_reloads", OBSERVATIONS.key, OBSERVATIONS.columns)
 STORED_PANEL = Table(
     "stored_panel",
     KEY,

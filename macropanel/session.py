@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default encoding, this one lets filters on run_at skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A body that repeats a field name stays readable; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A load compiles several hundred stages and expressions, and a stream repeats them in each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,21 +1,27 @@
-"""Publishing the stored panel of a data folder."""
+"""Handing the tables of a data folder to databases, SQL users and spreadsheets."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.catalog import GROWTH, INFLATION, TRACKED_COUNTRIES
+from macropanel.catalog import GROWTH, INFLATION, TRACKED_COUNTRIES, TRACKED_YEARS
 from macropanel.operators.cleaning import skip_null_values
 from macropanel.operators.reshape import slice_panel
 from macropanel.operators.series import latest_rows
+from macropanel.plans.daily import run_daily
+from macropanel.plans.load import Loader
 from macropanel.schemas import LATEST, MAIN, SERIES
 from macropanel.scratch import checkpointed, output_folder
 from macropanel.sinks.catalog_table import save_as_table
-from macropanel.sinks.database import Database, published_totals
-from macropanel.sources.tables import read_panel
+from macropanel.sinks.database import Database, published_series, published_totals
+from macropanel.sinks.spreadsheet import export_series, read_export
+from macropanel.sinks.store import Store
+from macropanel.sources.service import Recording
+from macropanel.sources.tables import read_continents, read_countries, read_indicators, read_panel, read_responses
 
 
 def publish_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
@@ -30,7 +36,7 @@ def publish_database(spark: SparkSession, data_dir: str, url: str | None = None)
         F.col("value").alias("latest_value"),
         F.coalesce("extracted_at", "loaded_at").alias("updated_at"),
     )
-    with nullcontext(Database(spark, url)) if url else Database.embedded(spark) as database:
+    with _database(spark, url) as database:
         for table, rows in {MAIN: panel, LATEST: latest}.items():
             database.publish(table, rows)
             if differing := database.publish(table, rows):
@@ -38,6 +44,34 @@ def publish_database(spark: SparkSession, data_dir: str, url: str | None = None)
         return checkpointed(published_totals(database))
 
 
+def fetch_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    url: str | None = None,
+    years: tuple[int, int] = TRACKED_YEARS,
+) -> DataFrame:
+    """The daily job on the recorded responses: fetch, load and publish; return the database's totals per series.
+
+    Without a ``url`` the database is an embedded one, which works only in local mode.
+    """
+    folder, source = output_folder(spark, output_dir), Recording(read_responses(spark, data_dir))
+    catalogs = read_countries(spark, data_dir), read_indicators(spark, data_dir)
+    loader = Loader(Store(spark, f"{folder}/store"), read_continents(spark, data_dir))
+    with _database(spark, url) as database:
+        run_daily(*catalogs, source, f"{folder}/landing", loader, datetime.now(UTC), years, database)
+        return checkpointed(published_series(database))
+
+
+def export_series_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: tuple[int, int] = TRACKED_YEARS
+) -> DataFrame:
+    """Export the panel as CSV with one record per series and a column per year; return the records as read back."""
+    folder = output_folder(spark, output_dir)
+    export_series(read_panel(spark, data_dir), folder, years)
+    return read_export(spark, folder, years)
+
+
 def stored_table_slice(
     spark: SparkSession,
     data_dir: str,
@@ -55,3 +89,7 @@ def stored_table_slice(
         cluster_by=["indicator_code", "country_code", "year"],
     )
     return slice_panel(table, countries=countries, indicators=indicators, first_year=first_year)
+
+
+def _database(spark: SparkSession, url: str | None) -> AbstractContextManager[Database]:
+    return nullcontext(Database(spark, url)) if url else Database.embedded(spark)

@@ -4,34 +4,33 @@ Nothing is ever overwritten. A job writes new Parquet folders and then publishes
 numbered commit file that says which folders make up each table. Readers follow the newest commit,
 so a job that dies before its commit leaves no trace in the tables. One job writes at a time.
 
-Tables keyed by country are partitioned into shards by a hash of the country code. All that is
-derived from a country's rows lies in the same shard, so a job reads and rewrites only the shards
-of the countries that it delivers.
+An update writes only its own rows, as one more folder; for each key, the newest folder counts.
+Once a table has many folders, the newest ones are merged.
 """
 
 import copy
 import json
 import logging
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel import files
-from macropanel.schemas import Table
+from macropanel.operators.picking import keep_last
+from macropanel.operators.scope import Scope, everything
+from macropanel.schemas import SERIES, Table
 
 log = logging.getLogger(__name__)
 
-Shards = Collection[int] | None
-"""Some shards of a table, or ``None`` for all of it."""
-
-# A series and a key in the order in which they are stored; see Snapshot.arrange.
-ARRANGED_SERIES = ["shard", "indicator_code", "country_code"]
-ARRANGED_KEY = [*ARRANGED_SERIES, "year"]
+# In an update, a row in which this column is true removes its key.
+REMOVED = "removed"
+MAX_FOLDERS = 8
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -45,6 +44,14 @@ def conform(rows: DataFrame, table: Table, *more: str) -> DataFrame:
     return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()], *more)
 
 
+def arrange(rows: DataFrame) -> DataFrame:
+    """Deal rows to tasks by series, so that a heavy country or indicator spans all of them.
+
+    Work per series or key then needs no further shuffle, and neither does writing its result.
+    """
+    return rows.repartition(*SERIES)
+
+
 class Snapshot:
     """The tables as one commit describes them."""
 
@@ -57,15 +64,17 @@ class Snapshot:
     def tables(self) -> list[Table]:
         return [Table(name, entry["key"], entry["columns"]) for name, entry in self._state["tables"].items()]
 
-    @property
-    def all_shards(self) -> set[int]:
-        return set(range(self._state["shards"]))
-
-    def read(self, table: Table, shards: Shards = None) -> DataFrame:
-        """The rows of a table, or of some of its shards. Later commits don't affect the result."""
+    def read(self, table: Table, scope: Scope = everything) -> DataFrame:
+        """The rows of a table, or those within a scope. Later commits don't affect the result."""
         folders = self._folders(table)
-        paths = [f"{self.root}/{folders[shard]}" for shard in folders if _covers(table, shards, shard)]
-        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else empty_table(self.spark, table)
+        if not folders:
+            return empty_table(self.spark, table)
+        if len(folders) == 1 or not table.key:
+            return scope(self._scan(table.ddl, *folders))
+        # The oldest folder holds most rows, so it is only filtered by the keys of the others.
+        oldest, updates = scope(self._scan(table.ddl, folders[0])), self._newest_rows(table, folders[1:], scope)
+        unchanged = oldest.join(updates, [oldest[name].eqNullSafe(updates[name]) for name in table.key], "left_anti")
+        return unchanged.unionByName(_without_removed(updates))
 
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"]
@@ -73,102 +82,115 @@ class Snapshot:
     def is_empty(self, table: Table) -> bool:
         return not self._folders(table)
 
-    def shards_of(self, rows: DataFrame) -> set[int]:
-        """The shards that hold the countries of ``rows``."""
-        return set(rows.agg(F.collect_set(self._shard())).first()[0])
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add ``shard`` and deal the rows to tasks in even ranges of the stored order, each series whole.
-
-        Work per ``ARRANGED_SERIES`` or ``ARRANGED_KEY`` then needs no further shuffle, and neither does
-        writing a result that still has the column. A heavy indicator or country spans many tasks.
-        """
-        rows = rows.withColumn("shard", self._shard())
-        return rows.repartitionByRange(*_stored_order(rows))
-
     def unused_folders(self) -> list[str]:
         """The data folders that this commit does not use: replaced ones, and those of jobs that failed."""
-        unused = []
-        for table in self.tables:
-            used = set(self._folders(table).values())
-            for version in files.list_names(self.spark, f"{self.root}/{table.name}"):
-                folder = f"{table.name}/{version}"
-                shards = {f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.root}/{folder}")}
-                unused += sorted(shards - used) if shards & used else [folder]
-        return [f"{self.root}/{folder}" for folder in unused]
+        used = {folder["path"] for table in self.tables for folder in self._folders(table)}
+        present = [
+            f"{table.name}/{name}"
+            for table in self.tables
+            for name in files.list_names(self.spark, f"{self.root}/{table.name}")
+        ]
+        return [f"{self.root}/{path}" for path in present if path not in used]
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that a job committed along with its tables, to record its progress."""
         return self._state["notes"].get(name, default)
 
-    def _folders(self, table: Table) -> dict[str, str]:
+    def _folders(self, table: Table) -> list[dict]:
+        """The ``path`` and number of ``rows`` of each of the table's folders, oldest first."""
         if not self.has(table):
             raise LookupError(f"{self.root} has no table {table.name}")
         return self._state["tables"][table.name]["folders"]
 
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64("country_code"), F.lit(self._state["shards"]))
+    def _scan(self, schema: str, *folders: dict) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder['path']}" for folder in folders])
+
+    def _newest_rows(self, table: Table, folders: list[dict], scope: Scope = everything) -> DataFrame:
+        versions = [
+            self._scan(f"{table.ddl}, {REMOVED} boolean", folder).withColumn("_age", F.lit(age))
+            for age, folder in enumerate(folders)
+        ]
+        stacked = scope(reduce(DataFrame.union, versions))
+        return (keep_last(stacked, table.key, "_age") if table.key and len(folders) > 1 else stacked).drop("_age")
 
 
 class Draft(Snapshot):
     """The next commit while it is being written. It reads its own writes; nobody else sees them."""
 
-    def write(self, contents: Mapping[Table, DataFrame], shards: Shards = None) -> None:
-        """Replace the rows of several tables, side by side; of a sharded table only the given shards."""
+    def __init__(self, spark: SparkSession, root: str, state: dict[str, Any]):
+        super().__init__(spark, root, state)
+        self._written: dict[str, dict] = {}
+
+    @property
+    def rows_written(self) -> int:
+        return sum(folder["rows"] for folder in self._written.values())
+
+    def write(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace the rows of several tables, side by side."""
+        for table in contents:
+            self._folders(table).clear()
+        self.update(contents)
+
+    def update(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Insert or replace rows, which are unique by key, in several tables. A table without a key only grows."""
         with ThreadPoolExecutor() as pool:
-            jobs = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write_table), table, rows, shards)
-                for table, rows in contents.items()
-            ]
+            add = inheritable_thread_target(self.spark)
+            jobs = [pool.submit(add(self._add_folder), table, rows) for table, rows in contents.items()]
         for job in jobs:
             job.result()
 
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this commit has last written to a table."""
+        return self._scan(table.ddl, self._written[table.name])
+
     def set_note(self, name: str, value: Any) -> None:
         self._state["notes"][name] = value
 
     def declare(self, *tables: Table) -> None:
         """Add those of the tables that are absent, empty. Raises if one exists with other column types."""
         for table in tables:
-            entry = {"key": list(table.key), "columns": dict(table.columns), "folders": {}}
+            entry = {"key": list(table.key), "columns": dict(table.columns), "extras": {}, "folders": []}
             stored = self._state["tables"].setdefault(table.name, entry)["columns"]
             if clashes := [name for name, kind in table.columns.items() if stored.get(name, kind) != kind]:
                 raise ValueError(f"{self.root} holds {table.name} with other types for {clashes}")
 
-    def _write_table(self, table: Table, rows: DataFrame, shards: Shards) -> None:
-        kept = {shard: old for shard, old in self._folders(table).items() if not _covers(table, shards, shard)}
-        folder = files.unused_path(table.name, "version")
-        self._laid_out(table, rows).write.partitionBy("shard").parquet(f"{self.root}/{folder}")
-
-        names = files.list_names(self.spark, f"{self.root}/{folder}")
-        written = {name.removeprefix("shard="): f"{folder}/{name}" for name in names}
-        if not all(_covers(table, shards, shard) for shard in written):
-            raise ValueError(f"rows for {table.name} lie outside the shards being replaced")
-        self._state["tables"][table.name]["folders"] = {**kept, **written}
-        log.info("wrote %d shards of %s", len(written), table.name)
-
-    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        if not _is_sharded(table):
-            return conform(rows, table).withColumn("shard", F.lit(0))
-        rows = conform(rows, table, "shard") if "shard" in rows.columns else self.arrange(conform(rows, table))
-        # The sort lets a filter on the indicator skip row groups.
-        return rows.sortWithinPartitions(*dict.fromkeys([*_stored_order(rows), *table.key]))
+    def merge_folders(self, first_merged: Mapping[Table, int]) -> None:
+        """Rewrite each table's folders, from the one at the given position on, as a single folder."""
+        merged = {}
+        for table, first in first_merged.items():
+            whole = Table(table.name, table.key, {**table.columns, **self._state["tables"][table.name]["extras"]})
+            merged[whole] = self._newest_rows(whole, self._folders(table)[first:])
+            del self._folders(table)[first:]
+        self.update(merged)
+
+    def _add_folder(self, table: Table, rows: DataFrame) -> None:
+        entry, marks = self._state["tables"][table.name], [REMOVED] * (REMOVED in rows.columns)
+        rows = conform(rows, table, *marks)
+        if marks and not entry["folders"]:
+            rows = _without_removed(rows)
+        # The sort lets a read of few countries skip the row groups and pages of the others.
+        if "country_code" in table.key:
+            rows = rows.sortWithinPartitions(*table.key)
+        folder = {"path": files.unused_path(table.name, "version")}
+        rows.write.parquet(f"{self.root}/{folder['path']}")
+
+        folder["rows"] = self._scan(table.ddl, folder).count()
+        self._written[table.name] = folder
+        if folder["rows"]:
+            entry["folders"].append(folder)
+            entry["extras"] |= {name: kind for name, kind in table.columns.items() if name not in entry["columns"]}
+        log.info("wrote %d rows of %s", folder["rows"], table.name)
 
 
 class Store(Snapshot):
-    """The tables under ``root`` as of the newest commit at opening, or this object's own since.
-
-    ``shards`` matters only for a new store; it defaults to the cluster's number of cores.
-    """
+    """The tables under ``root`` as of the newest commit at opening, or this object's own since."""
 
-    def __init__(self, spark: SparkSession, root: str, shards: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
         self._log = f"{root}/commits"
-        commits = files.list_names(spark, self._log)
-        if commits:
+        state = {"commit": 0, "tables": {}, "notes": {}}
+        if commits := files.list_names(spark, self._log):
             state = json.loads(files.read_text(spark, f"{self._log}/{commits[-1]}"))
-        else:
-            shards = shards or spark.sparkContext.defaultParallelism
-            state = {"commit": 0, "shards": shards, "tables": {}, "notes": {}}
         super().__init__(spark, root, state)
 
     @contextmanager
@@ -181,6 +203,7 @@ class Store(Snapshot):
             files.publish_text(self.spark, self._log, f"{state['commit']:012d}.json", json.dumps(state))
             self._state = state
             log.info("published commit %d of %s", state["commit"], self.root)
+            self._tidy()
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that are absent."""
@@ -193,14 +216,22 @@ class Store(Snapshot):
             draft.declare(*contents)
             draft.write(contents)
 
+    def compact(self) -> None:
+        """Rewrite every updated table as one folder, which is the fastest to read."""
+        with self.commit() as draft:
+            draft.merge_folders({table: 0 for table in self.tables if len(self._folders(table)) > 1})
 
-def _stored_order(rows: DataFrame) -> list[str]:
-    return [name for name in ARRANGED_SERIES if name in rows.columns]
+    def _tidy(self) -> None:
+        crowded = [table for table in self.tables if len(self._folders(table)) > MAX_FOLDERS]
+        with self.commit() as draft:
+            draft.merge_folders({table: _first_worth_merging(self._folders(table)) for table in crowded})
 
 
-def _is_sharded(table: Table) -> bool:
-    return "country_code" in table.key
+def _first_worth_merging(folders: list[dict]) -> int:
+    """A folder joins the newer ones once they have as many rows as it, so a row is rewritten only a few times."""
+    sizes = [folder["rows"] for folder in folders]
+    return next((first for first, size in enumerate(sizes) if size <= sum(sizes[first + 1 :])), len(sizes) - 2)
 
 
-def _covers(table: Table, shards: Shards, shard: str) -> bool:
-    return shards is None or not _is_sharded(table) or int(shard) in shards
+def _without_removed(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)

@@ -8,14 +8,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.catalog import TRACKED_YEARS
+from macropanel.files import unused_path
 from macropanel.schemas import KEY
 from macropanel.scratch import output_folder
 from macropanel.sinks.store import Store
 from macropanel.sources import extract, response_files, responses, selection
 from macropanel.sources.fetch import fetch_run, page_outcomes
-from macropanel.sources.service import Recording
+from macropanel.sources.service import Recording, RemoteService
 from macropanel.sources.tables import read_countries, read_indicators, read_observations, read_responses
 
+SERVICE_SETTING = "spark.macropanel.serviceUrl"
+# A reserved name that never resolves.
+_NO_SERVICE = "https://statistics.invalid"
+
 
 def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a run: one numbered request for every catalog country and indicator."""
@@ -29,6 +34,19 @@ def scan_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracked.dropDuplicates(["seq", *KEY])
 
 
+def fetch_live_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, service_url: str | None = None
+) -> DataFrame:
+    """Fetch every catalog series from the remote service, one request each half second, and list how each page fared.
+
+    The address defaults to the setting ``spark.macropanel.serviceUrl``. Without either, every request
+    fails and is landed with its error.
+    """
+    service = RemoteService(service_url or spark.conf.get(SERVICE_SETTING, _NO_SERVICE))
+    catalogs = read_countries(spark, data_dir), read_indicators(spark, data_dir)
+    return page_outcomes(fetch_run(*catalogs, service, output_folder(spark, output_dir), datetime.now(UTC)))
+
+
 def fetch_catalog_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, years: tuple[int, int] = TRACKED_YEARS
 ) -> DataFrame:
@@ -70,7 +88,7 @@ def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_response_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the bodies as text files and read those into raw records. Unreadable bodies are quarantined."""
     store = Store(spark, output_folder(spark, output_dir))
-    landing = f"{store.root}/bodies"
+    landing = unused_path(f"{store.root}/bodies", "version")
     response_files.land_bodies(read_responses(spark, data_dir), landing)
     bodies = response_files.read_bodies(spark, landing)
     store.replace({response_files.UNREADABLE_BODIES: response_files.unreadable_bodies(bodies)})

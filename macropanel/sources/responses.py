@@ -13,6 +13,7 @@ from macropanel.operators.copies import drop_copies
 from macropanel.schemas import RUN_SERIES
 
 FIRST_ERROR_STATUS = 400
+_PAGES_PER_STEP = 50_000
 
 # The fields of an entry's record. Catalogs use three-letter codes, so the two-letter id is only a last resort.
 _RECORD = """struct(
@@ -44,7 +45,7 @@ def has_failed() -> Column:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a response."""
+    """Drop repeated deliveries of a response. The bodies of all others stay where they are."""
     return drop_copies(responses, "response_id")
 
 
@@ -83,6 +84,14 @@ def entries(responses: DataFrame) -> DataFrame:
     )
 
 
+def with_pages(rows: DataFrame, first: int, last: Column) -> DataFrame:
+    """One row for each ``page`` from ``first`` to ``last``, counted in two levels since a body can announce any number."""
+    start = F.col("_start")
+    starts = rows.withColumn("_start", F.explode(F.sequence(F.lit(first), last, F.lit(_PAGES_PER_STEP))))
+    pages = F.sequence(start, start + F.least(last - start, F.lit(_PAGES_PER_STEP - 1)))
+    return starts.withColumn("page", F.explode(pages)).drop("_start")
+
+
 def is_first_entry() -> Column:
     """True for exactly one entry of each response."""
     return F.col("pos").isNull() | (F.col("pos") == 0)
@@ -100,9 +109,9 @@ def observation_columns() -> list[Column | str]:
     return ["response_id", "pos", "run_at", *[f"record.{name}" for name in fields], extracted_at]
 
 
-def observations_of(parsed: DataFrame) -> DataFrame:
+def observations_of(parsed: DataFrame, *more: Column) -> DataFrame:
     """The flat observations among entries."""
-    return parsed.where(is_observation()).select(*observation_columns())
+    return parsed.where(is_observation()).select(*observation_columns(), *more)
 
 
 def failures_of(parsed: DataFrame) -> DataFrame:
@@ -152,6 +161,8 @@ def extract_report(parsed: DataFrame) -> DataFrame:
 
 def _opened(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``failure`` and the parsed ``envelope``, which is null for a failed response."""
+    # JSON may repeat a field name, and the last value counts. Spark offers that only as a session setting.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = envelope.parse_envelope(F.when(transport_failure().isNull(), F.col("body")))
     opened = responses.withColumn("envelope", _once(parsed)).drop("body")
     failure = F.coalesce(transport_failure(), F.when(~envelope.is_well_formed(F.col("envelope")), "body"))

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.schemas import CONTINENTS, COUNTRIES, INDICATORS, OBSERVATIONS, RESPONSES, STORED_PANEL, Table
+from macropanel.schemas import (
+    CONTINENTS,
+    COUNTRIES,
+    COUNTRY_RELOADS,
+    INDICATORS,
+    OBSERVATIONS,
+    RESPONSES,
+    STORED_PANEL,
+    Table,
+)
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -34,5 +43,9 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, OBSERVATIONS)
 
 
+def read_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, COUNTRY_RELOADS)
+
+
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORED_PANEL)

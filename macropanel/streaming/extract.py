@@ -1,25 +1,21 @@
 """Responses flattened as they land. Bad responses and records are set aside singly; no run is rejected."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.schemas import NAMED_KEY_COLUMNS, Table
-from macropanel.sources.responses import distinct_responses, entries, has_failed, observation_columns
-from macropanel.streaming.sinks import append_rows, read_appended
+from macropanel.plans.deliveries import ledger_of, unseen
+from macropanel.schemas import KEY_COLUMNS, NAMED_KEY_COLUMNS, Table
+from macropanel.sinks.store import Draft, Store
+from macropanel.sources.responses import entries, has_failed, observation_columns
+from macropanel.streaming.sinks import merge_batches
 
+_ORIGIN = {"response_id": "bigint", "pos": "int", "run_at": "timestamp"}
 EXTRACTED = Table(
-    "extracted_records",
-    ["response_id", "pos"],
-    {
-        "response_id": "bigint",
-        "pos": "int",
-        "run_at": "timestamp",
-        **NAMED_KEY_COLUMNS,
-        "value": "double",
-        "extracted_at": "timestamp",
-        "reason": "string",
-        "quarantined": "boolean",
-    },
+    "extracted_records", [], {**_ORIGIN, **NAMED_KEY_COLUMNS, "value": "double", "extracted_at": "timestamp"}
+)
+# A failed response has one row, with a null ``pos``.
+QUARANTINE = Table(
+    "quarantine", ["response_id", "pos"], {**_ORIGIN, **KEY_COLUMNS, "value": "double", "reason": "string"}
 )
 
 
@@ -36,15 +32,19 @@ def is_quarantined() -> Column:
     return F.col("reason").isNotNull()
 
 
-def extract_stream(responses: DataFrame, folder: str) -> None:
-    """Append each response's rows once. Observations and quarantine are two partitions of one atomic write."""
-    rows = sift(distinct_responses(responses)).withColumn("quarantined", is_quarantined())
-    append_rows(rows, folder, EXTRACTED, "quarantined")
+def quarantined(sifted: DataFrame) -> DataFrame:
+    """The bad rows, each once."""
+    return sifted.where(is_quarantined()).select(*QUARANTINE.columns).distinct()
 
 
-def read_extracted(spark: SparkSession, folder: str) -> DataFrame:
-    return read_appended(spark, folder, EXTRACTED).where(~F.col("quarantined")).drop("quarantined", "reason")
+def extract_stream(responses: DataFrame, store: Store) -> None:
+    """Append each response's records once, in the same commit that quarantines its bad ones. No body is shuffled."""
+    ledger = ledger_of("response_id")
 
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        new, new_ids = unseen(batch, draft, ledger)
+        records = new.where(~is_quarantined()).select(*EXTRACTED.columns).distinct()
+        draft.update({EXTRACTED: records, QUARANTINE: quarantined(new), ledger: new_ids})
 
-def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return read_appended(spark, folder, EXTRACTED).where("quarantined").drop("quarantined")
+    store.create(EXTRACTED, QUARANTINE, ledger)
+    merge_batches(sift(responses), store, "extract", merge)

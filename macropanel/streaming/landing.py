@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from macropanel.files import list_names
 from macropanel.schemas import Table
-from macropanel.sources.tables import read_table, table_path
+from macropanel.sources.tables import read_table
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
@@ -22,24 +22,15 @@ def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch
 def replay(spark: SparkSession, data_dir: str, table: Table, folder: str, job: Callable[[DataFrame], None]) -> None:
     """Feed a whole archived table, unchanged and in several batches, to a streaming job.
 
-    A table of many files is read where it lies. One of too few is first cut up, in arrival order,
-    into a landing folder under ``folder``. There the job stops before the last batch has landed,
-    and is started again from its saved progress, as a scheduler would do.
+    The rows land under ``folder`` in two deliveries, in arrival order. The job works off the first and
+    stops, and is started again from its saved progress for the second, as a scheduler would do.
     """
     rows = read_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    if files >= REPLAY_BATCHES:
-        job(read_landing(spark, table_path(data_dir, table), table, _batch_size(files, REPLAY_BATCHES)))
-        return
-
     landing, arrival = f"{folder}/landing", F.col(table.key[0])
     count, boundary = rows.agg(F.count("*"), F.percentile_approx(arrival, 1 - 1 / REPLAY_BATCHES, 100)).first()
     rows_per_file = math.ceil(count / (REPLAY_BATCHES * spark.sparkContext.defaultParallelism))
     for delivery, batches in ((arrival <= F.lit(boundary), REPLAY_BATCHES - 1), (arrival > F.lit(boundary), 1)):
         present = len(list_names(spark, landing))
         rows.where(delivery).write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(landing)
-        job(read_landing(spark, landing, table, _batch_size(len(list_names(spark, landing)) - present, batches)))
-
-
-def _batch_size(files: int, batches: int) -> int:
-    return min(math.ceil(files / batches), FILES_PER_BATCH)
+        files = len(list_names(spark, landing)) - present
+        job(read_landing(spark, landing, table, min(math.ceil(files / batches), FILES_PER_BATCH)))

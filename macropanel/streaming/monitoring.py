@@ -1,6 +1,5 @@
 """Live monitoring of requests and revisions."""
 
-from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
@@ -8,12 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import round_cents, stored_decimal
-from macropanel.operators.copies import drop_copies
+from macropanel.operators.copies import drop_streamed_copies
+from macropanel.operators.scope import touched_by
+from macropanel.plans.deliveries import ledger_of, unseen
 from macropanel.schemas import KEY, KEY_COLUMNS, PAGE_REQUEST, SERIES_COLUMNS, STORED_VALUE, VALUE_LIMIT, Table
-from macropanel.sources.responses import distinct_responses, has_failed, outcomes
-from macropanel.streaming.landing import read_landing
-from macropanel.streaming.sinks import append_rows
-
+from macropanel.scratch import staged
+from macropanel.sinks.store import Draft, Snapshot, Store
+from macropanel.sources.responses import has_failed, outcomes
+from macropanel.streaming.sinks import merge_batches
+
+REQUEST_TOTALS = Table(
+    "request_totals",
+    ["window_start"],
+    {"window_start": "timestamp", "responses": "bigint", "failed": "bigint", "total_ms": "bigint", "max_ms": "int"},
+)
 RETRY_MATCHES = Table(
     "retry_matches",
     ["failed_id", "retry_id"],
@@ -21,25 +28,30 @@ RETRY_MATCHES = Table(
 )
 REVISION_ALERTS = Table(
     "revision_alerts",
-    ["seq"],
+    [],
     {"seq": "bigint", "run_at": "timestamp", **KEY_COLUMNS, "stored_value": STORED_VALUE, "new_value": STORED_VALUE},
 )
-LARGE_REVISIONS = replace(REVISION_ALERTS, name="large_revisions")
+WATCHED_VALUES = Table("watched_values", KEY, {**KEY_COLUMNS, "value": STORED_VALUE})
 
 
-def request_totals(responses: DataFrame, length: str = "10 minutes") -> DataFrame:
-    """Per window of request time: responses, failures, and the total and longest response time."""
-    return (
-        _attempts(responses, "fetched_at", "elapsed_ms")
-        .groupBy(F.window("fetched_at", length)["start"].alias("window_start"))
-        .agg(F.count("*"), F.count("failure"), F.sum("elapsed_ms"), F.max("elapsed_ms"))
-    )
+def watch_requests(responses: DataFrame, store: Store, length: str = "10 minutes") -> None:
+    """Add each batch's responses to the totals of their windows of request time."""
 
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        ones = batch.select("window_start", F.lit(1), has_failed().cast("int"), "elapsed_ms", "elapsed_ms")
+        parts = draft.read(REQUEST_TOTALS, touched_by(batch, ["window_start"])).union(ones)
+        sums = [F.sum(name).alias(name) for name in ("responses", "failed", "total_ms")]
+        draft.update({REQUEST_TOTALS: parts.groupBy("window_start").agg(*sums, F.max("max_ms").alias("max_ms"))})
 
-def request_health(totals: DataFrame) -> DataFrame:
-    """Turn :func:`request_totals`, live or from its state, into mean latency and an outage flag."""
+    store.create(REQUEST_TOTALS)
+    windowed = responses.withColumn("window_start", F.window("fetched_at", length)["start"])
+    merge_batches(_attempts(windowed, "window_start", "elapsed_ms"), store, "requests", merge)
+
+
+def request_health(store: Snapshot) -> DataFrame:
+    """Per window that :func:`watch_requests` has seen: responses, failures, latency and an outage flag."""
     responses, failed = F.col("responses"), F.col("failed")
-    return totals.toDF("window_start", "responses", "failed", "total_ms", "max_ms").select(
+    return store.read(REQUEST_TOTALS).select(
         "window_start",
         responses,
         failed,
@@ -91,17 +103,24 @@ def large_revisions(observations: DataFrame, panel: DataFrame, tolerance: Decima
     )
 
 
-def raise_alerts(observations: DataFrame, panel: DataFrame, folder: str) -> None:
-    """Append one alert for each delivery that is a large revision.
+def raise_alerts(observations: DataFrame, panel: DataFrame, store: Store) -> None:
+    """After each batch, append one alert for each of its deliveries that is a large revision.
 
-    Comparing and dropping copies are two streams in a row, because Spark splits a hot join key only
-    in a stream without state. The second one remembers just the ids of alerts.
+    The panel's values are copied once, sorted by key, so that a batch reads only those of its own series.
     """
-    append_rows(large_revisions(observations, panel), folder, LARGE_REVISIONS)
-    revisions = read_landing(panel.sparkSession, f"{folder}/{LARGE_REVISIONS.name}", LARGE_REVISIONS)
-    append_rows(drop_copies(revisions, "seq"), folder, REVISION_ALERTS)
+    ledger = ledger_of("seq")
+
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        revisions = staged(large_revisions(batch, draft.read(WATCHED_VALUES, touched_by(batch))).distinct())
+        alerts, new_ids = unseen(revisions, draft, ledger)
+        draft.update({REVISION_ALERTS: alerts, ledger: new_ids})
+
+    store.create(WATCHED_VALUES, REVISION_ALERTS, ledger)
+    if store.is_empty(WATCHED_VALUES):
+        store.replace({WATCHED_VALUES: panel.dropna(subset="value").repartitionByRange(*KEY)})
+    merge_batches(observations.select("seq", "run_at", *KEY, "value"), store, "alerts", merge)
 
 
 def _attempts(responses: DataFrame, *columns: str) -> DataFrame:
     """Each response once, judged before the shuffle so that its body stays behind."""
-    return distinct_responses(outcomes(responses).select("response_id", "failure", *columns))
+    return drop_streamed_copies(outcomes(responses).select("response_id", "failure", *columns), "response_id")

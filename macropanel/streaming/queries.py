@@ -12,7 +12,7 @@ from macropanel.sources.tables import read_continents, read_panel
 from macropanel.streaming import extract, monitoring, series
 from macropanel.streaming.landing import replay
 from macropanel.streaming.refresh import refresh
-from macropanel.streaming.sinks import append_rows, read_appended, read_state, update_state
+from macropanel.streaming.sinks import append_rows, read_appended
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,16 +25,16 @@ def stream_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def stream_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten responses into an append-only table as they land, each record exactly once."""
-    folder = output_folder(spark, output_dir)
-    replay(spark, data_dir, RESPONSES, folder, lambda stream: extract.extract_stream(stream, folder))
-    return extract.read_extracted(spark, folder).select("response_id", "pos", "run_at", *KEY, "value")
+    store = Store(spark, output_folder(spark, output_dir))
+    replay(spark, data_dir, RESPONSES, store.root, lambda stream: extract.extract_stream(stream, store))
+    return store.read(extract.EXTRACTED).select("response_id", "pos", "run_at", *KEY, "value")
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each series' latest value current, without backfills moving it backwards."""
-    folder, name = output_folder(spark, output_dir), "latest_values"
-    replay(spark, data_dir, OBSERVATIONS, folder, lambda rows: update_state(series.series_leaders(rows), folder, name))
-    return series.latest_values(read_state(spark, folder, name))
+    store = Store(spark, output_folder(spark, output_dir))
+    replay(spark, data_dir, OBSERVATIONS, store.root, lambda stream: series.maintain_latest(stream, store))
+    return series.read_latest(store)
 
 
 def stream_yoy_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,9 +53,9 @@ def stream_country_summary(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_request_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Failures and latency in ten-minute windows; more than half failing is an outage."""
-    folder, name = output_folder(spark, output_dir), "request_health"
-    replay(spark, data_dir, RESPONSES, folder, lambda rows: update_state(monitoring.request_totals(rows), folder, name))
-    return monitoring.request_health(read_state(spark, folder, name))
+    store = Store(spark, output_folder(spark, output_dir))
+    replay(spark, data_dir, RESPONSES, store.root, lambda stream: monitoring.watch_requests(stream, store))
+    return monitoring.request_health(store)
 
 
 def stream_retry_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,6 +67,6 @@ def stream_retry_matches(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An alert for every arriving value that is more than 5% off the stored one."""
-    folder, panel = output_folder(spark, output_dir), read_panel(spark, data_dir)
-    replay(spark, data_dir, OBSERVATIONS, folder, lambda stream: monitoring.raise_alerts(stream, panel, folder))
-    return read_appended(spark, folder, monitoring.REVISION_ALERTS)
+    store, panel = Store(spark, output_folder(spark, output_dir)), read_panel(spark, data_dir)
+    replay(spark, data_dir, OBSERVATIONS, store.root, lambda stream: monitoring.raise_alerts(stream, panel, store))
+    return store.read(monitoring.REVISION_ALERTS)

@@ -1,75 +1,60 @@
 """The load as a stream: the main table and its derived tables follow the responses as they land."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.functions.calendar import STANDARD_CALENDAR, Calendar
 from macropanel.functions.numbers import is_number, round_cents, stored_decimal
 from macropanel.functions.rules import fits_storage, quality_violations
 from macropanel.operators.cleaning import enrich
-from macropanel.plans.derive import DERIVED_TABLES, write_derived
-from macropanel.schemas import KEY, KEY_COLUMNS, MAIN, Table
-from macropanel.sinks.store import ARRANGED_KEY, Draft, Store
-from macropanel.streaming.extract import is_quarantined, sift
+from macropanel.operators.scope import touched_by
+from macropanel.plans.derive import DERIVED_TABLES, update_derived, write_derived
+from macropanel.schemas import KEY, MAIN, Table
+from macropanel.sinks.store import Draft, Store
+from macropanel.streaming.extract import QUARANTINE, is_quarantined, quarantined, sift
 from macropanel.streaming.sinks import merge_batches
 
 # The main table with two more columns, which other readers don't see. They name the record that gave
 # a row its value and the one that gave it its labels, and are null where the stream gave none.
 _ORIGIN = "struct<run_at: timestamp, response_id: bigint, pos: int>"
 TRACED_MAIN = Table(MAIN.name, KEY, {**MAIN.columns, "value_origin": _ORIGIN, "label_origin": _ORIGIN})
-QUARANTINE = Table(
-    "quarantine",
-    ["response_id", "pos"],
-    {
-        "response_id": "bigint",
-        "pos": "int",
-        "run_at": "timestamp",
-        **KEY_COLUMNS,
-        "value": "double",
-        "reason": "string",
-    },
-)
 _VALUE_COLUMNS = ["value_origin", "value", "extracted_at"]
 _LABEL_COLUMNS = ["label_origin", "country_name", "indicator_name", "decade", "period", "continent", "loaded_at"]
 
 
-def refresh(responses: DataFrame, store: Store, continents: DataFrame, start_from: DataFrame | None = None) -> None:
-    """Parse the newly landed responses batch by batch, and fold them into all of the store's tables in one commit.
+def refresh(
+    responses: DataFrame,
+    store: Store,
+    continents: DataFrame,
+    start_from: DataFrame | None = None,
+    calendar: Calendar = STANDARD_CALENDAR,
+) -> None:
+    """Parse the newly landed responses batch by batch, and fold each into all of the store's tables in one commit.
 
     A run is never complete in a stream, so records are judged singly and bad ones quarantined.
     A key's value comes from the first record of its newest run, and a new key's labels from the
-    first record of its oldest run, as if the runs had been loaded in order. ``start_from`` is an
-    existing panel that stands in for the main table while the store's is empty.
+    first record of its oldest run, as if the runs had been loaded in order. A batch writes only
+    the series that it touches. ``start_from`` is an existing panel with which an empty store is filled first.
     """
 
-    def needs_first_fill() -> bool:
-        return start_from is not None and store.is_empty(MAIN)
-
     def merge(draft: Draft, batch: DataFrame) -> None:
         records = batch.where(~is_quarantined())
-        if needs_first_fill():
-            shards, main = draft.all_shards, start_from
-        else:
-            shards = draft.shards_of(records)
-            main = draft.read(TRACED_MAIN, shards)
-        claims = _settle(_as_main_rows(records), KEY).unionByName(main, allowMissingColumns=True)
-        set_aside = batch.where(is_quarantined()).select(*QUARANTINE.columns)
-        quarantine = draft.read(QUARANTINE).union(set_aside).distinct()
-        draft.write({TRACED_MAIN: _settle(draft.arrange(claims), ARRANGED_KEY), QUARANTINE: quarantine}, shards)
-        write_derived(draft, draft.read(MAIN, shards), shards=shards)
+        series = touched_by(records)
+        claims = _as_main_rows(records).unionByName(draft.read(TRACED_MAIN, series), allowMissingColumns=True)
+        draft.update({TRACED_MAIN: _settle(claims), QUARANTINE: quarantined(batch)})
+        update_derived(draft, draft.written(MAIN), series)
 
     store.create(MAIN, QUARANTINE, *DERIVED_TABLES)
-    merge_batches(enrich(_screened(responses), continents), store, "refresh", merge, together=True)
-    if needs_first_fill():
+    if start_from is not None and store.is_empty(MAIN):
         with store.commit() as draft:
             draft.write({MAIN: start_from})
             write_derived(draft, start_from)
+    merge_batches(enrich(_screened(responses, calendar), continents, calendar), store, "refresh", merge)
 
 
-def _screened(responses: DataFrame) -> DataFrame:
+def _screened(responses: DataFrame, calendar: Calendar) -> DataFrame:
     """The loadable records with their stored value, and all that is set aside with its ``reason``."""
-    broken = [F.when(violated, rule) for rule, violated in quality_violations().items()]
+    broken = [F.when(violated, rule) for rule, violated in quality_violations(calendar).items()]
     return (
         sift(responses)
         .where(is_quarantined() | is_number(F.col("value")))
@@ -85,13 +70,13 @@ def _as_main_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def _settle(claims: DataFrame, key: Sequence[str]) -> DataFrame:
+def _settle(claims: DataFrame) -> DataFrame:
     """One row per key. A null origin sorts first, so a row older than the stream keeps only its labels."""
     newest_run_then_earliest = F.struct(
         "value_origin.run_at", F.bitwise_not("value_origin.response_id"), F.bitwise_not("value_origin.pos")
     )
-    settled = claims.groupBy(*key).agg(
+    settled = claims.groupBy(*KEY).agg(
         F.max_by(F.struct(*_VALUE_COLUMNS), newest_run_then_earliest).alias("newest"),
         F.min_by(F.struct(*_LABEL_COLUMNS), F.struct("label_origin")).alias("oldest"),
     )
-    return settled.select(*key, "newest.*", "oldest.*")
+    return settled.select(*KEY, "newest.*", "oldest.*")

@@ -2,23 +2,28 @@
 
 Rows are judged singly. Among the rows of a key the newest run wins, and within it the first
 arrival. That order is written into each row as its ``precedence``, so every merge is a maximum,
-which is the same in whatever order and however often rows come.
+which is the same in whatever order and however often rows come. A batch writes only the series that it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import round_cents, stored_decimal
 from macropanel.functions.rules import is_usable
 from macropanel.operators.picking import keep_last
+from macropanel.operators.scope import touched_by
 from macropanel.operators.series import latest_rows, with_changes
 from macropanel.operators.summary import headline_figures, whole_population
 from macropanel.schemas import KEY, KEY_COLUMNS, SERIES, STORED_VALUE, YEARLY_CHANGES, Table
-from macropanel.sinks.store import ARRANGED_KEY, ARRANGED_SERIES, Draft, Store
+from macropanel.scratch import staged
+from macropanel.sinks.store import Draft, Snapshot, Store, arrange
 from macropanel.streaming.sinks import merge_batches
 
 _RANKED_VALUE = {**KEY_COLUMNS, "value": STORED_VALUE, "precedence": "struct<run_at: timestamp, earliness: bigint>"}
 LIVE_CHANGES = Table("live_changes", KEY, {**_RANKED_VALUE, "base_year": "int", "yoy_change": "double"})
+LIVE_LATEST = Table("live_latest_values", SERIES, _RANKED_VALUE)
 WINNING_HEADS = Table("winning_heads", SERIES, _RANKED_VALUE)
 LIVE_SUMMARY = Table(
     "live_country_summary",
@@ -33,18 +38,16 @@ LIVE_SUMMARY = Table(
 )
 
 
-def series_leaders(observations: DataFrame) -> DataFrame:
-    """A streaming aggregate of the winning row in each series' greatest year; a backfill can't move it."""
-    return _ranked_values(observations).groupBy(*SERIES).agg(F.max(F.struct("year", "precedence", "value")))
+def maintain_latest(observations: DataFrame, store: Store) -> None:
+    """Keep the winning row of each series' greatest year; a backfill can't move it."""
+    store.create(LIVE_LATEST)
+    merge_batches(_ranked_values(observations), store, "latest", partial(_merge_heads, LIVE_LATEST))
 
 
-def latest_values(leaders: DataFrame) -> DataFrame:
-    """Flatten :func:`series_leaders`, live or from its state."""
-    return leaders.toDF(*SERIES, "leader").select(
-        *SERIES,
-        F.col("leader.year").alias("latest_year"),
-        F.col("leader.value").alias("latest_value"),
-        "leader.precedence.run_at",
+def read_latest(store: Snapshot) -> DataFrame:
+    """The latest values that :func:`maintain_latest` has written."""
+    return store.read(LIVE_LATEST).select(
+        *SERIES, F.col("year").alias("latest_year"), F.col("value").alias("latest_value"), "precedence.run_at"
     )
 
 
@@ -55,16 +58,15 @@ def maintain_changes(observations: DataFrame, store: Store) -> None:
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        shards = draft.shards_of(batch)
-        rivals = keep_last(batch, KEY, "precedence").union(draft.read(LIVE_CHANGES, shards).select(*batch.columns))
-        winners = keep_last(draft.arrange(rivals), ARRANGED_KEY, "precedence")
-        draft.write({LIVE_CHANGES: with_changes(winners, ARRANGED_SERIES)}, shards)
+        stored = draft.read(LIVE_CHANGES, touched_by(batch)).select(*batch.columns)
+        rivals = arrange(keep_last(batch, KEY, "precedence").union(stored))
+        draft.update({LIVE_CHANGES: with_changes(keep_last(rivals, KEY, "precedence"))})
 
     store.create(LIVE_CHANGES)
     merge_batches(_ranked_values(observations), store, "changes", merge)
 
 
-def read_changes(store: Store) -> DataFrame:
+def read_changes(store: Snapshot) -> DataFrame:
     """The changes that :func:`maintain_changes` has written."""
     return store.read(LIVE_CHANGES).where(F.col("yoy_change").isNotNull()).select(*YEARLY_CHANGES.columns)
 
@@ -73,26 +75,29 @@ def maintain_summary(observations: DataFrame, panel: DataFrame, store: Store) ->
     """Keep the summary of ``panel`` overlaid with the stream, holding only one row per series to do so."""
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        shards = draft.shards_of(batch)
-        rivals = draft.read(WINNING_HEADS, shards).unionByName(batch, allowMissingColumns=True)
-        draft.write({WINNING_HEADS: keep_last(rivals, SERIES, F.struct("year", "precedence"))}, shards)
-        summary = headline_figures(draft.read(WINNING_HEADS, shards)).select(
+        _merge_heads(WINNING_HEADS, draft, batch)
+        summary = headline_figures(draft.read(WINNING_HEADS, touched_by(batch, ["country_code"]))).select(
             "country_code",
             F.col("indicators").alias("total_indicators"),
             F.col("gdp").alias("latest_gdp"),
             whole_population(),
             F.col("growth").alias("latest_growth"),
         )
-        draft.write({LIVE_SUMMARY: summary}, shards)
+        draft.update({LIVE_SUMMARY: summary})
 
     store.create(WINNING_HEADS, LIVE_SUMMARY)
     if store.is_empty(WINNING_HEADS):
         with store.commit() as draft:
             # Stored rows have no precedence, which ranks them below every streamed row of their year.
-            merge(draft, latest_rows(panel.select(*KEY, "value")))
+            merge(draft, staged(latest_rows(panel.select(*KEY, "value"))))
     merge_batches(_ranked_values(observations), store, "summary", merge)
 
 
+def _merge_heads(table: Table, draft: Draft, batch: DataFrame) -> None:
+    rivals = draft.read(table, touched_by(batch)).unionByName(batch, allowMissingColumns=True)
+    draft.update({table: keep_last(rivals, SERIES, F.struct("year", "precedence"))})
+
+
 def _ranked_values(observations: DataFrame) -> DataFrame:
     return observations.where(is_usable()).select(
         *KEY,

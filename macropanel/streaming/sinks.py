@@ -1,20 +1,20 @@
-"""Three ways to run a stream to a durable result: appended rows, keyed state, or merged tables.
+"""Two ways to run a stream to a table that users can read meanwhile: appending rows, or merging them into a store.
 
 Each works off what has landed, in micro-batches, and returns. Calling it again on the same folder
 resumes from the checkpoint there, losing and doubling nothing.
 """
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructField, StructType
 
 from macropanel.files import list_names
 from macropanel.schemas import Table
-from macropanel.sinks.store import Draft, Store
+from macropanel.sinks.store import Draft, Snapshot, Store
 
 POLL_SECONDS = 1
 
@@ -31,57 +31,53 @@ def read_appended(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}")
 
 
-def update_state(aggregate: DataFrame, folder: str, name: str) -> None:
-    """Bring a streaming aggregate up to date. Its state is the result, so nothing else is written."""
-    writer = aggregate.writeStream.outputMode("update").format("noop")
-    with _running(aggregate.sparkSession, writer, folder, name) as query:
-        query.awaitTermination()
-
-
-def read_state(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The grouping columns and then the aggregates that :func:`update_state` keeps, for the caller to name."""
-    state = spark.read.format("statestore").load(_progress(folder, name))
-    # The state names an aggregate after its function, so two counts would be mistaken for each other.
-    aggregates = state.schema["value"].dataType
-    fields = [StructField(f"aggregate_{pos}", field.dataType) for pos, field in enumerate(aggregates)]
-    return state.withColumn("value", F.col("value").cast(StructType(fields))).select("key.*", "value.*")
-
-
-def merge_batches(
-    stream: DataFrame, store: Store, name: str, merge: Callable[[Draft, DataFrame], None], together: bool = False
-) -> None:
+def merge_batches(stream: DataFrame, store: Store, name: str, merge: Callable[[Draft, DataFrame], None]) -> None:
     """Merge the stream into a store's tables, with one commit per micro-batch.
 
     The stream writes each batch to a journal, so it is computed once however often the merge
     reads it, and goes on to the next batch while this one is merged. The commit that holds a batch's
-    tables also notes the batch as done. With ``together``, all waiting batches share one merge at
-    the end, so that a large table is rewritten only once.
+    tables also notes that batch as the newest one done.
     """
     spark, journal = store.spark, f"{store.root}/journals/{name}"
     # In a stream the current time is that of the batch, and stays the same if the batch is redone.
-    stamped = stream.withColumn("batch", F.unix_millis(F.current_timestamp()))
+    # The lead keeps batches in order after a restart on a machine whose clock is behind.
+    newest = max([store.note(name, 0), *_batches(spark, journal)])
+    lead = max(0, newest + 1 - time.time_ns() // 10**6)
+    stamped = stream.withColumn("batch", F.unix_millis(F.current_timestamp()) + lead)
     writer = stamped.writeStream.format("parquet").option("path", journal).partitionBy("batch")
 
-    def merge_waiting() -> None:
-        begun = {int(folder.removeprefix("batch=")) for folder in list_names(spark, journal)}
-        waiting = sorted(begun.difference(store.note(name, [])))
-        for batches in [waiting] if together else [[batch] for batch in waiting]:
-            rows = spark.read.schema(stamped.schema).parquet(journal).where(F.col("batch").isin(batches))
+    def merge_waiting(running: bool) -> None:
+        for batch in _batches(spark, journal):
+            if batch <= store.note(name, 0):
+                continue
+            rows = spark.read.schema(stamped.schema).parquet(journal).where(F.col("batch") == batch)
             # Readers of a stream's output see nothing of a batch until they see all of it.
             if not rows.isEmpty():
                 with store.commit() as draft:
                     merge(draft, rows.drop("batch"))
-                    draft.set_note(name, [*store.note(name, []), *batches])
+                    draft.set_note(name, batch)
+            elif running:
+                return
 
     with _running(spark, writer, store.root, name) as query:
         while not query.awaitTermination(POLL_SECONDS):
-            if not together:
-                merge_waiting()
-    merge_waiting()
+            merge_waiting(running=True)
+    merge_waiting(running=False)
+
+
+def merged_journal_folders(store: Snapshot) -> list[str]:
+    """The folders of the batches that :func:`merge_batches` is done with."""
+    journals = f"{store.root}/journals"
+    return [
+        f"{journals}/{name}/batch={batch}"
+        for name in list_names(store.spark, journals)
+        for batch in _batches(store.spark, f"{journals}/{name}")
+        if batch <= store.note(name, 0)
+    ]
 
 
-def _progress(folder: str, name: str) -> str:
-    return f"{folder}/progress/{name}"
+def _batches(spark: SparkSession, journal: str) -> list[int]:
+    return sorted(int(folder.removeprefix("batch=")) for folder in list_names(spark, journal))
 
 
 @contextmanager
@@ -99,7 +95,7 @@ def _running(spark: SparkSession, writer: DataStreamWriter, folder: str, name: s
     try:
         for setting in unset:
             spark.conf.set(setting, defaults[setting])
-        query = writer.option("checkpointLocation", _progress(folder, name)).trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", f"{folder}/progress/{name}").trigger(availableNow=True).start()
     finally:
         for setting in unset:
             spark.conf.unset(setting)

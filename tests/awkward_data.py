@@ -7,8 +7,17 @@ from itertools import product
 from random import Random
 
 from macropanel.catalog import GDP, GROWTH, TRACKED_INDICATORS
-from macropanel.schemas import CONTINENTS, COUNTRIES, INDICATORS, OBSERVATIONS, RESPONSES, STORED_PANEL, Table
-from tests.builders import body, in_arrival_order, observation, record, response, stored
+from macropanel.schemas import (
+    CONTINENTS,
+    COUNTRIES,
+    COUNTRY_RELOADS,
+    INDICATORS,
+    OBSERVATIONS,
+    RESPONSES,
+    STORED_PANEL,
+    Table,
+)
+from tests.builders import body, day, in_arrival_order, observation, record, response, stored
 
 # Codes that differ only in case or trailing space, and one with a character beyond 16 bits.
 COUNTRY_CODES = ["IND", "CHN", "USA", "ind", "AB", "AB ", "Ü𝔘1"]
@@ -36,6 +45,7 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[dict]]:
         STORED_PANEL: _panel(random),
         OBSERVATIONS: _delivered(random, OBSERVATIONS, _observations(random)),
         RESPONSES: _delivered(random, RESPONSES, _responses(random)),
+        COUNTRY_RELOADS: _delivered(random, OBSERVATIONS, [r for r in _observations(random) if r["run_at"] <= day(3)]),
     }
 
 

@@ -5,15 +5,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from macropanel.schemas import CONTINENTS, COUNTRIES, INDICATORS, OBSERVATIONS, RESPONSES, STORED_PANEL
+from macropanel.schemas import CONTINENTS, COUNTRIES, COUNTRY_RELOADS, INDICATORS, OBSERVATIONS, RESPONSES, STORED_PANEL
 from macropanel.sources.tables import table_path
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for table in (COUNTRIES, INDICATORS, CONTINENTS, RESPONSES, OBSERVATIONS, STORED_PANEL):
-            database.read_parquet(table_path(data_dir, table)).create_view(table.name)
+        for table in (COUNTRIES, INDICATORS, CONTINENTS, RESPONSES, OBSERVATIONS, COUNTRY_RELOADS, STORED_PANEL):
+            # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+            source = f"read_parquet('{table_path(data_dir, table)}', can_have_nan = true)"
+            database.sql(f"CREATE VIEW {table.name} AS SELECT * FROM {source}")
         return database.sql(statement).to_arrow_table()
 
 

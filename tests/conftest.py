@@ -44,7 +44,7 @@ def awkward_dir(awkward, tmp_path_factory):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"), shards=4)
+    return Store(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture

@@ -92,7 +92,7 @@ def test_storage_limits_count_code_points_and_spaces(spark):
         observation(2020, 1.0, country="IND "),
         observation(None, -1e18, indicator_name=None),
     )
-    assert rows_of(conforming_rows(rows), "seq", "value") == [(1, cents(1))]
+    assert rows_of(conforming_rows(rows), "seq", "value") == [(1, cents("1.01"))]
     assert rows_of(misfit_fields(rows).drop("run_at")) == [
         (2, "country_code", "too_long", 4),
         (3, "indicator_name", "null", None),

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from macropanel.functions.calendar import decade_of, period_of
-from macropanel.functions.numbers import round_cents, stored_decimal, stored_percent
+from macropanel.functions.calendar import Calendar, decade_of, period_of
+from macropanel.functions.numbers import round_cents, rounded_decimal, stored_decimal, stored_percent
 from tests.builders import cents, listed
 from tests.row_by_row import to_cents, to_decimal
 
@@ -74,3 +74,14 @@ def test_a_boundary_year_belongs_to_the_earlier_period(spark):
         2026: None,
     }
     assert apply(spark, period_of, list(expected)) == list(expected.values())
+
+
+def test_an_unrounded_double_is_stored_by_its_shortest_form_rounded_away_from_zero(spark):
+    expected = {1.005: "1.01", 0.125: "0.13", -0.125: "-0.13", 0.004999: "0.00", 2e17: "200000000000000000", 1e18: None}
+    assert apply(spark, rounded_decimal, list(expected)) == list(map(cents, expected.values()))
+
+
+@pytest.mark.parametrize("edges, labels", [((1990, 1990, 2000), "ab"), ((2000, 1990), "a"), ((1990, 2000), "ab"), ((1990,), "")])
+def test_edges_must_ascend_and_match_the_labels(edges, labels):
+    with pytest.raises(ValueError, match="edge"):
+        Calendar(1990, edges, list(labels))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.analytics.economies import trade_balance
 from macropanel.catalog import GROWTH, TRACKED_COUNTRIES, TRACKED_INDICATORS, default_continents
+from macropanel.functions.calendar import Calendar
 from macropanel.plans import load, queries
 from macropanel.plans.derive import write_derived
 from macropanel.plans.labels import repair_labels
@@ -39,10 +40,12 @@ from tests.builders import (
     stored,
 )
 
+COUNTS = ["status", "extracted", "duplicates", "kept", "inserted", "matched"]
+
 
 def loader(store, **options):
     """A loader as a newly started job would have it, knowing only what is on disk."""
-    return Loader(Store(store.spark, store.root, shards=4), default_continents(store.spark), **options)
+    return Loader(Store(store.spark, store.root), default_continents(store.spark), **options)
 
 
 def read(store, table, *columns):
@@ -70,7 +73,7 @@ def test_all_tables_equal_those_of_a_load_row_by_row(spark, store, awkward, awkw
     assert read(store, LATEST) == flat(expected.latest)
     assert read(store, YOY_CHANGES) == flat(expected.changes)
     assert read(store, SUMMARY) == flat(expected.summary)
-    assert rows_of(report.drop("zero_bases", "broken_rule", "landed_rows")) == flat(expected.report)
+    assert rows_of(report, "run_at", *COUNTS) == flat(expected.report)
 
 
 def test_a_run_with_ten_timeouts_loads_the_other_series_and_a_rerun_writes_nothing(spark, store, tmp_path):
@@ -114,28 +117,82 @@ def test_a_backfill_moves_the_latest_year_only_when_deriving_from_runs(spark, st
     assert read(store, LATEST, "latest_year") == [(latest_year,)]
 
 
-def test_late_rows_of_a_finished_run_are_loaded_and_newer_values_still_win(spark, store):
-    on_time = [observation(2020, 1.0, run=1, seq=5), observation(2021, 22.0, run=2, seq=6)]
-    late = [observation(2021, 2.0, run=1, seq=3), observation(2022, 3.0, run=1, seq=4)]
-    loader(store).load_extracts(observations(spark, *on_time))
-    loader(store).load_extracts(observations(spark, *on_time, *late))
-    assert read(store, MAIN, "year", "value") == [(2020, cents(1)), (2021, cents(22)), (2022, cents(3))]
+def test_a_response_delivered_again_changes_no_file(spark, store, tmp_path):
+    answers = [response(body(record(2019 + run % 2, run)), run, response_id=run, fetched_at=day(run)) for run in (1, 2, 3)]
+    loader(store).load_responses(responses(spark, *answers))
+    files = set(tmp_path.rglob("*"))
+    loader(store).load_responses(responses(spark, *answers, answers[0]))
+    assert set(tmp_path.rglob("*")) == files
 
 
-def test_a_load_leaves_other_shards_alone_once_the_summary_has_caught_up(spark, store):
+def test_late_rows_complete_their_run_in_all_tables_and_newer_runs_still_win(spark, store):
+    on_time = [observation(2020, 1.0), observation(2019, 10.0, country="USA"), observation(2021, 40.0, country="USA")]
+    on_time += [observation(2018, math.nan), observation(2020, 11.0, run=2), observation(2021, 22.0, run=2)]
+    on_time += [observation(2020, 1.0, 2, "USA", GROWTH)]
+    late = [observation(2021, 2.0), observation(2022, 3.0), observation(2018, 7.0), observation(2019, 99.0, country="USA")]
+    late += [observation(2020, 20.0, country="USA"), observation(2022, 60.0, country="USA")]
+    loader(store).load_extracts(observations(spark, *on_time))
+    report = loader(store).load_extracts(observations(spark, *on_time, *late))
+
+    assert rows_of(report, "load", "run_at", *COUNTS) == [
+        (1, day(1), "loaded", 4, 0, 3, 3, 0),
+        (1, day(2), "loaded", 3, 0, 3, 2, 1),
+        (2, day(1), "loaded", 6, 2, 4, 3, 1),
+    ]
+    assert [value for *_, value in read(store, MAIN, *KEY, "value")] == [11, 22, 3, 10, 20, 40, 60, 1]
+    assert read(store, LATEST, "country_code", "latest_year", "latest_value", "updated_at") == [
+        ("IND", 2021, 22, day(2)),
+        ("USA", 2020, 1, day(2)),
+        ("USA", 2022, 60, day(1)),
+    ]
+    assert read(store, YOY_CHANGES, "country_code", "year", "value", "yoy_change") == [
+        ("IND", 2021, 22, 100),
+        ("IND", 2022, 3, 50),
+        ("USA", 2020, 20, 100),
+        ("USA", 2021, 40, 100),
+        ("USA", 2022, 60, 50),
+    ]
+    assert read(store, SUMMARY, "country_code", "latest_gdp", "updated_at") == [("IND", 3, day(2)), ("USA", 60, day(2))]
+
+
+def test_bad_late_rows_reject_only_themselves_and_a_rejected_run_stays_rejected(spark, store):
+    on_time = [observation(2020, 1.0), observation(1999, 1.0, run=2), observation(2022, 1e9, 3, "USA")]
+    late = [observation(1999, 1.0), observation(2021, 2.0), observation(2022, 3.0, run=2), observation(2021, 0.01, 3, "USA")]
+    loader(store).load_extracts(observations(spark, *on_time))
+    report = loader(store).load_extracts(observations(spark, *on_time, *late).where("seq > 3"))
+    assert rows_of(report, "run_at", "load", "status", "inserted") == [
+        (day(1), 1, "loaded", 1),
+        (day(1), 2, "invalid", 0),
+        (day(2), 1, "invalid", 0),
+        (day(2), 2, "invalid", 0),
+        (day(3), 1, "loaded", 1),
+        (day(3), 2, "facts_only", 1),
+    ]
+    assert read(store, MAIN, "country_code", "year") == [("IND", 2020), ("USA", 2021), ("USA", 2022)]
+
+
+def test_a_load_writes_only_its_series_once_the_summary_has_caught_up(spark, store):
     def load_until(run):
-        job = loader(store)
-        job.load_extracts(rows.where(F.col("run_at") <= day(run)))
-        return {file for table in (MAIN, SUMMARY) for file in job.store.read(table).inputFiles()}
+        return loader(store).load_extracts(rows.where(F.col("run_at") <= day(run)))
 
+    loader(store).fill(panel(spark, *[stored(2020, 1, indicator=f"LOCAL.{number}") for number in range(50)]))
     overflowing = [observation(2020, 0.01, country=f"C{number}") for number in range(20)]
     overflowing.append(observation(2021, 1e9, country="C0"))
     rows = observations(spark, *overflowing, observation(2020, 1.0, run=2), observation(2020, 2.0, run=3))
     load_until(1)
-    assert read(store, SUMMARY) == []
-    before = load_until(2)
+    assert len(read(store, SUMMARY)) == 1
+    load_until(2)
     assert len(read(store, SUMMARY)) == 21
-    assert (len(before), len(before - load_until(3))) == (8, 2)
+    # One row each of the main table, the latest values, the summary, the run's keys and the deliveries seen.
+    assert rows_of(load_until(3).where("load = 3"), "countries", "rows_written") == [(1, 5)]
+
+
+def test_a_store_can_reach_back_with_periods_of_its_own(spark, store):
+    rows = [*[observation(year, 1.0) for year in (1990, 1995, 1996, 2001)], observation(1989, 1.0, run=2)]
+    calendar = Calendar(1990, [1990, 1995, 2000], ["early", "late"])
+    report = loader(store, calendar=calendar).load_extracts(observations(spark, *rows))
+    assert rows_of(report, "run_at", "status") == [(day(1), "loaded"), (day(2), "invalid")]
+    assert read(store, MAIN, "year", "period") == [(1990, "early"), (1995, "early"), (1996, "late"), (2001, None)]
 
 
 def test_a_run_of_only_nan_is_loaded_and_starts_the_summary(spark, store):
@@ -155,12 +212,16 @@ def test_a_restart_completes_the_derived_tables_without_loading_again(spark, sto
     loader(store, derive_from="table").commit_extracts(rows)
     assert (len(read(store, MAIN)), read(store, LATEST)) == (2, [])
 
-    monkeypatch.setattr(load, "prepare_backlog", lambda rows: pytest.fail("a finished run was loaded again"))
+    monkeypatch.setattr(load, "prepare_backlog", lambda *_, **__: pytest.fail("a finished run was loaded again"))
     loader(store, derive_from="table").load_extracts(rows)
     assert read(store, LATEST, "latest_year", "updated_at") == [(2021, day(2))]
     assert read(store, YEARLY_CHANGES, "year", "yoy_change") == [(2021, 25.0)]
     assert read(store, SUMMARY, "latest_gdp") == [(cents(5),)]
 
+    monkeypatch.undo()
+    loader(store, derive_from="table").load_extracts(observations(spark, observation(2020, 0.0, run=3, seq=3)))
+    assert (read(store, YEARLY_CHANGES), read(store, LATEST, "updated_at")) == ([], [(day(2),)])
+
 
 def test_a_rebuild_drops_outdated_rows_and_stamps_only_real_changes(spark, store):
     def rebuild(moment, *rows):

@@ -10,9 +10,10 @@ from macropanel.operators.groups import GROUP_SETTING
 from macropanel.operators.lookup import BROADCAST_SETTING, lookup
 from macropanel.operators.series import yearly_changes
 from macropanel.plans.merges import merge_main
-from macropanel.schemas import RUN_SERIES
+from macropanel.schemas import KEY, RUN_SERIES
+from macropanel.sinks.store import arrange
 from macropanel.sources import queries as sources
-from macropanel.sources.responses import entries, observations_of
+from macropanel.sources.responses import distinct_responses, entries, observations_of
 from macropanel.sources.tables import read_observations, read_panel, read_responses
 
 
@@ -44,15 +45,21 @@ def test_a_body_is_parsed_once_and_in_the_jvm(spark, awkward_dir, plan):
     assert text.count("parseJson") == 1 and "Python" not in text
 
 
+def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, awkward_dir, plan):
+    text = plan(distinct_responses(read_responses(spark, awkward_dir)))
+    unshuffled, shuffled = text.split(" Exchange ")
+    assert "LeftAnti" in unshuffled and "LeftSemi" in shuffled and shuffled.count("FileScan") == 1
+
+
 def test_cleaning_and_changes_share_one_shuffle_and_one_sort(spark, awkward_dir, plan):
     text = plan(yearly_changes(clean(mark_arrivals(read_observations(spark, awkward_dir))), RUN_SERIES))
     assert text.count("Exchange") == text.count("Sort ") == 1
 
 
-def test_a_merge_into_the_main_table_takes_one_shuffle_and_one_sort(spark, awkward_dir, store, plan):
+def test_a_merge_into_the_main_table_takes_one_shuffle_and_one_sort(spark, awkward_dir, plan):
     main = read_panel(spark, awkward_dir)
-    merged = merge_main(store, main, main.drop("continent").withColumn("run_at", F.now()), default_continents(spark))
-    text = plan(merged.sortWithinPartitions("shard", "indicator_code", "country_code", "year"))
+    merged = merge_main(main, main.drop("continent").withColumn("run_at", F.now()), default_continents(spark))
+    text = plan(merged.sortWithinPartitions(*KEY))
     assert text.count(" Exchange") == text.count("Sort ") == 1
 
 
@@ -87,8 +94,8 @@ def test_a_key_with_a_third_of_all_rows_is_reduced_before_series_are_gathered(sp
 
 
 @pytest.mark.parametrize("heavy", ["country_code", "indicator_code"])
-def test_a_heavy_country_or_indicator_is_spread_over_the_writing_tasks(spark, configure, store, heavy):
+def test_a_heavy_country_or_indicator_is_spread_over_the_writing_tasks(spark, configure, heavy):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(30_000).selectExpr("string(id) AS country_code", "string(id) AS indicator_code", "id")
     rows = rows.withColumn(heavy, F.when(F.col("id") % 2 == 0, "HOT").otherwise(F.col(heavy)))
-    assert largest_share(store.arrange(rows)) < 0.2
+    assert largest_share(arrange(rows)) < 0.2

@@ -2,10 +2,13 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from macropanel.catalog import GDP
+from macropanel.sources import queries
 from macropanel.sources.extract import EXTRACT_RUNS, FAILED_REQUESTS, GARBLED_RECORDS, extract
 from macropanel.sources.response_files import land_bodies, read_bodies, unreadable_bodies
-from macropanel.sources.responses import entries, garbled_of, observations_of, outcomes
+from macropanel.sources.responses import entries, garbled_of, observations_of, outcomes, with_pages
 from tests.builders import body, day, record, response, responses, rows_of
 
 
@@ -115,3 +118,18 @@ def test_bodies_come_back_from_text_files_unchanged(spark, tmp_path):
     assert rows_of(landed, "response_id", "body") == list(enumerate(bodies, 1))
     assert rows_of(unreadable_bodies(landed)) == [(2, bodies[1]), (3, bodies[2])]
     assert len(list(folder.glob("run=*"))) == 3
+
+
+def test_a_repeated_field_name_is_sound_in_a_session_with_default_settings(spark):
+    repeating = body(record(2020, 1)).replace('"value": 1', '"unit": "", "unit": "", "value": 9, "value": 1')
+    assert rows_of(observations_of(parsed(spark.newSession(), repeating)), "year", "value") == [(2020, 1.0)]
+
+
+def test_bodies_can_be_ingested_into_the_same_folder_again(spark, awkward_dir, tmp_path):
+    first, second = (queries.ingest_response_files(spark, awkward_dir, str(tmp_path)) for _ in range(2))
+    assert rows_of(first, "response_id", "pos") == rows_of(second, "response_id", "pos") != []
+
+
+def test_any_number_of_announced_pages_is_counted_through(spark):
+    pages = with_pages(spark.range(1), 2, F.lit(120_001))
+    assert rows_of(pages.agg(F.min("page"), F.max("page"), F.count("*"))) == [(2, 120_001, 120_000)]

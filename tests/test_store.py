@@ -7,9 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from macropanel import scratch
+from macropanel.operators.scope import touched_by
 from macropanel.schemas import LATEST, MAIN
 from macropanel.sinks.catalog_table import register_views, save_as_table
-from macropanel.sinks.store import Store
+from macropanel.sinks.store import MAX_FOLDERS, REMOVED, Store
 from tests.builders import cents, panel, rows_of, stored
 
 COPY = replace(MAIN, name="copy")
@@ -19,6 +20,10 @@ def many_countries(spark, value):
     return panel(spark, *[stored(2020, value, f"C{number}") for number in range(20)])
 
 
+def folders_of(store):
+    return {str(Path(urlsplit(file).path).parent) for file in store.read(MAIN).inputFiles()}
+
+
 def reopened(store):
     return Store(store.spark, store.root)
 
@@ -66,21 +71,30 @@ def test_the_second_of_two_writers_fails(store):
         rival.create(LATEST)
 
 
-def test_only_the_named_shards_are_rewritten_and_their_old_folders_are_listed(spark, store):
+def test_an_update_writes_only_its_rows_and_compacting_retires_the_old_folders(spark, store):
     store.replace({MAIN: many_countries(spark, 1)})
-    before = set(store.read(MAIN).inputFiles())
-    shards = store.shards_of(panel(spark, stored(2020, 2, "C3")))
+    news = panel(spark, stored(2020, None, "C3"), stored(2020, 2, "C4"), stored(2020, 3, "NEW"))
     with store.commit() as draft:
-        draft.write({MAIN: draft.read(MAIN, shards).withColumn("value", F.lit(2))}, shards)
-    (replaced,) = before - set(store.read(MAIN).inputFiles())
-    assert store.read(MAIN).count() == 20
-    assert store.unused_folders() == [str(Path(urlsplit(replaced).path).parent)]
+        draft.update({MAIN: news.withColumn(REMOVED, F.col("country_code") == "C4")})
+        assert draft.rows_written == 3
+    before, folders = rows_of(store.read(MAIN)), folders_of(store)
+    assert len(before) == 20
+    assert rows_of(store.read(MAIN, touched_by(news)), "country_code", "value") == [("C3", None), ("NEW", 3)]
 
+    store.compact()
+    assert rows_of(reopened(store).read(MAIN)) == before and set(store.unused_folders()) == folders
 
-def test_rows_outside_the_named_shards_are_refused(spark, store):
-    store.create(MAIN)
-    with pytest.raises(ValueError, match="outside"), store.commit() as draft:
-        draft.write({MAIN: many_countries(spark, 1)}, {0})
+
+def test_many_small_updates_are_merged_without_rewriting_the_table_or_losing_extra_columns(spark, store):
+    store.replace({MAIN: many_countries(spark, 1)})
+    traced, (oldest,) = replace(MAIN, columns={**MAIN.columns, "origin": "int"}), folders_of(store)
+    for number in range(MAX_FOLDERS):
+        news = panel(spark, stored(2020, 2, f"C{min(number, 2)}"))
+        with store.commit() as draft:
+            draft.update({traced: news.withColumns({"origin": F.lit(number), REMOVED: F.lit(number == 0)})})
+    assert oldest in folders_of(store) and len(folders_of(store)) == 2
+    assert store.read(MAIN).count() == 19
+    assert rows_of(store.read(traced).where("value = 2"), "country_code", "origin") == [("C1", 1), ("C2", MAX_FOLDERS - 1)]
 
 
 def test_sql_can_use_the_tables_by_name(spark, store):

@@ -1,15 +1,17 @@
 """Each call of a streaming job stands for a restart: it knows only what is on disk."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from macropanel.catalog import POPULATION, default_continents
 from macropanel.plans.load import Loader
 from macropanel.schemas import LATEST, MAIN, OBSERVATIONS, RESPONSES, STORED_PANEL, SUMMARY, YEARLY_CHANGES
 from macropanel.sinks.store import Store
-from macropanel.streaming import extract, monitoring, series
+from macropanel.streaming import monitoring, series
+from macropanel.streaming.extract import EXTRACTED, QUARANTINE, extract_stream
 from macropanel.streaming.landing import read_landing, replay
-from macropanel.streaming.refresh import QUARANTINE, refresh
-from macropanel.streaming.sinks import append_rows, merge_batches, read_appended, read_state, update_state
+from macropanel.streaming.refresh import refresh
+from macropanel.streaming.sinks import append_rows, merge_batches, merged_journal_folders, read_appended
 from tests.builders import (
     body,
     cents,
@@ -45,8 +47,8 @@ def deliver(spark, tmp_path):
     return deliver
 
 
-@pytest.mark.parametrize(("files", "starts"), [(1, 2), (6, 1)])
-def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, folder, files, starts):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_in_three_batches_with_one_restart(spark, tmp_path, folder, files):
     rows = in_arrival_order(OBSERVATIONS, [observation(2020, 1.0)] * 12)
     for file in range(files):
         land(tmp_path / f"{OBSERVATIONS.name}.parquet", OBSERVATIONS, rows[file::files])
@@ -57,7 +59,8 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, folder,
         merge_batches(stream, Store(spark, folder), "replay", lambda _, batch: batches.append(rows_of(batch, "seq")))
 
     replay(spark, str(tmp_path), OBSERVATIONS, folder, job)
-    assert (len(streams), len(batches)) == (starts, 3)
+    assert (len(streams), len(batches)) == (2, 3)
+    assert len(merged_journal_folders(Store(spark, folder))) == 3
     assert sorted(seq for batch in batches for (seq,) in batch) == list(range(1, 13))
 
 
@@ -126,10 +129,10 @@ def test_sound_runs_streamed_in_any_order_give_the_tables_of_a_batch_load(spark,
 
 def test_a_response_delivered_again_after_a_restart_is_extracted_once(spark, folder, deliver):
     rows = in_arrival_order(RESPONSES, [response(body(record(2020, 1), record(2021, "n/a"))), response("<html>")])
-    extract.extract_stream(deliver(RESPONSES, rows[:1] * 2), folder)
-    extract.extract_stream(deliver(RESPONSES, rows), folder)
-    assert rows_of(extract.read_extracted(spark, folder), "response_id", "pos", "value") == [(1, 0, 1.0)]
-    assert rows_of(extract.read_quarantine(spark, folder), "response_id", "reason") == [(1, "bad_value"), (2, "body")]
+    extract_stream(deliver(RESPONSES, rows[:1] * 2), Store(spark, folder))
+    extract_stream(deliver(RESPONSES, rows), Store(spark, folder))
+    assert rows_of(Store(spark, folder).read(EXTRACTED), "response_id", "pos", "value") == [(1, 0, 1.0)]
+    assert rows_of(Store(spark, folder).read(QUARANTINE), "response_id", "reason") == [(1, "bad_value"), (2, "body")]
 
 
 def test_neither_a_backfill_nor_a_late_old_run_moves_a_latest_value(spark, folder, deliver):
@@ -144,8 +147,8 @@ def test_neither_a_backfill_nor_a_late_old_run_moves_a_latest_value(spark, folde
         ],
     )
     for rows in ([repeat, backfill], [winner, unusable], [late, repeat]):
-        update_state(series.series_leaders(deliver(OBSERVATIONS, rows)), folder, "latest")
-    latest = series.latest_values(read_state(spark, folder, "latest"))
+        series.maintain_latest(deliver(OBSERVATIONS, rows), Store(spark, folder))
+    latest = series.read_latest(Store(spark, folder))
     assert rows_of(latest, "latest_year", "latest_value", "run_at") == [(2023, cents(2), day(2))]
 
 
@@ -183,8 +186,8 @@ def test_a_very_late_response_counts_in_its_own_window(spark, folder, deliver):
         ],
     )
     for rows in ([first, edge, much_later], [late, first]):
-        update_state(monitoring.request_totals(deliver(RESPONSES, rows)), folder, "health")
-    assert rows_of(monitoring.request_health(read_state(spark, folder, "health"))) == [
+        monitoring.watch_requests(deliver(RESPONSES, rows), Store(spark, folder))
+    assert rows_of(monitoring.request_health(Store(spark, folder))) == [
         (day(0), 2, 1, 200.5, 301, False),
         (day(10 * MINUTE), 1, 1, 100.0, 100, True),
         (day(90), 1, 0, 100.0, 100, False),
@@ -210,7 +213,40 @@ def test_an_alert_takes_more_than_five_percent_and_is_raised_once(spark, folder,
     known = panel(spark, stored(2020, 100), stored(2021, 0), stored(2022, None))
     values = [(2020, 105.004), (2020, 105.01), (2021, 0.004), (2021, -0.01), (2022, 9.0), (2023, 9.0), (2020, 1e18)]
     rows = in_arrival_order(OBSERVATIONS, [observation(year, value) for year, value in values])
-    table = monitoring.REVISION_ALERTS
     for _ in range(2):
-        monitoring.raise_alerts(deliver(OBSERVATIONS, rows), known, folder)
-    assert rows_of(read_appended(spark, folder, table), "seq", "new_value") == [(2, cents(105.01)), (4, cents(-0.01))]
+        monitoring.raise_alerts(deliver(OBSERVATIONS, rows), known, Store(spark, folder))
+    alerts = Store(spark, folder).read(monitoring.REVISION_ALERTS)
+    assert rows_of(alerts, "seq", "new_value") == [(2, cents(105.01)), (4, cents(-0.01))]
+
+
+@pytest.mark.parametrize("name", ["refresh", "changes", "summary", "latest"])
+def test_a_batch_of_one_series_writes_a_few_rows_however_large_the_store_is(spark, tmp_path, folder, deliver, name):
+    def rows_written_by(series_list, run):
+        before, store = set(tmp_path.glob("output/*/version-*/*.parquet")), Store(spark, folder)
+        if name == "refresh":
+            answer = response(body(*[record(2019 + run, run, *pair) for pair in series_list]), run, response_id=run)
+            refresh(deliver(RESPONSES, in_arrival_order(RESPONSES, [answer])), store, default_continents(spark))
+        else:
+            rows = in_arrival_order(OBSERVATIONS, [observation(2019 + run, run, run, *pair) for pair in series_list])
+            start = [panel(spark)] if name == "summary" else []
+            getattr(series, f"maintain_{name}")(deliver(OBSERVATIONS, rows), *start, store)
+        return sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("output/*/version-*/*.parquet")) - before)
+
+    everything = [(f"C{country}", f"I{indicator}") for country in range(20) for indicator in range(20)]
+    assert rows_written_by(everything, run=1) >= 400
+    assert 1 <= rows_written_by(everything[:1], run=2) <= 5
+
+
+def test_results_can_be_read_while_batches_still_wait(spark, folder, deliver):
+    seen = []
+
+    class Watched(Store):
+        def commit(self):
+            reader = Store(spark, folder)
+            if reader.has(monitoring.REQUEST_TOTALS):
+                seen.extend(rows_of(monitoring.request_health(reader), "responses"))
+            return super().commit()
+
+    batches = [[row] for row in in_arrival_order(RESPONSES, [response("[]")] * 2)]
+    monitoring.watch_requests(deliver(RESPONSES, *batches), Watched(spark, folder))
+    assert (1,) in seen
