@@ -1,19 +1,21 @@
 """Countries with a similar growth history, by neighbour descent (Dong, Charikar and Li, 2011).
 
-A neighbour of a neighbour is likely to be a neighbour. Points first meet in random groups; after that,
-each point introduces the nearest points that it knows to each other. Groups have a bounded size, so
-a round costs every point the same however many there are. Rounds go on until a sample of
-points, whose true neighbours one pass has found, shows that the wanted recall is reached.
+A neighbour of a neighbour is likely to be a neighbour. Points first meet in small cells between random
+planes; after that, each point introduces the nearest points that it knows to each other. Groups have a
+bounded size, so a round costs every point the same however many there are. Rounds go on until a sample
+of points, whose true neighbours one pass has found, shows that the wanted recall is reached.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count as count_from
+from operator import add, mul
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.catalog import GROWTH, TRACKED_YEARS
@@ -23,7 +25,8 @@ from macropanel.operators.reshape import values_of
 from macropanel.scratch import staged
 
 TRIAL_POINTS = 500
-RANDOM_GROUP_SIZE = 200
+CELL_SIZE = 50
+CUTTINGS = 8
 # A round that closes less than this share of the gap to the wanted recall makes the search widen.
 LEAST_PROGRESS = 0.2
 _GROUPS_AT_ONCE = 200
@@ -51,7 +54,7 @@ def peer_countries(panel: DataFrame, count: int = 5, years: tuple[int, int] = TR
     return nearest_neighbours(points, count).neighbours.toDF("country_code", "peer_code", "place", "distance")
 
 
-def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95) -> Search:
+def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.94) -> Search:
     """For each ``id`` and ``vector``: ``count`` other points, of which about ``recall`` are truly the nearest."""
     points = staged(points)
     # Among equal vectors, any count + 1 serve every point as well as all of them would.
@@ -64,32 +67,53 @@ def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95) -> S
 
 
 def _descend(members: DataFrame, count: int, recall: float) -> tuple[DataFrame, int]:
-    size, width = members.count(), 3 * count
-    trial = _true_reach(members, count)
-    wanted = recall * min(size, TRIAL_POINTS) * min(count, size - 1)
     known = members.selectExpr("id", "id AS neighbour", "0D AS distance", "0 AS place").limit(0)
-    groups, comparisons, found_before = _random_groups(members, size, -1).union(_random_groups(members, size, 0)), 0, 0
+    size, width, comparisons, found_before = members.count(), 4 * count, 0, 0
+    if size < 2:
+        return known, comparisons
+    count = min(count, size - 1)
+    trial = members.orderBy(F.xxhash64("id"), "id").limit(TRIAL_POINTS).toArrow().to_pandas()
+    truth, wanted = _true_reach(members, trial, count), recall * len(trial) * count
+    groups = _cells(members, size, trial, seed=0)
     for number in count_from(1):
         # A point has no use for one that is farther than all that it remembers.
         reaches = known.where(F.col("place") == width).select("id", F.col("distance").alias("reach"))
         guests = groups.join(members.join(reaches, "id", "left").fillna(math.inf, ["reach"]), "id")
-        candidates = _meet(guests, width).union(known.drop("place"))
-        pairs = candidates.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
-        known = staged(top_per_group(pairs, ["id"], ["distance", "neighbour"], width))
+        candidates = _meet(guests, width).union(known.drop("place")).distinct()
+        known = staged(top_per_group(candidates, ["id"], ["distance", "neighbour"], width))
 
-        comparisons += groups.groupBy("group").count().agg(F.expr("sum(count * (count - 1) div 2)")).first()[0] or 0
-        found = lookup(known, trial, ["id"], "inner").where(f"place <= {count} AND distance <= reach").count()
-        if found >= wanted:
+        comparisons += groups.groupBy("group").count().agg(F.expr("sum(count * (count - 1) div 2)")).first()[0]
+        nearest = lookup(known.where(F.col("place") <= count), truth, ["id"])
+        filled, found = nearest.agg(F.count("*"), F.count_if(F.col("distance") <= F.col("reach"))).first()
+        if found >= wanted and filled == size * count:
             return known, comparisons
         groups = _neighbourhoods(known, width)
-        if found - found_before < LEAST_PROGRESS * (wanted - found_before) and found < 2 * found_before:
-            groups, width = groups.union(_random_groups(members, size, number)), width + width // 2
-        found_before = found
+        if filled < size * count or found - found_before < LEAST_PROGRESS * (wanted - found_before):
+            groups, width = groups.union(_cells(members, size, trial, seed=number)), width + width // 2
+        groups, found_before = staged(groups), found
 
 
-def _random_groups(members: DataFrame, size: int, seed: int) -> DataFrame:
-    number = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(size // RANDOM_GROUP_SIZE + 1))
-    return members.select(F.xxhash64(F.lit(seed), number).alias("group"), "id")
+def _cells(members: DataFrame, size: int, trial: pd.DataFrame, seed: int) -> DataFrame:
+    """Each point's cell in several cuttings of space. A crowded cell is split at random.
+
+    The first cutting has no planes, so its groups are wholly random and connect all regions.
+    """
+    random, centre = np.random.default_rng(seed), np.median(np.stack(trial.vector), axis=0)
+    depth, cuttings = (size // CELL_SIZE).bit_length(), [[]]
+    for _ in range(CUTTINGS - 1):
+        # Planes at right angles to each other give cells of more even size.
+        rotations, _ = np.linalg.qr(random.normal(size=(depth // len(centre) + 1, len(centre), len(centre))))
+        cuttings.append([{"normal": list(axis), "offset": axis @ centre} for axis in np.vstack(rotations)[:depth]])
+    planes = F.from_json(F.lit(json.dumps(cuttings)), "array<array<struct<normal: array<double>, offset: double>>>")
+
+    def side(plane: Column) -> Column:
+        return F.aggregate(F.zip_with(plane["normal"], "vector", mul), F.lit(0.0), add) > plane["offset"]
+
+    cut = members.select("id", "vector", F.posexplode(planes).alias("cutting", "planes"))
+    placed = staged(cut.select("id", F.xxhash64(F.lit(seed), "cutting", F.transform("planes", side)).alias("cell")))
+    parts = staged(placed.groupBy("cell").agg(F.ceil(F.count("*") / CELL_SIZE).alias("parts")))
+    group = F.xxhash64("cell", F.pmod(F.xxhash64("cell", "id"), "parts"))
+    return lookup(placed, parts, ["cell"]).select(group.alias("group"), "id")
 
 
 def _neighbourhoods(known: DataFrame, width: int) -> DataFrame:
@@ -118,10 +142,9 @@ def _meet(guests: DataFrame, width: int) -> DataFrame:
     return groups.toDF("ids", "vectors", "reaches").mapInPandas(meet, _PAIRS)
 
 
-def _true_reach(members: DataFrame, count: int) -> DataFrame:
-    """For a sample of points, the distance to the farthest of their ``count`` true neighbours."""
-    trial = members.orderBy(F.xxhash64("id"), "id").limit(TRIAL_POINTS).collect()
-    ids, vectors = np.array([row.id for row in trial], object), np.array([row.vector for row in trial])
+def _true_reach(members: DataFrame, trial: pd.DataFrame, count: int) -> DataFrame:
+    """For each trial point, the distance to the farthest of its ``count`` true neighbours."""
+    ids, vectors = trial.id.values, np.stack(trial.vector)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
