@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.operators.lookup import broadcast_if_small
+
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 # The names that :func:`row_key` gives to its two columns.
@@ -72,13 +74,17 @@ class Workspace:
         self._rows = self._rows.dropDuplicates(self._held[-len(held) :])
         return held
 
-    def look_up(self, key: Sequence[Column], facts: DataFrame) -> Column:
-        """Each row's match in ``facts`` as a struct, or null. The first columns of ``facts`` are its unique key."""
+    def look_up(self, key: Sequence[Column], facts: DataFrame, usually_small: bool = False) -> Column:
+        """Each row's match in ``facts`` as a struct, or null. The first columns of ``facts`` are its unique key.
+
+        Stored facts that are ``usually_small`` are measured, and broadcast if they really are. Others are
+        shuffled and hashed, being far narrower than the texts that a merge join would have to sort.
+        """
         keys, name = [self._new_name() for _ in key], self._new_name()
         packed = facts.select(*facts.columns[: len(key)], F.struct(*facts.columns[len(key) :])).toDF(*keys, name)
+        packed = broadcast_if_small(packed) if usually_small else packed.hint("shuffle_hash")
         matches = [self.hold(part).eqNullSafe(F.col(theirs)) for part, theirs in zip(key, keys)]
-        # The facts are far narrower than the texts, which a merge join would have to sort.
-        self._rows = self._rows.join(packed.hint("shuffle_hash"), matches, "left")
+        self._rows = self._rows.join(packed, matches, "left")
         return F.col(name)
 
     def finish(self, where: Column | None = None, **results: Column) -> DataFrame:

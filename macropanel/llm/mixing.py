@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.llm.corpus import ROW_KEY, WORD, Workspace, row_key, whole_text
-from macropanel.operators.lookup import broadcast_if_small
 from macropanel.operators.ordering import numbered
 from macropanel.scratch import staged
 
@@ -65,7 +64,7 @@ def plan_mix(
     targets = _with_targets(weigh(sources), volume, max_epochs).select("source", "source_size", "rows", "target")
 
     work = Workspace(sized)
-    source = work.look_up([F.col("source")], broadcast_if_small(targets))
+    source = work.look_up([F.col("source")], targets, usually_small=True)
     epochs = F.when(F.col("size") > 0, source["target"] / source["source_size"]).otherwise(0.0)
     rated = work.finish(epochs=epochs, **{name: source[name] for name in ("source_size", "rows", "target")})
 
