@@ -24,6 +24,9 @@ PENALTY = 1.0
 _LEAST_SPREAD = 0.02
 # The shares of trusted documents that may fall below the cut at which the prior is read off.
 _CUT_SHARES = np.linspace(0.0, 0.8, 81)
+# Sides of the grid cells in which the corpus is summed up, finest first. Features lie between 0 and 1.
+_CELL_SIDES = (0.01, 0.04, 0.06, 0.09, 0.13, 0.2, 0.3, 2.0)
+_FIXED_POINT = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -44,12 +47,16 @@ class QualityModel:
         return slab_function(scores, "double")(whole_text())
 
 
-def fit_quality_model(documents: DataFrame, trusted: DataFrame, max_examples: int = 20_000) -> QualityModel:
+def fit_quality_model(
+    documents: DataFrame, trusted: DataFrame, max_examples: int = 20_000, max_cells: int = 50_000
+) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, with all documents as the unlabelled ones.
 
-    The weights are fitted on at most ``max_examples`` trusted and as many unlabelled documents, drawn
-    by hash. The prior is estimated from the whole corpus. Repeated rows count once, and trusted
-    ids that are null or unknown are ignored. Without any trusted document every score is 0.5.
+    At most ``max_examples`` trusted documents are used, drawn by hash. Every document counts towards
+    the prior and the risk; for the risk, alike ones are summed up in about ``max_cells`` groups at most.
+
+    Repeated rows count once, and trusted ids that are null or unknown are ignored. Without any trusted
+    document every score is 0.5.
     """
     describe = slab_function(
         lambda texts: list_array(np.full(len(texts), N_FEATURES), text_features(texts).astype(np.float32).ravel()),
@@ -58,23 +65,43 @@ def fit_quality_model(documents: DataFrame, trusted: DataFrame, max_examples: in
     described = documents.select("doc_id", *row_key(), describe(whole_text()).alias("features"))
     marks = trusted.select(F.col("doc_id").cast("long").alias("id"), F.lit(True).alias("trusted")).distinct()
     corpus = staged(described.dropDuplicates(ROW_KEY).join(marks, "id", "left"))
-    size, n_trusted = corpus.agg(F.count("*"), F.count("trusted")).first()
+    n_trusted = corpus.where("trusted").count()
     if n_trusted == 0:
         return QualityModel((0.0,) * N_FEATURES, 0.0, 1.0)
     positives = _draw(corpus.where("trusted"), n_trusted, max_examples)
-    unlabelled = _draw(corpus, size, max_examples)
+    unlabelled, counts = _sum_up(corpus, max_cells)
 
     # Any prior ranks documents about alike, and a ranking is all that the estimate needs.
-    ranker = minimise_risk(positives[::2], unlabelled, prior=0.5)
+    ranker = minimise_risk(positives[::2], unlabelled, counts, prior=0.5)
     prior = _estimate_prior(corpus, ranker.weights, positives[1::2] if len(positives) > 1 else positives)
-    return minimise_risk(positives, unlabelled, prior)
+    return minimise_risk(positives, unlabelled, counts, prior)
 
 
 def _draw(rows: DataFrame, size: int, count: int) -> np.ndarray:
     """The features of the ``count`` rows of lowest hash. A filter first thins the rows to about twice that."""
     ticket = F.xxhash64(*ROW_KEY) / 2.0**64 + 0.5
     drawn = rows.where(ticket <= (2 * count + 100) / size).orderBy(ticket).limit(count).select("features").toArrow()
-    return drawn["features"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, N_FEATURES)
+    return _matrix(drawn["features"])
+
+
+def _sum_up(corpus: DataFrame, max_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean features and number of the documents in each cell of the finest grid that has few enough."""
+
+    def cell(side: float) -> Column:
+        return F.xxhash64(F.transform("features", lambda feature: F.floor(feature / side)))
+
+    occupied = corpus.agg(*[F.approx_count_distinct(cell(side)) for side in _CELL_SIDES]).first()
+    side = next(side for side, cells in zip(_CELL_SIDES, occupied) if cells <= max_cells)
+    # Whole numbers add up to the same sum in any order.
+    sums = F.array(*[F.sum((F.col("features")[number] * _FIXED_POINT).cast("long")) for number in range(N_FEATURES)])
+    summed = corpus.groupBy(cell(side).alias("cell")).agg(sums.alias("sums"), F.count("*").alias("count"))
+    cells = summed.toArrow().sort_by("cell")
+    counts = cells["count"].to_numpy()
+    return _matrix(cells["sums"]) / _FIXED_POINT / counts[:, None], counts
+
+
+def _matrix(features: pa.ChunkedArray) -> np.ndarray:
+    return features.combine_chunks().flatten().to_numpy().astype(float).reshape(-1, N_FEATURES)
 
 
 def _estimate_prior(corpus: DataFrame, weights: tuple[float, ...], unseen_positives: np.ndarray) -> float:
@@ -97,17 +124,20 @@ def _estimate_prior(corpus: DataFrame, weights: tuple[float, ...], unseen_positi
     return float(np.clip(corpus_above[best] / trusted_above[best], 0.01, 1.0))
 
 
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
+def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, counts: np.ndarray, prior: float) -> QualityModel:
     """Minimise the non-negative positive-unlabelled risk, by Adam on standardised features.
 
-    The loss is the sigmoid. As it is bounded, a slightly wrong prior can misplace only a few documents.
+    Each unlabelled row stands for as many documents as ``counts`` says. The loss is the sigmoid. As it
+    is bounded, a slightly wrong prior can misplace only a few documents.
     """
-    centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_SPREAD)
+    shares = counts / counts.sum()
+    centre = shares @ unlabelled
+    spread = np.maximum(np.sqrt(shares @ (unlabelled - centre) ** 2), _LEAST_SPREAD)
     good, mixed = (np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in (positives, unlabelled))
     decay = np.append(np.full(len(centre), PENALTY / len(good)), 0.0)
     weights, momentum, energy = np.zeros((3, len(decay)))
     for step in range(1, STEPS + 1):
-        gradient = _risk_gradient(weights, good, mixed, prior) + decay * weights
+        gradient = _risk_gradient(weights, good, mixed, shares, prior) + decay * weights
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
@@ -116,11 +146,14 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
     return QualityModel(tuple(slopes.tolist()), float(weights[-1] - slopes @ centre), prior)
 
 
-def _risk_gradient(weights: np.ndarray, good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
+def _risk_gradient(
+    weights: np.ndarray, good: np.ndarray, mixed: np.ndarray, shares: np.ndarray, prior: float
+) -> np.ndarray:
     """The gradient of ``prior * (1 - good score) + max(0, mixed score - prior * good score)``, in mean scores."""
-    scores = [_sigmoid(rows @ weights) for rows in (good, mixed)]
-    good_slope, mixed_slope = (own * (1 - own) @ rows / len(rows) for own, rows in zip(scores, (good, mixed)))
-    bad_risk = scores[1].mean() - prior * scores[0].mean()
+    good_scores, mixed_scores = _sigmoid(good @ weights), _sigmoid(mixed @ weights)
+    good_slope = (good_scores * (1 - good_scores)) @ good / len(good)
+    mixed_slope = (shares * mixed_scores * (1 - mixed_scores)) @ mixed
+    bad_risk = shares @ mixed_scores - prior * good_scores.mean()
     return -prior * good_slope + (bad_risk > 0) * (mixed_slope - prior * good_slope)
 
 

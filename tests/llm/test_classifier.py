@@ -35,7 +35,7 @@ def test_the_prior_is_estimated_and_odd_rows_are_scored(spark):
     rows = [(number, prose(number) if number % 5 < 3 else prose(number).replace(" ", " <> ")) for number in range(2_000)]
     trusted = [(number,) for number in range(0, 2_000, 5)] + [(None,), (0,), (-5,)]
     documents = frame(spark, rows + odd_rows())
-    model = fit_quality_model(documents, frame(spark, trusted), max_examples=300)
+    model = fit_quality_model(documents, frame(spark, trusted), max_examples=300, max_cells=200)
     assert model.prior == pytest.approx(0.6, abs=0.05)
     scores = documents.select("doc_id", model.score()).collect()
     assert all(0 <= score <= 1 for _, score in scores) and dict(scores)[9001] == dict(scores)[9002]
@@ -52,7 +52,7 @@ def test_without_trusted_documents_nothing_is_known(spark, rows):
 def test_the_risk_on_bad_documents_does_not_go_negative_when_the_model_could_memorise():
     draw = np.random.default_rng(0)
     positives, unlabelled = draw.normal(size=(30, 100)), draw.normal(size=(60, 100))
-    model = minimise_risk(positives, unlabelled, prior=0.6)
+    model = minimise_risk(positives, unlabelled, np.ones(60), prior=0.6)
     as_bad = [np.mean(1 / (1 + np.exp(-rows @ model.weights - model.bias))) for rows in (unlabelled, positives)]
     assert as_bad[0] - 0.6 * as_bad[1] > -0.05
 
