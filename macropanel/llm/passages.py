@@ -1,7 +1,7 @@
 """Removing repeated passages by content-defined chunking.
 
 A gear hash (Xia and others, 2014) rolls over a text's bytes, white space left out. A chunk ends at a word
-whose hash exceeds that of its neighbours on both sides. As that depends on nearby content alone, two copies
+whose hash no neighbour on either side exceeds. As that depends on nearby content alone, two copies
 of a passage are cut alike wherever they stand, and an insertion disturbs only the chunks next to it.
 Only the chunks' digests are compared across the corpus.
 """
@@ -46,14 +46,14 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 25, horizon: i
     """
     digest = slab_function(partial(_digests, horizon=horizon), "array<long>")
     digests = documents.select(document_id().alias("id"), digest(whole_text()).alias("digests"))
-    chunks = staged(digests.select("id", F.explode("digests").alias("digest")))
+    chunks = staged(digests.select("id", F.explode(F.array_distinct("digests")).alias("digest")))
     shared = staged(
         chunks.groupBy("digest")
         .agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where(F.col("first") < F.col("last"))
     )
     duplicates = (
-        chunks.join(shared.hint("shuffle_hash"), "digest")
+        chunks.join(shared, "digest")
         .where(F.col("id") > F.col("first"))
         .groupBy("id")
         .agg(F.collect_set("digest").alias("digests"))
@@ -88,7 +88,7 @@ def cut_chunks(words: Words, horizon: int) -> tuple[np.ndarray, np.ndarray, np.n
     peak = gears > 0
     for step in range(1, horizon + 1):
         apart = owners[step:] != owners[:-step]
-        peak[step:] &= apart | (gears[step:] > gears[:-step])
+        peak[step:] &= apart | (gears[step:] >= gears[:-step])
         peak[:-step] &= apart | (gears[:-step] >= gears[step:])
     is_bound = np.append(True, peak)
     is_bound[words.offsets] = True

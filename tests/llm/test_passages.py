@@ -71,5 +71,10 @@ def test_odd_rows_and_repeats_within_a_text(spark):
     assert keeps_other_columns(result)
 
 
+def test_a_passage_of_one_word_over_and_over_is_caught_too(spark):
+    rows = [(number, f"{prose(number)} {'ha ' * (60 + number)}{prose(-number - 1)}") for number in range(2)]
+    assert by_id(drop_repeated_passages(frame(spark, rows)), "n_removed_words")[1][0] >= 45
+
+
 def test_an_empty_table(spark):
     assert drop_repeated_passages(frame(spark, [])).collect() == []
