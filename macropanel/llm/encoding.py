@@ -10,23 +10,29 @@ from macropanel.llm.words import group_sums, list_array, slabs
 
 MAX_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 500
-_PROBE = "".join(f"{gap}{gap}It's 42, né(e){gap}x" for gap in WHITESPACE)
+# How a vocabulary marks the tokens that end a word, if it does.
+_WORD_END = "</w>"
+_PROBE = "".join(f"{gap}{gap}It's 42, né(e){gap}x, y.z. etc.) the end..." for gap in WHITESPACE)
 
 
 class TextEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Each different
-    word is then encoded only once and remembered, which is several times faster.
+    If the tokenizer drops white space and parts words from their punctuation, a text's ids are those of
+    these pieces in turn. Each different one is then encoded once and remembered, which is several times faster.
     """
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
         self._forget()
-        probe = pa.array([_PROBE])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([_PROBE, *added])])
         self.by_word = np.array_equal(self._encode_by_word(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +50,8 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        spaced = pc.replace_substring_regex(texts.cast(pa.string()), "([a-zß-öø-ÿ])([.,])", r"\1 \2")
+        split = pc.ascii_split_whitespace(spaced)
         words = split.flatten().dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), group_sums(ids.value_lengths().to_numpy(), split.offsets.to_numpy())
@@ -55,14 +62,25 @@ class TextEncoder:
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        learned = [self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        known, ids = [self._words], [self._ids]
+        for chosen, encode in (((places < 0) & plain, self._encode_plain), ((places < 0) & ~plain, self._encode_each)):
+            new = words.filter(chosen)
+            places[chosen] = sum(map(len, known)) + np.arange(len(new))
+            known.append(new)
+            ids += [encode(new[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(new), _WORDS_PER_CALL)]
+        self._words, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
         return self._ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    def _encode_plain(self, words: list[str]) -> pa.ListArray:
+        """Words of letters are encoded faster as one text, and told apart again if each has just one word end."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids])
+        return list_array(np.diff(ends, prepend=-1), ids) if len(ends) == len(words) else self._encode_each(words)
+
+    def _encode_each(self, words: list[str]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return list_array(counts, np.array(encoding.ids, np.uint32))
 

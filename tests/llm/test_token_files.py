@@ -39,7 +39,8 @@ def test_odd_rows_survive_small_chunks_and_can_be_read_at_random(spark, tokenize
     write_tokens(frame(spark, rows), folder, tokenizer_file, end_id, chunk_ids=1_000)
     back = sorted(read_tokens(spark, folder).collect(), key=lambda row: row.start)
     streams = [np.frombuffer(row.ids, "<u4").tolist() for row in back]
-    expected = [(row[0] or 0, [*ids, end_id]) for row, ids in zip(rows, plain_ids(tokenizer_file, [row[1] for row in rows]))]
+    plain = plain_ids(tokenizer_file, [row[1] for row in rows])
+    expected = [(row[0] or 0, [*ids, end_id]) for row, ids in zip(rows, plain)]
     assert sorted(zip([row.doc_id or 0 for row in back], streams)) == sorted(expected)
     assert [row.doc_id or 0 for row in back] == sorted(row[0] or 0 for row in rows)
     assert [row.start for row in back] == np.cumsum([0, *map(len, streams)])[:-1].tolist()
@@ -60,7 +61,7 @@ def test_an_empty_table(spark, tokenizer_file, tmp_path):
 def test_remembering_words_never_changes_an_id(name, by_word, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_REMEMBERED_BYTES", 30_000)
     file, draw = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(2)
-    parts = [*" \t\n\x0b\x0c\r\x1c\x85\u00a0\u2003\u0301\u030c\x00aJΣİß😀1.'", "'s", "the", "<|endoftext|>"]
+    parts = [*" \t\n\x0b\x0c\r\x1c\x85\u00a0\u2003\u0301\u030c\x00aJΣİß😀1.,'", "'s", "the", "<|endoftext|>"]
     encoder = encoding.TextEncoder(file)
     assert encoder.by_word == by_word
     for _ in range(8):
