@@ -185,6 +185,7 @@ def _bootstrap(mentions: DataFrame, certain: DataFrame, settings: Bootstrapping)
     known = staged(certain.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence")))
     # Decimals add up to the same sum in any order.
     score = F.sum(F.col("confidence").cast("decimal(7,6)")).cast("double") / (F.col("count") + settings.doubt)
+    best = F.max(F.struct("confidence", "kind")).alias("best")
     for _ in range(settings.rounds):
         trusted = staged(
             graph.join(known, "value")
@@ -192,7 +193,7 @@ def _bootstrap(mentions: DataFrame, certain: DataFrame, settings: Bootstrapping)
             .agg(score.alias("confidence"), F.count("*").alias("support"))
             .where((F.col("confidence") >= settings.min_score) & (F.col("support") >= settings.min_support))
         )
-        proposed = graph.join(trusted, "pattern").groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        proposed = graph.join(trusted, "pattern").groupBy("value").agg(best)
         risen = staged(
             proposed.join(known, "value", "left")
             .where(F.col("best.confidence") > F.coalesce("confidence", F.lit(0.0)))

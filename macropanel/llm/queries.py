@@ -71,7 +71,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data. Counts and digest cover checked forms; learned kinds begin with likely_."""
+    """Each document's spans of personal data. Counts and digest leave out the learned ones, named likely_<kind>."""
     documents = read_documents(spark, data_dir)
     kind = F.when(F.col("learned"), F.concat(F.lit("likely_"), "kind")).otherwise(F.col("kind"))
     span = F.struct("start", F.array_position(F.lit(list(FORMS)), kind), "end", kind.alias("kind"))

@@ -32,7 +32,7 @@ def test_held_out_labels_are_predicted_but_never_used(spark, sample, sample_dir,
 
 
 def test_the_prior_is_estimated_and_odd_rows_are_scored(spark):
-    rows = [(number, prose(number) if number % 5 < 3 else prose(number).replace(" ", " <> ")) for number in range(2_000)]
+    rows = [(number, prose(number).replace(" ", " " if number % 5 < 3 else " <> ")) for number in range(2_000)]
     trusted = [(number,) for number in range(0, 2_000, 5)] + [(None,), (0,), (-5,)]
     documents = frame(spark, rows + odd_rows())
     model = fit_quality_model(documents, frame(spark, trusted), max_examples=300, max_cells=200)

@@ -40,7 +40,8 @@ def test_the_sample_matches_a_search_at_every_position(spark, sample, sample_dir
     expected = {}
     for row in sample:
         n_words, hit, items = search(row["text"])
-        expected[row["doc_id"]] = (n_words, len(hit), len(items), sha256(",".join(items).encode()).hexdigest(), bool(hit))
+        digest = sha256(",".join(items).encode()).hexdigest()
+        expected[row["doc_id"]] = (n_words, len(hit), len(items), digest, bool(hit))
     columns = ["n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
     assert by_id(benchmark_overlap(spark, sample_dir), *columns) == expected
 
@@ -54,7 +55,8 @@ def test_crowded_buckets_short_items_and_odd_rows(spark, portion_bytes):
 
     tail = " ".join(prose("long", 60_000).split()[-10:])
     items = [(number, babble(draw.randint(6, 14))) for number in range(30)]
-    items += [items[0], (100, items[1][1]), (None, "Ünï😀code İ"), (101, None), (102, "..."), (103, tail), (104, "c d")]
+    items += [items[0], (100, items[1][1]), (None, "Ünï😀code İ")]
+    items += [(101, None), (102, "..."), (103, tail), (104, "c d")]
     rows = [(number, babble(draw.randint(0, 120))) for number in range(200)] + [(300, "c"), (301, "d"), *odd_rows()]
     search = plain_search(items)
     result = with_contamination(frame(spark, rows), frame(spark, items, ITEM), portion_bytes=portion_bytes).collect()

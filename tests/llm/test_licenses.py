@@ -51,7 +51,8 @@ def test_containment_is_exact_and_needs_one_passage(spark):
     templates = frame(spark, [("MIT", template), ("MIT", template), ("short", "of this"), (None, None)], TEMPLATE)
     found = find_licenses(frame(spark, rows + odd_rows()), templates).collect()
     containment = len(shingles(template) & shingles(edited)) / len(shingles(template))
-    assert sorted((row.start_word, row.doc_id, row.containment) for row in found) == [(0, 1, containment), (30_000, None, 1)]
+    expected = [(0, 1, containment), (30_000, None, 1)]
+    assert sorted((row.start_word, row.doc_id, row.containment) for row in found) == expected
 
 
 def test_neighbouring_notices_are_both_reported(spark):

@@ -39,9 +39,10 @@ def checked_spans(text):
 
 def test_checked_forms_match_plain_regular_expressions(spark, sample, tmp_path):
     draw = random.Random(1)
-    parts = ["a", "😀", ".", "@", "+", "-", " ", "(", "_", "1", "0", "256", "x.io", "1.2", "4111 1111 1111 1111", "+1 555"]
+    parts = [*"a😀.@+- (_10", "256", "x.io", "1.2", "4111 1111 1111 1111", "+1 555"]
     texts = [row["text"] for row in sample] + ["".join(draw.choices(parts, k=40)) for _ in range(500)]
-    texts += [None, "", "a@b.c_d@e.f", "0000000000255.1.1.1", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "1.2.3.4@x.io", "+424242424242"]
+    texts += [None, "", "a@b.c_d@e.f", "0000000000255.1.1.1", "1.2.3.4.5.6.7.8", "999.1.1.1.1"]
+    texts += ["1.2.3.4@x.io", "+424242424242"]
     result = personal_data(spark, write_tables(tmp_path, documents=table(list(enumerate(texts)))))
     found = by_id(result, *[f"n_{kind}" for kind in PLAIN_FORMS], "base_sha256", "spans")
     for doc_id, text in enumerate(texts):
