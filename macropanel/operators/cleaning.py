@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.calendar import STANDARD_CALENDAR, Calendar, decade_of, period_of
 from macropanel.functions.numbers import is_number, round_cents
 from macropanel.operators.groups import split_by_group_size
-from macropanel.operators.lookup import lookup
+from macropanel.operators.lookup import broadcast_if_small
 from macropanel.operators.picking import keep_first
 from macropanel.schemas import RUN_KEY, SERIES
 
@@ -71,7 +71,7 @@ def with_calendar(rows: DataFrame, calendar: Calendar = STANDARD_CALENDAR) -> Da
 
 def with_continent(rows: DataFrame, continents: DataFrame) -> DataFrame:
     """Add ``continent``. A country that the map lacks keeps its rows and gets null."""
-    mapped = lookup(rows, continents.select("country_code", "continent"), ["country_code"])
+    mapped = rows.join(broadcast_if_small(continents).select("country_code", "continent"), "country_code", "left")
     return mapped.select(*rows.columns, "continent")
 
 

@@ -1,6 +1,7 @@
 """Joins of a large table with a table that has one row per join key."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +10,21 @@ BROADCAST_SETTING = "spark.macropanel.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
 
+_is_small: WeakKeyDictionary[DataFrame, bool] = WeakKeyDictionary()
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a stored or checkpointed table, and mark it for broadcast only if it is small.
 
     A row is measured as JSON text, which covers any column type and errs on the large side.
-    Measuring stops once the number of rows alone exceeds the limit.
+    Measuring stops once the number of rows alone exceeds the limit, and is done once per DataFrame.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    measured = table.coalesce(1).limit(limit // ROW_OVERHEAD_BYTES + 1)
-    size = measured.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES})").first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    if table not in _is_small:
+        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        measured = table.coalesce(1).limit(limit // ROW_OVERHEAD_BYTES + 1)
+        size = measured.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES})").first()[0] or 0
+        _is_small[table] = size <= limit
+    return F.broadcast(table) if _is_small[table] else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
