@@ -169,7 +169,7 @@ def _placed_in_series(arrivals: DataFrame) -> DataFrame:
 
 
 def _placed_after(past: Past, arrivals: DataFrame) -> DataFrame:
-    """Like :func:`_placed_in_series`, among the keys of earlier loads. These arrived first, so they win within a run."""
+    """Like :func:`_placed_in_series`, among the keys of earlier loads, which arrived first in their runs."""
     prior, has_value = F.col("prior"), F.col("value").isNotNull()
     settled = with_changes(past.keys, RUN_SERIES).select(
         *past.keys.columns, F.col("yoy_change").alias("prior_change"), F.lit(True).alias("prior")

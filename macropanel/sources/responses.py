@@ -85,7 +85,7 @@ def entries(responses: DataFrame) -> DataFrame:
 
 
 def with_pages(rows: DataFrame, first: int, last: Column) -> DataFrame:
-    """One row for each ``page`` from ``first`` to ``last``, counted in two levels since a body can announce any number."""
+    """One row for each ``page`` from ``first`` to ``last``, in two levels as a body can announce any number."""
     start = F.col("_start")
     starts = rows.withColumn("_start", F.explode(F.sequence(F.lit(first), last, F.lit(_PAGES_PER_STEP))))
     pages = F.sequence(start, start + F.least(last - start, F.lit(_PAGES_PER_STEP - 1)))

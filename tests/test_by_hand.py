@@ -111,7 +111,8 @@ def test_a_failure_is_recovered_only_by_the_same_run_and_page(given):
 
 
 def test_only_sound_answers_announce_pages_to_retry(given):
-    assert given(responses=ATTEMPTS)("retry_plan", "run_at", "page", "expected_pages", "attempts", "last_attempt_at") == [
+    columns = ["run_at", "page", "expected_pages", "attempts", "last_attempt_at"]
+    assert given(responses=ATTEMPTS)("retry_plan", *columns) == [
         (day(1), 2, 4, 2, day(3)),
         (day(1), 3, 4, 0, None),
         (day(2), 1, 1, 1, day(4)),
@@ -126,7 +127,8 @@ def test_a_value_is_withdrawn_by_blank_answers_since_its_last_value(given):
         4: [(2018, None), ("2019Q1", None)],
     }
     answers = [response(body(*[record(*pair) for pair in records]), run) for run, records in runs.items()]
-    query = given(stored_series(2018, [1, 2, 3, 4, None]), responses=[*answers, response(body(record(2021, 1)), 5, status=500)])
+    answers.append(response(body(record(2021, 1)), 5, status=500))
+    query = given(stored_series(2018, [1, 2, 3, 4, None]), responses=answers)
     expected = [(2018, 1, 2, day(3)), (2021, 4, 1, day(1))]
     assert query("withdrawn_values", "year", "stored_value", "blank_runs", "blank_since") == expected
 
@@ -167,7 +169,8 @@ def test_coverage_ignores_nulls_and_lists_pairs_with_nothing(given):
 
 
 def test_a_series_is_stale_from_two_years_behind(given):
-    rows = [stored(2023, 1), stored(2022, 1, "USA"), stored(2021, 1, "CHN", extracted_at=None), stored(2025, None, "CHN")]
+    rows = [stored(2023, 1), stored(2022, 1, "USA"), stored(2021, 1, "CHN", extracted_at=None)]
+    rows.append(stored(2025, None, "CHN"))
     assert given(rows)("stale_series") == [("CHN", GDP, 2021, 2023, 2, None)]
 
 
@@ -184,7 +187,8 @@ def test_a_frozen_stretch_needs_five_unbroken_years_other_than_zero(given):
 
 
 def test_running_trade_dollars_start_with_the_first_gdp_and_bridge_gaps(given):
-    rows = stored_series(2019, [30, 30, 10, 10, None], indicator=EXPORTS) + stored_series(2019, [20] * 5, indicator=IMPORTS)
+    rows = stored_series(2019, [30, 30, 10, 10, None], indicator=EXPORTS)
+    rows += stored_series(2019, [20] * 5, indicator=IMPORTS)
     columns = ["year", "balance_pct", "openness_pct", "balance_dollars", "running_dollars"]
     assert given(rows + stored_series(2020, [500, None, 200]))("trade_history", *columns) == [
         (2019, 10, 50, None, None),
@@ -197,7 +201,8 @@ def test_running_trade_dollars_start_with_the_first_gdp_and_bridge_gaps(given):
 def test_a_null_value_gives_a_row_in_slices_and_counts(given):
     rows = [stored(2009, 5, indicator=GROWTH), stored(2010, None), stored(2023, 2, indicator=GROWTH)]
     query = given([*rows, stored(2024, None, indicator=GROWTH), stored(2015, 1, "USA", "LOCAL")])
-    assert query("wide_panel", "year", "gdp", "growth") == [(2009, None, 5), (2010, None, None), (2023, None, 2), (2024, None, None)]
+    wide = [(2009, None, 5), (2010, None, None), (2023, None, 2), (2024, None, None)]
+    assert query("wide_panel", "year", "gdp", "growth") == wide
     assert query("filter_observations", "year") == [(2010,), (2023,)]
     assert query("count_indicators") == [("IND", 2), ("USA", 1)]
     assert query("conditional_avg") == [("IND", 3.5), ("USA", None)]
@@ -213,7 +218,11 @@ def test_the_text_nan_is_the_null_period(given):
 
 def test_unmapped_countries_are_a_continent_apart_from_the_total(given):
     figures = {"IND": (100, 1, 4), "CHN": (300, 2, 8), "USA": (600, 3, None), "BRA": (50, 0, 1)}
-    rows = [stored(2020, v, code, what) for code, own in figures.items() for v, what in zip(own, (GDP, POPULATION, GROWTH))]
+    rows = [
+        stored(2020, value, code, indicator)
+        for code, own in figures.items()
+        for value, indicator in zip(own, (GDP, POPULATION, GROWTH))
+    ]
     assert given(rows)("continent_rollup") == [
         (2020, "all", None, 3, 1000, 6, 1.0, approx(7)),
         (2020, "continent", None, 1, 600, 3, approx(0.6), None),
@@ -230,9 +239,9 @@ def test_growth_and_indices_need_positive_values_and_count_missing_years(given):
 
 
 def test_a_fall_ties_with_an_equal_rise_and_the_smaller_code_wins(given):
-    moves = {"b": (10, 15), "Z": (10, 5), "A": (2, 1), "C": (1, 3), "D": (0, 99)}
-    rows = [row for code, (base, value) in moves.items() for row in stored_series(2018, [base, None, value], country=code)]
-    assert given(rows)("top_movers", "place", "country_code", "yoy_change") == [(1, "C", 200), (2, "A", -50), (3, "Z", -50)]
+    moves = {"b": (10, None, 15), "Z": (10, None, 5), "A": (2, None, 1), "C": (1, None, 3), "D": (0, None, 99)}
+    query = given(row for code, values in moves.items() for row in stored_series(2018, values, country=code))
+    assert query("top_movers", "place", "country_code", "yoy_change") == [(1, "C", 200), (2, "A", -50), (3, "Z", -50)]
 
 
 def test_quartiles_keep_equal_values_and_interpolate(given):

@@ -81,7 +81,9 @@ def test_an_unrounded_double_is_stored_by_its_shortest_form_rounded_away_from_ze
     assert apply(spark, rounded_decimal, list(expected)) == list(map(cents, expected.values()))
 
 
-@pytest.mark.parametrize("edges, labels", [((1990, 1990, 2000), "ab"), ((2000, 1990), "a"), ((1990, 2000), "ab"), ((1990,), "")])
+@pytest.mark.parametrize(
+    "edges, labels", [((1990, 1990, 2000), "ab"), ((2000, 1990), "a"), ((1990, 2000), "ab"), ((1990,), "")]
+)
 def test_edges_must_ascend_and_match_the_labels(edges, labels):
     with pytest.raises(ValueError, match="edge"):
         Calendar(1990, edges, list(labels))

@@ -16,6 +16,7 @@ from macropanel.schemas import (
     LATEST,
     MAIN,
     OBSERVATIONS,
+    RESPONSES,
     STORED_PANEL,
     SUMMARY,
     YEARLY_CHANGES,
@@ -29,6 +30,7 @@ from tests.builders import (
     body,
     cents,
     day,
+    in_arrival_order,
     observation,
     observations,
     ordered,
@@ -118,7 +120,7 @@ def test_a_backfill_moves_the_latest_year_only_when_deriving_from_runs(spark, st
 
 
 def test_a_response_delivered_again_changes_no_file(spark, store, tmp_path):
-    answers = [response(body(record(2019 + run % 2, run)), run, response_id=run, fetched_at=day(run)) for run in (1, 2, 3)]
+    answers = in_arrival_order(RESPONSES, [response(body(record(2019 + run % 2, run)), run) for run in (1, 2, 3)])
     loader(store).load_responses(responses(spark, *answers))
     files = set(tmp_path.rglob("*"))
     loader(store).load_responses(responses(spark, *answers, answers[0]))
@@ -129,8 +131,8 @@ def test_late_rows_complete_their_run_in_all_tables_and_newer_runs_still_win(spa
     on_time = [observation(2020, 1.0), observation(2019, 10.0, country="USA"), observation(2021, 40.0, country="USA")]
     on_time += [observation(2018, math.nan), observation(2020, 11.0, run=2), observation(2021, 22.0, run=2)]
     on_time += [observation(2020, 1.0, 2, "USA", GROWTH)]
-    late = [observation(2021, 2.0), observation(2022, 3.0), observation(2018, 7.0), observation(2019, 99.0, country="USA")]
-    late += [observation(2020, 20.0, country="USA"), observation(2022, 60.0, country="USA")]
+    late = [observation(2021, 2.0), observation(2022, 3.0), observation(2018, 7.0)]
+    late += [observation(*pair, country="USA") for pair in [(2019, 99.0), (2020, 20.0), (2022, 60.0)]]
     loader(store).load_extracts(observations(spark, *on_time))
     report = loader(store).load_extracts(observations(spark, *on_time, *late))
 
@@ -157,7 +159,8 @@ def test_late_rows_complete_their_run_in_all_tables_and_newer_runs_still_win(spa
 
 def test_bad_late_rows_reject_only_themselves_and_a_rejected_run_stays_rejected(spark, store):
     on_time = [observation(2020, 1.0), observation(1999, 1.0, run=2), observation(2022, 1e9, 3, "USA")]
-    late = [observation(1999, 1.0), observation(2021, 2.0), observation(2022, 3.0, run=2), observation(2021, 0.01, 3, "USA")]
+    late = [observation(1999, 1.0), observation(2021, 2.0), observation(2022, 3.0, run=2)]
+    late.append(observation(2021, 0.01, 3, "USA"))
     loader(store).load_extracts(observations(spark, *on_time))
     report = loader(store).load_extracts(observations(spark, *on_time, *late).where("seq > 3"))
     assert rows_of(report, "run_at", "load", "status", "inserted") == [

@@ -5,7 +5,8 @@ from macropanel.sinks.spreadsheet import export_series, read_export
 from tests.builders import cents, panel, rows_of, stored
 
 YEARS = (2020, 2021)
-NAMES = ['Isle, "the" ', " two\nlines", "carriage\r\nreturn\r", "", "back\\slash\\", '"', '""', "#Café 𝔘", "null", "\t"]
+NAMES = ['Isle, "the" ', " two\nlines", "carriage\r\nreturn\r", "", "back\\slash\\", '"', '""']
+NAMES += ["#Café 𝔘", "null", "\t"]
 
 
 def test_all_text_and_cents_survive_for_spark_and_for_other_readers(spark, tmp_path):

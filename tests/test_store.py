@@ -94,7 +94,8 @@ def test_many_small_updates_are_merged_without_rewriting_the_table_or_losing_ext
             draft.update({traced: news.withColumns({"origin": F.lit(number), REMOVED: F.lit(number == 0)})})
     assert oldest in folders_of(store) and len(folders_of(store)) == 2
     assert store.read(MAIN).count() == 19
-    assert rows_of(store.read(traced).where("value = 2"), "country_code", "origin") == [("C1", 1), ("C2", MAX_FOLDERS - 1)]
+    updated = store.read(traced).where("value = 2")
+    assert rows_of(updated, "country_code", "origin") == [("C1", 1), ("C2", MAX_FOLDERS - 1)]
 
 
 def test_sql_can_use_the_tables_by_name(spark, store):

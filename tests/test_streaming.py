@@ -221,8 +221,11 @@ def test_an_alert_takes_more_than_five_percent_and_is_raised_once(spark, folder,
 
 @pytest.mark.parametrize("name", ["refresh", "changes", "summary", "latest"])
 def test_a_batch_of_one_series_writes_a_few_rows_however_large_the_store_is(spark, tmp_path, folder, deliver, name):
+    def table_files():
+        return set(tmp_path.glob("output/*/version-*/*.parquet"))
+
     def rows_written_by(series_list, run):
-        before, store = set(tmp_path.glob("output/*/version-*/*.parquet")), Store(spark, folder)
+        before, store = table_files(), Store(spark, folder)
         if name == "refresh":
             answer = response(body(*[record(2019 + run, run, *pair) for pair in series_list]), run, response_id=run)
             refresh(deliver(RESPONSES, in_arrival_order(RESPONSES, [answer])), store, default_continents(spark))
@@ -230,7 +233,7 @@ def test_a_batch_of_one_series_writes_a_few_rows_however_large_the_store_is(spar
             rows = in_arrival_order(OBSERVATIONS, [observation(2019 + run, run, run, *pair) for pair in series_list])
             start = [panel(spark)] if name == "summary" else []
             getattr(series, f"maintain_{name}")(deliver(OBSERVATIONS, rows), *start, store)
-        return sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("output/*/version-*/*.parquet")) - before)
+        return sum(pq.read_metadata(file).num_rows for file in table_files() - before)
 
     everything = [(f"C{country}", f"I{indicator}") for country in range(20) for indicator in range(20)]
     assert rows_written_by(everything, run=1) >= 400
