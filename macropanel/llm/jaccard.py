@@ -105,18 +105,19 @@ def _forms(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFra
     """Each row's form; and each form's first document, number of documents and bands."""
     bands, rows_per_band = sharpest_banding(likeness.threshold, likeness.recall, likeness.max_hashes)
     sign = slab_function(
-        partial(_sign, ngram=likeness.ngram, bands=bands, rows=rows_per_band),
+        partial(signatures, ngram=likeness.ngram, bands=bands, rows=rows_per_band),
         "form long, ngrams long, bands array<long>",
     )
     signed = documents.select("doc_id", *row_key(), sign(whole_text()).alias("signature"))
     rows = staged(signed.select("doc_id", *ROW_KEY, "signature.*"))
     members = rows.select("form", *ROW_KEY).distinct()
     counted = members.groupBy("form").agg(F.min(F.struct(*ROW_KEY)).alias("first"), F.count("*").alias("copies"))
-    signatures = rows.select("form", "ngrams", "bands").dropDuplicates(["form"])
-    return rows, staged(counted.select("form", "first.*", "copies").join(signatures, "form"))
+    banded = rows.select("form", "ngrams", "bands").dropDuplicates(["form"])
+    return rows, staged(counted.select("form", "first.*", "copies").join(banded, "form"))
 
 
-def _sign(texts: pa.Array, ngram: int, bands: int, rows: int) -> pa.Array:
+def signatures(texts: pa.Array, ngram: int, bands: int, rows: int) -> pa.Array:
+    """Each text's ``form``, its number of ``ngrams`` and the hashes of its ``bands``."""
     ngrams, offsets = Words(texts, fold_case=True).ngrams(ngram)
     # The n-gram hashes are random already, so an odd multiplier is permutation enough.
     narrow = ngrams.astype(np.uint32)

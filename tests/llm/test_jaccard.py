@@ -2,7 +2,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from macropanel.llm.jaccard import Likeness, drop_near_duplicates, similar_pairs, similarity_classes
+import pyarrow as pa
+import pytest
+
+from macropanel.llm.jaccard import Likeness, drop_near_duplicates, signatures, similar_pairs, similarity_classes
 from macropanel.llm.queries import jaccard_join
 from tests.llm.corpora import by_id, frame, keeps_other_columns, odd_rows, prose
 
@@ -74,5 +77,13 @@ def test_one_odd_row_of_each_class_stays(spark):
     assert keeps_other_columns(kept)
 
 
+def test_bands_collide_as_often_and_as_independently_as_theory_says():
+    texts = [prose(number, length) for number in range(2_000) for length in (104, 84)]
+    bands = signatures(pa.array(texts), 5, 31, 6).field("bands").flatten().to_numpy().reshape(-1, 2, 31)
+    collisions, chance = (bands[:, 0] == bands[:, 1]).sum(axis=1), 0.8**6
+    assert collisions.mean() == pytest.approx(31 * chance, rel=0.03)
+    assert collisions.var() == pytest.approx(31 * chance * (1 - chance), rel=0.15)
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
