@@ -7,6 +7,7 @@ Only the chunks' digests are compared across the corpus.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +30,17 @@ from macropanel.scratch import staged
 # The hash shifts by one bit for each byte, so it also is the number of bytes that it remembers.
 GEAR_BITS = 16
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-_REWRITTEN = "text string, removed array<struct<start: int, end: int>>, n_words long, n_removed_words long"
+_COUNTS = ["n_words", "n_shared_words", "n_removed_words"]
+_REWRITTEN = "text string, removed array<struct<start: int, end: int>>, " + ", ".join(f"{n} long" for n in _COUNTS)
 
 
 def drop_repeated_passages(documents: DataFrame, min_words: int = 25, horizon: int = 3) -> DataFrame:
-    """Rewrite ``text`` without repeated passages; add ``removed``, ``n_words`` (before) and ``n_removed_words``.
+    """Rewrite ``text`` without repeated passages; add ``removed`` and three counts of words.
 
     A chunk is a duplicate if a smaller id, or an earlier place in the same text, has its 64-bit digest.
     Runs of duplicates with at least ``min_words`` words are cut out, and ``removed`` lists their
-    code point offsets, ``end`` exclusive. Shorter runs are everyday phrases and stay.
+    code point offsets, ``end`` exclusive. Shorter runs are everyday phrases and stay. Of a text's ``n_words``,
+    ``n_removed_words`` go, and ``n_shared_words`` lie in long runs that any other id has, be it smaller or larger.
 
     Chunks have ``2 * horizon + 1`` words on average. Those that straddle a passage's ends differ between copies
     and stay, which is why ``min_words`` should be about half the length of the shortest passage to be caught.
@@ -52,20 +55,15 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 25, horizon: i
         .agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where(F.col("first") < F.col("last"))
     )
-    duplicates = (
-        chunks.join(shared, "digest")
-        .where(F.col("id") > F.col("first"))
-        .groupBy("id")
-        .agg(F.collect_set("digest").alias("digests"))
-    )
+    taken = F.collect_set(F.when(F.col("id") > F.col("first"), F.col("digest"))).alias("taken")
+    per_document = chunks.join(shared, "digest").groupBy("id").agg(F.collect_set("digest").alias("shared"), taken)
 
     work = Workspace(documents)
-    taken = F.coalesce(work.look_up([document_id()], duplicates)["digests"], F.array())
+    own = work.look_up([document_id()], per_document)
     rewrite = slab_function(partial(_rewrite, horizon=horizon, min_words=min_words), _REWRITTEN)
-    result = work.hold(rewrite(whole_text(), taken))
+    result = work.hold(rewrite(whole_text(), own["shared"], own["taken"]))
     return work.finish(
-        text=F.coalesce(result["text"], whole_text()),
-        **{name: result[name] for name in ("removed", "n_words", "n_removed_words")},
+        text=F.coalesce(result["text"], whole_text()), **{name: result[name] for name in ("removed", *_COUNTS)}
     )
 
 
@@ -103,31 +101,43 @@ def _digests(texts: pa.Array, horizon: int) -> pa.Array:
     return list_array(np.bincount(owners, minlength=len(texts)), digests.view(np.int64))
 
 
-def _rewrite(texts: pa.Array, taken: pa.ListArray, horizon: int, min_words: int) -> pa.Array:
+def _rewrite(texts: pa.Array, shared: pa.ListArray, taken: pa.ListArray, horizon: int, min_words: int) -> pa.Array:
     """Cut the long runs of chunks that are ``taken`` by smaller ids or repeat within their text. Null: unchanged."""
     words = Words(texts)
     bounds, owners, digests = cut_chunks(words, horizon)
+    # A tag for each text keeps their digests apart, so that the whole slab is matched at once.
     tags = fixed_random(len(texts))
     tagged = digests + tags[owners]
-    duplicate = np.ones(len(tagged), bool)
-    duplicate[np.unique(tagged, return_index=True)[1]] = False
-    duplicate |= np.isin(tagged, taken.flatten().to_numpy().view(np.uint64) + np.repeat(tags, taken.value_lengths()))
 
-    continues = duplicate[1:] & duplicate[:-1] & (owners[1:] == owners[:-1])
-    opening = np.flatnonzero(duplicate & ~np.append(False, continues))
-    firsts, stops = bounds[opening], bounds[1:][duplicate & ~np.append(continues, False)]
-    long = stops - firsts >= min_words
-    holders, firsts, stops = owners[opening[long]], firsts[long], stops[long]
+    def is_among(listed: pa.ListArray) -> np.ndarray:
+        counts = listed.value_lengths().fill_null(0)
+        return np.isin(tagged, listed.flatten().to_numpy().view(np.uint64) + np.repeat(tags, counts))
+
+    def long_runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, first word and end of each run of marked chunks that has enough words."""
+        continues = marked[1:] & marked[:-1] & (owners[1:] == owners[:-1])
+        opening = np.flatnonzero(marked & ~np.append(False, continues))
+        firsts, stops = bounds[opening], bounds[1:][marked & ~np.append(continues, False)]
+        long = stops - firsts >= min_words
+        return owners[opening[long]], firsts[long], stops[long]
+
+    def words_in(holders: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return np.bincount(holders, stops - firsts, len(texts)).astype(np.int64)
 
+    repeats = np.ones(len(tagged), bool)
+    repeats[np.unique(tagged, return_index=True)[1]] = False
+    duplicates = long_runs(repeats | is_among(taken))
+    counts = [words.counts, words_in(*long_runs(is_among(shared))), words_in(*duplicates)]
+    return pa.StructArray.from_arrays([*_cut_out(words, *duplicates), *counts], ["text", "removed", *_COUNTS])
+
+
+def _cut_out(words: Words, holders: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The texts that hold any of these runs of words, without them, and the runs' code point offsets."""
     cuts = np.column_stack([words.starts[firsts], words.ends[stops - 1]])
-    rewritten, spans = [None] * len(texts), [[]] * len(texts)
+    rewritten, spans = [None] * len(words.counts), [[]] * len(words.counts)
     for text in np.unique(holders):
         edges = [words.origins[text], *cuts[holders == text].ravel(), words.origins[text + 1] - 1]
-        pieces = [words.data[start:stop].decode(errors="replace") for start, stop in zip(edges, edges[1:])]
+        pieces = [words.data[start:stop].decode(errors="replace") for start, stop in pairwise(edges)]
         offsets = np.cumsum([len(piece) for piece in pieces]).tolist()
         rewritten[text], spans[text] = "".join(pieces[::2]), list(zip(offsets[::2], offsets[1::2]))
-    removed_words = np.bincount(holders, stops - firsts, len(texts)).astype(np.int64)
-    return pa.StructArray.from_arrays(
-        [pa.array(rewritten, pa.string()), pa.array(spans, pa.list_(_SPAN)), words.counts, removed_words],
-        ["text", "removed", "n_words", "n_removed_words"],
-    )
+    return pa.array(rewritten, pa.string()), pa.array(spans, pa.list_(_SPAN))

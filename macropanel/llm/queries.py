@@ -104,9 +104,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that came before, and what was cut."""
-    return drop_repeated_passages(read_documents(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed_words", _spelled_out(F.col("removed"), "start", "end").alias("removed"), "text"
-    )
+    rewritten = drop_repeated_passages(read_documents(spark, data_dir))
+    removed = _spelled_out(F.col("removed"), "start", "end").alias("removed")
+    return rewritten.select("doc_id", "n_words", "n_shared_words", "n_removed_words", removed, "text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

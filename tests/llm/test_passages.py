@@ -67,6 +67,7 @@ def test_odd_rows_and_repeats_within_a_text(spark):
     result = drop_repeated_passages(frame(spark, rows)).collect()
     losses = {row.doc_id: row.n_removed_words for row in result if row.removed}
     assert losses.keys() == {1, 9100} and 80 <= losses[1] <= 100 and losses[9100] == 60_000
+    assert {row.doc_id: row.n_shared_words for row in result if row.n_shared_words} == {9004: 60_000, 9100: 60_000}
     assert sorted(row.text for row in result if not row.removed) == sorted(row[1] or "" for row in odd_rows())
     assert keeps_other_columns(result)
 
