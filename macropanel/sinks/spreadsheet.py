@@ -15,23 +15,23 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def export_series(panel: DataFrame, folder: str, years: tuple[int, int] = TRACKED_YEARS) -> str:
     """Write each series that has a row in the years, under the names of its greatest such year; return where.
 
-    Every export gets a subfolder of its own and takes the place of the one before once it is complete.
+    Every export gets a numbered subfolder and takes the place of the one before once it is complete.
     """
     year, spark = F.col("year"), panel.sparkSession
     names = [F.max_by(name, year).alias(name) for name in ("country_name", "indicator_name")]
     columns = _year_columns(years)
     values = [F.max(F.when(year == number, F.col("value"))).alias(column) for number, column in columns.items()]
     wide = panel.where(year.between(*years)).groupBy(*SERIES).agg(*names, *values)
-    target = unused_path(folder, "csv")
+    number = f"{len(list_names(spark, f'{folder}/complete')) + 1:06d}"
+    target = unused_path(folder, f"export-{number}")
     wide.select(*_LABELS, *columns.values()).write.options(**_DIALECT).csv(target)
-    number = len(list_names(spark, f"{folder}/exports")) + 1
-    publish_text(spark, f"{folder}/exports", f"{number:012d}.txt", target.rpartition("/")[2])
+    publish_text(spark, f"{folder}/complete", f"{number}.txt", target.rpartition("/")[2])
     return target
 
 
 def read_export(spark: SparkSession, folder: str, years: tuple[int, int] = TRACKED_YEARS) -> DataFrame:
     """The records of the newest complete export."""
-    newest = read_text(spark, f"{folder}/exports/{list_names(spark, f'{folder}/exports')[-1]}")
+    newest = read_text(spark, f"{folder}/complete/{list_names(spark, f'{folder}/complete')[-1]}")
     columns = [*[f"{name} string" for name in _LABELS], *[f"{y} {STORED_VALUE}" for y in _year_columns(years).values()]]
     reader = spark.read.schema(", ".join(columns)).options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
     # Spark reads quoted empty text as null too, but the labels are never null.
