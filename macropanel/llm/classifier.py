@@ -23,7 +23,7 @@ LEARNING_RATE = 0.05
 PENALTY = 1.0
 _LEAST_SPREAD = 0.02
 # The shares of trusted documents that may fall below the cut at which the prior is read off.
-_CUT_SHARES = np.linspace(0.0, 0.8, 81)
+_CUT_SHARES = np.linspace(0.0, 0.8, 41)
 # Sides of the grid cells in which the corpus is summed up, finest first. Features lie between 0 and 1.
 _CELL_SIDES = (0.01, 0.04, 0.06, 0.09, 0.13, 0.2, 0.3, 2.0)
 _FIXED_POINT = 1 << 20
@@ -114,12 +114,10 @@ def _estimate_prior(corpus: DataFrame, weights: tuple[float, ...], unseen_positi
     cuts = np.quantile(ranks, _CUT_SHARES, method="lower")
     trusted_above = (ranks[:, None] >= cuts).mean(axis=0)
     rank = sum(F.col("features")[number] * weight for number, weight in enumerate(weights))
-    passed = F.size(F.filter(F.lit(cuts.tolist()), lambda cut: F.col("rank") >= cut))
-    tallies = np.zeros(len(cuts) + 1)
-    for cuts_passed, documents in corpus.select(rank.alias("rank")).groupBy(passed).count().collect():
-        tallies[cuts_passed] = documents
-    corpus_above = tallies[::-1].cumsum()[::-1][1:] / tallies.sum()
-    slack = 1 / np.sqrt(len(ranks)) + 1 / np.sqrt(tallies.sum())
+    passing = [F.expr(f"count_if(rank >= {cut!r}D)") for cut in cuts.tolist()]
+    size, *passed = corpus.select(rank.alias("rank")).agg(F.count("*"), *passing).first()
+    corpus_above = np.array(passed) / size
+    slack = 1 / np.sqrt(len(ranks)) + 1 / np.sqrt(size)
     best = np.argmin((corpus_above + slack) / trusted_above)
     return float(np.clip(corpus_above[best] / trusted_above[best], 0.01, 1.0))
 
