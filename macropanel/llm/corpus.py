@@ -83,7 +83,10 @@ class Workspace:
         keys, name = [self._new_name() for _ in key], self._new_name()
         packed = facts.select(*facts.columns[: len(key)], F.struct(*facts.columns[len(key) :])).toDF(*keys, name)
         packed = broadcast_if_small(packed) if usually_small else packed.hint("shuffle_hash")
-        matches = [self.hold(part).eqNullSafe(F.col(theirs)) for part, theirs in zip(key, keys)]
+        ours = [self.hold(part) for part in key]
+        # Only a plain comparison can reuse an earlier shuffle on the key.
+        nullable = any(field.nullable for field in self._rows.select(*ours).schema)
+        matches = [own.eqNullSafe(F.col(other)) if nullable else own == F.col(other) for own, other in zip(ours, keys)]
         self._rows = self._rows.join(packed, matches, "left")
         return F.col(name)
 
