@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from macropanel.llm.corpus import ROW_KEY, row_key, whole_text
 from macropanel.llm.text_features import N_FEATURES, text_features
-from macropanel.llm.words import list_array, slab_function
+from macropanel.llm.words import limit_batches, list_array, slab_function
 from macropanel.scratch import staged
 
 STEPS = 600
@@ -58,6 +58,7 @@ def fit_quality_model(
     Repeated rows count once, and trusted ids that are null or unknown are ignored. Without any trusted
     document every score is 0.5.
     """
+    limit_batches(documents.sparkSession)
     describe = slab_function(
         lambda texts: list_array(np.full(len(texts), N_FEATURES), text_features(texts).astype(np.float32).ravel()),
         "array<float>",

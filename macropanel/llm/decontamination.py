@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.llm.corpus import ROW_KEY, Workspace, ascii_lower, row_key, whole_text
-from macropanel.llm.words import ODD_MULTIPLIER, Words, broadcast_with_code, list_array, slab_function, slabs
+from macropanel.llm.words import (
+    ODD_MULTIPLIER,
+    Words,
+    broadcast_with_code,
+    limit_batches,
+    list_array,
+    slab_function,
+    slabs,
+)
 from macropanel.scratch import staged
 
 # Once A to Z are lower-cased, every ASCII character but a letter or a digit separates words.
@@ -64,6 +72,7 @@ def _overlap(
     work: Workspace, documents: DataFrame, benchmark: DataFrame, window: int, portion_bytes: int
 ) -> tuple[Column, Column, Column]:
     """Each row's number of words, hit words and items, over all portions."""
+    limit_batches(documents.sparkSession)
     windows = staged(_windows(benchmark, window))
     size = windows.agg(F.sum(F.octet_length(F.concat("item", "phrase")) + _PATTERN_OVERHEAD_BYTES)).first()[0]
     portions = ceil((size or 1) / portion_bytes)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from macropanel.llm.banding import sharpest_banding
 from macropanel.llm.corpus import ROW_KEY, Workspace, row_key, whole_text
-from macropanel.llm.words import Words, fixed_random, group_sums, list_array, scramble, slab_function
+from macropanel.llm.words import Words, fixed_random, group_sums, limit_batches, list_array, scramble, slab_function
 from macropanel.operators.components import connected_components
 from macropanel.scratch import staged
 
@@ -103,6 +103,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
 def _forms(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
     """Each row's form; and each form's first document, number of documents and bands."""
+    limit_batches(documents.sparkSession)
     bands, rows_per_band = sharpest_banding(likeness.threshold, likeness.recall, likeness.max_hashes)
     sign = slab_function(
         partial(signatures, ngram=likeness.ngram, bands=bands, rows=rows_per_band),

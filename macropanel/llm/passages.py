@@ -20,6 +20,7 @@ from macropanel.llm.words import (
     Words,
     fixed_random,
     group_sums,
+    limit_batches,
     list_array,
     ranges,
     scramble,
@@ -47,6 +48,7 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 25, horizon: i
 
     A null or empty text comes back empty. Rows that share an id take nothing from each other.
     """
+    limit_batches(documents.sparkSession)
     digest = slab_function(partial(_digests, horizon=horizon), "array<long>")
     digests = documents.select(document_id().alias("id"), digest(whole_text()).alias("digests"))
     chunks = staged(digests.select("id", F.explode(F.array_distinct("digests")).alias("digest")))

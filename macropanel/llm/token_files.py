@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 
 from macropanel.llm.corpus import ROW_KEY, row_key, whole_text
 from macropanel.llm.encoding import TextEncoder
-from macropanel.llm.words import broadcast_with_code, offsets_of, slabs
+from macropanel.llm.words import BATCH_BYTES, broadcast_with_code, limit_batches, offsets_of, slabs
 from macropanel.operators.lookup import lookup
 from macropanel.operators.ordering import with_running_totals
 from macropanel.scratch import staged
 
 CHUNK_IDS = 1 << 18
-_TEXT_SLAB_BYTES = 4 << 20
 _CHUNKS = (
     "shard int, offset long, n_ids long, planes array<binary>, "
     "documents array<struct<doc_id: long, offset: long, n_ids: long>>"
@@ -54,6 +53,7 @@ def write_tokens(
     is repeated in the stream; different texts under one id follow in the order of their hashes.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     encoder = TextEncoder(tokenizer_file)
     width = -(-max(encoder.largest_id, end_id, 1).bit_length() // 8)
     # A worker keeps a broadcast between tasks, and with it the words that the encoder remembers.
@@ -62,10 +62,12 @@ def write_tokens(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = _Shard(TaskContext.get().partitionId(), chunk_ids, width)
         for batch in batches:
-            for slab in slabs(batch["text"], _TEXT_SLAB_BYTES):
+            for slab in slabs(batch["text"], 2 * BATCH_BYTES):
                 ids, counts = shared.value.encode(batch["text"][slab])
                 shard.add(batch["doc_id"][slab], np.insert(ids, np.cumsum(counts), end_id), counts + 1)
                 yield from shard.chunks(at_least=chunk_ids)
+                # Arrow would hold on to every size that the growing store of words has had.
+                pa.default_memory_pool().release_unused()
         yield from shard.chunks(at_least=1)
 
     ordered = documents.select(F.col("doc_id").cast("long"), *row_key(), whole_text().alias("text")).orderBy(*ROW_KEY)
@@ -78,6 +80,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     Only the documents that cross the end of a chunk are shuffled, to put their pieces together.
     """
+    limit_batches(spark)
     chunks = _read_chunks(spark, f"{folder}/chunks")
 
     def pieces(whole: bool) -> DataFrame:

@@ -15,9 +15,20 @@ from macropanel.llm.corpus import WHITESPACE
 
 # Texts are worked on in slabs of about this size, which bounds a task's memory and suits the CPU's cache.
 SLAB_BYTES = 1 << 19
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    By default a batch may hold many times that, and it is copied several times outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[slice]:
     """Consecutive stretches of whole texts, each of at most ``size`` bytes plus one text."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1) // size
