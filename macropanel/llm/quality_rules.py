@@ -1,23 +1,27 @@
-"""Quality rules whose limits come from the corpus itself, for each language and source."""
+"""Quality rules whose limits come from the corpus itself, for each language and source.
+
+The limits are read from DDSketch quantile sketches (Masson, Rim and Lee, 2019): counts in buckets whose
+width grows with the value. Sketches merge by adding counts, exactly and in any order, so reruns agree,
+those of several crawls can be combined, and even a huge source is spread over many tasks.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.llm.corpus import WORD, Workspace, whole_text
-from macropanel.operators.lookup import broadcast_if_small
 from macropanel.scratch import staged
 
 SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 GROUP = ["lang", "source"]
-# A quartile is off by at most one part in this many of its group.
-SKETCH_ACCURACY = 1_000
+# Each bucket reaches this many times as far as the one before, so a quantile is off by at most 1%.
+BUCKET_GROWTH = 1.02
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ SIGNALS = (
 def judge_documents(documents: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``source``, the measures and the verdict. The texts are read once."""
     measured = staged(with_measures(documents.select("doc_id", *GROUP, "text")).drop("text"))
-    return with_verdict(measured, fit_limits(measured))
+    return with_verdict(measured, fit_limits(sketch_signals(measured)))
 
 
 def with_measures(documents: DataFrame) -> DataFrame:
@@ -89,28 +93,27 @@ def _repeated_words(work: Workspace, words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
+def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
+    """The ``count`` of texts per language, source, ``signal`` and ``bucket``, which is null for the value 0.
+
+    Null is a language or source like any other. Every row with a word counts, repeated or not.
+    """
+    values = F.create_map(*[part for signal in signals for part in (F.lit(signal.name), signal.value())])
+    readings = measured.where(F.col("n_words") > 0).select(*GROUP, F.explode(values).alias("signal", "value"))
+    return readings.groupBy(*GROUP, "signal", F.ceil(F.log(BUCKET_GROWTH, "value")).alias("bucket")).count()
+
+
 def fit_limits(
-    measured: DataFrame, signals: Sequence[Signal] = SIGNALS, reach: float = 3.0, min_documents: int = 30
+    sketches: DataFrame, signals: Sequence[Signal] = SIGNALS, reach: float = 3.0, min_documents: int = 30
 ) -> DataFrame:
-    """Per language and source: a struct of ``low`` and ``high`` for each signal.
-
-    Each task sketches the quantiles of its own rows and only the sketches are merged, so a source of
-    any size costs one row per task. A limit lies ``reach`` interquartile ranges beyond its quartile.
-    Unlike a cut at a fixed percentile, this rejects nothing from a source in which all is well.
+    """From sketches, or a union of them: per language and source a struct of ``low`` and ``high`` for each signal.
 
-    A group with fewer than ``min_documents`` texts that have words takes the quartiles of its language,
-    or failing that of the corpus. Null is a language or source like any other, and every row counts.
+    A limit lies ``reach`` interquartile ranges beyond its quartile. Unlike a cut at a fixed percentile,
+    this rejects nothing from a source in which all is well. A group with fewer than ``min_documents``
+    takes the quartiles of its language, or failing that of the corpus.
     """
-    quartiles = [F.percentile_approx(signal.value(), [0.25, 0.75], SKETCH_ACCURACY) for signal in signals]
-    sketched = staged(
-        measured.rollup(*GROUP).agg(
-            F.grouping_id().alias("level"),
-            F.when(
-                (F.count_if(F.col("n_words") > 0) >= min_documents) | (F.grouping("lang") == 1), F.array(*quartiles)
-            ).alias("quartiles"),
-        )
-    )
-    groups, languages, corpus = (sketched.where(F.col("level") == level) for level in (0b00, 0b01, 0b11))
+    quartiles = staged(_quartiles(sketches, signals, min_documents))
+    groups, languages, corpus = (quartiles.where(F.col("level") == level) for level in range(3))
     work = Workspace(groups)
     language = work.look_up([F.col("lang")], languages.select("lang", "quartiles"))
     chosen = work.hold(F.coalesce("quartiles", language["quartiles"], corpus.select("quartiles").scalar()))
@@ -124,6 +127,25 @@ def fit_limits(
     return staged(work.finish(**limits).select(*GROUP, *limits))
 
 
+def _quartiles(sketches: DataFrame, signals: Sequence[Signal], min_documents: int) -> DataFrame:
+    """Each signal's lower and upper quartile per group (``level`` 0), per language (1) and overall (2)."""
+    level = (F.grouping("lang") + F.grouping("source")).alias("level")
+    sets = [[*GROUP[:kept], "signal", "bucket"] for kept in range(3)]
+    merged = sketches.groupingSets(sets, *GROUP, "signal", "bucket").agg(level, F.sum("count").alias("texts"))
+    sketch = Window.partitionBy("level", *GROUP, "signal")
+    ranked = merged.withColumns(
+        {"rank": F.sum("texts").over(sketch.orderBy("bucket")), "total": F.sum("texts").over(sketch)}
+    )
+    middle = F.coalesce(F.pow(F.lit(BUCKET_GROWTH), F.col("bucket") - 0.5), F.lit(0.0))
+
+    def quantile(signal: Signal, share: float) -> Column:
+        return F.min(F.when((F.col("signal") == signal.name) & (F.col("rank") >= share * F.col("total")), middle))
+
+    quartiles = F.array(*[F.array(quantile(signal, 0.25), quantile(signal, 0.75)) for signal in signals])
+    enough = (F.max("total") >= min_documents) | (F.col("level") == 2)
+    return ranked.groupBy("level", *GROUP).agg(F.when(enough, quartiles).alias("quartiles"))
+
+
 def with_verdict(measured: DataFrame, limits: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """Add ``base_failed``, the names of the ``outlying`` signals, and ``kept``, which is true without either.
 
@@ -131,7 +153,7 @@ def with_verdict(measured: DataFrame, limits: DataFrame, signals: Sequence[Signa
     It alone decides for a group that ``limits`` lacks.
     """
     work = Workspace(measured)
-    own = work.look_up([F.col(name) for name in GROUP], broadcast_if_small(limits))
+    own = work.look_up([F.col(name) for name in GROUP], limits, usually_small=True)
     inside = {
         signal.name: F.coalesce(signal.value().between(own[signal.name]["low"], own[signal.name]["high"]), F.lit(True))
         for signal in signals

@@ -1,9 +1,18 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
-from macropanel.llm.quality_rules import judge_documents, with_measures
+from macropanel.llm.quality_rules import (
+    Signal,
+    fit_limits,
+    judge_documents,
+    sketch_signals,
+    with_measures,
+    with_verdict,
+)
 from macropanel.llm.queries import quality_rules
 from tests.llm.corpora import by_id, frame, keeps_other_columns, odd_rows, prose
 
@@ -53,5 +62,22 @@ def test_limits_follow_each_source_and_small_groups_borrow_theirs(spark):
     assert [row.outlying for row in result if row.doc_id == 300] == [["symbols"]]
 
 
+def test_filtering_by_fitted_limits_moves_no_text(spark, capsys):
+    measured = with_measures(frame(spark, [(1, prose(1)), (2, "short")]))
+    kept = with_verdict(measured, fit_limits(sketch_signals(measured))).where("kept")
+    kept.explain()
+    assert " Exchange " not in capsys.readouterr().out
+    assert [row.text for row in kept.collect()] == [prose(1)]
+
+
+def test_sketches_of_two_halves_merge_to_the_quartiles_of_the_whole(spark):
+    lengths = np.random.default_rng(0).integers(1, 500, 301)
+    measured = with_measures(frame(spark, [(number, "x" * length) for number, length in enumerate(lengths)]))
+    signals = [Signal("length", "word_chars", "n_words", margin=0.0, two_sided=True)]
+    first, second = (sketch_signals(measured.where(half), signals) for half in ("doc_id < 99", "doc_id >= 99"))
+    (limits,) = fit_limits(first.union(second), signals, reach=0.0).collect()
+    assert list(limits.length) == pytest.approx(np.quantile(lengths, [0.25, 0.75]), rel=0.01)
+
+
 def test_an_empty_table(spark):
     assert judge_documents(frame(spark, [])).collect() == []
