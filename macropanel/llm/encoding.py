@@ -9,7 +9,7 @@ from macropanel.llm.corpus import WHITESPACE
 from macropanel.llm.words import group_sums, list_array, slabs
 
 MAX_REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 200
 # How a vocabulary marks the tokens that end a word, if it does.
 _WORD_END = "</w>"
 _PROBE = "".join(f"{gap}{gap}It's 42, né(e){gap}x, y.z. etc.) the end..." for gap in WHITESPACE)
@@ -65,10 +65,10 @@ class TextEncoder:
         plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         known, ids = [self._words], [self._ids]
         for chosen, encode in (((places < 0) & plain, self._encode_plain), ((places < 0) & ~plain, self._encode_each)):
-            new = words.filter(chosen)
-            places[chosen] = sum(map(len, known)) + np.arange(len(new))
-            known.append(new)
-            ids += [encode(new[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(new), _WORDS_PER_CALL)]
+            places[chosen] = sum(map(len, known)) + np.arange(chosen.sum())
+            known.append(words.filter(chosen))
+            new = known[-1].to_numpy(zero_copy_only=False).tolist()
+            ids += [encode(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
         self._words, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
         return self._ids.take(places)
 
