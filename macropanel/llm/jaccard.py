@@ -3,12 +3,14 @@
 1. Texts with the same n-grams are one *form*, named by a 64-bit hash. However many copies a form has, it is
    banded and compared once.
 2. Forms are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Each candidate gets a *home*, a block of bounded size that it shares with its likeliest partners. Two homes
-   that meet in a bucket make a *tile*. A text travels once per tile instead of once per pair, and
-   a crowded bucket becomes many tiles that run side by side.
-4. Each tile checks its candidates on their full n-gram sets. Every pair belongs to exactly one tile.
-
-No bucket is capped. So the time spent on a group of different but alike texts grows with its number of pairs.
+3. In a crowd of candidates too large for one task, those close to its centre are a *clique*. The links
+   among them are proven by one comparison each, and are counted without ever being listed.
+4. Each candidate gets a *home*, a block of bounded size that it shares with its likeliest partners. Two homes
+   that meet in a bucket make a *tile*, unless they belong to one clique. A text travels once per tile instead of
+   once per pair, and a crowded bucket becomes many tiles that run side by side.
+5. Each tile checks its candidates on their full n-gram sets. Every pair belongs to exactly one clique or tile.
+
+No bucket is capped. Exact and close copies take linear time; only a crowd's fringe is compared pair by pair.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.llm.banding import sharpest_banding
+from macropanel.llm.cliques import find_cliques
 from macropanel.llm.corpus import ROW_KEY, Workspace, row_key, whole_text
 from macropanel.llm.words import Words, fixed_random, group_sums, limit_batches, list_array, scramble, slab_function
 from macropanel.operators.components import connected_components
@@ -36,7 +39,7 @@ class Likeness:
 
     Words lie between ASCII white space, with A to Z lower-cased. A text with fewer words is one n-gram, so null,
     empty and blank texts are copies of each other. A pair right at the threshold is found with chance ``recall``,
-    and closer ones far more surely. ``block_ngrams`` sizes the tasks and has no effect on the result.
+    and closer ones far more surely. ``block_ngrams`` sizes the tasks; no value of it loses a link.
     """
 
     ngram: int = 5
@@ -54,10 +57,14 @@ def similarity_classes(documents: DataFrame, likeness: Likeness = Likeness()) ->
     A repeated row is one document, returned as often as it came; different texts under one id are several.
     """
     rows, forms = _forms(documents, likeness)
-    tiles = _tiles(documents, forms, likeness)
-    tallies = staged(_per_tile(tiles, _tally_links, likeness, "form long, links long, root long"))
+    collisions, candidates = _candidates(documents, forms)
+    crowds = _in_blocks(candidates, ["anchor"], likeness, min_blocks=2)
+    cliques = find_cliques(crowds, likeness.ngram, likeness.threshold)
+    tiles = _tiles(collisions, candidates, cliques, likeness)
+    compared = _per_tile(tiles, _tally_links, likeness, "form long, links long, root long")
+    tallies = staged(compared.union(_tally_cliques(cliques)))
     linked = staged(tallies.groupBy("form").agg(F.sum("links").alias("links"), F.min("root").alias("node")))
-    # Tiles have already joined up their own forms; only the roots that share a form remain to be connected.
+    # Tiles and cliques have joined up their own forms; only the roots that share a form remain to be connected.
     components = connected_components(tallies.join(linked, "form").select("root", "node"))
     placed = staged(
         forms.drop("bands")
@@ -84,10 +91,12 @@ def similarity_classes(documents: DataFrame, likeness: Likeness = Likeness()) ->
 def similar_pairs(documents: DataFrame, likeness: Likeness = Likeness()) -> tuple[DataFrame, DataFrame]:
     """The links between different forms as ``left_id <= right_id`` and ``jaccard``, and each ``doc_id``'s form.
 
-    A form is represented by its smallest id, which the second table calls ``representative``.
+    A form is represented by its smallest id, which the second table calls ``representative``. Every link is
+    measured and listed, also within cliques, so prefer :func:`similarity_classes` where near copies abound.
     """
     rows, forms = _forms(documents, likeness)
-    tiles = _tiles(documents, forms, likeness)
+    collisions, candidates = _candidates(documents, forms)
+    tiles = _tiles(collisions, candidates, cliques=candidates.limit(0), likeness=likeness)
     pairs = _per_tile(tiles, _list_links, likeness, "left_id long, right_id long, jaccard double")
     representatives = forms.select("form", F.col("id").alias("representative"))
     return pairs, rows.join(representatives, "form").select("doc_id", "representative")
@@ -137,33 +146,50 @@ def signatures(texts: pa.Array, ngram: int, bands: int, rows: int) -> pa.Array:
     )
 
 
-def _tiles(documents: DataFrame, forms: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each candidate form with its text, once for every tile (``low``, ``high``) in which it has a candidate."""
+def _candidates(documents: DataFrame, forms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``bucket`` that a ``form`` shares; and those forms with their text and ``anchor``, the least they meet."""
     banded = forms.select("form", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("form").alias("anchor"))
-    colliding = staged(banded.join(staged(buckets.where(F.col("crowd") > 1)), "bucket"))
+    collisions = staged(banded.join(staged(buckets.where(F.col("crowd") > 1).drop("crowd")), "bucket"))
+    anchored = forms.join(collisions.groupBy("form").agg(F.min("anchor").alias("anchor")), "form")
+    texts = documents.select(*row_key(), whole_text().alias("text"))
+    candidates = texts.join(anchored.hint("shuffle_hash"), ROW_KEY).dropDuplicates(["form"])
+    return collisions.drop("anchor"), staged(candidates)
 
-    # Forms that agree on their most crowded bucket live together, in as many blocks as their size needs.
-    anchors = colliding.groupBy("form").agg(F.max(F.struct("crowd", "anchor"))["anchor"].alias("anchor"))
-    anchored = staged(forms.join(anchors, "form"))
-    blocks = F.ceil(F.sum(F.col("ngrams") + _FORM_OVERHEAD) / likeness.block_ngrams).alias("blocks")
-    housed = staged(
-        anchored.join(staged(anchored.groupBy("anchor").agg(blocks)), "anchor").withColumn(
-            "home", F.xxhash64("anchor", F.pmod("form", "blocks"))
-        )
-    )
 
-    residents = colliding.join(housed.select("form", "home"), "form")
-    visited = staged(residents.groupBy("bucket", F.col("home").alias("other")).count())
+def _in_blocks(forms: DataFrame, group: list[str], likeness: Likeness, min_blocks: int = 1) -> DataFrame:
+    """The forms of the groups whose size needs at least ``min_blocks`` blocks, each with its ``block``."""
+    blocks = F.ceil(F.sum(F.col("ngrams") + _FORM_OVERHEAD) / likeness.block_ngrams).alias("blocks")
+    sizes = staged(forms.groupBy(*group).agg(blocks).where(F.col("blocks") >= min_blocks))
+    return forms.join(sizes, group).withColumn("block", F.pmod("form", "blocks"))
+
+
+def _tiles(collisions: DataFrame, candidates: DataFrame, cliques: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each candidate with its text, once for every tile (``low``, ``high``) in which it has a pair to check."""
+    marked = candidates.join(cliques.select("form", F.lit(True).alias("in_clique")), "form", "left")
+    blocks = _in_blocks(marked.fillna({"in_clique": False}), ["anchor", "in_clique"], likeness)
+    home, in_clique = F.xxhash64("anchor", "in_clique", "block"), F.col("in_clique")
+    party = F.when(in_clique, F.col("anchor")).otherwise(home)
+    housed = staged(blocks.select("form", in_clique, home.alias("home"), party.alias("party")))
+
+    # All homes of a clique are one party. A form picks parties before homes, so it never walks through its own.
+    residents = collisions.join(housed, "form")
+    homes = staged(residents.groupBy("bucket", F.col("party").alias("host"), F.col("home").alias("other")).count())
+    hosts = staged(homes.groupBy("bucket", "host").agg(F.sum("count").alias("present")))
     visits = (
-        residents.join(visited, "bucket")
-        .where((F.col("other") != F.col("home")) | (F.col("count") > 1))
-        .select("form", F.least("home", "other").alias("low"), F.greatest("home", "other").alias("high"))
+        residents.join(hosts, "bucket")
+        .where((F.col("host") != F.col("party")) | (~in_clique & (F.col("present") > 1)))
+        .join(homes, ["bucket", "host"])
+        .select("form", "home", F.least("home", "other").alias("low"), F.greatest("home", "other").alias("high"))
         .distinct()
     )
-    texts = documents.select(*row_key(), whole_text().alias("text"))
-    wanted = texts.join(housed.hint("shuffle_hash"), ROW_KEY).dropDuplicates(["form"])
-    return wanted.join(visits, "form").select("low", "high", "home", "form", "id", "copies", "bands", "text")
+    return candidates.join(visits, "form").select("low", "high", "home", "form", "id", "copies", "bands", "text")
+
+
+def _tally_cliques(cliques: DataFrame) -> DataFrame:
+    """Per form in a clique: how many documents the other forms have, and the smallest form."""
+    totals = staged(cliques.groupBy("anchor").agg(F.sum("copies").alias("total"), F.min("form").alias("root")))
+    return cliques.join(totals, "anchor").select("form", (F.col("total") - F.col("copies")).alias("links"), "root")
 
 
 def _per_tile(tiles: DataFrame, report: Callable, likeness: Likeness, schema: str) -> DataFrame:
@@ -178,12 +204,12 @@ _Links = Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 
 def _links(tile: pa.Table, likeness: Likeness) -> _Links:
-    sets, universe = _ngram_sets(tile["text"].combine_chunks(), likeness.ngram)
+    sets, hashes = Words(tile["text"].combine_chunks(), fold_case=True).ngram_sets(likeness.ngram)
     sizes = sets.value_lengths().to_numpy()
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     homes = tile["home"].to_numpy()
     one_home = tile["low"][0] == tile["high"][0]
-    present = np.zeros(universe, bool)
+    present = np.zeros(len(hashes), bool)
     for row in range(len(tile) - 1):
         later = slice(row + 1, None)
         collides = (bands[later] == bands[row]).any(axis=1) & (one_home | (homes[later] != homes[row]))
@@ -198,16 +224,6 @@ def _links(tile: pa.Table, likeness: Likeness) -> _Links:
             yield row, candidates[alike], similarity[alike]
 
 
-def _ngram_sets(texts: pa.Array, ngram: int) -> tuple[pa.ListArray, int]:
-    """Each text's different n-grams, numbered from 0, and how many numbers there are."""
-    ngrams, offsets = Words(texts, fold_case=True).ngrams(ngram)
-    numbered = pa.array(ngrams).dictionary_encode()
-    universe = len(numbered.dictionary)
-    held = np.sort(np.repeat(np.arange(len(texts)) * universe, np.diff(offsets)) + numbered.indices.to_numpy())
-    owners, numbers = np.divmod(held[np.diff(held, prepend=-1) > 0], universe)
-    return list_array(np.bincount(owners), numbers), universe
-
-
 def _tally_links(tile: pa.Table, links: _Links) -> pa.Table:
     """Per linked form: how many documents it is linked to here, and the smallest form it is connected with."""
     forms, copies = tile["form"].to_numpy(), tile["copies"].to_numpy()

@@ -131,6 +131,16 @@ class Words:
         counts = np.maximum(self.counts - size + 1, 1)
         return scramble(rolled[ranges(padded_offsets[:-1], counts)]), offsets_of(counts)
 
+    def ngram_sets(self, size: int) -> tuple[pa.ListArray, np.ndarray]:
+        """Each text's different n-grams, numbered from 0, and the hash that each number stands for."""
+        ngrams, offsets = self.ngrams(size)
+        numbered = pa.array(ngrams.view(np.int64)).dictionary_encode()
+        universe = len(numbered.dictionary)
+        owners = np.repeat(np.arange(len(self.counts)), np.diff(offsets))
+        held = np.sort(owners * universe + numbered.indices.to_numpy())
+        owners, numbers = np.divmod(held[np.diff(held, prepend=-1) > 0], universe)
+        return list_array(np.bincount(owners), numbers), numbered.dictionary.to_numpy()
+
     def phrases(self, firsts: np.ndarray, length: int) -> pa.Array:
         """The ``length`` words from each of ``firsts`` on, as bytes joined by single spaces."""
         buffers = [None, pa.py_buffer(self._edges), pa.py_buffer(self.data)]

@@ -5,6 +5,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from macropanel.llm import jaccard
 from macropanel.llm.jaccard import Likeness, drop_near_duplicates, signatures, similar_pairs, similarity_classes
 from macropanel.llm.queries import jaccard_join
 from tests.llm.corpora import by_id, frame, keeps_other_columns, odd_rows, prose
@@ -59,6 +60,27 @@ def test_a_crowd_that_is_split_into_many_tiles_loses_no_link(spark):
     assert by_id(classes, "class_id", "n_links", "class_size") == all_classes(rows)
 
 
+def test_close_copies_are_linked_without_meeting_in_tiles(spark, monkeypatch):
+    base, make_tiles, tiles = prose("base", 150).split(), jaccard._tiles, []
+    monkeypatch.setattr(jaccard, "_tiles", lambda *given: tiles.append(make_tiles(*given)) or tiles[-1])
+
+    def variant(number, changed):
+        return number, " ".join(f"v{number}" if at in changed else word for at, word in enumerate(base))
+
+    rows = [variant(number, {number % 150}) for number in range(600)] + [variant(600, {20, 60, 100})]
+    expected = all_classes(rows)
+    classes = similarity_classes(frame(spark, rows), Likeness(block_ngrams=8_000))
+    assert by_id(classes, "class_id", "n_links", "class_size") == expected and 0 < expected[600][1] < 600
+    # The copies fill 34 blocks, and each block meets only the one text on the fringe.
+    assert tiles[0].count() <= 600 + 34
+
+
+def test_texts_larger_than_a_block_are_joined_too(spark):
+    rows = [(number, prose(number // 2, 200 + number % 2)) for number in range(12)]
+    classes = similarity_classes(frame(spark, rows), Likeness(block_ngrams=150))
+    assert by_id(classes, "class_id", "n_links", "class_size") == all_classes(rows)
+
+
 def test_pairs_are_listed_once_between_representatives(spark):
     rows = crowded_corpus()
     pairs, members = similar_pairs(frame(spark, rows), Likeness(block_ngrams=20_000))
