@@ -22,6 +22,7 @@ from macropanel.llm.words import (
     group_sums,
     limit_batches,
     list_array,
+    offsets_of,
     ranges,
     scramble,
     slab_function,
@@ -35,16 +36,17 @@ _COUNTS = ["n_words", "n_shared_words", "n_removed_words"]
 _REWRITTEN = "text string, removed array<struct<start: int, end: int>>, " + ", ".join(f"{n} long" for n in _COUNTS)
 
 
-def drop_repeated_passages(documents: DataFrame, min_words: int = 25, horizon: int = 3) -> DataFrame:
-    """Rewrite ``text`` without repeated passages; add ``removed`` and three counts of words.
+def drop_repeated_passages(documents: DataFrame, min_words: int = 50, horizon: int = 3) -> DataFrame:
+    """Rewrite ``text`` without repeated passages of ``min_words`` or more; add ``removed`` and three counts of words.
 
     A chunk is a duplicate if a smaller id, or an earlier place in the same text, has its 64-bit digest.
-    Runs of duplicates with at least ``min_words`` words are cut out, and ``removed`` lists their
-    code point offsets, ``end`` exclusive. Shorter runs are everyday phrases and stay. Of a text's ``n_words``,
-    ``n_removed_words`` go, and ``n_shared_words`` lie in long runs that any other id has, be it smaller or larger.
+    Long runs of duplicates are cut out, and ``removed`` lists their code point offsets, ``end`` exclusive.
+    Of a text's ``n_words``, ``n_removed_words`` go, and ``n_shared_words`` lie in long runs that any other id has,
+    be it smaller or larger.
 
     Chunks have ``2 * horizon + 1`` words on average. Those that straddle a passage's ends differ between copies
-    and stay, which is why ``min_words`` should be about half the length of the shortest passage to be caught.
+    and stay. So a run is long if it has a quarter of ``min_words`` and the passage around it may have them all.
+    A run that is a whole text needs half of ``min_words``. Other runs are everyday phrases and stay.
 
     A null or empty text comes back empty. Rows that share an id take nothing from each other.
     """
@@ -80,7 +82,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def cut_chunks(words: Words, horizon: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The word offsets between the chunks of a slab, and each chunk's text and digest."""
     owners = words.owners()
-    consumed = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    consumed = offsets_of(words.ends - words.starts)
     gears = gear_hashes(np.frombuffer(words.data, np.uint8)[words.in_word])[consumed[1:] - 1]
     # Near the start of a text, the hash still remembers the text before it.
     gears[consumed[1:] - consumed[words.offsets[owners]] < GEAR_BITS] = 0
@@ -119,9 +121,13 @@ def _rewrite(texts: pa.Array, shared: pa.ListArray, taken: pa.ListArray, horizon
         """The text, first word and end of each run of marked chunks that has enough words."""
         continues = marked[1:] & marked[:-1] & (owners[1:] == owners[:-1])
         opening = np.flatnonzero(marked & ~np.append(False, continues))
-        firsts, stops = bounds[opening], bounds[1:][marked & ~np.append(continues, False)]
-        long = stops - firsts >= min_words
-        return owners[opening[long]], firsts[long], stops[long]
+        closing = np.flatnonzero(marked & ~np.append(continues, False)) + 1
+        holders, firsts, stops = owners[opening], bounds[opening], bounds[closing]
+        fills_text = (stops - firsts == words.counts[holders]) & (stops - firsts >= min_words / 2)
+        outer = [bounds.take(chunk, mode="clip") for chunk in (opening - 1, closing + 1)]
+        may_be_long = _longest_passage(words, holders, *outer, horizon) >= min_words
+        long = fills_text | (may_be_long & (stops - firsts >= min_words / 4))
+        return holders[long], firsts[long], stops[long]
 
     def words_in(holders: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         return np.bincount(holders, stops - firsts, len(texts)).astype(np.int64)
@@ -133,6 +139,17 @@ def _rewrite(texts: pa.Array, shared: pa.ListArray, taken: pa.ListArray, horizon
     return pa.StructArray.from_arrays([*_cut_out(words, *duplicates), *counts], ["text", "removed", *_COUNTS])
 
 
+def _longest_passage(words: Words, texts: np.ndarray, left: np.ndarray, right: np.ndarray, horizon: int) -> np.ndarray:
+    """The most words that a repeated passage can have if its copies differ in the chunks just inside these bounds.
+
+    A cut depends on ``horizon`` words on either side, and on the bytes that the first one's hash remembers. A passage
+    that held all of those would be cut there in every copy.
+    """
+    consumed = offsets_of(words.ends - words.starts)
+    earliest = np.searchsorted(consumed, consumed.take(left - horizon, mode="clip") - GEAR_BITS, side="right")
+    return np.minimum(right + horizon - 1, words.offsets[texts + 1]) - np.maximum(earliest, words.offsets[texts])
+
+
 def _cut_out(words: Words, holders: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """The texts that hold any of these runs of words, without them, and the runs' code point offsets."""
     cuts = np.column_stack([words.starts[firsts], words.ends[stops - 1]])

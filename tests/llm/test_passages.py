@@ -45,7 +45,17 @@ def test_later_copies_of_a_passage_go_and_all_else_stays(spark):
             caught += 1
         else:
             assert rewritten == text
-    assert caught >= 197
+    assert caught == 200
+
+
+def test_passages_right_at_the_least_length_go_and_far_shorter_ones_mostly_stay(spark):
+    def holding(number, length):
+        return number, f"{prose(f'before {number}', 25)} {prose(number // 2, length)} {prose(f'after {number}', 25)}"
+
+    rows = [holding(number, 50 if number < 4_000 else 30) for number in range(8_000)]
+    cut = {row.doc_id for row in drop_repeated_passages(frame(spark, rows)).where("n_removed_words > 0").collect()}
+    assert cut & set(range(4_000)) == set(range(1, 4_000, 2))
+    assert len(cut - set(range(4_000))) < 0.1 * 2_000
 
 
 def test_whatever_the_sample_loses_came_before(spark, sample, sample_dir):
