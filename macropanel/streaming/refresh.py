@@ -7,9 +7,10 @@ from macropanel.functions.calendar import STANDARD_CALENDAR, Calendar
 from macropanel.functions.numbers import is_number, round_cents, stored_decimal
 from macropanel.functions.rules import fits_storage, quality_violations
 from macropanel.operators.cleaning import enrich
+from macropanel.operators.groups import split_by_group_size
 from macropanel.operators.scope import touched_by
 from macropanel.plans.derive import DERIVED_TABLES, update_derived, write_derived
-from macropanel.schemas import KEY, MAIN, Table
+from macropanel.schemas import KEY, MAIN, SERIES, Table
 from macropanel.sinks.store import Draft, Store
 from macropanel.streaming.extract import QUARANTINE, is_quarantined, quarantined, sift
 from macropanel.streaming.sinks import merge_batches
@@ -39,8 +40,8 @@ def refresh(
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         records = batch.where(~is_quarantined())
-        series = touched_by(records)
-        claims = _as_main_rows(records).unionByName(draft.read(TRACED_MAIN, series), allowMissingColumns=True)
+        series = touched_by(records, exact=False)
+        claims = draft.read_beside(TRACED_MAIN, _claims(records), series)
         draft.update({TRACED_MAIN: _settle(claims), QUARANTINE: quarantined(batch)})
         update_derived(draft, draft.written(MAIN), series)
 
@@ -70,6 +71,12 @@ def _as_main_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def _claims(records: DataFrame) -> DataFrame:
+    """The records as main rows. A crowded series is reduced to one row per key, so that one task can take it."""
+    claims, crowded = split_by_group_size(_as_main_rows(records).select(*TRACED_MAIN.columns), SERIES)
+    return claims if crowded is None else claims.unionByName(_settle(crowded))
+
+
 def _settle(claims: DataFrame) -> DataFrame:
     """One row per key. A null origin sorts first, so a row older than the stream keeps only its labels."""
     newest_run_then_earliest = F.struct(

@@ -47,6 +47,18 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def shuffles(capsys):
+    """Count the shuffles by key in the plan of rows that have not been computed yet."""
+
+    def count(rows):
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+    return count
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
