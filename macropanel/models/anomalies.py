@@ -7,6 +7,8 @@ the topic before the first dot. How large that part is, and how much noise remai
 per indicator from the stored panel, where each value is treated as if it had just arrived.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +16,12 @@ from macropanel.audits.panel import series_outliers
 from macropanel.catalog import GDP_PER_HEAD
 from macropanel.functions.numbers import is_number, ratio
 from macropanel.operators.cleaning import drop_missing, skip_null_values
+from macropanel.operators.groups import deal, split_by_group_size
 from macropanel.operators.lookup import lookup
 from macropanel.operators.reshape import values_of
+from macropanel.operators.scope import touched_by
 from macropanel.operators.series import between_neighbours, by_year, year_with
-from macropanel.schemas import COUNTRY_YEAR, KEY, SERIES, Table
+from macropanel.schemas import KEY, SERIES, Table
 from macropanel.scratch import checkpointed, staged
 from macropanel.sinks.store import Store
 
@@ -45,22 +49,50 @@ def anomaly_scores(observations: DataFrame, panel: DataFrame, store: Store, revi
     closer to that than to the model; its 'history'; or, for a series that is new or very short,
     the sizes that its 'indicator' has elsewhere. Without any of these, or without a number, all three are null.
     """
-    deliveries = observations.select("seq", "run_at", *KEY, "value").distinct()
-    trusted = lookup(skip_null_values(panel), checkpointed(series_outliers(panel).select(*KEY)), KEY, "left_anti")
-    trusted = trusted.select(*KEY, F.col("value").cast("double"))
-    baselines = _baselines(trusted, drop_missing(observations).select(*KEY).dropna())
-    rows = deliveries.unionByName(trusted, allowMissingColumns=True).join(staged(baselines), KEY, "left")
-    rows = _with_context(lookup(rows, _income_bands(panel), ["country_code"]))
-
-    store.replace({ANOMALY_MODEL: _fit(rows.where(F.col("seq").isNull()))})
-    incoming = lookup(rows.where(F.col("seq").isNotNull()), store.read(ANOMALY_MODEL), ["indicator_code"])
+    rows = _with_baselines(panel, observations.select("seq", "run_at", *KEY, "value"))
+    rows = _with_context(staged(lookup(rows, _income_bands(panel), ["country_code"])))
+
+    # Stored values have no run. Choosing by run lets Spark drop the other rows before it shuffles for their context.
+    store.replace({ANOMALY_MODEL: _fit(rows.where(F.col("run_at").isNull() & F.col("seq").isNull()))})
+    delivered = touched_by(observations, ["run_at"])(rows).where(F.col("seq").isNotNull())
+    incoming = lookup(delivered, store.read(ANOMALY_MODEL), ["indicator_code"])
     verdicts = incoming.select("seq", "run_at", *KEY, "value", _verdict().alias("verdict"))
     needs_review = F.coalesce(F.col("score") > review_above, F.lit(False))
     return verdicts.select("*", "verdict.*").drop("verdict").withColumn("needs_review", needs_review)
 
 
-def _baselines(trusted: DataFrame, incoming_keys: DataFrame) -> DataFrame:
-    """Per stored or incoming key: its ``stored`` value, the ``baseline`` from other years, and the usual ``step``."""
+def _with_baselines(panel: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The distinct deliveries and the stored values that are no outliers, each with the baseline of its key.
+
+    One shuffle by series brings them together. Only the deliveries of a crowded series look their baselines up.
+    """
+    values = skip_null_values(panel).select(*KEY, F.col("value").cast("double").alias("stored"))
+    outliers = checkpointed(series_outliers(panel).select(*KEY, F.lit(True).alias("outlier")))
+    known = values.unionByName(outliers, allowMissingColumns=True)
+    deliveries, crowded = split_by_group_size(deliveries, SERIES)
+    rows = _baselines(known, deliveries).select("*", F.inline("rows")).drop("rows")
+    if crowded is None:
+        return rows
+    keys = checkpointed(drop_missing(crowded).select(*KEY).dropna().distinct())
+    blanks = deliveries.limit(0).unionByName(keys, allowMissingColumns=True)
+    baselines = checkpointed(_baselines(touched_by(keys)(known), blanks).drop("rows"))
+    return rows.unionByName(lookup(crowded.distinct(), baselines, KEY))
+
+
+def _per_key(known: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per key: its trusted ``stored`` value, and as ``rows`` that value and the distinct deliveries."""
+    both = known.unionByName(deliveries, allowMissingColumns=True)
+    is_delivery, is_trusted = F.isnull("stored") & F.isnull("outlier"), F.count("outlier") == 0
+    # Adding zero turns -0.0 into 0.0, which a set would tell apart.
+    delivered = F.collect_set(F.when(is_delivery, F.struct("seq", "run_at", (F.col("value") + 0.0).alias("value"))))
+    trusted = F.collect_list(F.when(F.isnotnull("stored"), F.struct("seq", "run_at", F.col("stored").alias("value"))))
+    rows = F.when(is_trusted, F.concat(trusted, delivered)).otherwise(delivered)
+    keys = deal(both, SERIES, both.count()).groupBy(*KEY)
+    return keys.agg(F.when(is_trusted, F.max("stored")).alias("stored"), rows.alias("rows"))
+
+
+def _baselines(known: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per key: its ``rows`` and ``stored`` value, the ``baseline`` from other years, and the usual ``step``."""
     stored, series = F.col("stored"), Window.partitionBy(*SERIES)
     stored_year = year_with("stored")
     previous = F.last(stored, ignorenulls=True).over(by_year().rowsBetween(Window.unboundedPreceding, -1))
@@ -70,12 +102,11 @@ def _baselines(trusted: DataFrame, incoming_keys: DataFrame) -> DataFrame:
     first_year, last_year = F.min(stored_year).over(series), F.max(stored_year).over(series)
     years_out = F.greatest(first_year - F.col("year"), F.col("year") - last_year, F.lit(1))
     has_history = F.count(stored).over(series) >= MIN_HISTORY
+    has_key = F.isnotnull("country_code") & F.isnotnull("indicator_code") & F.isnotnull("year")
     return (
-        trusted.unionByName(incoming_keys, allowMissingColumns=True)
-        .groupBy(*KEY)
-        .agg(F.max("value").alias("stored"))
+        _per_key(known, deliveries)
         .withColumns({"move": F.abs(stored - previous), "baseline": between_neighbours("stored")})
-        .select(*KEY, stored, "baseline", F.when(has_history, step * years_out).alias("step"))
+        .select(*KEY, "rows", stored, "baseline", F.when(has_key & has_history, step * years_out).alias("step"))
     )
 
 
@@ -85,24 +116,34 @@ def _income_bands(panel: DataFrame) -> DataFrame:
     return checkpointed(values_of(panel, GDP_PER_HEAD).groupBy("country_code").agg(band.alias("band")))
 
 
-def _with_context(rows: DataFrame) -> DataFrame:
-    """Add the capped ``surprise``, and its mean over the ``peer`` and the ``related`` rows of the same run."""
+def _with_context(staged_rows: DataFrame) -> DataFrame:
+    """Add the capped ``surprise``, and its mean over the ``peer`` and the ``related`` rows of the same run and year.
+
+    A *circle* is such a group with all its years. Small circles are shuffled whole, which keeps the years of
+    a series side by side, where they compress well. The rows of crowded ones stay put and look up their few totals.
+    """
     surprise = (F.col("value") - F.col("baseline")) / F.col("step")
     capped = F.when(is_number(surprise), F.greatest(F.least(surprise, F.lit(SURPRISE_CAP)), F.lit(-SURPRISE_CAP)))
-    contexts = {
-        "peer": F.xxhash64("run_at", "indicator_code", "year", "band"),
-        "related": F.xxhash64("run_at", *COUNTRY_YEAR, F.substring_index("indicator_code", ".", 1)),
+    circles = {
+        "peer": F.xxhash64("run_at", "indicator_code", "band"),
+        "related": F.xxhash64("run_at", "country_code", F.substring_index("indicator_code", ".", 1)),
     }
-    groups = {f"{name}_group": group for name, group in contexts.items()}
-    rows = staged(rows.withColumns({"surprise": capped, **groups}))
-    surprised = rows.where(F.col("surprise").isNotNull())
-    for name in contexts:
-        totals = surprised.groupBy(f"{name}_group").agg(F.sum("surprise").alias("total"), F.count("*").alias("members"))
-        # The row's own surprise is replaced by a zero, which also damps the mean of a small group.
-        others = (F.col("total") - F.col("surprise")) / F.col("members")
-        rows = lookup(rows, checkpointed(totals.where(F.col("members") > 1)), [f"{name}_group"])
-        rows = rows.withColumn(name, F.coalesce(others, F.lit(0.0))).drop("total", "members")
-    return rows
+    sums = {"total": F.sum(capped), "members": F.count(capped)}
+    group, same_year = F.xxhash64("circle", "year").alias("group"), Window.partitionBy("circle", "year", "run_at")
+    # The row's own surprise is replaced by a zero, which also damps the mean of a small group.
+    others = F.coalesce(ratio(F.col("total") - capped, F.col("members")), F.lit(0.0))
+    rows = staged_rows
+    for name, circle in circles.items():
+        small, crowded = split_by_group_size(staged_rows.withColumn("circle", circle), ["circle"])
+        rows, parts = rows.withColumn("circle", circle), []
+        if crowded is not None:
+            totals = checkpointed(crowded.groupBy(group).agg(*[total.alias(key) for key, total in sums.items()]))
+            parts.append(lookup(rows.select("*", group), totals, ["group"], "inner").drop("group"))
+            rows = lookup(rows.select("*", group), totals, ["group"], "left_anti").drop("group")
+        dealt = deal(rows, ["circle"], small.count())
+        parts.append(dealt.withColumns({key: total.over(same_year) for key, total in sums.items()}))
+        rows = reduce(DataFrame.unionByName, parts).withColumn(name, others).drop("circle", *sums)
+    return rows.withColumn("surprise", capped)
 
 
 def _fit(stored_rows: DataFrame) -> DataFrame:

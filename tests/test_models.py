@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from macropanel.catalog import GDP, GDP_PER_HEAD, GROWTH, INFLATION, UNEMPLOYMENT
 from macropanel.models import anomalies, cycles, effects, forecast, huber, imputation, peers, typology
+from macropanel.operators.groups import GROUP_SETTING
 from macropanel.schemas import COUNTRY_YEAR, KEY, SERIES
 from macropanel.sources.tables import read_continents, read_panel
 from tests.builders import listed, observation, observations, panel, rows_of, stored, stored_series
@@ -298,3 +299,32 @@ def test_a_shock_that_similar_countries_share_scores_lower_than_a_lone_one(spark
     scores = anomalies.anomaly_scores(observations(spark, *lone, *shared, *odd), panel(spark, *history), store)
     alone, together, no_number, infinite = local(scores.where("country_code = 'C0'"), "run_at").score
     assert alone > 3 * together and math.isnan(no_number) and infinite == math.inf
+
+
+def test_deliveries_meet_their_history_in_one_shuffle_and_are_written_once(spark, store, monkeypatch, shuffles):
+    staged, counts = anomalies.staged, []
+
+    def watched(rows):
+        counts.append(shuffles(rows))
+        return staged(rows)
+
+    monkeypatch.setattr(anomalies, "staged", watched)
+    history = panel(spark, *stored_series(2010, [10, 20, None, 40, 50]))
+    arriving = observations(spark, *[observation(2012, 30.0, seq=1)] * 2, observation(None, 30.0))
+    scores = anomalies.anomaly_scores(arriving, history, store)
+    assert counts == [1]
+    (_, basis, expected), (_, yearless_basis, _) = rows_of(scores, "seq", "basis", "expected")
+    assert (basis, expected, yearless_basis) == ("history", 30.0, "indicator")
+
+
+def test_crowded_series_and_circles_get_the_scores_of_small_ones(spark, store, configure):
+    random = np.random.default_rng(7)
+    pairs = [*[(f"C{number}", "A.0") for number in range(4)], ("C0", "A.1"), ("C0", "A.2"), ("C1", "A.1")]
+    history = panel(spark, *[stored(year, random.normal(), *pair) for pair in pairs for year in range(2010, 2019)])
+    arriving = [observation(year, random.normal(), 1, *pair) for pair in pairs for year in (2018, 2019, None)]
+    crowd = [observation(2018, random.normal(), 1, *pairs[0], seq=seq) for seq in range(100, 130)]
+    deliveries = observations(spark, *arriving, *crowd, *crowd[:3])
+    small = local(anomalies.anomaly_scores(deliveries, history, store), "seq")
+    configure(GROUP_SETTING, "20")
+    pd.testing.assert_frame_equal(local(anomalies.anomaly_scores(deliveries, history, store), "seq"), small, rtol=1e-9)
+    assert len(small) == len(arriving) + len(crowd)
