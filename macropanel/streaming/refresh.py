@@ -43,7 +43,7 @@ def refresh(
         series = touched_by(records, exact=False)
         claims = draft.read_beside(TRACED_MAIN, _claims(records), series)
         draft.update({TRACED_MAIN: _settle(claims), QUARANTINE: quarantined(batch)})
-        update_derived(draft, draft.written(MAIN), series)
+        update_derived(draft, draft.written(MAIN), series, count=draft.rows_written)
 
     store.create(MAIN, QUARANTINE, *DERIVED_TABLES)
     if start_from is not None and store.is_empty(MAIN):

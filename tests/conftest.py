@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from macropanel.session import build_session
 from macropanel.sinks.store import Store
@@ -59,6 +60,22 @@ def shuffles(capsys):
     return count
 
 
+@pytest.fixture
+def counted(spark):
+    """Give rows a counter that goes up whenever Spark reads one of them."""
+
+    def attach(rows, counter=None):
+        counter = counter or spark.sparkContext.accumulator(0)
+
+        def tick():
+            counter.add(1)
+            return True
+
+        return rows.where(F.udf(tick, "boolean").asNondeterministic()()), counter
+
+    return attach
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

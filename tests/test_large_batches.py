@@ -42,6 +42,38 @@ def test_a_batch_shuffles_stored_years_once_and_writes_only_its_series(
     assert rows_of(store.read(SUMMARY), "country_code", "latest_gdp") == [("IND", cents(3)), ("USA", cents(3))]
 
 
+def test_a_batch_reads_the_main_table_only_to_merge_and_summarise_and_never_the_changes(
+    spark, store, tmp_path, monkeypatch, counted
+):
+    store.replace({MAIN: panel(spark, *stored_series(2019, [1, 2, 4]))})
+    with store.commit() as draft:
+        write_derived(draft, draft.read(MAIN))
+    versions, reads = Draft.versions, {table.name: spark.sparkContext.accumulator(0) for table in store.tables}
+
+    def watched(draft, table, scope):
+        return counted(versions(draft, table, scope), reads[table.name])[0]
+
+    monkeypatch.setattr(Draft, "versions", watched)
+    land(tmp_path / "landing", RESPONSES, in_arrival_order(RESPONSES, [response(body(record(2019, 0)))]))
+    refresh(read_landing(spark, str(tmp_path / "landing"), RESPONSES), store, default_continents(spark))
+
+    # The merge reads the three stored rows, and the summary those and their three new versions.
+    assert (reads[MAIN.name].value, reads[YEARLY_CHANGES.name].value) == (3 + 6, 0)
+    assert rows_of(store.read(YEARLY_CHANGES), "year", "yoy_change") == [(2021, 100.0)]
+
+
+def test_changes_follow_revisions_among_nulls_zeros_copies_and_empty_batches(spark, store, tmp_path):
+    start = panel(spark, *stored_series(2017, [None, 0, 2, None, 4]), stored(2021, 4), stored(None, 1))
+    revisions = [[record(2019, 0), record(2016, 5)], [], [record(2018, 10), record(2020, 8)]]
+    answers = in_arrival_order(RESPONSES, [response(body(*records), run) for run, records in enumerate(revisions)])
+    from_zeros = [(2016, 400.0), (2018, -100.0)]
+    expected = [from_zeros, from_zeros, [(2016, 400.0), (2018, 100.0), (2019, -100.0), (2021, -50.0)]]
+    for answer, changes in zip(answers, expected):
+        land(tmp_path / "landing", RESPONSES, [answer, answer])
+        refresh(read_landing(spark, str(tmp_path / "landing"), RESPONSES), store, default_continents(spark), start)
+        assert rows_of(store.read(YEARLY_CHANGES), "year", "yoy_change") == changes
+
+
 def test_a_much_updated_table_is_read_with_one_shuffle(spark, store, shuffles):
     store.replace({MAIN: panel(spark, *stored_series(2019, [1, 1, 1, 1]), stored(None, 1))})
     for news in (stored_series(2020, [2, 2, 2]), [*stored_series(2021, [None, 3]), stored(None, 3)]):
