@@ -7,6 +7,7 @@ from macropanel.analytics.economies import trade_balance
 from macropanel.catalog import GROWTH, TRACKED_COUNTRIES, TRACKED_INDICATORS, default_continents
 from macropanel.functions.calendar import Calendar
 from macropanel.plans import load, queries
+from macropanel.plans.backlog import prepare_backlog
 from macropanel.plans.derive import write_derived
 from macropanel.plans.labels import repair_labels
 from macropanel.plans.load import LOAD_RUNS, Loader
@@ -17,6 +18,7 @@ from macropanel.schemas import (
     MAIN,
     OBSERVATIONS,
     RESPONSES,
+    RUN_SERIES,
     STORED_PANEL,
     SUMMARY,
     YEARLY_CHANGES,
@@ -157,6 +159,51 @@ def test_late_rows_complete_their_run_in_all_tables_and_newer_runs_still_win(spa
     assert read(store, SUMMARY, "country_code", "latest_gdp", "updated_at") == [("IND", 3, day(2)), ("USA", 60, day(2))]
 
 
+def test_late_rows_and_their_stored_series_are_picked_out_once(spark, store, monkeypatch, counted):
+    loader(store).load_extracts(observations(spark, observation(2020, 1.0), observation(2021, 2.0, run=2)))
+    late, landed_reads = counted(observations(spark, observation(2019, 3.0, seq=3)))
+    stored_rows, main_reads = Store.read, spark.sparkContext.accumulator(0)
+
+    def watched(snapshot, table, *scope):
+        rows = stored_rows(snapshot, table, *scope)
+        return counted(rows, main_reads)[0] if table is MAIN else rows
+
+    monkeypatch.setattr(Store, "read", watched)
+    loader(store).load_extracts(late)
+    # For the range of ids, the new ids and the new rows. The look for a first new row may stop uncounted.
+    assert landed_reads.value in (3, 4)
+    # Both stored rows, for the merge and for the summary.
+    assert main_reads.value == 2 * 2
+    assert read(store, MAIN, "year", "value") == [(2019, 3), (2020, 1), (2021, 2)]
+
+
+def test_a_condensed_backlog_has_one_row_per_run_and_series_and_the_same_heads(spark, awkward_dir):
+    whole, main = prepare_backlog(read_observations(spark, awkward_dir)), read_panel(spark, awkward_dir)
+    condensed = whole.condensed()
+    assert rows_of(condensed.latest()) == rows_of(whole.latest()) != []
+    assert rows_of(condensed.heads(main)) == rows_of(whole.heads(main))
+    series = rows_of(whole.new_keys().dropna().select(*RUN_SERIES).distinct())
+    assert rows_of(condensed.new_keys().dropna(), *RUN_SERIES) == series
+
+
+def test_reports_count_countries_and_insertions_despite_nulls_copies_and_rows_stored_by_the_same_run(spark, store):
+    start = panel(spark, stored(2018, 1), stored(2019, 1, loaded_at=None), stored(2020, 1, loaded_at=day(1)))
+    on_time = [observation(year, 2.0) for year in (2019, 2020, 2021)]
+    on_time += [observation(2022, math.nan), observation(2020, None, country="USA"), observation(2020, None, run=2)]
+    on_time += [observation(2020, 1.0, 3, None), observation(None, 1.0, run=3)]
+    late = [observation(2020, 5.0, country="USA"), observation(2021, 9.0), observation(2021, None, run=2)]
+    for delivery in (on_time, on_time + late, []):
+        rows = observations(spark, *delivery)
+        report = loader(store, start_from=start).load_extracts(rows.union(rows))
+    assert rows_of(report, "load", "run_at", *COUNTS, "countries") == [
+        (1, day(1), "loaded", 4, 0, 3, 1, 2, 1),
+        (1, day(2), "empty", 0, 0, 0, 0, 0, 0),
+        (1, day(3), "invalid", 2, 0, 2, 0, 0, 0),
+        (2, day(1), "loaded", 2, 1, 1, 1, 0, 1),
+        (2, day(2), "empty", 0, 0, 0, 0, 0, 0),
+    ]
+
+
 def test_bad_late_rows_reject_only_themselves_and_a_rejected_run_stays_rejected(spark, store):
     on_time = [observation(2020, 1.0), observation(1999, 1.0, run=2), observation(2022, 1e9, 3, "USA")]
     late = [observation(1999, 1.0), observation(2021, 2.0), observation(2022, 3.0, run=2)]
