Parse each landed body once in ingest_response_files

Symptom: ingest_response_files read and parsed every landed body twice, for the quarantine and again for the records.
Evidence: The event log has two JSON scans of the same 101,896 lines; the first takes 7 of 30 CPU seconds to find 1,274 unreadable bodies.
Fix: Bodies are parsed once and checkpointed in the shared folder, keeping the text only of unreadable ones. The quarantine and the records both come from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 805 -> 569 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 8.94 -> 4.71 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 374 -> 374 MB; at 6 GB of input CPU 3163 -> 1986 s, shuffle 0.05 -> 0.05 GB, spill 1.02 -> 1.02 GB, read 53.71 -> 28.28 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 916 -> 916 MB; with hot keys, at 1 GB of input CPU 738 -> 752 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 8.94 -> 4.71 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 374 -> 374 MB.

@@ -91,8 +91,9 @@ def ingest_response_files(spark: SparkSession, data_dir: str, output_dir: str |
     landing = unused_path(f"{store.root}/bodies", "version")
     response_files.land_bodies(read_responses(spark, data_dir), landing)
     bodies = response_files.read_bodies(spark, landing)
-    store.replace({response_files.UNREADABLE_BODIES: response_files.unreadable_bodies(bodies)})
-    return response_files.raw_records(bodies)
+    parsed = responses.parsed_once(bodies)
+    store.replace({response_files.UNREADABLE_BODIES: response_files.unreadable_bodies(parsed)})
+    return response_files.raw_records(parsed)
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from macropanel.functions import envelope
 from macropanel.operators.copies import drop_copies
 from macropanel.schemas import RUN_SERIES
+from macropanel.scratch import checkpointed
 
 FIRST_ERROR_STATUS = 400
 _PAGES_PER_STEP = 50_000
@@ -49,6 +50,15 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return drop_copies(responses, "response_id")
 
 
+def parsed_once(responses: DataFrame) -> DataFrame:
+    """Parse the bodies now, so that :func:`outcomes` and :func:`entries` of the result share one read and one parse.
+
+    Only a failed response keeps the text of its ``body``. Not for streams.
+    """
+    opened = _opened(responses.withColumn("_text", F.col("body")))
+    return checkpointed(opened.withColumn("body", F.when(has_failed(), F.col("_text"))).drop("_text"))
+
+
 def outcomes(responses: DataFrame) -> DataFrame:
     """Replace each body by ``failure``, the announced ``pages`` and the number of ``records``.
 
@@ -161,6 +171,8 @@ def extract_report(parsed: DataFrame) -> DataFrame:
 
 def _opened(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``failure`` and the parsed ``envelope``, which is null for a failed response."""
+    if "envelope" in responses.columns:
+        return responses.drop("body")
     # JSON may repeat a field name, and the last value counts. Spark offers that only as a session setting.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = envelope.parse_envelope(F.when(transport_failure().isNull(), F.col("body")))

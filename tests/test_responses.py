@@ -5,10 +5,10 @@ import math
 from pyspark.sql import functions as F
 
 from macropanel.catalog import GDP
-from macropanel.sources import queries
+from macropanel.sources import queries, response_files
 from macropanel.sources.extract import EXTRACT_RUNS, FAILED_REQUESTS, GARBLED_RECORDS, extract
-from macropanel.sources.response_files import land_bodies, read_bodies, unreadable_bodies
-from macropanel.sources.responses import entries, garbled_of, observations_of, outcomes, with_pages
+from macropanel.sources.response_files import land_bodies, raw_records, read_bodies, unreadable_bodies
+from macropanel.sources.responses import entries, garbled_of, observations_of, outcomes, parsed_once, with_pages
 from tests.builders import body, day, record, response, responses, rows_of
 
 
@@ -130,6 +130,28 @@ def test_bodies_can_be_ingested_into_the_same_folder_again(spark, awkward_dir, t
     assert rows_of(first, "response_id", "pos") == rows_of(second, "response_id", "pos") != []
 
 
+def test_landed_bodies_are_read_and_parsed_once_for_quarantine_and_records(
+    spark, awkward_dir, tmp_path, monkeypatch, counted, capsys
+):
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(response_files, "read_bodies", lambda *source: counted(read_bodies(*source), reads)[0])
+    records = queries.ingest_response_files(spark, awkward_dir, str(tmp_path))
+    (landing,) = (tmp_path / "bodies").iterdir()
+    assert records.count() > 0 and reads.value == read_bodies(spark, str(landing)).count()
+    records.explain()
+    assert "parseJson" not in capsys.readouterr().out
+
+
+def test_parsing_ahead_changes_nothing_for_odd_bodies_repeated_or_null_ids_and_no_rows(spark):
+    sound = body(record(2020, 1.5), record(2021, None), record("2021Q1", "n/a", country=None))
+    texts = [sound, sound[:-9], sound + "]", body(), "[]", "[null, [null, 7]]", "{}", "", None]
+    rows = responses(spark, *map(response, texts), response(sound, status=500), response(sound, response_id=None))
+    for delivery in (rows.union(rows), rows.limit(0)):
+        ahead = parsed_once(delivery)
+        for view in (raw_records, unreadable_bodies, outcomes):
+            assert view(ahead).dtypes == view(delivery).dtypes and rows_of(view(ahead)) == rows_of(view(delivery))
+
+
 def test_any_number_of_announced_pages_is_counted_through(spark):
     pages = with_pages(spark.range(1), 2, F.lit(120_001))
     assert rows_of(pages.agg(F.min("page"), F.max("page"), F.count("*"))) == [(2, 120_001, 120_000)]
